@@ -12,6 +12,9 @@ from salesmart.warehouse.dimensions import RECENCY
 
 _WORD_SLOTS = 1 << 14
 
+# Most slots are empty, so the usual smoothing of 1 would drown the words of the smaller sub-categories.
+_SMOOTHING = 0.05
+
 
 def new_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The staged products that the dimension lacks, as they appear on their latest line with a name."""
@@ -31,7 +34,7 @@ def suggest_sub_categories(lines: DataFrame, products: DataFrame, run: runs.Mode
             StringIndexerModel.from_labels(labels, inputCol="sub_category", outputCol="label"),
             RegexTokenizer(inputCol="product_name", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
             HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True),
-            NaiveBayes(),
+            NaiveBayes(smoothing=_SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="suggestion", labels=labels),
         ],
         "predicted_sub_category",

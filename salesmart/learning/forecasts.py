@@ -45,16 +45,17 @@ def shared_pattern(activity: Mapping[int, float], horizon: int) -> np.ndarray:
 def forecast_sales(lines: DataFrame, first_month: date, run: ModelRun, horizon: int = 6) -> DataFrame:
     """Forecast ``horizon`` months from earlier lines only, beside the actual sales and last year's monthly mean."""
     start = F.lit(first_month)
+    # Lines times their typical amount: proportional to volume and to prices, but one huge order hardly moves it.
+    activity = F.count("*") * F.pow(F.avg(F.sqrt(at_least("sales", 0))), 2)
     months = materialise(
         lines.where(all_known(*GROUP) & (F.col("order_date") < F.add_months(start, horizon)))
         .groupBy(*GROUP, (month_number("order_date") - month_number(start)).alias("month"))
-        # Square roots follow both volume and prices, without letting one huge order pass for a season.
-        .agg(total("sales").alias("sales"), total(F.sqrt(at_least("sales", 0))).alias("activity"))
+        .agg(total("sales").alias("sales"), activity.alias("activity"))
     )
     month, sales = F.col("month"), F.col("sales")
     is_history = month.between(-HISTORY_MONTHS, -1)
-    activity = dict(months.where(is_history & (F.col("activity") > 0)).groupBy("month").sum("activity").collect())
-    pattern = shared_pattern(activity, horizon)
+    active_months = months.where(is_history & (F.col("activity") > 0)).groupBy("month").sum("activity")
+    pattern = shared_pattern(dict(active_months.collect()), horizon)
 
     # A level is the group's weighted sales over the weighted pattern, from its first month on.
     weights = MONTHLY_DECAY ** np.arange(HISTORY_MONTHS, 0, -1)

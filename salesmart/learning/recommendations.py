@@ -1,57 +1,86 @@
-"""Products to offer each customer: popular ones from the sub-categories that they favour.
+"""Products to offer each customer: those that other customers took up around the same time as theirs.
 
-A product's score is its number of buyers, raised by how much of the customer's buying falls on its shelf
-(its sub-category). Within a shelf the order is the same for everyone, so a customer who owns n of its
-products finds their best k among its first n + k. Scoring only those gives the exact top k of all products.
+The model is a table of links from a product to its usual companions. Each purchase is linked only to the
+customer's next few, so learning takes linear time even for a reseller who has bought everything.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.text import all_known, fill_blank
+from salesmart.functions.text import all_known
 from salesmart.learning.runs import ModelRun
 from salesmart.operators.columns import union_all
-from salesmart.operators.groups import top_per_key
+from salesmart.operators.groups import sum_by, top_per_key
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import rank_rows
-from salesmart.runtime import materialise
-from salesmart.warehouse.dimensions import product_dimension
+from salesmart.runtime import materialise, run_together, shuffle_width
 
-# A customer's taste is judged as if they had also made this many purchases like the average customer's.
-PRIOR_PURCHASES = 5.0
+# How many of a customer's following purchases count as companions of one.
+COMPANION_REACH = 6
 
-# The shelf that holds every product. Cleaning never leaves a sub-category blank, so the name is free.
-_WHOLE_RANGE = ""
+# Weaker links are noise. The share also means that no product can have more than a hundred links.
+MIN_LINK_COUNT = 2
+MIN_LINK_SHARE = 0.01
+
+# Added to each product's number of companions, so that the links of rarely bought products weigh less.
+PRIOR_COMPANIONS = 60
+
+# A customer's purchases and fallback products are handled in pieces of about this many.
+_PIECE_SIZE = 1000
 
-_PLACES_PER_ROW = 10_000
 _PAIR = ["customer_id", "product_id"]
 
 
-def score_candidates(history: DataFrame, count: int) -> DataFrame:
-    """For each customer, unbought products that include their best ``count`` by ``score`` and by ``buyers``."""
-    owned = materialise(history.select(*_PAIR).distinct())
-    shelves = product_dimension(history).select("product_id", fill_blank("sub_category").alias("shelf"))
-    products = owned.groupBy("product_id").agg(F.count("*").alias("buyers")).join(shelves, "product_id")
-    listings = products.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_RANGE))))
-    listings = rank_rows(listings, ["shelf", F.desc("buyers"), "product_id"], "place")
+def first_purchases(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*_PAIR).agg(F.min("order_date").alias("first_date"))
+
 
-    spans = listings.groupBy("shelf").agg(
-        F.min("place").alias("first_place"),
-        F.max("place").alias("last_place"),
-        (F.sum("buyers") / max(owned.count(), 1)).alias("shelf_share"),
+def companion_links(purchases: DataFrame) -> DataFrame:
+    """Rows of ``product_id``, ``companion`` and ``weight``: the companion's share of all the product's companions."""
+    piece = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / _PIECE_SIZE))
+    in_time = Window.partitionBy("customer_id", piece).orderBy("first_date", F.xxhash64(*_PAIR))
+    following = F.collect_list("product_id").over(in_time.rowsBetween(1, COMPANION_REACH))
+    links = materialise(
+        lookup(purchases, _owned_counts(purchases), ["customer_id"])
+        .withColumn("following", following)
+        .select("product_id", F.explode("following").alias("other"))
+        .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, companion)")
+        .groupBy("product_id", "companion")
+        .count()
     )
-    interests = lookup(owned, listings.select("product_id", "shelf"), ["product_id"]).groupBy("customer_id", "shelf")
-    favour = F.when(F.col("shelf") != _WHOLE_RANGE, F.col("count") / (PRIOR_PURCHASES * F.col("shelf_share")))
-    wanted = lookup(interests.count(), spans, ["shelf"]).select(
-        "customer_id",
-        (1 + F.zeroifnull(favour)).alias("boost"),
-        "first_place",
-        F.least("last_place", F.col("first_place") + F.col("count") + count - 1).alias("last_place"),
+    totals = links.groupBy("product_id").agg(F.sum("count").alias("companions"))
+    return (
+        lookup(links.where(F.col("count") >= MIN_LINK_COUNT), totals, ["product_id"])
+        .where(F.col("count") >= F.col("companions") * MIN_LINK_SHARE)
+        .selectExpr("product_id", "companion", f"count / (companions + {PRIOR_COMPANIONS}) AS weight")
     )
-    candidates = lookup(_each_place(wanted), listings, ["place"]).groupBy(*_PAIR, "buyers")
-    return candidates.agg(F.max(F.expr("buyers * boost")).alias("score")).join(owned, _PAIR, "left_anti")
+
+
+def popularity_ranks(purchases: DataFrame) -> DataFrame:
+    """Each product's ``place`` by number of buyers; ties go to the lower id."""
+    return rank_rows(purchases.groupBy("product_id").count(), [F.desc("count"), "product_id"], "place").drop("count")
+
+
+def score_candidates(purchases: DataFrame, links: DataFrame, ranks: DataFrame, count: int) -> DataFrame:
+    """For each customer, unbought products that include their exact best ``count`` by ``weight``, then ``place``.
+
+    Every product with a weight is reached by a link. The rest are ordered by popularity alone, so a customer
+    who owns n products finds the best of those among the first n + ``count`` places.
+    """
+    linked = lookup(purchases, links, ["product_id"], "inner").selectExpr("customer_id", "companion AS product_id", "weight")
+    last_place = f"(owned + {count})"
+    places = (
+        _owned_counts(purchases)
+        .withColumn("start", F.expr(f"explode(sequence(1, {last_place}, {_PIECE_SIZE}))"))
+        .repartition(shuffle_width(purchases.sparkSession), "customer_id", "start")
+        .selectExpr("customer_id", f"explode(sequence(start, least(start + {_PIECE_SIZE - 1}, {last_place}))) AS place")
+    )
+    candidates = union_all([lookup(linked, ranks, ["product_id"]), lookup(places, ranks, ["place"], "inner")])
+    # Decimal sums don't depend on row order, so neither do the picks among equal weights.
+    exact = candidates.withColumn("weight", F.col("weight").cast("decimal(8,7)"))
+    return sum_by(exact, [*_PAIR, "place"], ["weight"]).join(purchases, _PAIR, "left_anti")
 
 
 def recommend(lines: DataFrame, first_test_day: date, run: ModelRun, count: int = 10) -> DataFrame:
@@ -61,22 +90,21 @@ def recommend(lines: DataFrame, first_test_day: date, run: ModelRun, count: int
     """
     known = lines.where(all_known(*_PAIR))
     is_history = F.col("order_date") < first_test_day
-    candidates = materialise(score_candidates(known.where(is_history), count))
+    purchases = materialise(first_purchases(known.where(is_history)))
+    links, ranks = run_together(
+        run.spark, lambda: run.store("model", companion_links(purchases)), lambda: popularity_ranks(purchases)
+    )
+    candidates = materialise(score_candidates(purchases, links, ranks, count))
 
-    def best_by(measure: str) -> DataFrame:
-        best = top_per_key(candidates, ["customer_id"], [F.desc(measure), "product_id"], count, "pick_no")
-        return best.select("customer_id", "pick_no", "product_id")
+    def best_by(*order) -> DataFrame:
+        return top_per_key(candidates, ["customer_id"], order, count, "pick_no").select("customer_id", "pick_no", "product_id")
 
-    picks = run.store("predictions", best_by("score"))
-    both = union_all([picks.withColumn("is_model", F.lit(True)), best_by("buyers").withColumn("is_model", F.lit(False))])
+    picks = run.store("predictions", best_by(F.desc_nulls_last("weight"), "place"))
+    both = union_all([picks.withColumn("is_model", F.lit(True)), best_by("place").withColumn("is_model", F.lit(False))])
     hits = both.join(known.where(~is_history).select(*_PAIR).distinct(), _PAIR, "left_semi")
     run.report(hits.selectExpr("count_if(is_model) AS model_hits", "count_if(NOT is_model) AS baseline_hits"))
     return picks
 
 
-def _each_place(spans: DataFrame) -> DataFrame:
-    """One row per ``place`` of each span. A long span is cut up and dealt out before it is expanded."""
-    starts = spans.withColumn("start", F.expr(f"explode(sequence(first_place, last_place, {_PLACES_PER_ROW}))"))
-    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    places = F.expr(f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, last_place)))")
-    return starts.repartition(tasks, "customer_id", "start").withColumn("place", places)
+def _owned_counts(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))

@@ -5,11 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.runtime import shuffle_width
 from salesmart.schemas import quoted
 
-# Salting this many of the commonest keys leaves no unsalted key with over a thousandth of the rows.
+# At most this many keys are salted, which leaves no other key with over a thousandth of the rows.
 HOT_KEY_LIMIT = 1000
 
+# Salts reach partitions by hash, so with only a few of them some partitions would get several times their share.
+_MIN_SALTS = 128
+
 # Floating-point sums may differ in their last bits when a lost task is run again, so they can't pick a salt.
 _REPEATABLE_TYPES = {"string", "int", "bigint", "date", "timestamp_ntz"}
 
@@ -40,11 +44,11 @@ def lookup(
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
     key_source = rows if key_source is None else key_source
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = None if fits_broadcast(key_source) else _hot_key_test(key_source, keys, salts)
+    is_hot = None if fits_broadcast(key_source) else _hot_key_test(key_source, keys)
     if is_hot is None:
         return _join(rows, table, keys, how, null_safe)
 
+    salts = max(shuffle_width(rows.sparkSession), _MIN_SALTS)
     # The partition id separates exact copies, and unlike a random number it is the same in a retried task.
     repeatable = [quoted(name) for name, kind in rows.dtypes if kind in _REPEATABLE_TYPES]
     salt = F.pmod(F.hash(F.spark_partition_id(), *repeatable), F.lit(salts))
@@ -63,13 +67,14 @@ def lookup_each(
     return rows
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str], salts: int) -> Column | None:
+def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that alone would fill half of an average shuffle partition; None if there are none."""
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    counts = rows.groupBy(F.expr(key_hash).alias("key_hash")).count()
-    commonest = counts.where(F.col("count") > salts).orderBy(F.desc("count")).take(HOT_KEY_LIMIT)
-    if not commonest:
-        return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in commonest)})")
+    counts = rows.selectExpr(f"{key_hash} AS key_hash").rollup("key_hash").count()
+    commonest = dict(counts.orderBy(F.desc("count")).take(HOT_KEY_LIMIT + 1))
+    half_partition = commonest.pop(None, 0) / shuffle_width(rows.sparkSession) / 2
+    hot = [f"{value}L" for value, count in commonest.items() if count > half_partition]
+    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:

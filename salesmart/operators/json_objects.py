@@ -23,10 +23,13 @@ def with_object(rows: DataFrame, name: str, text: ColumnOrName, type_name: str)
     when the text is well formed.
     """
     enveloped = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(enveloped, f"body array<{type_name}>, closed boolean", STRICT_JSON)
+    schema = f"body array<{type_name}>, closed boolean, suspect string"
+    parsed = F.from_json(enveloped, schema, STRICT_JSON | {"columnNameOfCorruptRecord": "suspect"})
     # Filters aren't pushed through a generator, so each text is parsed once however often its fields are used.
     opened = rows.withColumn(name, F.explode(F.array(parsed)))
-    return opened.withColumn(name, F.expr(f"IF({name}.closed AND size({name}.body) = 1, {name}.body[0], NULL)"))
+    # Spark reads on past a field of the wrong type, but also past some bad escapes; a second parse tells which.
+    is_sound = f"{name}.closed AND ({name}.suspect IS NULL OR try_parse_json({name}.suspect) IS NOT NULL)"
+    return opened.withColumn(name, F.expr(f"IF({is_sound} AND size({name}.body) = 1, {name}.body[0], NULL)"))
 
 
 def flatten_entries(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
-from salesmart.runtime import materialise
+from salesmart.runtime import materialise, shuffle_width
 
 # Names up to this length get one mask per character. Longer ones get this many wider masks, which keeps
 # the work linear in their length.
@@ -25,7 +25,7 @@ def near_name_pairs(names: DataFrame, member: str, name: str, within: Sequence[s
     )
     first, second = (holders.toDF(*(f"{column}_{side}" for column in holders.columns)) for side in "ab")
     # Spreading one side's members first keeps a name with very many holders from being paired in one task.
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(names.sparkSession)
     halves = lookup(first, _candidate_names(holders), ["name_key_a"], "inner").repartition(tasks, "member_a")
     return (
         lookup(halves, second, ["name_key_b"], "inner", key_source=second)

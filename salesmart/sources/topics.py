@@ -66,7 +66,7 @@ class KafkaTopic:
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows as messages, with ``sent_at`` in UTC."""
-    since_epoch = F.col("timestamp") - F.timestamp_seconds(F.lit(0))
+    since_epoch = F.unix_micros("timestamp") * F.expr("INTERVAL 1 MICROSECOND")
     messages = records.withColumns(
         {
             "topic_partition": F.col("partition"),
