@@ -25,7 +25,7 @@ from salesmart.sources.market_service import INTRADAY, OVERVIEW, HttpService
 from salesmart.sources.topics import FolderTopic, KafkaTopic, Topic
 from salesmart.streaming.landing import land_messages
 from salesmart.streaming.running import run_available, run_every
-from salesmart.warehouse import model
+from salesmart.warehouse.integrity import VIOLATIONS_TABLE
 from salesmart.warehouse.normalised import load_normalised
 
 _DATABASE_HELP = "a jdbc: URL, or NAME=FOLDER for a database in Spark's catalog"
@@ -61,7 +61,7 @@ def _warehouse(arguments: argparse.Namespace) -> None:
     warehouse, mart = _database(spark, arguments.warehouse), _database(spark, arguments.mart)
     topic = _topic(spark, arguments.topic)
     rows = WarehouseFlow(spark, arguments.export, topic, arguments.work, warehouse, mart, _rules(arguments)).run()
-    print(f"{rows.count()} mart rows; {warehouse.read(model.VIOLATIONS_TABLE).count()} in {model.VIOLATIONS_TABLE}")
+    print(f"{rows.count()} mart rows; {warehouse.read(VIOLATIONS_TABLE).count()} in {VIOLATIONS_TABLE}")
 
 
 def _land(arguments: argparse.Namespace) -> None:
@@ -77,7 +77,7 @@ def _normalise(arguments: argparse.Namespace) -> None:
     """Append export files to the five normalised tables."""
     spark = _session(arguments)
     violations = load_normalised(read_export(spark, arguments.export), _database(spark, arguments.database))
-    print(f"{violations.count()} rows in {model.VIOLATIONS_TABLE}")
+    print(f"{violations.count()} rows in {VIOLATIONS_TABLE}")
 
 
 def _copy(arguments: argparse.Namespace) -> None:

@@ -5,6 +5,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators.parallelism import on_all_cores
 from salesmart.schemas import BAR, MESSAGE, RESPONSE, STAGED_LINE, TEXT_LINE, ddl
 from salesmart.warehouse.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES
 
@@ -25,6 +26,9 @@ TABLE_LAYOUTS = {
     "staged_bars": BAR,
 }
 
+# Each row of these holds a document, and parsing it costs far more than reading it.
+_DOCUMENT_TABLES = ("csv_lines", "order_messages", "landed_lines", "api_responses")
+
 _STORED_AS = {
     FACT_SALES.name: "dw_facts",
     DIM_DATE.name: "dw_dates",
@@ -39,7 +43,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared layout, which also spares Spark a job to infer it."""
-    return spark.read.schema(ddl(TABLE_LAYOUTS[name])).parquet(table_path(data_dir, name))
+    rows = spark.read.schema(ddl(TABLE_LAYOUTS[name])).parquet(table_path(data_dir, name))
+    return on_all_cores(rows) if name in _DOCUMENT_TABLES else rows
 
 
 @dataclass(frozen=True)

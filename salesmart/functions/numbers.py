@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from salesmart.functions import ColumnOrName, as_column
+from salesmart.functions.text import empty_to_null
 
 _INTEGER_AND_FRACTION = r"^ *([+-]?\d++)(?:\.\d*+)? *\z"
 _WHOLE_NUMBER = r"^ *([+-]?\d++)(?:\.0*+)? *\z"
@@ -26,12 +27,12 @@ def finite_or_null(number: ColumnOrName) -> Column:
 
 def parse_integer(text: ColumnOrName, type_name: str = "bigint") -> Column:
     """An integer with any fraction cut off, so ``3.7`` gives 3. Null if it doesn't fit the type."""
-    return F.regexp_extract(text, _INTEGER_AND_FRACTION, 1).try_cast(type_name)
+    return _digits(text, _INTEGER_AND_FRACTION).try_cast(type_name)
 
 
 def parse_whole_number(text: ColumnOrName) -> Column:
     """A 64-bit integer. Unlike :func:`parse_integer`, a non-zero fraction gives null."""
-    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
+    return _digits(text, _WHOLE_NUMBER).try_cast("bigint")
 
 
 def parse_double(text: ColumnOrName) -> Column:
@@ -69,3 +70,8 @@ def total(number: ColumnOrName) -> Column:
 def exact_total(amount: ColumnOrName) -> Column:
     """A decimal sum of amounts rounded to four places. Use it where sums are compared or ranked."""
     return total(as_column(amount).cast(MONEY))
+
+
+def _digits(text: ColumnOrName, pattern: str) -> Column:
+    """Null rather than empty text without a match: a failing cast throws inside Spark, which is very slow."""
+    return empty_to_null(F.regexp_extract(text, pattern, 1))

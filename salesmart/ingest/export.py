@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.columns import select_renamed
-from salesmart.schemas import SOURCE_NAME_OF, SOURCE_NAMES
+from salesmart.schemas import SOURCE_NAMES, SOURCE_NAME_OF
 from salesmart.sources.files import read_csv, stream_csv, write_csv
 
 _FILE_LAYOUT = dict.fromkeys(SOURCE_NAMES, "string")

@@ -9,7 +9,7 @@ from salesmart.functions.numbers import total
 from salesmart.ingest import cleaning, copies, landing, messages, staging, uploads
 from salesmart.operators.columns import union_all
 from salesmart.runtime import scratch_folder
-from salesmart.schemas import LINE_COLUMNS, MEASURES
+from salesmart.schemas import LINE_COLUMNS, MEASURES, MESSAGE_POSITION
 from salesmart.sources.databases import CatalogDatabase, append_rows
 from salesmart.sources.files import write_csv, write_parquet
 from salesmart.sources.topics import FolderTopic
@@ -23,6 +23,12 @@ def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode_messages(topic.read()).select(*LINE_COLUMNS)
 
 
+def clean_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the archived order messages in one batch, by the stream's rules, keeping each line's topic position."""
+    lines = messages.clean_messages(read_table(spark, data_dir, "order_messages"))
+    return lines.select(*MESSAGE_POSITION, *LINE_COLUMNS)
+
+
 def stage_landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the committed landing files as staging CSV, and return it read back."""
     path = scratch_folder(spark, "staging")

@@ -27,8 +27,7 @@ def new_products(lines: DataFrame, products: DataFrame) -> DataFrame:
 def suggest_sub_categories(lines: DataFrame, products: DataFrame, run: runs.ModelRun) -> DataFrame:
     """Give each new product a ``predicted_sub_category``, by naive Bayes on the words of the stored names."""
     described = products.where(all_known("product_name", "sub_category")).select("product_name", "sub_category")
-    commonest = described.groupBy("sub_category").count().orderBy(F.desc("count"), "sub_category")
-    labels = [row.sub_category for row in commonest.take(runs.MAX_CATEGORY_VALUES)]
+    labels = sorted(name for (name,) in described.select("sub_category").distinct().collect())
     recipe = runs.Recipe(
         [
             StringIndexerModel.from_labels(labels, inputCol="sub_category", outputCol="label"),
@@ -42,8 +41,7 @@ def suggest_sub_categories(lines: DataFrame, products: DataFrame, run: runs.Mode
         fallback=F.lit(None).cast("string"),
     )
     unlisted = new_products(lines, products)
-    training = described.where(F.col("sub_category").isin(labels))
-    predictions = run.fit_and_predict(recipe, training, unlisted, unlisted.columns)
+    predictions = run.fit_and_predict(recipe, described, unlisted, unlisted.columns)
     run.report(
         predictions.where(all_known("staged_sub_category")).selectExpr(
             "count(*) AS products", "avg(double(predicted_sub_category = staged_sub_category)) AS share_correct"

@@ -14,6 +14,7 @@ from salesmart.learning.repeat_purchases import predict_repeats
 from salesmart.learning.runs import ModelRun
 from salesmart.learning.segments import segment_customers
 from salesmart.learning.shipping_costs import estimate_costs
+from salesmart.operators.parallelism import on_all_cores
 from salesmart.runtime import scratch_folder
 
 LAST_YEAR = date(2024, 1, 1)
@@ -32,7 +33,8 @@ def predict_loss_lines(spark: SparkSession, data_dir: str, *, cut_off: date = LA
 
 def impute_shipping_cost(spark: SparkSession, data_dir: str, *, cut_off: date = LAST_YEAR) -> DataFrame:
     """Estimate the shipping costs that cleaning replaced by zero, from the lines whose cost is known."""
-    return estimate_costs(read_table(spark, data_dir, "staged_lines"), cut_off, _new_run(spark, "shipping_costs"))
+    lines = on_all_cores(read_table(spark, data_dir, "staged_lines"))
+    return estimate_costs(lines, cut_off, _new_run(spark, "shipping_costs"))
 
 
 def classify_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def recommend_products(spark: SparkSession, data_dir: str, *, cut_off: date = LA
 
 def detect_unusual_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the staged lines by how unusual their price, quantity, discount or shipping cost is, for review."""
-    return rank_unusual_lines(read_table(spark, data_dir, "staged_lines"))
+    return rank_unusual_lines(on_all_cores(read_table(spark, data_dir, "staged_lines")))
 
 
 def _new_run(spark: SparkSession, label: str) -> ModelRun:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import parse_date
 from salesmart.functions.numbers import parse_double
 from salesmart.learning import runs
+from salesmart.operators.columns import require_keys
 from salesmart.schemas import SOURCE_DATE_PATTERNS
 
 _IDS = ("row_id", "order_id", "product_id")
@@ -38,7 +39,7 @@ def predict_losses(export: DataFrame, first_test_day: date, run: runs.ModelRun)
         (parse_date("order_date", SOURCE_DATE_PATTERNS["order_date"]) >= first_test_day).alias("is_test"),
         (parse_double("profit") < 0).alias("is_loss"),
     )
-    labelled = lines.dropna(subset="is_loss")
+    labelled = require_keys(lines, "is_loss")
     recipe = runs.Recipe(
         [*runs.feature_stages("tokens", numbers), LogisticRegression(regParam=1e-3, tol=1e-4)],
         "loss_probability",

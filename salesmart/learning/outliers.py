@@ -1,12 +1,15 @@
 """Order lines that look unlike the others for their product and market, ranked for review."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import all_known
 from salesmart.operators.joins import lookup
+from salesmart.operators.parallelism import in_few_tasks
 from salesmart.operators.ranking import rank_rows
-from salesmart.runtime import materialise
+from salesmart.runtime import materialise, run_together
 
 # What is compared, and the smallest spread assumed for it. Without a floor, the slightest deviation from
 # peers that all agree would be infinitely unusual. Logarithms of cleaning's zeros are null, and not judged.
@@ -20,6 +23,8 @@ TRAITS = {
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
 
+_PEER_GROUPS = {"product_in_market": ["product_id", "market"], "product": ["product_id"]}
+
 _SHOWN = ("row_id", "order_id", "product_id", "market", "sales", "quantity", "discount", "shipping_cost")
 
 
@@ -31,14 +36,16 @@ def rank_unusual_lines(lines: DataFrame, min_peers: int = 8) -> DataFrame:
     narrowest group of at least ``min_peers`` lines: ``product_in_market``, ``product`` or ``all_lines``.
     """
     traits = lines.selectExpr(*_SHOWN, *(f"{sql} AS {name}_trait" for name, (sql, _) in TRAITS.items()))
-    sizes = materialise(traits.where(all_known("product_id")).groupBy("product_id", "market").count())
-    compared = traits.withColumn("all_lines", _overall_norms(traits))
-    for label, keys in {"product": ["product_id"], "product_in_market": ["product_id", "market"]}.items():
-        large = sizes.groupBy(*keys).agg(F.sum("count").alias("peers")).where(F.col("peers") >= min_peers)
-        norms = lookup(traits, large, keys, "left_semi").groupBy(*keys).agg(_quartiles().alias(label))
+    overall, *peer_norms = run_together(
+        lines.sparkSession,
+        partial(_overall_norms, traits),
+        *(partial(_peer_norms, traits, label, min_peers) for label in _PEER_GROUPS),
+    )
+    compared = traits.withColumn("all_lines", overall)
+    for keys, norms in zip(_PEER_GROUPS.values(), peer_norms):
         compared = lookup(compared, norms, keys, key_source=traits)
 
-    groups = ("product_in_market", "product", "all_lines")
+    groups = [*_PEER_GROUPS, "all_lines"]
     norm = F.coalesce(*groups)
     deviations = {f"{name}_deviation": _deviation(name, norm[index]) for index, name in enumerate(TRAITS)}
     compared_with = F.coalesce(*(F.when(F.isnotnull(label), label) for label in groups))
@@ -55,7 +62,14 @@ def _quartiles() -> Column:
 
 
 def _overall_norms(traits: DataFrame) -> Column:
-    return F.lit(traits.agg(_quartiles()).first()[0]).cast("array<array<double>>")
+    return F.lit(in_few_tasks(traits).agg(_quartiles()).first()[0]).cast("array<array<double>>")
+
+
+def _peer_norms(traits: DataFrame, label: str, min_peers: int) -> DataFrame:
+    """Estimated quartiles vary with the order of merging, so they are stored for retried tasks to find."""
+    peers = in_few_tasks(traits).where(all_known("product_id")).groupBy(*_PEER_GROUPS[label])
+    norms = peers.agg(F.count("*").alias("peers"), _quartiles().alias(label))
+    return materialise(norms.where(F.col("peers") >= min_peers).drop("peers"))
 
 
 def _deviation(name: str, quartiles: Column) -> Column:

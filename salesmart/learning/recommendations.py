@@ -14,8 +14,9 @@ from salesmart.learning.runs import ModelRun
 from salesmart.operators.columns import union_all
 from salesmart.operators.groups import sum_by, top_per_key
 from salesmart.operators.joins import lookup
+from salesmart.operators.parallelism import spread
 from salesmart.operators.ranking import rank_rows
-from salesmart.runtime import materialise, run_together, shuffle_width
+from salesmart.runtime import materialise, run_together
 
 # How many of a customer's following purchases count as companions of one.
 COMPANION_REACH = 6
@@ -40,10 +41,11 @@ def first_purchases(lines: DataFrame) -> DataFrame:
 def companion_links(purchases: DataFrame) -> DataFrame:
     """Rows of ``product_id``, ``companion`` and ``weight``: the companion's share of all the product's companions."""
     piece = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / _PIECE_SIZE))
-    in_time = Window.partitionBy("customer_id", piece).orderBy("first_date", F.xxhash64(*_PAIR))
+    pieces = lookup(purchases, _owned_counts(purchases), ["customer_id"]).withColumn("piece", piece)
+    in_time = Window.partitionBy("customer_id", "piece").orderBy("first_date", F.xxhash64(*_PAIR))
     following = F.collect_list("product_id").over(in_time.rowsBetween(1, COMPANION_REACH))
     links = materialise(
-        lookup(purchases, _owned_counts(purchases), ["customer_id"])
+        spread(pieces, "customer_id", "piece")
         .withColumn("following", following)
         .select("product_id", F.explode("following").alias("other"))
         .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, companion)")
@@ -69,18 +71,20 @@ def score_candidates(purchases: DataFrame, links: DataFrame, ranks: DataFrame, c
     Every product with a weight is reached by a link. The rest are ordered by popularity alone, so a customer
     who owns n products finds the best of those among the first n + ``count`` places.
     """
-    linked = lookup(purchases, links, ["product_id"], "inner").selectExpr("customer_id", "companion AS product_id", "weight")
-    last_place = f"(owned + {count})"
-    places = (
-        _owned_counts(purchases)
-        .withColumn("start", F.expr(f"explode(sequence(1, {last_place}, {_PIECE_SIZE}))"))
-        .repartition(shuffle_width(purchases.sparkSession), "customer_id", "start")
-        .selectExpr("customer_id", f"explode(sequence(start, least(start + {_PIECE_SIZE - 1}, {last_place}))) AS place")
-    )
-    candidates = union_all([lookup(linked, ranks, ["product_id"]), lookup(places, ranks, ["place"], "inner")])
     # Decimal sums don't depend on row order, so neither do the picks among equal weights.
-    exact = candidates.withColumn("weight", F.col("weight").cast("decimal(8,7)"))
-    return sum_by(exact, [*_PAIR, "place"], ["weight"]).join(purchases, _PAIR, "left_anti")
+    exact_links = links.withColumn("weight", F.col("weight").cast("decimal(8,7)"))
+    linked = lookup(purchases, exact_links, ["product_id"], "inner")
+    companions = linked.selectExpr("customer_id", "companion AS product_id", "weight")
+
+    starts = F.expr(f"explode(sequence(1, owned + {count}, {_PIECE_SIZE}))")
+    pieces = spread(_owned_counts(purchases).withColumn("start", starts), "customer_id", "start")
+    end = f"least(start + {_PIECE_SIZE - 1}, owned + {count})"
+    places = pieces.selectExpr("customer_id", f"explode(sequence(start, {end})) AS place")
+
+    candidates = union_all(
+        [lookup(companions, ranks, ["product_id"], key_source=purchases), lookup(places, ranks, ["place"], "inner")]
+    )
+    return sum_by(candidates, [*_PAIR, "place"], ["weight"]).join(purchases, _PAIR, "left_anti")
 
 
 def recommend(lines: DataFrame, first_test_day: date, run: ModelRun, count: int = 10) -> DataFrame:
@@ -90,14 +94,15 @@ def recommend(lines: DataFrame, first_test_day: date, run: ModelRun, count: int
     """
     known = lines.where(all_known(*_PAIR))
     is_history = F.col("order_date") < first_test_day
-    purchases = materialise(first_purchases(known.where(is_history)))
+    purchases = materialise(spread(first_purchases(known.where(is_history)), *_PAIR))
     links, ranks = run_together(
         run.spark, lambda: run.store("model", companion_links(purchases)), lambda: popularity_ranks(purchases)
     )
     candidates = materialise(score_candidates(purchases, links, ranks, count))
 
     def best_by(*order) -> DataFrame:
-        return top_per_key(candidates, ["customer_id"], order, count, "pick_no").select("customer_id", "pick_no", "product_id")
+        best = top_per_key(candidates, ["customer_id"], order, count, "pick_no")
+        return best.select("customer_id", "pick_no", "product_id")
 
     picks = run.store("predictions", best_by(F.desc_nulls_last("weight"), "place"))
     both = union_all([picks.withColumn("is_model", F.lit(True)), best_by("place").withColumn("is_model", F.lit(False))])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import parse_date, parse_local_time
 from salesmart.functions.numbers import parse_double, parse_whole_number
 from salesmart.functions.text import empty_to_null
+from salesmart.operators.columns import require_keys
 from salesmart.operators.groups import latest_per_key
 from salesmart.operators.json_objects import flatten_entries, flatten_records, struct_of, with_object
 from salesmart.schemas import ISO_DATE, PRICES
@@ -62,7 +63,7 @@ def typed_bars(responses: DataFrame, form: SeriesFormat = FIVE_MINUTE_SERIES) ->
         *(parse_double(text).alias(price) for text, price in zip(BAR_TEXT_COLUMNS, PRICES)),
         parse_whole_number("volume_text").alias("volume"),
     )
-    return bars.dropna(subset="bar_time")
+    return require_keys(bars, "bar_time")
 
 
 def overview_attempts(responses: DataFrame) -> DataFrame:
@@ -94,5 +95,25 @@ def quarterly_figures(
     return flatten_records(answers, "body", record_path, "record_no", fields).withColumns(typed)
 
 
+def daily_outcomes(responses: DataFrame, form: SeriesFormat = FIVE_MINUTE_SERIES) -> DataFrame:
+    """Requests and symbols per day, endpoint and ``outcome``.
+
+    That is ``no_answer``, ``http_error``, ``broken_body``, ``refused`` (an object without the data) or ``usable``.
+    """
+    outlined = with_object(responses, "outline", "body", struct_of({"Symbol": "string", form.series_key: "struct<>"}))
+    outline = F.col("outline")
+    has_data = F.when(F.col("endpoint") == INTRADAY, outline[form.series_key].isNotNull())
+    outcome = (
+        F.when(F.isnull("http_status"), "no_answer")
+        .when(F.col("http_status") != 200, "http_error")
+        .when(outline.isNull(), "broken_body")
+        .when(has_data.otherwise(outline["Symbol"].isNotNull()), "usable")
+        .otherwise("refused")
+    )
+    return outlined.groupBy(F.to_date("fetched_at").alias("fetch_date"), "endpoint", outcome.alias("outcome")).agg(
+        F.count("*").alias("request_count"), F.count_distinct("symbol").alias("symbol_count")
+    )
+
+
 def _accepted(responses: DataFrame, endpoint: str) -> DataFrame:
     return responses.where((F.col("endpoint") == endpoint) & (F.col("http_status") == 200))

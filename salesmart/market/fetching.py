@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.market import answers
+from salesmart.operators.columns import require_keys
 from salesmart.operators.groups import latest_per_key
 from salesmart.operators.joins import lookup
 from salesmart.runtime import materialise
@@ -21,7 +22,7 @@ class Fetched(NamedTuple):
 
 
 def distinct_symbols(listing: DataFrame) -> DataFrame:
-    return listing.select("symbol").dropna().distinct()
+    return require_keys(listing, "symbol").select("symbol").distinct()
 
 
 def fetch_intraday(

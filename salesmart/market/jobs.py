@@ -31,6 +31,11 @@ def plan_fetch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(retries, scratch_folder(spark, "retries"))
 
 
+def report_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's requests by how they ended, to tell an outage from a spent quota."""
+    return answers.daily_outcomes(_responses(spark, data_dir))
+
+
 def type_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every fetched series into typed bars, dropping entries without a valid time."""
     return answers.typed_bars(_responses(spark, data_dir)).drop("fetched_at")

@@ -43,8 +43,8 @@ def fill_gaps(bars: DataFrame, first_bar: time = time(9, 30), last_bar: time = t
     through_day = Window.partitionBy("symbol", "day").orderBy("minute")
     start = F.when(F.isnull(F.lag("minute").over(through_day)), first_mark).otherwise(F.col("minute"))
     end = F.coalesce(F.lead("minute").over(through_day) - BAR_MINUTES, F.lit(last_mark))
-    marks = usable.withColumn("marks", F.sequence(start, end, F.lit(BAR_MINUTES))).withColumn("mark", F.explode("marks"))
-    return marks.selectExpr(
+    covering = usable.withColumn("marks", F.sequence(start, end, F.lit(BAR_MINUTES)))
+    return covering.withColumn("mark", F.explode("marks")).selectExpr(
         "symbol",
         "bar_time + make_dt_interval(0, 0, mark - minute) AS bar_time",
         "IF(mark >= minute, close_price, NULL) AS close_price",

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.groups import top_per_key
 from salesmart.operators.joins import lookup, lookup_each
-from salesmart.runtime import materialise
+from salesmart.runtime import materialise, scratch_folder
+from salesmart.sources.files import write_parquet
 
 # Withholding an item from more baskets than this would cost more lookups than it saves pairs.
 _MAX_WITHHELD = 32
@@ -37,13 +38,13 @@ class Baskets:
     def frequent_sets(self, min_count: int) -> DataFrame:
         """Sorted sets of two or more ``items`` in at least ``min_count`` baskets, with their ``count``."""
         shared = self._shared_baskets(min_count)
-        pairs = materialise(self._frequent(shared, min_count))
+        pairs = write_parquet(self._frequent(shared, min_count), scratch_folder(shared.sparkSession, "pairs"))
         pair_sets = pairs.select(F.array(*_PAIR).alias("items"), "count")
 
         # Every larger set is its rarest item plus some of that item's frequent partners. Mining those lists
         # of partners finds each set once, and FP-growth never has to hold a whole basket.
-        by_rarity = F.expr("to_json(IF(count_a <= count_b, array(item_a, item_b), array(item_b, item_a)))")
-        links = pairs.select(*_PAIR, F.expr("IF(count_a <= count_b, item_a, item_b) AS rarest"), by_rarity.alias("link"))
+        by_rarity = F.expr("IF(count_a <= count_b, array(item_a, item_b), array(item_b, item_a))")
+        links = pairs.select(*_PAIR, by_rarity[0].alias("rarest"), F.to_json(by_rarity).alias("link"))
         partner_lists = materialise(
             lookup(shared, links, _PAIR, "inner")
             .groupBy("basket", "rarest")
@@ -75,7 +76,7 @@ class Baskets:
         withheld = top_per_key(large, ["item"], [F.desc("size"), "basket"], min(min_count - 1, _MAX_WITHHELD), "rank")
         rest = large.join(withheld, ["basket", "item"], "left_anti")
         found = _pairs(small, small, ["basket"]).union(self._pairs_by_tile(rest))
-        return found.union(self._in_withheld_baskets(found.select(*_PAIR).distinct(), withheld, large))
+        return found.union(self._in_withheld_baskets(found, withheld, large, min_count))
 
     def _pairs_by_tile(self, entries: DataFrame) -> DataFrame:
         """Cut large baskets into tiles, so that every two tiles are paired by a task of their own."""
@@ -85,10 +86,17 @@ class Baskets:
         second = entries.withColumn("tile_b", own_tile).withColumn("tile_a", every_tile)
         return _pairs(first, second, ["basket", "tile_a", "tile_b"])
 
-    def _in_withheld_baskets(self, pairs: DataFrame, withheld: DataFrame, large: DataFrame) -> DataFrame:
+    def _in_withheld_baskets(
+        self, found: DataFrame, withheld: DataFrame, large: DataFrame, min_count: int
+    ) -> DataFrame:
+        """The further baskets of the found pairs that could still become frequent."""
         lists = withheld.groupBy("item").agg(F.collect_list("basket").alias("baskets"))
         either = F.expr("array_union(coalesce(baskets_a, array()), coalesce(baskets_b, array()))")
-        probes = self._look_up_both(pairs, lists).select(F.explode(either).alias("basket"), *_PAIR)
+        probes = (
+            self._look_up_both(found.groupBy(*_PAIR).count(), lists)
+            .where(F.col("count") + F.size(either) >= min_count)
+            .select(F.explode(either).alias("basket"), *_PAIR)
+        )
         for item in _PAIR:
             probes = probes.join(large.withColumnRenamed("item", item), ["basket", item], "left_semi")
         return probes.select("basket", *_PAIR)
@@ -100,5 +108,6 @@ class Baskets:
 
 def _pairs(first: DataFrame, second: DataFrame, group: list[str]) -> DataFrame:
     """The pairs within groups that hold about a tile's worth of items at most."""
-    left, right = first.select(*group, F.col("item").alias("item_a")), second.select(*group, F.col("item").alias("item_b"))
+    left = first.selectExpr(*group, "item AS item_a")
+    right = second.selectExpr(*group, "item AS item_b")
     return left.join(right, group).where("item_a < item_b").select("basket", *_PAIR)

@@ -23,6 +23,11 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in layout.items()))
 
 
+def require_keys(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep the rows in which none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+
+
 def parse_numbers(rows: DataFrame, types: Layout) -> DataFrame:
     """Turn those of the listed text columns that the rows have into numbers; bad text gives null."""
     return rows.withColumns({name: parse_number(name, types[name]) for name in rows.columns if name in types})

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.runtime import shuffle_width
+from salesmart.operators.parallelism import estimated_bytes, shuffle_width
 from salesmart.schemas import quoted
 
 # At most this many keys are salted, which leaves no other key with over a thousandth of the rows.
@@ -20,8 +20,7 @@ _REPEATABLE_TYPES = {"string", "int", "bigint", "date", "timestamp_ntz"}
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
-from salesmart.runtime import materialise, shuffle_width
+from salesmart.operators.parallelism import spread
+from salesmart.runtime import materialise
 
 # Names up to this length get one mask per character. Longer ones get this many wider masks, which keeps
 # the work linear in their length.
@@ -25,13 +26,13 @@ def near_name_pairs(names: DataFrame, member: str, name: str, within: Sequence[s
     )
     first, second = (holders.toDF(*(f"{column}_{side}" for column in holders.columns)) for side in "ab")
     # Spreading one side's members first keeps a name with very many holders from being paired in one task.
-    tasks = shuffle_width(names.sparkSession)
-    halves = lookup(first, _candidate_names(holders), ["name_key_a"], "inner").repartition(tasks, "member_a")
+    halves = spread(lookup(first, _candidate_names(holders), ["name_key_a"], "inner"), "member_a", "name_key_b")
     return (
         lookup(halves, second, ["name_key_b"], "inner", key_source=second)
         .withColumn("edit_distance", F.levenshtein("name_a", "name_b", 1))
         .where("member_a != member_b AND place_a = place_b AND edit_distance >= 0")
-        .groupBy(F.least("member_a", "member_b").alias("member_a"), F.greatest("member_a", "member_b").alias("member_b"))
+        .withColumns({"member_a": F.least("member_a", "member_b"), "member_b": F.greatest("member_a", "member_b")})
+        .groupBy("member_a", "member_b")
         .agg(F.min("edit_distance").alias("edit_distance"))
     )
 
@@ -39,7 +40,7 @@ def near_name_pairs(names: DataFrame, member: str, name: str, within: Sequence[s
 def _candidate_names(holders: DataFrame) -> DataFrame:
     """Pairs of name keys that share a mask, and each name with several holders paired with itself."""
     names = holders.groupBy("name_key", "place", "name").count()
-    masks = _masks(names)
+    masks = _masks(spread(names, "name_key"))
     near = masks.toDF("mask", "name_key_a").join(masks.toDF("mask", "name_key_b"), "mask").drop("mask")
     shared = names.where("count > 1").select("name_key", "name_key")
     return materialise(near.where("name_key_a < name_key_b").union(shared).distinct())

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.ingest.cleaning import STANDARD_RULES, CleaningRules
 from salesmart.ingest.export import stream_export
-from salesmart.ingest.staging import read_staging, stage_lines
-from salesmart.runtime import cached
+from salesmart.ingest.staging import read_staging, stage_lines, with_line_ids
 from salesmart.sources.databases import Database
-from salesmart.sources.files import read_text_lines
+from salesmart.sources.files import read_text_lines, write_parquet
 from salesmart.sources.topics import Topic
 from salesmart.streaming.landing import land_messages, publish_lines
 from salesmart.streaming.running import run_available
@@ -66,8 +65,8 @@ class WarehouseFlow:
 
     def load(self) -> DataFrame:
         """Rebuild the star schema from staging, which is parsed once for all six tables. Returns key violations."""
-        with cached(read_staging(self.spark, self.staging_folder)) as lines:
-            return load_star(lines, self.warehouse)
+        lines = write_parquet(read_staging(self.spark, self.staging_folder), f"{self.work_folder}/parsed_staging")
+        return load_star(with_line_ids(lines), self.warehouse)
 
     def refresh(self) -> DataFrame:
         """Refill the mart from the star schema and return it."""

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from salesmart.data_folder import StoredWarehouse, read_table
 from salesmart.ingest.export import write_export
+from salesmart.ingest.staging import with_line_ids
 from salesmart.operators.columns import union_all
 from salesmart.operators.joins import lookup
+from salesmart.operators.parallelism import on_all_cores
 from salesmart.plans.end_to_end import WarehouseFlow
 from salesmart.plans.releases import Release, ReleaseStore
 from salesmart.runtime import scratch_folder
@@ -26,7 +28,7 @@ def run_warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse=CatalogDatabase.scratch(spark, "warehouse"),
         mart=CatalogDatabase.scratch(spark, "mart"),
     )
-    write_export(read_table(spark, data_dir, "order_export"), flow.export_folder)
+    write_export(on_all_cores(read_table(spark, data_dir, "order_export")), flow.export_folder)
     mart = flow.run()
     dates = flow.warehouse.read(model.DIM_DATE.name).selectExpr("date_id", "full_date AS order_date")
     return lookup(mart, dates, ["date_id"], "inner").select(
@@ -40,7 +42,7 @@ def publish_warehouse_atomically(spark: SparkSession, data_dir: str) -> DataFram
     Returns what readers see in each ``phase``: the release, and each table's rows and sales. They see the
     stored warehouse ``before`` the load and while it is ``interrupted``, and only new tables ``after`` it.
     """
-    lines = read_table(spark, data_dir, "staged_lines")
+    lines = with_line_ids(read_table(spark, data_dir, "staged_lines"))
     store = ReleaseStore(spark, scratch_folder(spark, "releases"))
     store.adopt("stored", StoredWarehouse(spark, data_dir), StoredWarehouse.TABLES)
     seen = {"before": store.current()}

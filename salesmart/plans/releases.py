@@ -17,6 +17,7 @@ from salesmart.schemas import ddl
 from salesmart.sources import folders
 from salesmart.sources.databases import TableSource
 from salesmart.warehouse import model
+from salesmart.warehouse.integrity import key_violations
 from salesmart.warehouse.mart import mart_rows
 from salesmart.warehouse.star import BUILDERS
 
@@ -75,7 +76,7 @@ class ReleaseStore:
         release = self.release(name)
         release.fill_star(lines)
         # The product dimension's member for lines without a product id is the one null key, and no fault.
-        faults = model.key_violations(release, model.STAR).where(F.col("violation") != "null_key")
+        faults = key_violations(release, model.STAR).where(F.col("violation") != "null_key")
         run_together(self.spark, release.fill_mart, lambda: require_none(faults, f"keys in release {name}"))
         return self.publish(name)
 

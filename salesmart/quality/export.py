@@ -9,7 +9,7 @@ from salesmart.functions.dates import parse_date
 from salesmart.functions.numbers import parse_number, total
 from salesmart.functions.text import is_blank
 from salesmart.operators import constraints
-from salesmart.operators.columns import union_all
+from salesmart.operators.columns import require_keys, union_all
 from salesmart.schemas import LINE_COLUMNS, LINE_NUMBERS, SOURCE_DATE_PATTERNS
 from salesmart.warehouse import model
 from salesmart.warehouse.normalised import text_rows
@@ -42,13 +42,14 @@ def unnamed_members(export: DataFrame, tables: Iterable[model.Table] = model.NOR
 
 def out_of_domain(export: DataFrame, tables: Iterable[model.Table] = model.NORMALISED) -> DataFrame:
     """The values that wouldn't fit the tables' text widths and decimal ranges."""
-    return constraints.value_violations(export, {name: rules for table in tables for name, rules in table.domains.items()})
+    domains = {name: rules for table in tables for name, rules in table.domains.items()}
+    return constraints.value_violations(export, domains)
 
 
 def cleaning_impact(export: DataFrame) -> DataFrame:
     """Per column and cleaning rule, how many values the rule would replace or change, and their share of rows."""
     hits = export.select(*(_first_rule(name).alias(name) for name in LINE_COLUMNS))
-    counts = hits.unpivot([], list(LINE_COLUMNS), "column_name", "rule_name").groupBy("column_name", "rule_name").count()
+    counts = hits.unpivot([], hits.columns, "column_name", "rule_name").groupBy("column_name", "rule_name").count()
     # Untouched values count under a null rule, so each column's few counts add up to the number of rows.
     shares = counts.selectExpr(
         "column_name",
@@ -56,7 +57,7 @@ def cleaning_impact(export: DataFrame) -> DataFrame:
         "count AS value_count",
         "count / sum(count) OVER (PARTITION BY column_name) AS row_share",
     )
-    return shares.dropna(subset="rule_name")
+    return require_keys(shares, "rule_name")
 
 
 def profile_text_columns(rows: DataFrame) -> DataFrame:

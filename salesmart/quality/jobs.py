@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.data_folder import StoredWarehouse, read_table
 from salesmart.operators.constraints import value_violations
-from salesmart.quality import export, reconciliation, topic
+from salesmart.quality import export, landing, reconciliation, topic
 from salesmart.runtime import scratch_folder
 from salesmart.schemas import MESSAGE_HEADER
+from salesmart.warehouse.integrity import all_violations
 from salesmart.warehouse.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT
 
 
@@ -58,6 +59,16 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.offset_gaps(read_table(spark, data_dir, "order_messages"))
 
 
+def audit_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each landing file's broken lines, and the lines that exist only in uncommitted files."""
+    return landing.audit_files(read_table(spark, data_dir, "landed_lines"))
+
+
+def audit_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored warehouse against all its declared keys, text widths and lists of values."""
+    return all_violations(StoredWarehouse(spark, data_dir), StoredWarehouse.TABLES)
+
+
 def reconcile_staging_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every staged line: whether it reaches the mart, why not, and whether it is a replay."""
     return reconciliation.line_fates(read_table(spark, data_dir, "staged_lines"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import month_start
 from salesmart.functions.numbers import exact_total, total
 from salesmart.functions.text import all_known
-from salesmart.operators.columns import union_all
+from salesmart.operators.columns import require_keys, union_all
 from salesmart.operators.constraints import orphan_keys
 from salesmart.operators.groups import sum_by
 from salesmart.schemas import LINE_COLUMNS
@@ -39,7 +39,7 @@ def line_fates(lines: DataFrame) -> DataFrame:
 
     A replay equals an earlier landed line in everything else, and has a row id.
     """
-    originals = lines.dropna(subset="row_id").groupBy(*LINE_COLUMNS).agg(F.min("landed_at").alias("landed_at"))
+    originals = require_keys(lines, "row_id").groupBy(*LINE_COLUMNS).agg(F.min("landed_at").alias("landed_at"))
     # Every line with a row id counts as a replay, and each original takes one back. Netting the counts per
     # amount before multiplying keeps the replayed sales exactly 0 where there are no replays.
     entries = union_all(

@@ -7,6 +7,7 @@ from salesmart.functions.dates import parse_date
 from salesmart.functions.numbers import parse_double
 from salesmart.functions.text import is_blank
 from salesmart.ingest.messages import decode_messages, payload_text
+from salesmart.operators.columns import require_keys
 from salesmart.operators.joins import lookup
 from salesmart.operators.json_objects import with_object
 from salesmart.runtime import materialise
@@ -37,7 +38,7 @@ def quarantine_messages(messages: DataFrame, path: str) -> Screened:
 
 def field_usage(messages: DataFrame) -> DataFrame:
     """Per day of sending and top-level key: how many objects have it, lack it, or hold no text under it."""
-    objects = with_object(messages, "fields", payload_text(), "map<string,variant>").dropna(subset="fields")
+    objects = require_keys(with_object(messages, "fields", payload_text(), "map<string,variant>"), "fields")
     entries = objects.select(
         F.to_date("sent_at").alias("sent_date"), F.posexplode_outer("fields").alias("position", "field_name", "value")
     )
@@ -50,7 +51,7 @@ def field_usage(messages: DataFrame) -> DataFrame:
         )
     )
     days = usage.groupBy("sent_date").agg(F.sum("first_entries").alias("object_count"))
-    return lookup(usage.dropna(subset="field_name"), days, ["sent_date"]).select(
+    return lookup(require_keys(usage, "field_name"), days, ["sent_date"]).select(
         "sent_date",
         "field_name",
         F.col("field_name").isin(*SOURCE_NAMES).alias("is_expected"),

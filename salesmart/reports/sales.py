@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import month_number, month_start
 from salesmart.functions.numbers import MONEY, parse_decimal, parse_double, total
 from salesmart.functions.text import fill_blank
+from salesmart.operators.columns import require_keys
 from salesmart.operators.groups import sum_by
 from salesmart.operators.joins import lookup
 from salesmart.runtime import materialise
@@ -54,7 +55,7 @@ def geography_rollup(lines: DataFrame, levels: Sequence[str] = PLACE_LEVELS) ->
 def monthly_growth(lines: DataFrame, groups: Sequence[str] = ("market", "category")) -> DataFrame:
     """Each group's monthly sales beside the month before, the year before and the year to date."""
     months = (
-        lines.dropna(subset="order_date")
+        require_keys(lines, "order_date")
         .groupBy(*groups, month_start("order_date").alias("order_month"))
         .agg(total("sales").alias("sales"))
         .withColumn("month_no", month_number("order_month"))
@@ -83,7 +84,7 @@ def discount_losses(export: DataFrame) -> DataFrame:
     bands = (F.when(F.col("discount") <= highest, band) for band, highest in DISCOUNT_BANDS.items())
     is_loss = F.col("profit") < 0
     return (
-        typed.dropna()
+        require_keys(typed, "discount", "profit")
         .groupBy("sub_category", F.coalesce(*bands, F.lit("high")).alias("discount_band"))
         .agg(
             F.count("*").alias("line_count"),

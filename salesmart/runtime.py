@@ -40,11 +40,6 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex}"
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session's shuffles start out with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)

@@ -4,8 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from salesmart.runtime import scratch_folder
 from salesmart.schemas import Layout, ddl, quoted
@@ -118,12 +117,17 @@ class JdbcDatabase:
         column = next((name for name, kind in whole.dtypes if kind in ("bigint", "int", "date")), None)
         if column is None:
             return whole
-        values = whole.select(quoted(column)).dropna()
-        # Spark hands a sorted limit to the database, whereas min and max would fetch the whole column.
-        lowest, highest = (values.orderBy(order(quoted(column))).first() for order in (F.asc, F.desc))
+        lowest, highest = self._extremes(table, column)
         if lowest is None:
             return whole
-        return reader.options(partitionColumn=column, lowerBound=str(lowest[0]), upperBound=str(highest[0])).load()
+        return reader.options(partitionColumn=column, lowerBound=str(lowest), upperBound=str(highest)).load()
+
+    def _extremes(self, table: str, column: str) -> Row:
+        """Asked of the database itself; Spark would fetch the whole column to find them."""
+        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        name = dialect.quoteIdentifier(column)
+        query = f"(SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {table}) extremes"
+        return self.spark.read.format("jdbc").options(**self._options(query)).load().first()
 
     def _write(self, table: str, rows: DataFrame, mode: str, **options: str) -> None:
         rows.write.format("jdbc").options(**self._options(table), **options).mode(mode).save()

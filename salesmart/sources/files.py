@@ -11,6 +11,7 @@ from salesmart.schemas import Layout, ddl
 # Headed CSV in which a quote is doubled, a backslash is ordinary and quoted fields may hold line breaks.
 CSV_OPTIONS = {
     "header": "true",
+    "enforceSchema": "false",
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -22,7 +23,7 @@ CSV_RECORDS_PER_FILE = 1_000_000
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout | None = None, *, line_breaks: bool = True) -> DataFrame:
-    """Read headed CSV under a layout, by position. Without one, columns are text named by the header.
+    """Read CSV whose header must match the layout. Without one, columns are text named by the header.
 
     Pass ``line_breaks=False`` for large files known to have none inside quotes; Spark can then split them.
     """

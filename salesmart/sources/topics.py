@@ -17,8 +17,8 @@ _ROW_NUMBER_MASK = (1 << 33) - 1
 
 
 def partition_series() -> Series:
-    """Each topic partition's messages in offset order, scanned in runs of 65,536 offsets."""
-    return Series("topic_partition", "msg_offset", F.shiftright("msg_offset", 16))
+    """Each topic partition's messages in offset order, scanned in runs of 8,192 offsets."""
+    return Series("topic_partition", "msg_offset", F.shiftright("msg_offset", 13))
 
 
 class Topic(Protocol):

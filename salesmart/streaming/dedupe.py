@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.numbers import parse_integer
 from salesmart.ingest.messages import decode_messages
+from salesmart.operators.columns import require_keys
 from salesmart.operators.groups import earliest_per_key
 from salesmart.runtime import run_together
 from salesmart.schemas import MESSAGE, MESSAGE_HEADER
@@ -45,7 +46,7 @@ class FirstMessages:
         return for_each_batch(slim, self.add_batch)
 
     def add_batch(self, messages: DataFrame, batch_id: int) -> None:
-        copies = messages.dropna(subset="row_id").withColumn("copy_count", F.lit(1))
+        copies = require_keys(messages, "row_id").withColumn("copy_count", F.lit(1))
         run_together(
             self.spark,
             lambda: merge_once(self.table, copies, batch_id, _first_of_copies),

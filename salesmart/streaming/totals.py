@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from salesmart.functions.dates import hour_start
 from salesmart.ingest.cleaning import STANDARD_RULES, CleaningRules
 from salesmart.ingest.messages import clean_messages
+from salesmart.operators.columns import require_keys
 from salesmart.operators.groups import sum_by
 from salesmart.sources.partitioned import PartitionedTable, by_month
 from salesmart.streaming.sinks import for_each_batch, merge_once
@@ -64,5 +65,5 @@ class StreamedMart:
         return for_each_batch(lines, self.add_batch)
 
     def add_batch(self, lines: DataFrame, batch_id: int) -> None:
-        dated = lines.dropna(subset="order_date").withColumn("line_count", F.lit(1))
+        dated = require_keys(lines, "order_date").withColumn("line_count", F.lit(1))
         merge_once(self.table, dated, batch_id, lambda rows: sum_by(rows, _MART_KEY, _MART_SUMS))

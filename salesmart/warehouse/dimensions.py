@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import ColumnOrName
 from salesmart.functions.dates import date_parts
 from salesmart.functions.numbers import parse_integer
-from salesmart.operators.columns import distinct_roles
+from salesmart.operators.columns import distinct_roles, require_keys
 from salesmart.operators.groups import latest_per_key
 from salesmart.schemas import ADDRESS
 from salesmart.warehouse.model import DATE_ROLES, DIM_CUSTOMER, DIM_DATE, DIM_ORDER, DIM_PRODUCT, Table
@@ -51,7 +51,7 @@ def date_dimension(lines: DataFrame) -> DataFrame:
 
 
 def customer_dimension(lines: DataFrame) -> DataFrame:
-    return latest_members(lines.dropna(subset=DIM_CUSTOMER.key), DIM_CUSTOMER)
+    return latest_members(require_keys(lines, DIM_CUSTOMER.key), DIM_CUSTOMER)
 
 
 def product_dimension(lines: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def product_dimension(lines: DataFrame) -> DataFrame:
 
 
 def order_dimension(lines: DataFrame) -> DataFrame:
-    return latest_members(lines.dropna(subset=DIM_ORDER.key), DIM_ORDER)
+    return latest_members(require_keys(lines, DIM_ORDER.key), DIM_ORDER)
 
 
 def location_dimension(lines: DataFrame) -> DataFrame:

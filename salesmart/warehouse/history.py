@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import all_known
-from salesmart.operators.columns import union_all
+from salesmart.operators.columns import require_keys, union_all
 from salesmart.operators.groups import latest_per_key
 from salesmart.operators.joins import lookup
 from salesmart.warehouse.model import Table
@@ -17,7 +17,7 @@ from salesmart.warehouse.model import Table
 def daily_states(lines: DataFrame, dimension: Table) -> DataFrame:
     """Each member's attributes on each ``order_date``, from that day's last line."""
     grain = [dimension.key, "order_date"]
-    return latest_per_key(lines.dropna(subset=grain), grain, ["row_id", *dimension.attributes]).drop("row_id")
+    return latest_per_key(require_keys(lines, *grain), grain, ["row_id", *dimension.attributes]).drop("row_id")
 
 
 def member_versions(lines: DataFrame, dimension: Table) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.data_folder import StoredWarehouse, read_table
 from salesmart.ingest.export import read_export, write_export
+from salesmart.ingest.staging import with_line_ids
 from salesmart.operators import constraints
 from salesmart.operators.columns import union_all
 from salesmart.operators.joins import lookup
@@ -44,10 +45,16 @@ def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations
 
 
+def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the sales fact: five dimension keys and five measures for each staged line of an order."""
+    lines = with_line_ids(read_table(spark, data_dir, "staged_lines"))
+    return star.load_table(lines, model.FACT_SALES, CatalogDatabase.scratch(spark, "warehouse"))
+
+
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five dimensions and the fact from staging, and return the facts with their attributes."""
     warehouse = CatalogDatabase.scratch(spark, "warehouse")
-    star.load_star(read_table(spark, data_dir, "staged_lines"), warehouse)
+    star.load_star(with_line_ids(read_table(spark, data_dir, "staged_lines")), warehouse)
     return star.described_facts(warehouse).select(
         "fact_id",
         *model.DIM_ORDER.columns,

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.columns import require_keys
 from salesmart.operators.groups import sum_by
 from salesmart.operators.joins import lookup, lookup_each
 from salesmart.runtime import materialise
@@ -22,7 +23,7 @@ def summarise_facts(facts: DataFrame, warehouse: TableSource, *extras: Column) -
 
     Facts with a null or unmatched key are left out. They are summed first, so the joins move fewer rows.
     """
-    sums = sum_by(facts.dropna(subset=GRAIN), GRAIN, SUMS, *extras)
+    sums = sum_by(require_keys(facts, *GRAIN), GRAIN, SUMS, *extras)
     members = {
         "date_id": warehouse.read(DIM_DATE.name).selectExpr("date_id", "full_date AS order_date", "year AS order_year"),
         "customer_id": warehouse.read(DIM_CUSTOMER.name).select("customer_id", "segment"),

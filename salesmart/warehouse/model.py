@@ -1,19 +1,11 @@
-"""Definitions of the star schema, the mart and the normalised tables, and a check of stored data against them.
-
-Constraints are reported rather than enforced, so that one overlong name never costs a load its rows.
-"""
+"""Definitions of the star schema, the mart and the normalised tables."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from salesmart.operators import constraints
-from salesmart.operators.columns import conform, union_all
 from salesmart.schemas import Layout
-from salesmart.sources.databases import TableSource
 
 
 @dataclass(frozen=True)
@@ -179,44 +171,3 @@ ORDER_DETAILS = Table(
     parents=(ORDERS, PRODUCTS),
 )
 NORMALISED = (CUSTOMERS, CUSTOMER_LOCATIONS, PRODUCTS, ORDERS, ORDER_DETAILS)
-
-# Where a load records what it found wrong with the tables it wrote.
-VIOLATIONS_TABLE = "load_violations"
-VIOLATION = {
-    "table_name": "string",
-    "column_name": "string",
-    "violation": "string",
-    "bad_value": "string",
-    "row_count": "bigint",
-}
-
-
-def key_violations(source: TableSource, tables: Iterable[Table]) -> DataFrame:
-    """The null, repeated and orphan keys of stored tables, in the VIOLATION layout."""
-    findings = []
-    for table in tables:
-        rows = source.read(table.name)
-        repeated = constraints.primary_key_violations(rows, table.key)
-        findings.append(_finding(repeated, table, column_name=F.lit(table.key), bad_value=F.col("key_value")))
-        for parent in table.parents:
-            key = parent.key
-            orphans = constraints.orphan_keys(rows, source.read(parent.name), key)
-            findings.append(
-                _finding(orphans, table, column_name=F.lit(key), bad_value=F.col(key), violation=F.lit("orphan_key"))
-            )
-    return union_all(findings)
-
-
-def value_violations(source: TableSource, tables: Iterable[Table]) -> DataFrame:
-    """The missing required values and the values outside their domains, in the VIOLATION layout."""
-    findings = []
-    for table in tables:
-        rules = table.domains
-        for name in table.required:
-            rules.setdefault(name, []).append(constraints.Required())
-        findings.append(_finding(constraints.value_violations(source.read(table.name), rules), table))
-    return union_all(findings)
-
-
-def _finding(rows: DataFrame, table: Table, **columns) -> DataFrame:
-    return conform(rows.withColumns({"table_name": F.lit(table.name), **columns}), VIOLATION)

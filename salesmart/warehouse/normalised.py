@@ -1,17 +1,15 @@
 """The uncleaned order export as five relational tables."""
 
 from functools import partial
-from itertools import groupby
-from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
 from salesmart.functions.text import empty_to_null
-from salesmart.operators.columns import parse_dates, parse_numbers
-from salesmart.runtime import run_together
+from salesmart.operators.columns import parse_dates, parse_numbers, require_keys
+from salesmart.runtime import cached, materialise, run_together
 from salesmart.schemas import LINE_NUMBERS, SOURCE_DATE_PATTERNS
-from salesmart.sources.databases import Database, replace_rows
-from salesmart.warehouse import model
+from salesmart.sources.databases import Database
+from salesmart.warehouse import integrity, model
 
 
 def text_rows(export: DataFrame, table: model.Table) -> DataFrame:
@@ -27,22 +25,24 @@ def table_rows(export: DataFrame, table: model.Table) -> DataFrame:
     numbers = {name: kind for name, kind in table.layout.items() if name in LINE_NUMBERS}
     typed = parse_dates(parse_numbers(text_rows(export, table), numbers), SOURCE_DATE_PATTERNS)
     needed = [table.key, model.PRODUCTS.key] if table is model.ORDER_DETAILS else [table.key]
-    return typed.dropna(subset=needed).distinct()
+    return require_keys(typed, *needed).distinct()
 
 
 def load_normalised(export: DataFrame, database: Database) -> DataFrame:
     """Append the export to the five tables, parents before children. Stores their violations and returns them.
 
-    A failed write raises its error before any child table is written.
+    All five are computed before the first is written, from one pass over the export. A failed write raises
+    its error before any child table is written.
     """
-    by_depth = attrgetter("depth")
-    for _, tables in groupby(sorted(model.NORMALISED, key=by_depth), by_depth):
-        run_together(export.sparkSession, *(partial(_append, export, table, database) for table in tables))
-    keys, values = (check(database, model.NORMALISED) for check in (model.key_violations, model.value_violations))
-    replace_rows(database, model.VIOLATIONS_TABLE, keys.union(values))
-    return database.read(model.VIOLATIONS_TABLE)
+    spark = export.sparkSession
+    with cached(export) as lines:
+        prepared = run_together(spark, *(partial(_prepare, lines, table, database) for table in model.NORMALISED))
+    for depth in sorted({table.depth for table in model.NORMALISED}):
+        level = ((table, rows) for table, rows in zip(model.NORMALISED, prepared) if table.depth == depth)
+        run_together(spark, *(partial(database.append, table.name, rows) for table, rows in level))
+    return integrity.record(integrity.all_violations(database, model.NORMALISED), database)
 
 
-def _append(export: DataFrame, table: model.Table, database: Database) -> None:
+def _prepare(export: DataFrame, table: model.Table, database: Database) -> DataFrame:
     database.create(table.name, table.layout)
-    database.append(table.name, table_rows(export, table))
+    return materialise(table_rows(export, table))

@@ -6,24 +6,28 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.columns import require_keys
 from salesmart.operators.joins import lookup_each
 from salesmart.operators.ranking import rank_rows
 from salesmart.runtime import run_together
-from salesmart.sources.databases import Database, TableSource, replace_rows
-from salesmart.warehouse import dimensions, model
+from salesmart.sources.databases import Database, TableSource
+from salesmart.warehouse import dimensions, integrity, model
 
 
 def sales_facts(lines: DataFrame) -> DataFrame:
     """One fact per line with an order id. An undated line has no ``date_id``; every line has a location.
 
-    Facts are numbered in order of their own values, so a rerun gives each the same ``fact_id``, and the
-    stored files are clustered by date.
+    A rerun gives each fact the same ``fact_id``. That is the line's ``line_id`` if the lines have one (see
+    :func:`salesmart.ingest.staging.with_line_ids`), and the fact is then built without any shuffle.
+    Other lines are sorted, and numbered in order of their values.
     """
     order_date_id = dimensions.date_key("order_date", F.lit(model.DATE_ROLES["order_date"]))
     keys = {"date_id": F.when(F.isnotnull("order_date"), order_date_id), "location_id": dimensions.location_key()}
+    facts = dimensions.with_typed_address(require_keys(lines, "order_id")).withColumns(keys)
     columns = model.FACT_SALES.attributes
-    facts = dimensions.with_typed_address(lines.dropna(subset="order_id")).withColumns(keys).select(*columns)
-    return rank_rows(facts, columns, "fact_id").select(*model.FACT_SALES.columns)
+    if "line_id" in lines.columns:
+        return facts.select(F.col("line_id").alias("fact_id"), *columns)
+    return rank_rows(facts.select(*columns), columns, "fact_id").select("fact_id", *columns)
 
 
 BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -49,8 +53,7 @@ def load_star(lines: DataFrame, warehouse: Database) -> DataFrame:
     Each table reads only its own columns of the lines, so give it lines from a columnar source.
     """
     run_together(lines.sparkSession, *(partial(load_table, lines, table, warehouse) for table in model.STAR))
-    replace_rows(warehouse, model.VIOLATIONS_TABLE, model.key_violations(warehouse, model.STAR))
-    return warehouse.read(model.VIOLATIONS_TABLE)
+    return integrity.record(integrity.key_violations(warehouse, model.STAR), warehouse)
 
 
 def described_facts(warehouse: TableSource) -> DataFrame:

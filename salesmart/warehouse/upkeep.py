@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.text import all_known
 from salesmart.operators import constraints
-from salesmart.operators.columns import conform, union_all
+from salesmart.operators.columns import conform, require_keys, union_all
 from salesmart.operators.joins import lookup
 from salesmart.runtime import materialise, run_together
 from salesmart.schemas import UNKNOWN
@@ -43,7 +43,7 @@ def upsert_members(table: PartitionedTable, dimension: Table, lines: DataFrame)
     action = (
         F.when(F.isnull("stored"), "inserted").when(attributes == F.col("stored"), "unchanged").otherwise("updated")
     )
-    staged = latest_members(lines.dropna(subset=key), dimension).join(stored, key, "left")
+    staged = latest_members(require_keys(lines, key), dimension).join(stored, key, "left")
     members = materialise(staged.withColumn("merge_action", action).drop("stored"))
     table.upsert(members.where(F.col("merge_action") != "unchanged"), [key])
     return members.select(key, "merge_action")

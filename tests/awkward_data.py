@@ -9,14 +9,15 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
-from salesmart.schemas import LINE_COLUMNS, SOURCE_NAME_OF, SOURCE_NAMES
+from salesmart.schemas import LINE_COLUMNS, SOURCE_NAMES, SOURCE_NAME_OF
 
 ODD_TEXT = [None, "", "  ", "\t", "NULL", "null", " a ", 'say "hi", ok', "back\\slash\\", "two\nlines", "cr\r\nlf"]
 ODD_TEXT += ["#hash", "é", "e\u0301", "～", "😀" * 11, "x" * 120]
 NAMES = ["Ann Lee", "ann  lee ", "Anne Lee", "Ann Le", "Ann Lée", "Ann L😀e", "Nan Lee", "B", "C", "Bo", "y" * 300]
 NAMES += ["y" * 150 + "z" + "y" * 150, "y" * 150 + "zz" + "y" * 148]
-INTEGERS = ["3", " 4 ", "+5", "-2", "007", "3.7", "-0.5", "6.00", "1e2", "2147483648", "9223372036854775808", "\t3", "3\n"]
-NUMBERS = ["0", "0.2", "0.4", ".5", "7.", "-12.345", " 2.675 ", "1.2E+02", "-3e-2", "999.994", "999.995", "99999999.995"]
+INTEGERS = ["3", " 4 ", "+5", "-2", "007", "3.7", "-0.5", "6.00", "1e2", str(2**31), str(2**63), "\t3", "3\n"]
+NUMBERS = ["0", "0.2", "0.4", ".5", "7.", "-12.345", " 2.675 ", "1.2E+02", "-3e-2"]
+NUMBERS += ["999.994", "999.995", "99999999.995"]
 NOT_NUMBERS = [None, "", " ", "NaN", "Infinity", "1e999", "n/a", "1,200.5", "10%", "1f", "0x10", "٣", "5\n", "."]
 ODD_DATES = [None, "", "NULL", "31-2-2024", "29-02-2024", "1-1-24", "001-1-2024", " 1-1-2024", "1-1-2024\n", "5/6/2024"]
 ODD_DATES += ["5-6-2024", "2024-06-05", "2024-6-5", "13-13-2024", "1-1-12024", "10-10-1582"]
@@ -104,8 +105,8 @@ class _Maker(random.Random):
         return self.damaged(json.dumps(fields, default=str, ensure_ascii=self.random() < 0.5))
 
     def damaged(self, text):
-        broken = [text[:-1], text[:40], text + "}", text + text, f"[{text}]", f" {text} ", "{}", "", " \t", "null", '"x"']
-        return self.text([text], broken, 0.15)
+        variants = [text[:-1], text[:40], text + "}", text + text, f"[{text}]", f" {text} "]
+        return self.text([text], [*variants, "{}", "", " \t", "null", '"x"'], 0.15)
 
     def messages(self):
         rows = []
@@ -155,14 +156,15 @@ class _Maker(random.Random):
             | {"fact_id": 3 * n - 100, "date_id": self.text(date_ids, [None, 77]), "order_id": self.member("O", 60)}
             for n in range(300)
         ]
-        ids = ["NULL", "", " a "]
+        customers = ["NULL", "", " a ", *(f"C{n}" for n in range(0, 50, 2))]
+        products = ["NULL", "", " a ", *(f"P{n}" for n in range(0, 20, 2))]
         return {
             "dw_dates": [
                 (date_id, day, day and day.year, day and day.month, day and day.day, role)
                 for date_id, (day, role) in zip(date_ids, dates)
             ],
-            "dw_customers": [self.attributes() | {"customer_id": key} for key in ids + [f"C{n}" for n in range(0, 50, 2)]],
-            "dw_products": [self.attributes() | {"product_id": key} for key in ids + [f"P{n}" for n in range(0, 20, 2)]],
+            "dw_customers": [self.attributes() | {"customer_id": key} for key in customers],
+            "dw_products": [self.attributes() | {"product_id": key} for key in products],
             "dw_facts": facts,
         }
 
@@ -217,7 +219,8 @@ class _Maker(random.Random):
             }
 
         requests = [("intraday", self.choice(SYMBOLS), series()) for _ in range(25)]
-        requests += [("overview", self.choice([*SYMBOLS, *(f"S{n}" for n in range(14))]), overview()) for _ in range(70)]
+        companies = [*SYMBOLS, *(f"S{n}" for n in range(14))]
+        requests += [("overview", self.choice(companies), overview()) for _ in range(70)]
         return [
             (n, endpoint, symbol, self.fetch_time(), self.text([200], [None, 429]), self.damaged(json.dumps(body)))
             for n, (endpoint, symbol, body) in enumerate(requests)

@@ -1,8 +1,9 @@
 """Building small tables, and comparing results without regard to row order."""
 
 import csv
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -87,6 +88,12 @@ def assert_same_table(actual, expected):
     assert len(actual_rows) == len(expected_rows)
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def data_files(folder):
     return {path for path in Path(folder).rglob("part-*")}
 

@@ -8,7 +8,7 @@ from salesmart.ingest import landing, staging
 from salesmart.ingest.cleaning import LENIENT_DATE_PATTERNS, CleaningRules, clean_lines
 from salesmart.ingest.messages import decode_messages, encode_messages
 from salesmart.schemas import LINE_COLUMNS, SOURCE_NAMES, STAGED_LINE
-from tests.support import data_files, frame, rows_of
+from tests.support import data_files, frame, rows_of, settings
 
 RAW_LINE = {"row_id": "?", "order_date": "13/1/2011", "city": " ", "sales": "-5", "profit": "-5", "quantity": "-5.9"}
 
@@ -40,9 +40,10 @@ def test_cleaning_can_keep_losses_and_unusual_dates(spark):
 def test_staging_again_leaves_the_same_rows(spark, tmp_path):
     line = json.dumps({"Row ID": "1", "Postal Code": " 05408\t", "Sales": 2, "City": " ", "State": "NULL"})
     landed = frame(spark, {"line_text": "string"}, [(line,), (" ",), (line[:-1],)])
+    path = f"{tmp_path}/staging"
     for _ in range(2):
-        staging.stage_lines(landed, f"{tmp_path}/staging")
-    staged = staging.read_staging(spark, f"{tmp_path}/staging").select("row_id", "postal_code", "sales", "city", "state")
+        staging.stage_lines(landed, path)
+    staged = staging.read_staging(spark, path).select("row_id", "postal_code", "sales", "city", "state")
     assert rows_of(staged) == [(None,) * 5, (None, "05408", 2.0, None, "NULL")]
 
 
@@ -76,3 +77,14 @@ def test_later_batches_are_scaled_by_earlier_extremes(spark):
     extremes = staging.measure_extremes(frame(spark, layout, [(-10.0, 3, None), (30.0, 3, None)]), list(layout))
     later = frame(spark, layout, [(0.0, 3, None), (None, None, None)])
     assert rows_of(staging.scale_measures(later, extremes)) == [(None, None, None), (0.25, 0.0, None)]
+
+
+def test_line_ids_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    path = f"{tmp_path}/staged lines"
+    spark.range(0, 3000, numPartitions=3).write.option("parquet.block.size", 1024).parquet(path)
+    ids = []
+    for split_size in ("2k", "128m"):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+            ids.append(rows_of(staging.with_line_ids(spark.read.parquet(path))))
+    assert ids[0] == ids[1]
+    assert len({line_id for _, line_id in ids[0] if line_id > 0}) == 3000

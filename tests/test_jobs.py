@@ -1,11 +1,12 @@
 """Every ready-made job against the SQL beside it, on ordinary, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from salesmart.catalogue import all_jobs, expected_sql
-from tests.support import NO_BROADCAST, assert_same_table, run_sql, settings
+from tests.support import NO_BROADCAST, assert_same_table, plan_of, run_sql, settings
 
 JOBS = all_jobs()
 
@@ -24,17 +25,24 @@ def results(request, spark):
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     names = [case["name"] for case in cases if case["results"] == request.param]
     with settings(spark, SESSION_SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
-        return folder, {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+        return folder, {name: pool.submit(evaluate, JOBS[name], spark, folder) for name in names}
+
+
+def evaluate(job, spark, folder):
+    rows = job(spark, folder)
+    return rows, rows.toArrow()
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_and_agrees_with_its_sql(results, name):
     folder, futures = results
-    actual = futures[name].result()
+    rows, actual = futures[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(rows))
     if sql := expected_sql(JOBS[name]):
         expected = run_sql(sql, folder)
         generated = [column for column in actual.column_names[:1] if column not in expected.column_names]
         assert_same_table(actual.drop_columns(generated), expected)
         for column in generated:
             ids = actual[column].to_pylist()
-            assert len(set(ids)) == len(ids) and all(value > 0 for value in ids)
+            inherited = actual.to_pydict().get(f"stored_{column}", [])
+            assert len(set(ids)) == len(ids) and all(value > 0 for value in set(ids).difference(inherited))

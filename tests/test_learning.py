@@ -48,9 +48,9 @@ def test_forecast_continues_a_clean_pattern(spark, run):
         return 100 * 1.1 ** (year - 2020 + month / 12) * (2 if month == 3 else 1)
 
     group = {"market": "M", "category": "C"}
-    history = [(year, month) for year in range(2020, 2024) for month in range(1, 13)]
-    lines = frame(spark, TYPED_LINE, [group | {"order_date": date(*when, 9), "sales": sales(*when)} for when in history])
-    forecasts = rows_of(forecast_sales(lines, CUT_OFF, run))
+    days = [date(year, month, 9) for year in range(2020, 2024) for month in range(1, 13)]
+    lines = [group | {"order_date": day, "sales": sales(day.year, day.month)} for day in days]
+    forecasts = rows_of(forecast_sales(frame(spark, TYPED_LINE, lines), CUT_OFF, run))
     assert [row[2:4] for row in forecasts] == [(date(2024, month, 1), 0.0) for month in range(1, 7)]
     assert forecasts[0][4] == pytest.approx(sum(sales(2023, month) for month in range(1, 13)) / 12)
     assert [row[5] for row in forecasts] == pytest.approx([sales(2024, month) for month in range(1, 7)], rel=0.05)
@@ -78,8 +78,11 @@ def test_loss_model_ranks_held_out_lines_and_can_be_reused(spark, large_folder,
 def test_loss_model_ignores_the_outcomes_it_predicts(spark, awkward_folder, run):
     export = read_table(spark, awkward_folder, "order_export")
     is_later_gain = F.col("order_date").endswith("2024") & (F.col("profit") == "0.2")
-    altered = export.withColumns({"profit": F.when(is_later_gain, "-9").otherwise(F.col("profit")), "ship_date": F.lit("")})
-    first, second = (losses.predict_losses(lines, CUT_OFF, run).drop("is_loss").toArrow() for lines in (export, altered))
+    profit = F.when(is_later_gain, "-9").otherwise(F.col("profit"))
+    first, second = (
+        losses.predict_losses(lines, CUT_OFF, run).drop("is_loss").toArrow()
+        for lines in (export, export.withColumns({"profit": profit, "ship_date": F.lit("")}))
+    )
     assert_same_table(first, second)
     assert all(0 <= value <= 1 for value in first["loss_probability"].to_pylist())
 
@@ -160,7 +163,8 @@ def by_popularity(bought):
 
 def test_recommendations_beat_the_best_sellers(spark, large_folder, run):
     picks = rows_of(recommend(read_table(spark, large_folder, "staged_lines"), CUT_OFF, run))
-    owned, later = purchases(large_folder, "year(order_date) < 2024"), purchases(large_folder, "year(order_date) >= 2024")
+    owned = purchases(large_folder, "year(order_date) < 2024")
+    later = purchases(large_folder, "year(order_date) >= 2024")
     popular = by_popularity(owned)
     model_hits = sum(product in later[customer] for customer, _, product in picks)
     baseline_hits = sum(
@@ -196,7 +200,8 @@ def test_planted_faults_rank_first_with_their_reason(spark):
     ordinary = [line(100 + n, quantity=1 + n % 3) for n in range(30)]
     ordinary += [line(200 + n, "dear", 5000.0) for n in range(10)] + [{"row_id": 300}]
     faults = [line(1, price=100.0), line(2, quantity=500), line(3, discount=0.9), line(4, shipping_share=5.0)]
-    ranked = rows_of(rank_unusual_lines(frame(spark, TYPED_LINE, ordinary + faults)).select("review_rank", "row_id", "reason"))
+    lines = frame(spark, TYPED_LINE, ordinary + faults)
+    ranked = rows_of(rank_unusual_lines(lines).select("review_rank", "row_id", "reason"))
 
     assert [rank for rank, _, _ in ranked] == list(range(1, len(ordinary + faults) + 1))
-    assert sorted(row[1:] for row in ranked[:4]) == [(1, "price"), (2, "quantity"), (3, "discount"), (4, "shipping_cost")]
+    assert dict(row[1:] for row in ranked[:4]) == {1: "price", 2: "quantity", 3: "discount", 4: "shipping_cost"}

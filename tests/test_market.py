@@ -70,6 +70,7 @@ def test_other_series_formats_can_be_fetched_and_misses_are_reported(spark, tmp_
     body = json.dumps({form.series_key: {"noon": dict(zip(form.bar_keys, "12345"))}})
     recorded = [(1, "intraday", "A", START, 200, body), (2, "intraday", "B", START, 200, '{"Note": "Over quota"}')]
     listing = frame(spark, {"symbol": "string"}, [("A",), ("B",), ("C",)])
-    bars, missed = fetching.fetch_intraday(listing, RecordedService(frame(spark, RESPONSE, recorded)), str(tmp_path), form)
+    service = RecordedService(frame(spark, RESPONSE, recorded))
+    bars, missed = fetching.fetch_intraday(listing, service, str(tmp_path), form)
     assert rows_of(bars) == [("A", "noon", *"12345")]
     assert rows_of(missed) == [("B", "failed"), ("C", "unanswered")]

@@ -25,14 +25,16 @@ def as_if_large(spark):
 
 
 def largest_partition_share(rows):
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = Counter(rows_of(rows.select(F.spark_partition_id()))).values()
     return max(sizes) / sum(sizes)
 
 
 def test_latest_row_breaks_ties_by_later_columns_with_nulls_lowest(spark):
-    rows = [("a", 1, "x"), ("a", None, "z"), ("a", 1, None), ("a", 1, "y"), (None, None, None), ("b", 1, "～"), ("b", 1, "😀")]
+    rows = [("a", 1, "x"), ("a", None, "z"), ("a", 1, None), ("a", 1, "y"), (None, None, None)]
+    rows += [("b", 1, "～"), ("b", 1, "😀")]
     table = frame(spark, {"key": "string", "day": "int", "name": "string"}, rows)
-    assert rows_of(latest_per_key(table, ["key"], ["day", "name"])) == [(None, None, None), ("a", 1, "y"), ("b", 1, "😀")]
+    latest = latest_per_key(table, ["key"], ["day", "name"])
+    assert rows_of(latest) == [(None, None, None), ("a", 1, "y"), ("b", 1, "😀")]
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
@@ -117,10 +119,8 @@ def edit_distance(first, second):
 def test_near_names_are_all_found(spark, monkeypatch, masks):
     monkeypatch.setattr(near_names, "MASKS_PER_LENGTH", masks)
     generator = random.Random(6)
-    rows = [
-        (generator.randrange(120), generator.choice("xxy"), "".join(generator.choices("a😀", k=generator.randint(1, 9))))
-        for _ in range(150)
-    ]
+    spellings = ["".join(generator.choices("a😀", k=generator.randint(1, 9))) for _ in range(150)]
+    rows = [(generator.randrange(120), generator.choice("xxy"), name) for name in spellings]
     expected = {}
     for (first, town, name), (second, other_town, other_name) in combinations(sorted(rows), 2):
         distance = edit_distance(name, other_name)

@@ -104,7 +104,8 @@ def test_json_objects_are_judged_as_by_a_strict_parser(spark, type_name):
             spot = generator.randrange(len(characters) + 1)
             characters[spot : spot + generator.randint(0, 2)] = generator.choice(["", *'{}[]",:\\ 1x\t'])
         documents.add("".join(characters))
-    parsed = with_object(frame(spark, {"text": "string"}, [(value,) for value in documents]), "value", "text", type_name)
+    texts = frame(spark, {"text": "string"}, [(value,) for value in documents])
+    parsed = with_object(texts, "value", "text", type_name)
     verdicts = rows_of(parsed.select("text", F.isnotnull("value")))
     assert [document for document, verdict in verdicts if verdict != is_json_object(document)] == []
 

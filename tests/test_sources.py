@@ -43,7 +43,7 @@ def test_csv_keeps_any_text(spark, tmp_path):
 
 def test_csv_header_loses_its_byte_order_mark(spark, tmp_path):
     path = tmp_path / "roster.csv"
-    path.write_text('﻿code,item\n007,"14 7/8"" x 11"", white"\n', encoding="utf-8")
+    path.write_text('\ufeffcode,item\n007,"14 7/8"" x 11"", white"\n', encoding="utf-8")
     as_text, inferred = files.read_csv(spark, str(path)), files.read_csv_inferred(spark, str(path))
     assert as_text.columns == inferred.columns == ["code", "item"]
     assert rows_of(as_text) == [("007", '14 7/8" x 11", white')]

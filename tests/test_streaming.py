@@ -1,7 +1,7 @@
 """Streams under failure: every batch is run twice, and most inputs arrive in a random order."""
 
 import json
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,7 +35,9 @@ def messages(spark, awkward_folder):
 
 
 @pytest.fixture
-def run_every_batch_twice(spark, tmp_path):
+def feed_twice(spark, tmp_path):
+    """Runs a job over instalments in such a way that Spark repeats every batch."""
+
     def run(instalments, job):
         feed = DeliveryFolder(spark, f"{tmp_path}/feed", dict(instalments.drop("instalment").dtypes))
         writer, checkpoint = job(feed.stream()), tmp_path / "checkpoint"
@@ -68,49 +70,49 @@ def shuffled(rows):
         (AssembledOrders, jobs.stream_assemble_orders),
     ],
 )
-def test_totals_count_no_message_twice(spark, tmp_path, messages, run_every_batch_twice, assert_result_of, output_type, job):
+def test_totals_count_no_message_twice(spark, tmp_path, messages, feed_twice, assert_result_of, output_type, job):
     output = output_type(spark, f"{tmp_path}/output")
-    run_every_batch_twice(shuffled(messages), output.writer)
+    feed_twice(shuffled(messages), output.writer)
     assert_result_of(job, output.table)
 
 
-def test_dedupe_accounts_for_every_message(spark, tmp_path, messages, run_every_batch_twice, assert_result_of):
+def test_dedupe_accounts_for_every_message(spark, tmp_path, messages, feed_twice, assert_result_of):
     output = FirstMessages(spark, f"{tmp_path}/output", stripe_width=10, buckets=4)
-    run_every_batch_twice(shuffled(messages), output.writer)
+    feed_twice(shuffled(messages), output.writer)
     assert_result_of(jobs.stream_dedupe_order_lines, output.table)
     set_aside = rows_of(output.unidentified.read())
     assert set(set_aside) <= set(rows_of(messages))
     assert len(set_aside) + output.table.read().agg(F.sum("copy_count")).first()[0] == messages.count()
 
 
-def test_products_ignore_backdated_messages(spark, tmp_path, awkward_folder, messages, run_every_batch_twice, assert_result_of):
+def test_products_ignore_backdated_messages(spark, tmp_path, awkward_folder, messages, feed_twice, assert_result_of):
     output = StreamedProducts(spark, f"{tmp_path}/output")
     output.seed(read_table(spark, awkward_folder, "dw_products"))
-    run_every_batch_twice(shuffled(messages), output.writer)
+    feed_twice(shuffled(messages), output.writer)
     assert_result_of(jobs.stream_upsert_product_dimension, output.table)
 
 
-def test_enrichment_appends_once(spark, tmp_path, awkward_folder, messages, run_every_batch_twice, assert_result_of):
+def test_enrichment_appends_once(spark, tmp_path, awkward_folder, messages, feed_twice, assert_result_of):
     output = EnrichedLines(spark, f"{tmp_path}/output", StoredWarehouse(spark, awkward_folder))
-    run_every_batch_twice(shuffled(messages), output.writer)
+    feed_twice(shuffled(messages), output.writer)
     assert_result_of(jobs.stream_enrich_order_lines, output.table)
 
 
-def test_clocks_do_not_run_ahead_in_a_repeated_batch(spark, tmp_path, messages, run_every_batch_twice, assert_result_of):
+def test_clocks_do_not_run_ahead_in_a_repeated_batch(spark, tmp_path, messages, feed_twice, assert_result_of):
     output = LateMessages(spark, f"{tmp_path}/output")
-    run_every_batch_twice(messages_in_instalments(messages, 2), output.writer)
+    feed_twice(messages_in_instalments(messages, 2), output.writer)
     assert_result_of(jobs.stream_flag_late_messages, output.table)
 
 
-def test_revisions_may_come_before_their_bars(spark, tmp_path, awkward_folder, run_every_batch_twice, assert_result_of):
+def test_revisions_may_come_before_their_bars(spark, tmp_path, awkward_folder, feed_twice, assert_result_of):
     output = HourlyBars(spark, f"{tmp_path}/output")
-    run_every_batch_twice(shuffled(read_table(spark, awkward_folder, "staged_bars")), output.writer)
+    feed_twice(shuffled(read_table(spark, awkward_folder, "staged_bars")), output.writer)
     assert_result_of(jobs.stream_hourly_bars, output.table)
 
 
-def test_landing_equals_batch_cleaning_and_hides_uncommitted_files(spark, tmp_path, messages, run_every_batch_twice):
+def test_landing_equals_batch_cleaning_and_hides_uncommitted_files(spark, tmp_path, messages, feed_twice):
     landing = tmp_path / "landing"
-    run_every_batch_twice(shuffled(messages), lambda stream: land_messages(stream, str(landing)))
+    feed_twice(shuffled(messages), lambda stream: land_messages(stream, str(landing)))
     (landing / "part-99999-unfinished.json").write_text(json.dumps({"Order ID": "stray"}))
     assert rows_of(read_landing(spark, str(landing))) == rows_of(clean_messages(messages).select(*LINE_COLUMNS))
     assert read_text_lines(spark, str(landing)).count() == messages.count()
@@ -163,7 +165,7 @@ def test_a_late_message_joins_bursts_across_days_despite_a_half_applied_batch(sp
 
 def test_sums_are_finished_after_a_half_applied_batch(spark, tmp_path, monkeypatch):
     mart = StreamedMart(spark, f"{tmp_path}/mart")
-    lines = frame(spark, mart.table.layout, [{"order_date": datetime(2024, month, 1), "quantity": 5} for month in (1, 2)])
+    lines = frame(spark, mart.table.layout, [{"order_date": date(2024, month, 1), "quantity": 5} for month in (1, 2)])
     mart.add_batch(lines, 0)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         die_after_writing(patch, "month(order_date) = 1")
