@@ -107,8 +107,8 @@ def inspect_staged_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_parquet_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged bars to a new table in two loads, the first day's fetches and then the rest."""
     bars = copies.read_files(spark, table_path(data_dir, "staged_bars"), "parquet")
-    fetch_date = F.to_date("fetched_at")
-    is_first_load = fetch_date.eqNullSafe(bars.agg(F.min(fetch_date)).first()[0])
+    fetch_day = F.unix_date(F.to_date("fetched_at"))
+    is_first_load = fetch_day.eqNullSafe(bars.agg(F.min(fetch_day)).first()[0])
     database = CatalogDatabase.scratch(spark, "copies")
     append_rows(database, "bars", bars.where(is_first_load))
     append_rows(database, "bars", bars.where(~is_first_load))

@@ -33,7 +33,8 @@ def segment_customers(lines: DataFrame, run: runs.ModelRun, segments: int = 5, s
         [
             VectorAssembler(inputCols=list(axes), outputCol="point"),
             StandardScaler(inputCol="point", outputCol="features", withMean=True),
-            KMeans(k=segments, seed=seed, maxIter=50, tol=0.01),
+            # The block solver fails when there are fewer distinct customers than segments.
+            KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row"),
         ],
         "cluster_no",
         prediction=F.col("prediction"),

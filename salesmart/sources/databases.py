@@ -1,5 +1,6 @@
 """Databases of named tables. Loads are written against one interface and run on the catalog or over JDBC."""
 
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -10,6 +11,9 @@ from salesmart.runtime import scratch_folder
 from salesmart.schemas import Layout, ddl, quoted
 from salesmart.sources import folders
 
+# Tables of one database are loaded from several threads at once.
+_creating_database = threading.Lock()
+
 
 class TableSource(Protocol):
     def read(self, table: str) -> DataFrame:
@@ -59,9 +63,12 @@ class CatalogDatabase:
         return cls(spark, location.rpartition("/")[2], location)
 
     def create(self, table: str, layout: Layout) -> None:
-        folder = f"{self.location}/{table}"
+        # The catalog would look for a relative location inside its own warehouse folder.
+        location = folders.absolute(self.spark, self.location)
+        folder = f"{location}/{table}"
         folders.create_folder(self.spark, folder)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {_literal(self.location)}")
+        with _creating_database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {_literal(location)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({ddl(layout)}) "
             f"USING parquet LOCATION {_literal(folder)}"

@@ -122,8 +122,9 @@ def test_segments_are_tight(spark, request, size):
     assert ((points - centres[labels]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
-def test_equal_customers_share_a_segment(spark, run):
-    lines = [{"customer_id": f"C{n}", "order_id": "O", "discount": 0.1} for n in range(9) for _ in range(n + 1)]
+@pytest.mark.parametrize("count", [1, 9])
+def test_equal_customers_share_a_segment(spark, run, count):
+    lines = [{"customer_id": f"C{n}", "order_id": "O", "discount": 0.1} for n in range(count) for _ in range(n + 1)]
     assert segment_customers(frame(spark, TYPED_LINE, lines), run).select("cluster_no").distinct().count() == 1
 
 

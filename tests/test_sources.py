@@ -1,6 +1,7 @@
 """Files, tables, databases, topics and the service. JDBC runs on Derby, embedded in the test's own process."""
 
 import io
+import os
 import random
 import uuid
 from datetime import date, datetime
@@ -50,6 +51,12 @@ def test_csv_header_loses_its_byte_order_mark(spark, tmp_path):
     assert rows_of(inferred) == [(7, '14 7/8" x 11", white')]
 
 
+def test_csv_with_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text("profit,sales\n1,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        files.read_csv(spark, str(tmp_path), {"sales": "double", "profit": "double"}).collect()
+
+
 def test_json_array_gives_a_row_per_element(spark, tmp_path):
     (tmp_path / "bars.json").write_text('[\n{"close": 1.5},\n{"close": 2.5}\n]')
     assert rows_of(files.read_json_documents(spark, str(tmp_path))) == [(1.5,), (2.5,)]
@@ -74,6 +81,11 @@ def test_database_appends_by_name_and_replaces(spark, database):
     assert dict(database.read("things").dtypes) == layout
 
 
+def test_a_relative_location_starts_from_the_working_folder(spark, tmp_path):
+    append_rows(CatalogDatabase(spark, f"test_{uuid.uuid4().hex}", os.path.relpath(tmp_path)), "ids", spark.range(1))
+    assert data_files(tmp_path / "ids")
+
+
 def test_failed_write_raises(spark, database):
     database.create("things", {"id": "bigint"})
     with pytest.raises((ValueError, PySparkException), match="other"):
