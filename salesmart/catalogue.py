@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 Job = Callable[[SparkSession, str], DataFrame]
 
 AREAS = (
-    "plans",
     "ingest",
-    "streaming",
     "warehouse",
+    "streaming",
+    "plans",
     "quality",
     "reports",
     "identity",

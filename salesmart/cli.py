@@ -58,10 +58,18 @@ def _run(arguments: argparse.Namespace) -> None:
 def _warehouse(arguments: argparse.Namespace) -> None:
     """Take new export files through topic, landing, staging and star schema to the sales mart."""
     spark = _session(arguments)
-    warehouse, mart = _database(spark, arguments.warehouse), _database(spark, arguments.mart)
-    topic = _topic(spark, arguments.topic)
-    rows = WarehouseFlow(spark, arguments.export, topic, arguments.work, warehouse, mart, _rules(arguments)).run()
-    print(f"{rows.count()} mart rows; {warehouse.read(VIOLATIONS_TABLE).count()} in {VIOLATIONS_TABLE}")
+    flow = WarehouseFlow(
+        spark,
+        export_folder=arguments.export,
+        topic=_topic(spark, arguments.topic),
+        work_folder=arguments.work,
+        warehouse=_database(spark, arguments.warehouse),
+        mart=_database(spark, arguments.mart),
+        rules=_rules(arguments),
+        export_has_line_breaks=not arguments.no_line_breaks,
+    )
+    mart_rows = flow.run().count()
+    print(f"{mart_rows} mart rows; {flow.warehouse.read(VIOLATIONS_TABLE).count()} in {VIOLATIONS_TABLE}")
 
 
 def _land(arguments: argparse.Namespace) -> None:
@@ -76,7 +84,8 @@ def _land(arguments: argparse.Namespace) -> None:
 def _normalise(arguments: argparse.Namespace) -> None:
     """Append export files to the five normalised tables."""
     spark = _session(arguments)
-    violations = load_normalised(read_export(spark, arguments.export), _database(spark, arguments.database))
+    export = read_export(spark, arguments.export, line_breaks=not arguments.no_line_breaks)
+    violations = load_normalised(export, _database(spark, arguments.database))
     print(f"{violations.count()} rows in {VIOLATIONS_TABLE}")
 
 
@@ -143,6 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     cleaning.add_argument("--signed-profit", action="store_true", help="keep losses negative")
     cleaning.add_argument("--lenient-dates", action="store_true", help="accept every known way of writing a date")
 
+    export = argparse.ArgumentParser(add_help=False)
+    export.add_argument("--export", required=True, help="the folder of the export's CSV files")
+    export.add_argument("--no-line-breaks", action="store_true", help="no field holds one, so files can be split")
+
     command(_list)
 
     option = command(_run)
@@ -150,8 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--data", required=True, help="the folder of Parquet tables")
     option("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
 
-    option = command(_warehouse, cleaning)
-    option("--export", required=True, help="the folder that receives the export's CSV files")
+    option = command(_warehouse, export, cleaning)
     option("--work", required=True, help="the lasting folder for landing, staging and progress")
     option("--warehouse", required=True, help=_DATABASE_HELP)
     option("--mart", required=True, help=_DATABASE_HELP)
@@ -161,8 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--checkpoint", required=True, help="the lasting folder for the stream's progress")
     option("--every", metavar="INTERVAL", help="keep running, for example '30 seconds'; else stop when caught up")
 
-    option = command(_normalise)
-    option("--export", required=True, help="the export's CSV file or folder")
+    option = command(_normalise, export)
     option("--database", required=True, help=_DATABASE_HELP)
 
     option = command(_copy)

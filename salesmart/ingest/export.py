@@ -9,13 +9,14 @@ from salesmart.sources.files import read_csv, stream_csv, write_csv
 _FILE_LAYOUT = dict.fromkeys(SOURCE_NAMES, "string")
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, _FILE_LAYOUT).toDF(*SOURCE_NAME_OF)
+def read_export(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """The export's lines under their column names. Files without quoted ``line_breaks`` can be read in parts."""
+    return read_csv(spark, path, _FILE_LAYOUT, line_breaks=line_breaks).toDF(*SOURCE_NAME_OF)
 
 
-def stream_export(spark: SparkSession, folder: str) -> DataFrame:
+def stream_export(spark: SparkSession, folder: str, line_breaks: bool = True) -> DataFrame:
     """The lines of each export file that appears in the folder, once."""
-    return stream_csv(spark, folder, _FILE_LAYOUT).toDF(*SOURCE_NAME_OF)
+    return stream_csv(spark, folder, _FILE_LAYOUT, line_breaks=line_breaks).toDF(*SOURCE_NAME_OF)
 
 
 def write_export(lines: DataFrame, folder: str) -> None:

@@ -32,7 +32,7 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
 
 
 def compact_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Rewrite landed lines as Parquet by order month, keeping their ``file_id``, and return that table.
+    """Replace a Parquet table by the landed lines, stored by order month with their ``file_id``, and return it.
 
     Lines that are no JSON object go to the quarantine as they are.
     """

@@ -10,6 +10,7 @@ from salesmart.functions.dates import parse_date
 from salesmart.functions.numbers import parse_double
 from salesmart.learning import runs
 from salesmart.operators.columns import require_keys
+from salesmart.runtime import materialise
 from salesmart.schemas import SOURCE_DATE_PATTERNS
 
 _IDS = ("row_id", "order_id", "product_id")
@@ -41,12 +42,14 @@ def predict_losses(export: DataFrame, first_test_day: date, run: runs.ModelRun)
     )
     labelled = require_keys(lines, "is_loss")
     recipe = runs.Recipe(
-        [*runs.feature_stages("tokens", numbers), LogisticRegression(regParam=1e-3, tol=1e-4)],
+        [*runs.feature_stages("tokens", numbers), LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)],
         "loss_probability",
         prediction=runs.positive_probability(),
         fallback=F.lit(0.5),
     )
-    training = labelled.where("NOT is_test").selectExpr("tokens", *numbers, "double(is_loss) AS label")
+    # Lines with the same inputs and outcome become one weighted row, so the fit doesn't pass over every line.
+    label = F.col("is_loss").cast("double").alias("label")
+    training = materialise(labelled.where("NOT is_test").groupBy("tokens", *numbers, label).count())
     predictions = run.fit_and_predict(recipe, training, labelled.where("is_test"), [*_IDS, "is_loss"])
     run.report(runs.ranking_quality(predictions, "is_loss", "loss_probability"))
     return predictions

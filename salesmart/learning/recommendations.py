@@ -35,6 +35,7 @@ _PAIR = ["customer_id", "product_id"]
 
 
 def first_purchases(lines: DataFrame) -> DataFrame:
+    """The day on which each customer first bought each of their products."""
     return lines.groupBy(*_PAIR).agg(F.min("order_date").alias("first_date"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.text import all_known
 from salesmart.learning import runs
+from salesmart.runtime import materialise
 
 _FEATURES = ("log_orders", "log_recent_orders", "log_days_silent", "log_days_known")
 
@@ -47,7 +48,7 @@ def predict_repeats(lines: DataFrame, day: date, run: runs.ModelRun, months: int
     )
     predictions = run.fit_and_predict(
         recipe,
-        earlier.selectExpr(*_FEATURES, "double(ordered_again) AS label"),
+        materialise(earlier.selectExpr(*_FEATURES, "double(ordered_again) AS label")),
         customer_snapshots(lines, F.lit(day), months),
         ["customer_id", "order_count", "last_order_date", "ordered_again"],
     )

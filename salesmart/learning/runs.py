@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import fold_name
-from salesmart.runtime import cached, run_together
+from salesmart.runtime import run_together
 from salesmart.sources.files import write_parquet
 
 log = logging.getLogger(__name__)
@@ -39,11 +39,13 @@ class ModelRun:
     folder: str
 
     def fit_and_predict(self, recipe: Recipe, training: DataFrame, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Fit and store the model, then store the rows' ``keep`` columns with its prediction, and return them."""
-        with cached(training) as examples:
-            if examples.isEmpty():
-                return self.store("predictions", rows.select(*keep, recipe.fallback.alias(recipe.name)))
-            model = Pipeline(stages=list(recipe.stages)).fit(examples)
+        """Fit and store the model, then store the rows' ``keep`` columns with its prediction, and return them.
+
+        Each stage reads the training rows anew, so store them first if they are costly.
+        """
+        if training.isEmpty():
+            return self.store("predictions", rows.select(*keep, recipe.fallback.alias(recipe.name)))
+        model = Pipeline(stages=list(recipe.stages)).fit(training)
         predictions = model.transform(rows).select(*keep, recipe.prediction.alias(recipe.name))
         stored, _ = run_together(
             self.spark,
@@ -53,6 +55,7 @@ class ModelRun:
         return stored
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one of the folder's tables and return it as stored."""
         return write_parquet(rows, f"{self.folder}/{name}")
 
     def report(self, quality: DataFrame) -> None:

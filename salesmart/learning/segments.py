@@ -12,6 +12,7 @@ from salesmart.runtime import materialise
 
 
 def customer_behaviour(lines: DataFrame) -> DataFrame:
+    """Each customer's number of orders, positive sales and mean discount per line."""
     return (
         lines.where(all_known("customer_id", "order_id"))
         .groupBy("customer_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.groups import top_per_key
 from salesmart.operators.joins import lookup, lookup_each
+from salesmart.operators.parallelism import spread
 from salesmart.runtime import materialise, scratch_folder
 from salesmart.sources.files import write_parquet
 
@@ -108,6 +109,6 @@ class Baskets:
 
 def _pairs(first: DataFrame, second: DataFrame, group: list[str]) -> DataFrame:
     """The pairs within groups that hold about a tile's worth of items at most."""
-    left = first.selectExpr(*group, "item AS item_a")
-    right = second.selectExpr(*group, "item AS item_b")
-    return left.join(right, group).where("item_a < item_b").select("basket", *_PAIR)
+    left = spread(first, *group).selectExpr(*group, "item AS item_a")
+    right = spread(second, *group).selectExpr(*group, "item AS item_b")
+    return left.join(right.hint("merge"), group).where("item_a < item_b").select("basket", *_PAIR)

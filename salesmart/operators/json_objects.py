@@ -12,6 +12,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def struct_of(layout: Layout) -> str:
+    """The type name of a struct with the layout's fields."""
     return f"struct<{ddl(layout)}>"
 
 

@@ -40,7 +40,8 @@ def near_name_pairs(names: DataFrame, member: str, name: str, within: Sequence[s
 def _candidate_names(holders: DataFrame) -> DataFrame:
     """Pairs of name keys that share a mask, and each name with several holders paired with itself."""
     names = holders.groupBy("name_key", "place", "name").count()
-    masks = _masks(spread(names, "name_key"))
+    # Spark's size estimate doesn't see that there are many masks per name, and might broadcast them.
+    masks = _masks(spread(names, "name_key")).hint("merge")
     near = masks.toDF("mask", "name_key_a").join(masks.toDF("mask", "name_key_b"), "mask").drop("mask")
     shared = names.where("count > 1").select("name_key", "name_key")
     return materialise(near.where("name_key_a < name_key_b").union(shared).distinct())

@@ -19,18 +19,18 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Deal rows over all shuffle partitions, by keys without a dominant value.
+    """Deal rows over all shuffle partitions, or a small table over all cores, by keys without a dominant value.
 
     Use it before a step that multiplies the rows, since Spark sizes tasks by what goes into them.
     """
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    tasks = shuffle_width(spark)
+    return rows.repartition(min(tasks, spark.sparkContext.defaultParallelism) if _is_small(rows) else tasks, *keys)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work per row, deal out a table that is too small to be split. Others are left alone."""
-    if estimated_bytes(rows) > _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(min(shuffle_width(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism))
+    return spread(rows) if _is_small(rows) else rows
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:
@@ -39,3 +39,7 @@ def in_few_tasks(rows: DataFrame) -> DataFrame:
     Use it before a sketch. Each task emits one per group, and a single task has to merge a group's sketches.
     """
     return rows.coalesce(max(shuffle_width(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= _ROW_GROUP_BYTES

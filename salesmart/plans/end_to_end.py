@@ -32,6 +32,7 @@ class WarehouseFlow:
     warehouse: Database
     mart: Database
     rules: CleaningRules = STANDARD_RULES
+    export_has_line_breaks: bool = True
 
     @property
     def landing_folder(self) -> str:
@@ -51,7 +52,7 @@ class WarehouseFlow:
 
     def publish(self) -> None:
         """Send each line of the export files that haven't been sent yet to the topic."""
-        lines = stream_export(self.spark, self.export_folder)
+        lines = stream_export(self.spark, self.export_folder, self.export_has_line_breaks)
         run_available(publish_lines(lines, self.topic), f"{self.work_folder}/progress/publish")
 
     def land(self) -> None:

@@ -50,9 +50,11 @@ class Release:
         run_together(self.spark, *(partial(write, table.name) for table in tables if not self.has(table.name)))
 
     def fill_star(self, lines: DataFrame, tables: Iterable[model.Table] = model.STAR) -> None:
+        """Build the missing tables of the star from staged lines."""
         self.fill(tables, lambda table: BUILDERS[table](lines))
 
     def fill_mart(self) -> None:
+        """Build the mart from this release's own star. It comes last, so it also marks the release as finished."""
         self.fill([model.SALES_MART], lambda _: mart_rows(self))
 
 

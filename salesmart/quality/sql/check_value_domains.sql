@@ -1,4 +1,4 @@
--- Text beyond its width, numbers that round beyond their range, and unlisted roles.
+-- Text beyond its width, numbers beyond their range, and unlisted roles.
 WITH cells AS (
     FROM order_export UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), findings (column_name, bad_value, violation) AS (

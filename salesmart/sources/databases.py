@@ -16,11 +16,15 @@ _creating_database = threading.Lock()
 
 
 class TableSource(Protocol):
+    """Anything that warehouse tables can be read from by name."""
+
     def read(self, table: str) -> DataFrame:
         """The table's current rows."""
 
 
 class Database(TableSource, Protocol):
+    """A source that can also be loaded. A failed write raises."""
+
     def create(self, table: str, layout: Layout) -> None:
         """Create the table unless it exists. A ``varchar(n)`` column makes the database enforce the width."""
 

@@ -36,9 +36,9 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True)
 
 
-def stream_csv(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """Read each headed CSV file that appears in a folder once."""
-    return spark.readStream.schema(ddl(layout)).options(**CSV_OPTIONS).csv(folder)
+def stream_csv(spark: SparkSession, folder: str, layout: Layout, *, line_breaks: bool = True) -> DataFrame:
+    """Read each file that appears in a folder once, in the same way as :func:`read_csv`."""
+    return spark.readStream.schema(ddl(layout)).options(**CSV_OPTIONS).csv(folder, multiLine=line_breaks)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -73,6 +73,8 @@ def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFr
 
 
 class Screened(NamedTuple):
+    """The rows that passed a check, and those that were set aside."""
+
     accepted: DataFrame
     rejected: DataFrame
 

@@ -30,6 +30,8 @@ _ANSWER = {name: RESPONSE[name] for name in ("symbol", "http_status", "body", "f
 
 
 class MarketService(Protocol):
+    """Anything that answers requests for symbols."""
+
     def fetch(self, endpoint: str, symbols: DataFrame) -> DataFrame:
         """The answers for a ``symbol`` column without repeats. Store them before use: each action asks again."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.columns import conform
+from salesmart.operators.parallelism import estimated_bytes
 from salesmart.schemas import Layout, ddl
 from salesmart.sources import folders
 from salesmart.sources.databases import empty_rows
@@ -15,6 +16,9 @@ from salesmart.sources.databases import empty_rows
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_BUCKET_BYTES = 32 * 1024 * 1024
+_MAX_BUCKETS = 16_384
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -36,12 +40,18 @@ def by_day(column: str) -> Partitioning:
 
 
 def by_hash(column: str, buckets: int) -> Partitioning:
-    return Partitioning(f"{column}_bucket", f"pmod(xxhash64({column}), {buckets})")
+    """A table keeps its number of buckets for life, so its folders are named after that number."""
+    return Partitioning(f"{column}_bucket_of_{buckets}", f"pmod(xxhash64({column}), {buckets})")
 
 
 def by_stripe(column: str, width: int, buckets: int) -> Partitioning:
     """Runs of ``width`` consecutive integers share a bucket, so that rising ids touch few buckets at a time."""
-    return Partitioning(f"{column}_bucket", f"pmod({column} DIV {width}, {buckets})")
+    return Partitioning(f"{column}_bucket_of_{buckets}", f"pmod({column} DIV {width}, {buckets})")
+
+
+def buckets_for(rows: DataFrame) -> int:
+    """A number of buckets for a new table of these rows, at which each bucket is cheap to rewrite."""
+    return min(estimated_bytes(rows) // _BUCKET_BYTES + 1, _MAX_BUCKETS)
 
 
 @dataclass(frozen=True)
@@ -72,6 +82,7 @@ class PartitionedTable:
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
     def partition_of_row(self) -> Column:
+        """A row's partition, as the text that names its folder."""
         return F.expr(f"coalesce(CAST({self.partitioning.expression} AS string), '{_NULL_PARTITION}')")
 
     def partitions_of(self, rows: DataFrame) -> set[str]:

@@ -22,6 +22,8 @@ def partition_series() -> Series:
 
 
 class Topic(Protocol):
+    """A partitioned log of messages."""
+
     def publish(self, payloads: DataFrame, delivery: str) -> None:
         """Send each binary ``payload`` as one keyless message. ``delivery`` names this set of messages."""
 

@@ -1,5 +1,6 @@
 """Structured Streaming jobs on order messages and bars.
 
-Each function takes a stream and returns a writer; :mod:`salesmart.streaming.running` starts it. No job
-sets a watermark, because a message must count however late it comes.
+Each output is a class with a ``writer`` that takes the stream and a ``table`` that holds the result;
+:mod:`salesmart.streaming.running` starts a writer. No job sets a watermark, because a message must count
+however late it comes. State that grows with the messages is therefore kept in tables, not in the state store.
 """

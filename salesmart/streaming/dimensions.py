@@ -66,7 +66,7 @@ class StreamedProducts:
 
     spark: SparkSession
     path: str
-    buckets: int = 8
+    buckets: int
 
     @property
     def table(self) -> PartitionedTable:

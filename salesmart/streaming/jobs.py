@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from salesmart.data_folder import StoredWarehouse, read_table
 from salesmart.ingest.landing import read_landing
 from salesmart.runtime import scratch_folder
-from salesmart.schemas import MESSAGE_POSITION
+from salesmart.schemas import BAR, MESSAGE_POSITION
 from salesmart.sources import folders
-from salesmart.sources.topics import FolderTopic
+from salesmart.sources.partitioned import buckets_for
+from salesmart.sources.topics import DeliveryFolder, FolderTopic
 from salesmart.streaming.bars import HourlyBars
 from salesmart.streaming.bursts import AssembledOrders
 from salesmart.streaming.dedupe import FirstMessages
@@ -19,7 +20,7 @@ from salesmart.streaming.dimensions import EnrichedLines, StreamedProducts
 from salesmart.streaming.landing import land_messages
 from salesmart.streaming.lateness import LateMessages
 from salesmart.streaming.replay import bars_in_instalments, deliver_instalments, messages_in_instalments, replay
-from salesmart.streaming.running import run_available
+from salesmart.streaming.running import run_available, session_for_small_state
 from salesmart.streaming.totals import HourlyMarketSales, StreamedMart
 from salesmart.warehouse.model import DIM_PRODUCT
 
@@ -57,7 +58,7 @@ def stream_dedupe_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_market_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep line counts and sales per market and hour current from the order stream."""
     hours = HourlyMarketSales(spark, scratch_folder(spark, "hourly_sales"))
-    _replay_orders(spark, data_dir, hours.writer)
+    _replay_orders(spark, data_dir, hours.writer, session_for_small_state(spark))
     return hours.table.read()
 
 
@@ -84,8 +85,9 @@ def stream_enrich_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the product dimension current from the order stream, unharmed by backdated orders."""
-    products = StreamedProducts(spark, scratch_folder(spark, "products"))
-    products.seed(read_table(spark, data_dir, "dw_products"))
+    stored = read_table(spark, data_dir, "dw_products")
+    products = StreamedProducts(spark, scratch_folder(spark, "products"), buckets_for(stored))
+    products.seed(stored)
     _replay_orders(spark, data_dir, products.writer)
     return products.table.read().select(*DIM_PRODUCT.columns, "last_order_date", "from_stream")
 
@@ -101,10 +103,17 @@ def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly bars current from a stream of five-minute bars and their revisions."""
     hours = HourlyBars(spark, scratch_folder(spark, "hourly_bars"))
     instalments = bars_in_instalments(read_table(spark, data_dir, "staged_bars"), INSTALMENTS)
-    replay(instalments, scratch_folder(spark, "replay"), hours.writer)
+    feed = DeliveryFolder(spark, scratch_folder(spark, "bar_feed"), BAR)
+    replay(instalments, feed, hours.writer, scratch_folder(spark, "progress"))
     return hours.table.read()
 
 
-def _replay_orders(spark: SparkSession, data_dir: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+def _replay_orders(
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    stream_session: SparkSession | None = None,
+) -> None:
     instalments = messages_in_instalments(read_table(spark, data_dir, "order_messages"), INSTALMENTS)
-    replay(instalments, scratch_folder(spark, "replay"), job)
+    topic = FolderTopic(stream_session or spark, scratch_folder(spark, "order_topic"))
+    replay(instalments, topic, job, scratch_folder(spark, "progress"))

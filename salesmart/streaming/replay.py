@@ -41,9 +41,10 @@ def deliver_instalments(instalments: DataFrame, feed: DeliveryFolder) -> Iterato
         yield number
 
 
-def replay(instalments: DataFrame, folder: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+def replay(
+    instalments: DataFrame, feed: DeliveryFolder, job: Callable[[DataFrame], DataStreamWriter], checkpoint: str
+) -> None:
     """Run a streaming job over the instalments, stopping after each and restarting from its checkpoint."""
-    feed = DeliveryFolder(instalments.sparkSession, f"{folder}/feed", dict(instalments.drop("instalment").dtypes))
     writer = job(feed.stream())
     for _ in deliver_instalments(instalments, feed):
-        run_available(writer, f"{folder}/checkpoint")
+        run_available(writer, checkpoint)

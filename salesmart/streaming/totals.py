@@ -24,7 +24,8 @@ class HourlyMarketSales:
     """Lines and sales per market and hour of sending.
 
     The totals grow with the calendar, not with the messages, so they live in Spark's state store. Each batch
-    writes the new values of the hours it changed, which is harmless to repeat.
+    writes the new values of the hours it changed, which is harmless to repeat. On a large cluster, read the
+    messages in :func:`salesmart.streaming.running.session_for_small_state`.
     """
 
     spark: SparkSession

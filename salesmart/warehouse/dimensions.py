@@ -51,6 +51,7 @@ def date_dimension(lines: DataFrame) -> DataFrame:
 
 
 def customer_dimension(lines: DataFrame) -> DataFrame:
+    """Each customer with the name and segment of their latest line."""
     return latest_members(require_keys(lines, DIM_CUSTOMER.key), DIM_CUSTOMER)
 
 
@@ -60,9 +61,11 @@ def product_dimension(lines: DataFrame) -> DataFrame:
 
 
 def order_dimension(lines: DataFrame) -> DataFrame:
+    """Each order with the priority and ship mode of its latest line."""
     return latest_members(require_keys(lines, DIM_ORDER.key), DIM_ORDER)
 
 
 def location_dimension(lines: DataFrame) -> DataFrame:
+    """Each distinct address, even a partly or wholly null one, with its id."""
     addresses = with_typed_address(lines.select(*ADDRESS)).distinct()
     return addresses.select(location_key().alias("location_id"), *ADDRESS)

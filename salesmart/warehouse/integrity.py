@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators import constraints
-from salesmart.operators.columns import require_keys, union_all
+from salesmart.operators.columns import union_all
 from salesmart.sources.databases import Database, TableSource, replace_rows
 from salesmart.warehouse.model import Table
 
@@ -20,32 +20,19 @@ _FINDING = ("table_name", "column_name", "violation", "bad_value", "row_count")
 
 
 def key_violations(source: TableSource, tables: Sequence[Table]) -> DataFrame:
-    """The ``null_key``, ``repeated_key`` and ``orphan_key`` findings among the given tables.
-
-    Each key column is counted by value on its own, and all the counts are then compared in one aggregation
-    instead of a join per foreign key.
-    """
-    links = [(child, parent) for child in tables for parent in child.parents if parent in tables]
-    parents = [parent for _, parent in links]
-    children = sorted({child.name for child, _ in links})
-
-    def key_counts(table: Table, owner: Table, role: str) -> DataFrame:
-        counts = source.read(table.name).groupBy(owner.key).count()
-        if owner not in parents:
-            counts = counts.where(f"count > 1 OR {owner.key} IS NULL")
-        labels = f"'{owner.name}' AS owner", f"'{owner.key}' AS column_name", f"'{role}' AS role"
-        return counts.selectExpr(*labels, f"string({owner.key}) AS bad_value", "count")
-
-    uses = [key_counts(table, table, "own_rows") for table in tables]
-    uses += [key_counts(child, parent, child.name) for child, parent in links]
-    per_role = (F.expr(f"sum(count) FILTER (WHERE role = '{role}') AS {role}") for role in ["own_rows", *children])
-    counts = union_all(uses).groupBy("owner", "column_name", "bad_value").agg(*per_role)
-
-    own_fault = "CASE WHEN bad_value IS NULL THEN 'null_key' WHEN own_rows > 1 THEN 'repeated_key' END"
-    child_fault = "CASE WHEN bad_value IS NOT NULL AND own_rows IS NULL THEN 'orphan_key' END"
-    verdicts = [f"owner, {own_fault}, own_rows", *(f"'{name}', {child_fault}, {name}" for name in children)]
-    stacked = f"stack({len(verdicts)}, {', '.join(verdicts)}) AS (table_name, violation, row_count)"
-    return require_keys(counts.selectExpr("*", stacked), "violation", "row_count").select(*_FINDING)
+    """The ``null_key``, ``repeated_key`` and ``orphan_key`` findings among the given tables."""
+    stored = {table.name: source.read(table.name) for table in tables}
+    findings = []
+    for table in tables:
+        rows = stored[table.name]
+        faults = constraints.primary_key_violations(rows, table.key)
+        findings.append(faults.selectExpr(f"'{table.name}'", f"'{table.key}'", "violation", "key_value", "row_count"))
+        for parent in table.parents:
+            if parent.name in stored:
+                orphans = constraints.orphan_keys(rows, stored[parent.name], parent.key)
+                labels = f"'{table.name}'", f"'{parent.key}'", "'orphan_key'"
+                findings.append(orphans.selectExpr(*labels, f"string({parent.key})", "row_count"))
+    return union_all(part.toDF(*_FINDING) for part in findings)
 
 
 def all_violations(source: TableSource, tables: Sequence[Table]) -> DataFrame:

@@ -15,6 +15,7 @@ from salesmart.runtime import run_together, scratch_folder
 from salesmart.schemas import ADDRESS, LINE_COLUMNS
 from salesmart.sources.databases import CatalogDatabase, replace_rows
 from salesmart.sources.files import write_parquet
+from salesmart.sources.partitioned import buckets_for
 from salesmart.warehouse import history, mart, model, normalised, star, upkeep
 
 
@@ -101,8 +102,9 @@ def load_normalised_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged customers into the customer dimension, and say what happened to each member."""
-    table = upkeep.dimension_table(spark, scratch_folder(spark, "customers"), model.DIM_CUSTOMER)
-    table.write(read_table(spark, data_dir, "dw_customers"))
+    stored = read_table(spark, data_dir, "dw_customers")
+    table = upkeep.dimension_table(spark, scratch_folder(spark, "customers"), model.DIM_CUSTOMER, buckets_for(stored))
+    table.write(stored)
     actions = upkeep.upsert_members(table, model.DIM_CUSTOMER, read_table(spark, data_dir, "staged_lines"))
     return table.read().join(actions, "customer_id", "left").fillna({"merge_action": "kept"})
 

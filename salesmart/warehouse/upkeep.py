@@ -27,8 +27,8 @@ DATED_FACT = {
 } | FACT_MEASURES
 
 
-def dimension_table(spark: SparkSession, path: str, dimension: Table, buckets: int = 8) -> PartitionedTable:
-    """A dimension stored in buckets of its key. A table keeps its number of buckets for life."""
+def dimension_table(spark: SparkSession, path: str, dimension: Table, buckets: int) -> PartitionedTable:
+    """A dimension stored in buckets of its key."""
     return PartitionedTable(spark, path, dimension.layout, by_hash(dimension.key, buckets))
 
 

@@ -41,7 +41,7 @@ def test_normalise_and_copy_load_files(spark, tmp_path, database):
     path = tmp_path / "orders.csv"
     write_export_file(path, [LINE, LINE])
     target = f"--database={database}={tmp_path}/database"
-    main(["normalise", f"--export={path}", target])
+    main(["normalise", f"--export={path}", "--no-line-breaks", target])
     main(["copy", f"--files={path}", "--format=csv", target, "--table=raw", "--text-width=8"])
     assert spark.table(f"{database}.order_details").count() == 1
     assert spark.table(f"{database}.raw").count() == 2

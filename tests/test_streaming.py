@@ -86,7 +86,7 @@ def test_dedupe_accounts_for_every_message(spark, tmp_path, messages, feed_twice
 
 
 def test_products_ignore_backdated_messages(spark, tmp_path, awkward_folder, messages, feed_twice, assert_result_of):
-    output = StreamedProducts(spark, f"{tmp_path}/output")
+    output = StreamedProducts(spark, f"{tmp_path}/output", buckets=4)
     output.seed(read_table(spark, awkward_folder, "dw_products"))
     feed_twice(shuffled(messages), output.writer)
     assert_result_of(jobs.stream_upsert_product_dimension, output.table)

@@ -82,7 +82,7 @@ def test_children_are_not_written_when_a_parent_fails(spark, database):
 
 
 def test_merging_customers_again_rewrites_nothing(spark, lines, stored, tmp_path):
-    table = upkeep.dimension_table(spark, f"{tmp_path}/customers", model.DIM_CUSTOMER)
+    table = upkeep.dimension_table(spark, f"{tmp_path}/customers", model.DIM_CUSTOMER, buckets=4)
     table.write(stored.read("dim_customer"))
     upkeep.upsert_members(table, model.DIM_CUSTOMER, lines)
     files = data_files(table.path)
