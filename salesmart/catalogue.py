@@ -1,6 +1,7 @@
 """The ready-made jobs: the public functions of each area's ``jobs`` module."""
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib import import_module, resources
 
@@ -36,6 +37,12 @@ def all_jobs() -> dict[str, Job]:
 
 
 def expected_sql(job: Job) -> str | None:
-    """DuckDB SQL that states the job's result independently, apart from generated ids; None if there is none."""
+    """DuckDB SQL that states the job's result independently; None if there is none."""
     statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
+
+
+def left_out_column(sql: str) -> str | None:
+    """The generated id or prediction that a statement says it can't give, in a ``-- Leaves out:`` comment."""
+    note = re.search(r"^-- Leaves out: (\w+)$", sql, re.MULTILINE)
+    return note[1] if note else None

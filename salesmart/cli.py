@@ -16,6 +16,7 @@ from salesmart.ingest import copies
 from salesmart.ingest.cleaning import LENIENT_DATE_PATTERNS, CleaningRules
 from salesmart.ingest.export import read_export
 from salesmart.market import fetching
+from salesmart.market.answers import SeriesFormat
 from salesmart.plans.end_to_end import WarehouseFlow
 from salesmart.schemas import SOURCE_DATE_PATTERNS
 from salesmart.session import ObjectStore, build_session
@@ -106,8 +107,12 @@ def _fetch(arguments: argparse.Namespace) -> None:
     service = HttpService(
         arguments.url, os.environ["SALESMART_API_KEY"], arguments.connections, pause_seconds=arguments.pause
     )
-    fetch = fetching.fetch_intraday if arguments.endpoint == INTRADAY else fetching.fetch_overviews
-    rows, missed = fetch(read_csv(_session(arguments), arguments.symbols), service, arguments.output)
+    listing = read_csv(_session(arguments), arguments.symbols)
+    if arguments.endpoint == INTRADAY:
+        form = SeriesFormat(bar_keys=arguments.bar_keys)
+        rows, missed = fetching.fetch_intraday(listing, service, arguments.output, form)
+    else:
+        rows, missed = fetching.fetch_overviews(listing, service, arguments.output)
     print(f"{rows.count()} rows; {missed.count()} symbols without a usable answer")
 
 
@@ -190,4 +195,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", required=True, help="the folder for the raw answers, the result and the missed symbols")
     option("--connections", type=int, default=4, help="the number of requests under way at once")
     option("--pause", type=float, default=0.0, help="seconds between the requests of one connection")
+    option(
+        "--bar-keys",
+        nargs=5,
+        default=SeriesFormat.bar_keys,
+        metavar=("OPEN", "HIGH", "LOW", "CLOSE", "VOLUME"),
+        help="what the service calls the fields of a bar",
+    )
     return parser

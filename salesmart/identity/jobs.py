@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.data_folder import read_table
 from salesmart.identity import matching
-from salesmart.runtime import scratch_folder
-from salesmart.sources.files import write_parquet
+from salesmart.runtime import scratch_table
 
 
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,10 +15,10 @@ def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mapping from product ids to master ids, following articles through relisting and renaming."""
     clusters = matching.product_clusters(read_table(spark, data_dir, "staged_lines"))
-    return write_parquet(clusters, scratch_folder(spark, "product_masters"))
+    return scratch_table(clusters, "product_masters")
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mapping from customer ids to master ids, following people through moves and name changes."""
     clusters = matching.customer_clusters(read_table(spark, data_dir, "staged_lines"))
-    return write_parquet(clusters, scratch_folder(spark, "customer_masters"))
+    return scratch_table(clusters, "customer_masters")

@@ -8,7 +8,7 @@ from salesmart.functions.dates import month_start
 from salesmart.functions.numbers import total
 from salesmart.ingest import cleaning, copies, landing, messages, staging, uploads
 from salesmart.operators.columns import union_all
-from salesmart.runtime import scratch_folder
+from salesmart.runtime import scratch_folder, scratch_table
 from salesmart.schemas import LINE_COLUMNS, MEASURES, MESSAGE_POSITION
 from salesmart.sources.databases import CatalogDatabase, append_rows
 from salesmart.sources.files import write_csv, write_parquet
@@ -68,7 +68,7 @@ def preview_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_replayed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write staging without replays, keeping each line's newest correction."""
     lines = staging.drop_replays(read_table(spark, data_dir, "staged_lines"))
-    return write_parquet(lines, scratch_folder(spark, "deduplicated"))
+    return scratch_table(lines, "deduplicated")
 
 
 def backfill_late_months(spark: SparkSession, data_dir: str, *, batch_start: str = "2024-12-01") -> DataFrame:

@@ -9,7 +9,7 @@ from salesmart.functions.text import all_known
 from salesmart.operators.joins import lookup
 from salesmart.operators.parallelism import in_few_tasks
 from salesmart.operators.ranking import rank_rows
-from salesmart.runtime import materialise, run_together
+from salesmart.runtime import run_together, scratch_table
 
 # What is compared, and the smallest spread assumed for it. Without a floor, the slightest deviation from
 # peers that all agree would be infinitely unusual. Logarithms of cleaning's zeros are null, and not judged.
@@ -69,7 +69,8 @@ def _peer_norms(traits: DataFrame, label: str, min_peers: int) -> DataFrame:
     """Estimated quartiles vary with the order of merging, so they are stored for retried tasks to find."""
     peers = in_few_tasks(traits).where(all_known("product_id")).groupBy(*_PEER_GROUPS[label])
     norms = peers.agg(F.count("*").alias("peers"), _quartiles().alias(label))
-    return materialise(norms.where(F.col("peers") >= min_peers).drop("peers"))
+    reliable = norms.where(F.col("peers") >= min_peers).drop("peers")
+    return scratch_table(reliable, "norms")
 
 
 def _deviation(name: str, quartiles: Column) -> Column:

@@ -13,7 +13,7 @@ from salesmart.functions.text import all_known
 from salesmart.learning.runs import ModelRun
 from salesmart.operators.columns import union_all
 from salesmart.operators.groups import sum_by, top_per_key
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, measured
 from salesmart.operators.parallelism import spread
 from salesmart.operators.ranking import rank_rows
 from salesmart.runtime import materialise, run_together
@@ -53,7 +53,7 @@ def companion_links(purchases: DataFrame) -> DataFrame:
         .groupBy("product_id", "companion")
         .count()
     )
-    totals = links.groupBy("product_id").agg(F.sum("count").alias("companions"))
+    totals = measured(links.groupBy("product_id").agg(F.sum("count").alias("companions")))
     return (
         lookup(links.where(F.col("count") >= MIN_LINK_COUNT), totals, ["product_id"])
         .where(F.col("count") >= F.col("companions") * MIN_LINK_SHARE)
@@ -63,7 +63,8 @@ def companion_links(purchases: DataFrame) -> DataFrame:
 
 def popularity_ranks(purchases: DataFrame) -> DataFrame:
     """Each product's ``place`` by number of buyers; ties go to the lower id."""
-    return rank_rows(purchases.groupBy("product_id").count(), [F.desc("count"), "product_id"], "place").drop("count")
+    buyers = purchases.groupBy("product_id").count()
+    return measured(rank_rows(buyers, [F.desc("count"), "product_id"], "place").drop("count"))
 
 
 def score_candidates(purchases: DataFrame, links: DataFrame, ranks: DataFrame, count: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import minutes
 from salesmart.market.history import BAR_MINUTES
 from salesmart.operators.groups import sum_by
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, measured
 from salesmart.runtime import materialise
 from salesmart.schemas import BAR_KEY, UNKNOWN
 
@@ -36,7 +36,7 @@ def market_betas(closes: DataFrame, min_returns: int = 30) -> DataFrame:
     """The slope and correlation of each symbol's returns against the mean return of all symbols."""
     returns = materialise(bar_returns(closes))
     market = returns.groupBy("bar_time").agg(F.avg("log_return").alias("market_return"))
-    moments = lookup(returns, market, ["bar_time"]).groupBy("symbol").agg(
+    moments = lookup(returns, measured(market), ["bar_time"]).groupBy("symbol").agg(
         F.count("*").alias("return_count"),
         F.covar_pop("log_return", "market_return").alias("covariance"),
         F.var_pop("market_return").alias("market_variance"),

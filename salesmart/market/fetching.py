@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.market import answers
 from salesmart.operators.columns import require_keys
 from salesmart.operators.groups import latest_per_key
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, measured
 from salesmart.runtime import materialise
 from salesmart.sources.files import write_csv, write_parquet
 from salesmart.sources.market_service import INTRADAY, OVERVIEW, MarketService
@@ -54,7 +54,7 @@ def retry_list(listing: DataFrame, responses: DataFrame) -> DataFrame:
     attempts = materialise(
         answers.overview_attempts(responses).select("symbol", *answers.RECENCY, "http_status", "is_usable")
     )
-    successes = attempts.where("is_usable").groupBy("symbol").agg(F.max(attempt).alias("success"))
+    successes = measured(attempts.where("is_usable").groupBy("symbol").agg(F.max(attempt).alias("success")))
     since_success = lookup(attempts, successes, ["symbol"]).where(F.isnull("success") | (attempt >= F.col("success")))
     last_attempts = latest_per_key(
         since_success,

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from salesmart.data_folder import read_table
 from salesmart.market import answers, cross_section, fetching, history, indicators, resampling, validation
 from salesmart.operators.columns import union_all
-from salesmart.runtime import scratch_folder
+from salesmart.runtime import scratch_folder, scratch_table
 from salesmart.schemas import BAR_KEY
-from salesmart.sources.files import write_parquet
 from salesmart.sources.market_service import RecordedService
 
 
@@ -28,7 +27,7 @@ def fetch_company_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_fetch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the list of symbols whose company record must be requested again."""
     retries = fetching.retry_list(read_table(spark, data_dir, "symbol_list"), _responses(spark, data_dir))
-    return write_parquet(retries, scratch_folder(spark, "retries"))
+    return scratch_table(retries, "retries")
 
 
 def report_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

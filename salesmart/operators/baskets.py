@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.groups import top_per_key
-from salesmart.operators.joins import lookup, lookup_each
+from salesmart.operators.joins import lookup, lookup_each, measured
 from salesmart.operators.parallelism import spread
-from salesmart.runtime import materialise, scratch_folder
-from salesmart.sources.files import write_parquet
+from salesmart.runtime import materialise, scratch_table
 
 # Withholding an item from more baskets than this would cost more lookups than it saves pairs.
 _MAX_WITHHELD = 32
@@ -29,7 +28,7 @@ class Baskets:
         self.tile_size = tile_size
         self.entries = materialise(rows.select(basket, item).toDF("basket", "item").distinct())
         self.sizes = self.entries.groupBy("basket").agg(F.count("*").alias("size"))
-        self.item_counts = self.entries.groupBy("item").count()
+        self.item_counts = measured(self.entries.groupBy("item").count())
         self.count, self.largest = self.sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
 
     def frequent_pairs(self, min_count: int) -> DataFrame:
@@ -39,7 +38,7 @@ class Baskets:
     def frequent_sets(self, min_count: int) -> DataFrame:
         """Sorted sets of two or more ``items`` in at least ``min_count`` baskets, with their ``count``."""
         shared = self._shared_baskets(min_count)
-        pairs = write_parquet(self._frequent(shared, min_count), scratch_folder(shared.sparkSession, "pairs"))
+        pairs = scratch_table(self._frequent(shared, min_count), "pairs")
         pair_sets = pairs.select(F.array(*_PAIR).alias("items"), "count")
 
         # Every larger set is its rarest item plus some of that item's frequent partners. Mining those lists
@@ -71,7 +70,7 @@ class Baskets:
         if self.largest <= self.tile_size:
             return _pairs(entries, entries, ["basket"])
 
-        large_sizes = self.sizes.where(F.col("size") > self.tile_size)
+        large_sizes = measured(self.sizes.where(F.col("size") > self.tile_size))
         small = lookup(entries, large_sizes, ["basket"], "left_anti", key_source=self.entries)
         large = materialise(lookup(entries, large_sizes, ["basket"], "inner", key_source=self.entries))
         withheld = top_per_key(large, ["item"], [F.desc("size"), "basket"], min(min_count - 1, _MAX_WITHHELD), "rank")
@@ -91,7 +90,7 @@ class Baskets:
         self, found: DataFrame, withheld: DataFrame, large: DataFrame, min_count: int
     ) -> DataFrame:
         """The further baskets of the found pairs that could still become frequent."""
-        lists = withheld.groupBy("item").agg(F.collect_list("basket").alias("baskets"))
+        lists = measured(withheld.groupBy("item").agg(F.collect_list("basket").alias("baskets")))
         either = F.expr("array_union(coalesce(baskets_a, array()), coalesce(baskets_b, array()))")
         probes = (
             self._look_up_both(found.groupBy(*_PAIR).count(), lists)

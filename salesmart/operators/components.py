@@ -4,14 +4,11 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A lon
 half in each pass, the number of edges never grows, and no step gathers a node's neighbours.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
-from salesmart.runtime import scratch_folder
-from salesmart.sources.files import write_parquet
+from salesmart.runtime import scratch_table
 
 
 def linked_groups(links: DataFrame, member: str) -> DataFrame:
@@ -28,10 +25,9 @@ def linked_groups(links: DataFrame, member: str) -> DataFrame:
 
 def _stars(edges: DataFrame) -> DataFrame:
     """Rewire edges from a ``node`` to a lesser ``parent`` until each node's only parent is its component's root."""
-    folder = scratch_folder(edges.sparkSession, "components")
-    for step in count():
+    while True:
         # Unlike a checkpoint, a written table also resets the size estimates that each join inflates.
-        edges = write_parquet(edges, f"{folder}/{step}")
+        edges = scratch_table(edges, "edges")
         if _are_stars(edges):
             return edges
         edges = _merge_parents(_skip_to_grandparents(edges))

@@ -67,12 +67,12 @@ ValueRules = Mapping[str, Sequence[ValueRule]]
 
 def primary_key_violations(rows: DataFrame, key: str) -> DataFrame:
     """Keys that are null or held by several rows: ``key_value``, ``violation`` and ``row_count``."""
-    is_null = F.isnull(key)
-    counts = rows.groupBy(key).agg(F.count("*").alias("row_count"))
-    return counts.where(is_null | (F.col("row_count") > 1)).select(
-        F.col(key).cast("string").alias("key_value"),
-        F.when(is_null, "null_key").otherwise("repeated_key").alias("violation"),
-        "row_count",
+    key = quoted(key)
+    faults = rows.groupBy(key).count().where(f"{key} IS NULL OR count > 1")
+    return faults.selectExpr(
+        f"string({key}) AS key_value",
+        f"IF({key} IS NULL, 'null_key', 'repeated_key') AS violation",
+        "count AS row_count",
     )
 
 

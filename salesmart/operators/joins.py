@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.parallelism import estimated_bytes, shuffle_width
+from salesmart.runtime import scratch_table
 from salesmart.schemas import quoted
 
 # At most this many keys are salted, which leaves no other key with over a thousandth of the rows.
@@ -23,6 +24,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """Make the true size of an aggregate known before it is joined, by storing it unless it is surely small.
+
+    Spark expects an aggregate to be about as large as its input, and would shuffle the other side in vain.
+    """
+    if fits_broadcast(summary):
+        return summary
+    return scratch_table(summary, "measured")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -40,6 +40,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex}"
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Store the rows as Parquet in a new scratch folder and return them read back.
+
+    Unlike :func:`materialise`, this lets later steps prune columns and know the table's true size.
+    """
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)

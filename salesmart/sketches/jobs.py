@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.data_folder import read_table
-from salesmart.runtime import scratch_folder
+from salesmart.runtime import scratch_table
 from salesmart.sketches import estimates, loaded_orders
-from salesmart.sources.files import write_parquet
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per market and month, and estimate distinct customers at every level from them."""
     sketches = estimates.monthly_customer_sketches(read_table(spark, data_dir, "staged_lines"))
-    return estimates.customer_estimates(write_parquet(sketches, scratch_folder(spark, "customer_sketches")))
+    return estimates.customer_estimates(scratch_table(sketches, "customer_sketches"))
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,5 +26,5 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_screen_loaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a compact summary of the loaded orders, and screen the staged orders against it."""
     summary = loaded_orders.summarise_loaded_orders(read_table(spark, data_dir, "dw_facts"))
-    stored = write_parquet(summary, scratch_folder(spark, "loaded_orders"))
+    stored = scratch_table(summary, "loaded_orders")
     return loaded_orders.screen_orders(read_table(spark, data_dir, "staged_lines"), stored)

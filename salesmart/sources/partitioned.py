@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.columns import conform
+from salesmart.operators.joins import measured
 from salesmart.operators.parallelism import estimated_bytes
 from salesmart.schemas import Layout, ddl
 from salesmart.sources import folders
@@ -123,7 +124,8 @@ class PartitionedTable:
         """
         touched = self.partitions_of(rows)
         if touched:
-            self.write(self.read(touched).join(rows, list(keys), "left_anti").unionByName(conform(rows, self.layout)))
+            kept = self.read(touched).join(measured(rows.select(*keys)), list(keys), "left_anti")
+            self.write(kept.unionByName(conform(rows, self.layout)))
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partitioning.name}={partition}"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.dates import minutes
+from salesmart.operators.joins import lookup
 from salesmart.runtime import run_together
 from salesmart.schemas import MESSAGE_HEADER
 from salesmart.sources.topics import partition_series
@@ -50,11 +51,9 @@ class LateMessages:
 
     def _late(self, messages: DataFrame, clocks: DataFrame) -> DataFrame:
         delay = F.col("partition_clock") - F.col("sent_at")
-        # The clocks have one row per topic partition.
+        clocked = partition_series().with_max_before(messages, "batch_clock", F.col("sent_at"))
         return (
-            partition_series()
-            .with_max_before(messages, "batch_clock", F.col("sent_at"))
-            .join(F.broadcast(clocks), "topic_partition", "left")
+            lookup(clocked, clocks, ["topic_partition"], key_source=messages)
             .withColumn("partition_clock", F.greatest("clock", "batch_clock"))
             .where(delay > minutes(self.tolerance_minutes))
             .withColumn("late_seconds", delay.cast("bigint"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, measured
 from salesmart.sources import folders
 from salesmart.sources.topics import DeliveryFolder
 from salesmart.streaming.running import run_available
@@ -18,7 +18,7 @@ def in_instalments(rows: DataFrame, arrival: Column, count: int, within: Sequenc
     ranges = placed.groupBy(*within).agg(F.min("_arrival").alias("_first"), F.max("_arrival").alias("_last"))
     passed = (f"int((_arrival - _first) * {count} > (_last - _first) * {part})" for part in range(1, count))
     instalment = F.expr(" + ".join(["1", *passed]))
-    return lookup(placed, ranges, within).select(*rows.columns, instalment.alias("instalment"))
+    return lookup(placed, measured(ranges), within).select(*rows.columns, instalment.alias("instalment"))
 
 
 def messages_in_instalments(messages: DataFrame, count: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.text import all_known
 from salesmart.operators.columns import require_keys, union_all
 from salesmart.operators.groups import latest_per_key
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, measured
 from salesmart.warehouse.model import Table
 
 
@@ -57,4 +57,4 @@ def with_state_as_of(rows: DataFrame, date: str, lines: DataFrame, dimension: Ta
         .where("is_asked")
         .drop("is_asked")
     )
-    return lookup(rows, answers, [key, date])
+    return lookup(rows, measured(answers), [key, date])

@@ -11,10 +11,9 @@ from salesmart.ingest.staging import with_line_ids
 from salesmart.operators import constraints
 from salesmart.operators.columns import union_all
 from salesmart.operators.joins import lookup
-from salesmart.runtime import run_together, scratch_folder
+from salesmart.runtime import run_together, scratch_folder, scratch_table
 from salesmart.schemas import ADDRESS, LINE_COLUMNS
 from salesmart.sources.databases import CatalogDatabase, replace_rows
-from salesmart.sources.files import write_parquet
 from salesmart.sources.partitioned import buckets_for
 from salesmart.warehouse import history, mart, model, normalised, star, upkeep
 
@@ -152,7 +151,7 @@ def merge_restated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a product dimension that keeps every version of a product with its period of validity."""
     versions = history.member_versions(read_table(spark, data_dir, "staged_lines"), model.DIM_PRODUCT)
-    return write_parquet(versions, scratch_folder(spark, "product_versions"))
+    return scratch_table(versions, "product_versions")
 
 
 def customers_as_of_ship_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.columns import require_keys
 from salesmart.operators.groups import sum_by
-from salesmart.operators.joins import lookup, lookup_each
+from salesmart.operators.joins import lookup, lookup_each, measured
 from salesmart.runtime import materialise
 from salesmart.sources import folders
 from salesmart.sources.databases import Database, TableSource
@@ -71,7 +71,9 @@ class IncrementalMart:
         """Add the facts that arrived since the last refresh. Safe to run again after a failure."""
         covered = self.covered_fact_id()
         facts = warehouse.read(FACT_SALES.name).where(_above("fact_id", covered))
-        newest = facts.agg(F.max("fact_id")).first()[0] if up_to_fact_id is None else up_to_fact_id
+        if up_to_fact_id is not None:
+            facts = facts.where(F.col("fact_id") <= up_to_fact_id)
+        newest = facts.agg(F.max("fact_id")).first()[0]
         if newest is None:
             return
         facts = self._not_yet_summed(facts.where(F.col("fact_id") <= newest), covered)
@@ -85,7 +87,7 @@ class IncrementalMart:
         if ahead.isEmpty():
             return facts
         summed = ahead.groupBy("date_id").agg(F.max("last_fact_id").alias("summed_up_to"))
-        return lookup(facts, summed, ["date_id"]).where("summed_up_to IS NULL OR fact_id > summed_up_to")
+        return lookup(facts, measured(summed), ["date_id"]).where("summed_up_to IS NULL OR fact_id > summed_up_to")
 
 
 def _above(column: str, bound: int | None) -> Column:

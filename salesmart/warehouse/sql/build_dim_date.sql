@@ -1,4 +1,5 @@
--- Every staged date in each role that it plays, without the generated id.
+-- Every staged date in each role that it plays.
+-- Leaves out: date_id
 WITH staged_dates AS (
     SELECT order_date AS full_date, 'Order' AS order_type FROM staged_lines
     UNION

@@ -1,4 +1,5 @@
--- The distinct typed addresses, without the generated id.
+-- The distinct typed addresses.
+-- Leaves out: location_id
 SELECT DISTINCT
     city, state, country,
     try_cast(regexp_extract(postal_code, '^ *([+-]?\d+)(\.\d*)? *$', 1) AS INTEGER) AS postal_code,

@@ -1,4 +1,5 @@
--- The stored dates and the staged ones that they lack, without the generated id.
+-- The stored dates and the staged ones that they lack.
+-- Leaves out: date_id
 WITH staged_dates AS (
     SELECT order_date AS full_date, 'Order' AS order_type FROM staged_lines
     UNION

@@ -1,4 +1,5 @@
--- Every staged line of an order with its members' latest attributes, without the generated id.
+-- Every staged line of an order with its members' latest attributes.
+-- Leaves out: fact_id
 WITH customers AS (
     SELECT customer_id, customer_name, segment
     FROM staged_lines

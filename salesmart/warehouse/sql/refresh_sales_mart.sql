@@ -1,4 +1,5 @@
--- Sums of the facts that match all three dimensions, without the generated id.
+-- Sums of the facts that match all three dimensions.
+-- Leaves out: id
 SELECT
     date_id, customer_id, product_id, category, segment,
     sum(quantity)::BIGINT AS quantity, sum(sales) AS sales, sum(profit) AS profit

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.text import all_known
 from salesmart.operators import constraints
 from salesmart.operators.columns import conform, require_keys, union_all
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, measured
 from salesmart.runtime import materialise, run_together
 from salesmart.schemas import UNKNOWN
 from salesmart.sources.databases import Database, TableSource
@@ -110,8 +110,7 @@ def restate_orders(table: PartitionedTable, lines: DataFrame, quarantine_path: s
     )
 
     months = table.partitions_of(union_all([incoming, replaced]))
-    kept = lookup(table.read(months), replaced.select("order_id").distinct(), ["order_id"], "left_anti")
+    restated = measured(replaced.select("order_id", F.lit("restated").alias("origin")).distinct())
+    kept = lookup(table.read(months), restated, ["order_id"], "left_anti")
     table.rewrite(months, kept.unionByName(incoming))
-
-    restated = replaced.select("order_id", F.lit("restated").alias("origin")).distinct()
     return delivered.join(restated, "order_id", "left").fillna({"origin": "new"})

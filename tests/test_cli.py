@@ -1,6 +1,7 @@
 """The command line, run inside the tests' session."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +22,11 @@ def test_list_names_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_run_writes_the_result(spark, awkward_folder, tmp_path):
     main(["run", "preview_staged_lines", f"--data={awkward_folder}", f"--output={tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from salesmart.catalogue import all_jobs, expected_sql
+from salesmart.catalogue import all_jobs, expected_sql, left_out_column
 from tests.support import NO_BROADCAST, assert_same_table, plan_of, run_sql, settings
 
 JOBS = all_jobs()
@@ -34,15 +34,23 @@ def evaluate(job, spark, folder):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_and_agrees_with_its_sql(results, name):
+def test_job_runs_and_agrees_with_its_sql(results, name, empty_folder):
     folder, futures = results
     rows, actual = futures[name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(rows))
     if sql := expected_sql(JOBS[name]):
-        expected = run_sql(sql, folder)
-        generated = [column for column in actual.column_names[:1] if column not in expected.column_names]
-        assert_same_table(actual.drop_columns(generated), expected)
-        for column in generated:
-            ids = actual[column].to_pylist()
-            inherited = actual.to_pydict().get(f"stored_{column}", [])
-            assert len(set(ids)) == len(ids) and all(value > 0 for value in set(ids).difference(inherited))
+        free_column = left_out_column(sql)
+        assert_same_table(actual.drop_columns(free_column or []), run_sql(sql, folder))
+        if free_column:
+            assert_filled(actual, free_column)
+    else:
+        assert (actual.num_rows == 0) == (folder == empty_folder)
+
+
+def assert_filled(table, column):
+    """Predictions are never null. Ids are also unique, and positive unless they were stored before."""
+    values = table[column].to_pylist()
+    assert None not in values
+    if column.endswith("id"):
+        inherited = table.to_pydict().get(f"stored_{column}", [])
+        assert len(set(values)) == len(values) and all(value > 0 for value in set(values).difference(inherited))

@@ -8,10 +8,11 @@ from salesmart.data_folder import read_table
 from salesmart.ingest.jobs import clean_order_messages, preview_staged_lines
 from salesmart.ingest.staging import with_line_ids
 from salesmart.market.jobs import type_intraday_bars
+from salesmart.operators.joins import fits_broadcast, lookup, measured
 from salesmart.reports.jobs import monthly_sales_growth, top_products_per_market
 from salesmart.warehouse.dimensions import customer_dimension
 from salesmart.warehouse.star import sales_facts
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -30,6 +31,14 @@ def test_dimensions_are_reduced_before_their_one_shuffle(lines):
     assert "partial_max" in plan and plan.count("hashpartitioning") == 1
 
 
+def test_a_small_summary_of_a_large_table_is_joined_without_shuffling_the_table(spark, lines):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        markets = lines.groupBy("market").count()
+        assert not fits_broadcast(markets)
+        assert not re.search(r"\bExchange", plan_of(lookup(lines, measured(markets), ["market"])))
+        assert not fits_broadcast(measured(lines.groupBy("order_id").count()))
+
+
 def test_top_products_are_cut_before_the_shuffle(spark, sample_folder):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(top_products_per_market(spark, sample_folder)))
 

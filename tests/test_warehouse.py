@@ -4,7 +4,6 @@ import uuid
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesmart.data_folder import StoredWarehouse, read_table
 from salesmart.operators.joins import lookup
@@ -144,12 +143,13 @@ def test_incremental_mart_survives_a_refresh_that_dies_before_recording_progress
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(folders, "create_marker", fail)
         incremental.refresh(stored, up_to_fact_id=500)
-    assert incremental.covered_fact_id() == 100
+    fact_ids = [fact_id for (fact_id,) in rows_of(stored.read("fact_sales").select("fact_id"))]
+    assert incremental.covered_fact_id() == max(fact_id for fact_id in fact_ids if fact_id <= 100)
 
     incremental.refresh(stored)
     files = data_files(incremental.path)
     incremental.refresh(stored)
     assert data_files(incremental.path) == files
-    assert incremental.covered_fact_id() == stored.read("fact_sales").agg(F.max("fact_id")).first()[0]
+    assert incremental.covered_fact_id() == max(fact_ids)
     full = mart.mart_rows(stored).drop("id")
     assert_same_table(incremental.table.read().select(*full.columns).toArrow(), full.toArrow())
