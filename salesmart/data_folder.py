@@ -42,7 +42,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table under its declared layout, which also spares Spark a job to infer it."""
+    """Read a table under its declared layout, which also spares Spark a job to infer one."""
     rows = spark.read.schema(ddl(TABLE_LAYOUTS[name])).parquet(table_path(data_dir, name))
     return on_all_cores(rows) if name in _DOCUMENT_TABLES else rows
 

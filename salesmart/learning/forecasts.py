@@ -44,7 +44,7 @@ def shared_pattern(activity: Mapping[int, float], horizon: int) -> np.ndarray:
 
 def forecast_sales(lines: DataFrame, first_month: date, run: ModelRun, horizon: int = 6) -> DataFrame:
     """Forecast ``horizon`` months from earlier lines only, beside the actual sales and last year's monthly mean."""
-    start = F.lit(first_month)
+    start = F.lit(first_month.replace(day=1))
     # Lines times their typical amount: proportional to volume and to prices, but one huge order hardly moves it.
     activity = F.count("*") * F.pow(F.avg(F.sqrt(at_least("sales", 0))), 2)
     months = materialise(

@@ -36,6 +36,7 @@ def rank_rows(
     def per_range(name: str) -> list:
         return [by_range[index][name] if index in by_range else 0 for index in range(max(by_range, default=0) + 1)]
 
+    # Places are consecutive within a range, so one shift per range turns them into positions.
     first_positions = accumulate(per_range("_rows"), initial=1)
     shifts = [first - place for first, place in zip(first_positions, per_range("_first_place"))]
     added = {position: F.col("_place") + _of_range(shifts, "bigint")}
@@ -56,5 +57,6 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def _of_range(values: Sequence, type_name: str) -> Column:
+    """The value for the row's range. The values travel as one literal, however many ranges there are."""
     listed = F.split(F.lit(",".join(map(str, values))), ",")
     return F.get(listed.cast(f"array<{type_name}>"), "_range")

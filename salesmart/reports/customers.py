@@ -88,6 +88,7 @@ def _grades(rows: DataFrame, row_count: int, measures: list[str], grades: int) -
     """
     values = rows.select(F.posexplode(F.array(*measures)).alias("measure", "value")).groupBy("measure", "value").count()
     ranked = rank_rows(values, ["measure", "value"], "position", {"rows_so_far": "count"})
+    # Each earlier measure has added every row to the running total once.
     lower_rows = f"rows_so_far - count - measure * {row_count}L"
     grade = F.expr(f"int(1 + {grades} * ({lower_rows}) DIV {max(row_count, 1)})").alias("grade")
     floors = ranked.groupBy("measure", grade).agg(F.min("value").alias("lowest")).collect()

@@ -13,7 +13,10 @@ from salesmart.streaming.running import run_available
 
 
 def in_instalments(rows: DataFrame, arrival: Column, count: int, within: Sequence[str]) -> DataFrame:
-    """Add ``instalment``, from 1 to ``count``, by cutting each key's range of a whole number into equal parts."""
+    """Add ``instalment``, from 1 to ``count``, by cutting each key's range of ``arrival`` into equal parts.
+
+    ``arrival`` is a whole number. A row that lies exactly on a cut goes to the earlier instalment.
+    """
     placed = rows.withColumn("_arrival", arrival.cast("decimal(20,0)"))
     ranges = placed.groupBy(*within).agg(F.min("_arrival").alias("_first"), F.max("_arrival").alias("_last"))
     passed = (f"int((_arrival - _first) * {count} > (_last - _first) * {part})" for part in range(1, count))
