@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import all_known
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import HotKeys, lookup
 from salesmart.operators.parallelism import in_few_tasks
 from salesmart.operators.ranking import rank_rows
 from salesmart.runtime import run_together, scratch_table
@@ -43,7 +43,7 @@ def rank_unusual_lines(lines: DataFrame, min_peers: int = 8) -> DataFrame:
     )
     compared = traits.withColumn("all_lines", overall)
     for keys, norms in zip(_PEER_GROUPS.values(), peer_norms):
-        compared = lookup(compared, norms, keys, key_source=traits)
+        compared = lookup(compared, norms, keys, hot_keys=HotKeys.of(traits, *keys))
 
     groups = [*_PEER_GROUPS, "all_lines"]
     norm = F.coalesce(*groups)

@@ -13,7 +13,7 @@ from salesmart.functions.text import all_known
 from salesmart.learning.runs import ModelRun
 from salesmart.operators.columns import union_all
 from salesmart.operators.groups import sum_by, top_per_key
-from salesmart.operators.joins import lookup, measured
+from salesmart.operators.joins import HotKeys, lookup, measured
 from salesmart.operators.parallelism import spread
 from salesmart.operators.ranking import rank_rows
 from salesmart.runtime import materialise, run_together
@@ -75,7 +75,8 @@ def score_candidates(purchases: DataFrame, links: DataFrame, ranks: DataFrame, c
     """
     # Decimal sums don't depend on row order, so neither do the picks among equal weights.
     exact_links = links.withColumn("weight", F.col("weight").cast("decimal(8,7)"))
-    linked = lookup(purchases, exact_links, ["product_id"], "inner")
+    best_sellers = HotKeys.of(purchases, "product_id")
+    linked = lookup(purchases, exact_links, ["product_id"], "inner", hot_keys=best_sellers)
     companions = linked.selectExpr("customer_id", "companion AS product_id", "weight")
 
     starts = F.expr(f"explode(sequence(1, owned + {count}, {_PIECE_SIZE}))")
@@ -84,7 +85,7 @@ def score_candidates(purchases: DataFrame, links: DataFrame, ranks: DataFrame, c
     places = pieces.selectExpr("customer_id", f"explode(sequence(start, {end})) AS place")
 
     candidates = union_all(
-        [lookup(companions, ranks, ["product_id"], key_source=purchases), lookup(places, ranks, ["place"], "inner")]
+        [lookup(companions, ranks, ["product_id"], hot_keys=best_sellers), lookup(places, ranks, ["place"], "inner")]
     )
     return sum_by(candidates, [*_PAIR, "place"], ["weight"]).join(purchases, _PAIR, "left_anti")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.groups import top_per_key
-from salesmart.operators.joins import lookup, lookup_each, measured
+from salesmart.operators.joins import HotKeys, lookup, measured
 from salesmart.operators.parallelism import spread
 from salesmart.runtime import materialise, scratch_table
 
@@ -29,6 +29,7 @@ class Baskets:
         self.entries = materialise(rows.select(basket, item).toDF("basket", "item").distinct())
         self.sizes = self.entries.groupBy("basket").agg(F.count("*").alias("size"))
         self.item_counts = measured(self.entries.groupBy("item").count())
+        self.hot_items = HotKeys.of(self.entries, "item")
         self.count, self.largest = self.sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
 
     def frequent_pairs(self, min_count: int) -> DataFrame:
@@ -66,13 +67,14 @@ class Baskets:
     def _shared_baskets(self, min_count: int) -> DataFrame:
         """Rows of ``basket``, ``item_a`` and ``item_b``: all of them for frequent pairs, and some for others."""
         frequent_items = self.item_counts.where(F.col("count") >= min_count)
-        entries = lookup(self.entries, frequent_items, ["item"], "left_semi")
+        entries = lookup(self.entries, frequent_items, ["item"], "left_semi", hot_keys=self.hot_items)
         if self.largest <= self.tile_size:
             return _pairs(entries, entries, ["basket"])
 
         large_sizes = measured(self.sizes.where(F.col("size") > self.tile_size))
-        small = lookup(entries, large_sizes, ["basket"], "left_anti", key_source=self.entries)
-        large = materialise(lookup(entries, large_sizes, ["basket"], "inner", key_source=self.entries))
+        hot_baskets = HotKeys.of(self.entries, "basket")
+        small = lookup(entries, large_sizes, ["basket"], "left_anti", hot_keys=hot_baskets)
+        large = materialise(lookup(entries, large_sizes, ["basket"], "inner", hot_keys=hot_baskets))
         withheld = top_per_key(large, ["item"], [F.desc("size"), "basket"], min(min_count - 1, _MAX_WITHHELD), "rank")
         rest = large.join(withheld, ["basket", "item"], "left_anti")
         found = _pairs(small, small, ["basket"]).union(self._pairs_by_tile(rest))
@@ -98,12 +100,16 @@ class Baskets:
             .select(F.explode(either).alias("basket"), *_PAIR)
         )
         for item in _PAIR:
-            probes = probes.join(large.withColumnRenamed("item", item), ["basket", item], "left_semi")
+            members = large.withColumnRenamed("item", item)
+            probes = lookup(probes, members, ["basket", item], "left_semi", hot_keys=self.hot_items.named(item))
         return probes.select("basket", *_PAIR)
 
     def _look_up_both(self, pairs: DataFrame, by_item: DataFrame) -> DataFrame:
-        sides = {f"item_{side}": by_item.toDF(*(f"{name}_{side}" for name in by_item.columns)) for side in "ab"}
-        return lookup_each(pairs, sides, key_source=self.entries.select("item", "item").toDF(*_PAIR))
+        """Add a table's columns for both items of each pair, with the endings ``_a`` and ``_b``."""
+        for side in "ab":
+            table = by_item.toDF(*(f"{name}_{side}" for name in by_item.columns))
+            pairs = lookup(pairs, table, [f"item_{side}"], hot_keys=self.hot_items.named(f"item_{side}"))
+        return pairs
 
 
 def _pairs(first: DataFrame, second: DataFrame, group: list[str]) -> DataFrame:

@@ -1,6 +1,8 @@
 """Joins from many rows to a keyed table, where a single key may hold a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,27 @@ _MIN_SALTS = 128
 _REPEATABLE_TYPES = {"string", "int", "bigint", "date", "timestamp_ntz"}
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The dominant values of some key columns. They are looked for once, and only if a join needs them."""
+
+    columns: Sequence[str]
+    find_hashes: Callable[[], list[int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, *columns: str) -> "HotKeys":
+        return cls(columns, cache(lambda: _hot_hashes(rows, columns)))
+
+    def named(self, *columns: str) -> "HotKeys":
+        """The same values, held in columns of other names."""
+        return replace(self, columns=columns)
+
+    def test(self) -> Column | None:
+        """Whether a row has one of the values; None if no value is dominant."""
+        listed = ", ".join(f"{value}L" for value in self.find_hashes())
+        return F.expr(f"{_key_hash(self.columns)} IN ({listed})") if listed else None
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -41,20 +64,19 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
-    key_source: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join rows to a table on equally named keys: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
     A table that is small enough is broadcast. Otherwise the commonest keys of the rows are salted: their
     rows are dealt over all shuffle partitions, and only their table rows are copied to match.
 
-    With ``null_safe``, null keys match each other. ``key_source`` is a cheaper DataFrame with the same
-    keys as the rows, in which to find the common ones.
+    With ``null_safe``, null keys match each other. Finding the commonest keys takes a pass over the rows;
+    give ``hot_keys``, on some or all of the keys, if they can be had from a cheaper table.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
-    key_source = rows if key_source is None else key_source
-    is_hot = None if fits_broadcast(key_source) else _hot_key_test(key_source, keys)
+    is_hot = (hot_keys or HotKeys.of(rows, *keys)).test()
     if is_hot is None:
         return _join(rows, table, keys, how, null_safe)
 
@@ -70,21 +92,30 @@ def lookup(
 def lookup_each(
     rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left", *, key_source: DataFrame | None = None
 ) -> DataFrame:
-    """A star join: look the rows up in several tables, each by the key column it is listed under."""
+    """A star join: look the rows up in several tables, each by the key column it is listed under.
+
+    ``key_source`` is a cheaper DataFrame with the same keys as the rows, in which to find the commonest.
+    """
     key_source = rows if key_source is None else key_source
-    for key, table in tables.items():
-        rows = lookup(rows, table, [key], how, key_source=key_source)
+    # The tables that need a shuffle go first, while the rows are still narrow.
+    for key in sorted(tables, key=lambda key: fits_broadcast(tables[key])):
+        rows = lookup(rows, tables[key], [key], how, hot_keys=HotKeys.of(key_source, key))
     return rows
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that alone would fill half of an average shuffle partition; None if there are none."""
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    counts = rows.selectExpr(f"{key_hash} AS key_hash").rollup("key_hash").count()
+def _key_hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, columns))})"
+
+
+def _hot_hashes(rows: DataFrame, columns: Sequence[str]) -> list[int]:
+    """The keys that alone would fill half of an average shuffle partition. A small table has none."""
+    if fits_broadcast(rows):
+        return []
+    # The rollup adds the number of all rows, under a null hash.
+    counts = rows.selectExpr(f"{_key_hash(columns)} AS key_hash").rollup("key_hash").count()
     commonest = dict(counts.orderBy(F.desc("count")).take(HOT_KEY_LIMIT + 1))
     half_partition = commonest.pop(None, 0) / shuffle_width(rows.sparkSession) / 2
-    hot = [f"{value}L" for value, count in commonest.items() if count > half_partition]
-    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+    return [value for value, count in commonest.items() if count > half_partition]
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:

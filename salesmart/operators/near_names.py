@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import HotKeys, lookup
 from salesmart.operators.parallelism import spread
 from salesmart.runtime import materialise
 
@@ -28,7 +28,7 @@ def near_name_pairs(names: DataFrame, member: str, name: str, within: Sequence[s
     # Spreading one side's members first keeps a name with very many holders from being paired in one task.
     halves = spread(lookup(first, _candidate_names(holders), ["name_key_a"], "inner"), "member_a", "name_key_b")
     return (
-        lookup(halves, second, ["name_key_b"], "inner", key_source=second)
+        lookup(halves, second, ["name_key_b"], "inner", hot_keys=HotKeys.of(second, "name_key_b"))
         .withColumn("edit_distance", F.levenshtein("name_a", "name_b", 1))
         .where("member_a != member_b AND place_a = place_b AND edit_distance >= 0")
         .withColumns({"member_a": F.least("member_a", "member_b"), "member_b": F.greatest("member_a", "member_b")})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.dates import minutes
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import HotKeys, lookup
 from salesmart.runtime import run_together
 from salesmart.schemas import MESSAGE_HEADER
 from salesmart.sources.topics import partition_series
@@ -53,7 +53,7 @@ class LateMessages:
         delay = F.col("partition_clock") - F.col("sent_at")
         clocked = partition_series().with_max_before(messages, "batch_clock", F.col("sent_at"))
         return (
-            lookup(clocked, clocks, ["topic_partition"], key_source=messages)
+            lookup(clocked, clocks, ["topic_partition"], hot_keys=HotKeys.of(messages, "topic_partition"))
             .withColumn("partition_clock", F.greatest("clock", "batch_clock"))
             .where(delay > minutes(self.tolerance_minutes))
             .withColumn("late_seconds", delay.cast("bigint"))

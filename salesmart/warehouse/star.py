@@ -58,5 +58,6 @@ def load_star(lines: DataFrame, warehouse: Database) -> DataFrame:
 
 def described_facts(warehouse: TableSource) -> DataFrame:
     """Every stored fact with the attributes of its five dimensions, null where a key finds no member."""
-    tables = {table.key: warehouse.read(table.name) for table in model.DIMENSIONS}
+    narrowest_first = sorted(model.DIMENSIONS, key=lambda table: len(table.columns))
+    tables = {table.key: warehouse.read(table.name) for table in narrowest_first}
     return lookup_each(warehouse.read(model.FACT_SALES.name), tables).withColumnRenamed("full_date", "order_date")
