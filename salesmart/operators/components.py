@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
-from salesmart.runtime import scratch_table
+from salesmart.runtime import scratch_table, working_tables
 
 
 def linked_groups(links: DataFrame, member: str) -> DataFrame:
@@ -20,17 +20,21 @@ def linked_groups(links: DataFrame, member: str) -> DataFrame:
     # Linking each holder of a value to its least holder connects the same members as linking all pairs would.
     hubs = links.groupBy(*shared).agg(F.min(member).alias("parent"))
     edges = lookup(links, hubs, shared, "inner").select(F.col(member).alias("node"), "parent")
-    return _stars(edges.where("node != parent").distinct()).toDF(member, "root")
+    return connected_components(edges).toDF(member, "root")
 
 
-def _stars(edges: DataFrame) -> DataFrame:
-    """Rewire edges from a ``node`` to a lesser ``parent`` until each node's only parent is its component's root."""
-    while True:
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """Group the nodes of a two-column table of links. Links to null or to the node itself are ignored.
+
+    Returns ``node`` and ``root``, the least node of its component, for all nodes but the roots themselves.
+    """
+    ordered = pairs.toDF("one", "other").selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
+    with working_tables(pairs.sparkSession, "edges") as store:
         # Unlike a checkpoint, a written table also resets the size estimates that each join inflates.
-        edges = scratch_table(edges, "edges")
-        if _are_stars(edges):
-            return edges
-        edges = _merge_parents(_skip_to_grandparents(edges))
+        edges = store(ordered.where("node != parent").distinct())
+        while not _are_stars(edges):
+            edges = store(_merge_parents(store(_skip_to_grandparents(edges))))
+        return scratch_table(edges.toDF("node", "root"), "components")
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Shared scratch space, durable intermediate results and concurrent Spark actions."""
 
 import atexit
+import itertools
 import shutil
 import tempfile
 import threading
@@ -12,6 +13,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.sources import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -45,7 +48,24 @@ def scratch_table(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike :func:`materialise`, this lets later steps prune columns and know the table's true size.
     """
-    path = scratch_folder(rows.sparkSession, label)
+    return _stored(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`scratch_table` whose tables are deleted when the block ends.
+
+    Whatever leaves the block must have been stored elsewhere.
+    """
+    folder = scratch_folder(spark, label)
+    numbers = itertools.count()
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{next(numbers)}")
+    finally:
+        folders.remove(spark, folder)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -49,3 +49,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _, new = _resolve(spark, target)
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"Could not move {source} to {target}.")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all that is in it. Only for folders that this run has named and made itself."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
