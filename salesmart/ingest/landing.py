@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import finite_or_null
 from salesmart.operators.columns import parse_dates
-from salesmart.operators.json_objects import struct_of, with_object
-from salesmart.runtime import run_together
+from salesmart.operators.json_objects import quote_numbers, struct_of, with_object
+from salesmart.runtime import run_together, working_tables
 from salesmart.schemas import ISO_DATE, LINE_NUMBERS, SOURCE_NAME_OF, TEXT_LINE, TYPED_LINE, Layout, quoted
 from salesmart.sources.files import read_json_lines, write_parquet
 from salesmart.sources.partitioned import PartitionedTable, by_month
@@ -24,7 +24,8 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
 
     A field of the wrong JSON type is null and costs the line nothing else; a broken line is all null.
     """
-    parsed = with_object(lines, "_line", "line_text", struct_of(_under_source_names(TEXT_LINE | LINE_NUMBERS)))
+    text = quote_numbers("line_text", except_under=_under_source_names(LINE_NUMBERS))
+    parsed = with_object(lines, "_line", text, struct_of(_under_source_names(TEXT_LINE | LINE_NUMBERS)))
     fields = (f"_line.{quoted(key)} AS {name}" for name, key in SOURCE_NAME_OF.items())
     flat = parsed.selectExpr("* EXCEPT (_line)", "_line IS NOT NULL AS is_object", *fields)
     doubles = {name: finite_or_null(name) for name, kind in LINE_NUMBERS.items() if kind == "double"}
@@ -37,14 +38,16 @@ def compact_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> Da
     Lines that are no JSON object go to the quarantine as they are.
     """
     spark = lines.sparkSession
-    parsed = parse_landed_lines(lines)
     layout = TYPED_LINE | {"file_id": dict(lines.dtypes)["file_id"]}
     table = PartitionedTable(spark, table_path, layout, by_month("order_date"))
-    run_together(
-        spark,
-        lambda: table.rewrite(table.partitions(), parsed.where("is_object")),
-        lambda: write_parquet(parsed.where(~F.col("is_object")).select(*lines.columns), quarantine_path),
-    )
+    is_broken = ~F.col("is_object")
+    with working_tables(spark, "parsed_lines") as store:
+        parsed = store(parse_landed_lines(lines).withColumn("line_text", F.when(is_broken, F.col("line_text"))))
+        run_together(
+            spark,
+            lambda: table.rewrite(table.partitions(), parsed.where(~is_broken)),
+            lambda: write_parquet(parsed.where(is_broken).select(*lines.columns), quarantine_path),
+        )
     return table.read()
 
 

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.text import empty_to_null
 from salesmart.ingest.cleaning import STANDARD_RULES, CleaningRules, clean_lines
 from salesmart.operators.columns import select_renamed
-from salesmart.operators.json_objects import struct_of, with_object
-from salesmart.schemas import LINE_COLUMNS, LINE_NUMBERS, SOURCE_NAME_OF, quoted
+from salesmart.operators.json_objects import quote_numbers, struct_of, with_object
+from salesmart.schemas import LINE_COLUMNS, SOURCE_NAME_OF, quoted
 
 
 def encode_messages(lines: DataFrame) -> DataFrame:
@@ -26,11 +25,10 @@ def payload_text() -> Column:
 def decode_messages(messages: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
     """Add the given line columns as text, and ``is_object``. A payload that is no JSON object gives nulls."""
     keys = {name: SOURCE_NAME_OF[name] for name in columns}
-    parsed = with_object(messages, "_line", payload_text(), struct_of(dict.fromkeys(keys.values(), "string")))
+    as_text = struct_of(dict.fromkeys(keys.values(), "string"))
+    parsed = with_object(messages, "_line", quote_numbers(payload_text()), as_text)
     fields = (f"_line.{quoted(key)} AS {name}" for name, key in keys.items())
-    decoded = parsed.selectExpr("* EXCEPT (_line)", "_line IS NOT NULL AS is_object", *fields)
-    integers = [name for name in columns if LINE_NUMBERS.get(name) in ("int", "bigint")]
-    return decoded.withColumns({name: _as_written(name) for name in integers})
+    return parsed.selectExpr("* EXCEPT (_line)", "_line IS NOT NULL AS is_object", *fields)
 
 
 def clean_messages(
@@ -38,10 +36,3 @@ def clean_messages(
 ) -> DataFrame:
     """Add the given line columns, cleaned, and ``is_object``. Every message keeps its row."""
     return clean_lines(decode_messages(messages, columns), rules)
-
-
-def _as_written(name: str) -> Column:
-    """Spark renders an unquoted ``20000001.0`` as ``2.0000001E7``, which is no integer; restore the digits."""
-    unquoted_number = rf'"{SOURCE_NAME_OF[name]}"\s*:\s*(-?\d[\d.eE+-]*)'
-    written = empty_to_null(F.regexp_extract(payload_text(), unquoted_number, 1))
-    return F.coalesce(F.when(F.contains(name, F.lit("E")), written), name)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import parse_date, parse_local_time
@@ -11,7 +11,7 @@ from salesmart.functions.numbers import parse_double, parse_whole_number
 from salesmart.functions.text import empty_to_null
 from salesmart.operators.columns import require_keys
 from salesmart.operators.groups import latest_per_key
-from salesmart.operators.json_objects import flatten_entries, flatten_records, struct_of, with_object
+from salesmart.operators.json_objects import flatten_entries, flatten_records, quote_numbers, struct_of, with_object
 from salesmart.schemas import ISO_DATE, PRICES
 from salesmart.sources.market_service import INTRADAY, OVERVIEW
 
@@ -70,7 +70,7 @@ def overview_attempts(responses: DataFrame) -> DataFrame:
     """Every overview answer, with its parsed ``record`` and whether it ``is_usable``."""
     keys = ["Symbol", "MarketCap", *COMPANY_TEXT_FIELDS.values()]
     answers = responses.where(F.col("endpoint") == OVERVIEW)
-    parsed = with_object(answers, "record", "body", struct_of(dict.fromkeys(keys, "string")))
+    parsed = with_object(answers, "record", quote_numbers("body"), struct_of(dict.fromkeys(keys, "string")))
     return parsed.withColumn("is_usable", F.expr("http_status <=> 200 AND record.Symbol IS NOT NULL"))
 
 
@@ -95,6 +95,26 @@ def quarterly_figures(
     return flatten_records(answers, "body", record_path, "record_no", fields).withColumns(typed)
 
 
+def answer_documents(responses: DataFrame, form: SeriesFormat = FIVE_MINUTE_SERIES) -> DataFrame:
+    """Each usable answer's ``endpoint``, and its records as one JSON ``document``.
+
+    An overview is one record as it came. A series becomes an array of its entries that are objects, each with
+    its key as the field ``timestamp``.
+    """
+    overviews = overview_attempts(responses).where("is_usable").selectExpr("endpoint", "body AS document")
+    outline = struct_of({form.series_key: "map<string,variant>"})
+    outlined = with_object(_accepted(responses, INTRADAY), "outline", "body", outline)
+    series = F.col("outline")[form.series_key]
+
+    def as_record(entry: Column) -> Column:
+        fields = F.map_filter(entry.value.cast("map<string,variant>"), lambda key, _: key != "timestamp")
+        return F.map_concat(F.create_map(F.lit("timestamp"), entry.key.cast("variant")), fields)
+
+    objects = F.filter(F.map_entries(series), lambda entry: F.schema_of_variant(entry.value).startswith("OBJECT"))
+    arrays = outlined.where(series.isNotNull()).select("endpoint", F.to_json(F.transform(objects, as_record)))
+    return overviews.union(arrays)
+
+
 def daily_outcomes(responses: DataFrame, form: SeriesFormat = FIVE_MINUTE_SERIES) -> DataFrame:
     """Requests and symbols per day, endpoint and ``outcome``.
 

@@ -1,33 +1,49 @@
 """Strict parsing and flattening of JSON documents that are held in a text column."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions import ColumnOrName
+from salesmart.functions import ColumnOrName, as_column
 from salesmart.schemas import Layout, ddl
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,}\]])"
+
 
 def struct_of(layout: Layout) -> str:
     """The type name of a struct with the layout's fields."""
     return f"struct<{ddl(layout)}>"
 
 
+def quote_numbers(text: ColumnOrName, except_under: Iterable[str] = ()) -> Column:
+    """Turn the bare numbers of a JSON text into strings, except for the values of the given keys.
+
+    Read as text, a bare ``20000001.0`` would pass through a double and come out as ``2.0000001E7``. Broken JSON
+    stays broken.
+    """
+    kept = "".join(rf'"{_any_spelling(key)}"\s*+:\s*+{_NUMBER}|' for key in except_under)
+    return F.regexp_replace(text, rf'\G((?:[^"\d-]++|{kept}{_STRING})*+)({_NUMBER})', '$1"$2"')
+
+
 def with_object(rows: DataFrame, name: str, text: ColumnOrName, type_name: str) -> DataFrame:
     """Add the text parsed as a struct or map; null unless the text is exactly one complete JSON object.
 
     ``from_json`` alone overlooks whatever follows the first value, and returns the same row of nulls for
     broken text as for ``{}``. So the text is parsed inside an envelope whose last field is only reached
-    when the text is well formed.
+    when the text is well formed. To read numbers as text, pass it through :func:`quote_numbers` first.
     """
-    enveloped = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+    enveloped = F.concat(F.lit('{"body":['), name, F.lit('],"closed":true}'))
     schema = f"body array<{type_name}>, closed boolean, suspect string"
     parsed = F.from_json(enveloped, schema, STRICT_JSON | {"columnNameOfCorruptRecord": "suspect"})
     # Filters aren't pushed through a generator, so each text is parsed once however often its fields are used.
-    opened = rows.withColumn(name, F.explode(F.array(parsed)))
+    opened = rows.withColumn(name, as_column(text)).withColumn(
+        name, F.explode(F.array(F.when(_stays_in_envelope(F.col(name)), parsed)))
+    )
     # Spark reads on past a field of the wrong type, but also past some bad escapes; a second parse tells which.
     is_sound = f"{name}.closed AND ({name}.suspect IS NULL OR try_parse_json({name}.suspect) IS NOT NULL)"
     return opened.withColumn(name, F.expr(f"IF({is_sound} AND size({name}.body) = 1, {name}.body[0], NULL)"))
@@ -56,13 +72,28 @@ def flatten_records(
     return _with_fields(exploded.withColumn(position, F.col(position) + 1), fields)
 
 
+def _stays_in_envelope(text: Column) -> Column:
+    """Whether the text leaves open the array that it is put in. Only one that has a ``]`` needs a parse to tell.
+
+    Its hash, which it can't hold itself, must then turn up as the array's second element.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return ~text.contains("]") | (F.get_json_object(sealed, "$[1]") == seal)
+
+
+def _any_spelling(key: str) -> str:
+    """A pattern for the key with each character written as itself or as an escape."""
+    return "".join(rf"(?:{re.escape(char)}|\\u(?i:{ord(char):04x}))" for char in key)
+
+
 def _at_path(rows: DataFrame, text: str, path: Sequence[str], type_name: str) -> tuple[DataFrame, Column]:
     value = F.col("_document")
     for key in path:
         value = value[key]
     for key in reversed(path):
         type_name = struct_of({key: type_name})
-    return with_object(rows, "_document", text, type_name).drop(text), value
+    return with_object(rows, "_document", quote_numbers(text), type_name).drop(text), value
 
 
 def _with_fields(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:

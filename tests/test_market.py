@@ -74,3 +74,16 @@ def test_other_series_formats_can_be_fetched_and_misses_are_reported(spark, tmp_
     bars, missed = fetching.fetch_intraday(listing, service, str(tmp_path), form)
     assert rows_of(bars) == [("A", "noon", *"12345")]
     assert rows_of(missed) == [("B", "failed"), ("C", "unanswered")]
+
+
+def test_unquoted_figures_are_read_as_they_were_written(spark):
+    bodies = {
+        "intraday": '{"Time Series (5min)": {"2024-01-02 09:30:00": {"open": 1.50, "volume": 20000000.0}}}',
+        "overview": '{"Symbol": "A", "MarketCap": 25000000.0, "Quarters": [{"Revenue": 25000000.0}]}',
+    }
+    rows = [{"endpoint": name, "symbol": "A", "http_status": 200, "body": body} for name, body in bodies.items()]
+    responses = frame(spark, RESPONSE, rows)
+    assert rows_of(answers.series_entries(responses).select("open_text", "volume_text")) == [("1.50", "20000000.0")]
+    assert rows_of(answers.typed_bars(responses).select("volume")) == [(20_000_000,)]
+    assert rows_of(answers.company_records(responses).select("market_cap")) == [(25_000_000,)]
+    assert rows_of(answers.quarterly_figures(responses).select("revenue")) == [(25_000_000,)]
