@@ -3,6 +3,8 @@
 Spark's casts alone are too forgiving here: they take ``1f``, ``NaN`` and tab-padded text for numbers.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ _DECIMAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 MONEY = "decimal(38,4)"
 
+# A hundred trillion amounts below this still add up within the decimal type.
+_HUGE_AMOUNT = 1e20
+
 
 def is_number(text: ColumnOrName) -> Column:
     """Whether the text is a decimal number of any size, with optional sign, exponent and outer spaces."""
@@ -62,14 +67,32 @@ def at_least(number: ColumnOrName, floor: float) -> Column:
     return F.when(number < floor, floor).otherwise(number)
 
 
+def number_array(values: Iterable, type_name: str) -> Column:
+    """An array of at least one number. The numbers travel as one literal, however many there are."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{type_name}>")
+
+
 def total(number: ColumnOrName) -> Column:
     """A sum that is 0, not null, without values."""
     return F.coalesce(F.sum(number), F.lit(0))
 
 
-def exact_total(amount: ColumnOrName) -> Column:
-    """A decimal sum of amounts rounded to four places. Use it where sums are compared or ranked."""
-    return total(as_column(amount).cast(MONEY))
+def exact_total(amount: ColumnOrName, rounded: ColumnOrName | None = None) -> Column:
+    """A sum of finite amounts, each rounded to four places, as a struct that compares and sorts as the sum does.
+
+    Its ``amount`` is the sum as a double. That is ``exact``, the decimal sum of all ordinary amounts, plus ``huge``,
+    the floating-point sum of those from 1e20 up. Give ``rounded`` where written digits are more exact than doubles.
+    """
+    amount = as_column(amount)
+    is_huge = F.abs(amount) >= _HUGE_AMOUNT
+    exact = total(F.when(~is_huge, amount.cast(MONEY) if rounded is None else as_column(rounded)))
+    return as_total(exact, total(F.when(is_huge, amount)))
+
+
+def as_total(exact: Column, huge: Column | float = 0.0) -> Column:
+    """A value in the form of :func:`exact_total`."""
+    exact, huge = exact.cast(MONEY), F.lit(huge).cast("double")
+    return F.struct((exact.cast("double") + huge).alias("amount"), exact.alias("exact"), huge.alias("huge"))
 
 
 def _digits(text: ColumnOrName, pattern: str) -> Column:

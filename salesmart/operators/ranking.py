@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import ColumnOrName
+from salesmart.functions.numbers import number_array
 from salesmart.runtime import materialise
 
 
@@ -57,6 +58,5 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def _of_range(values: Sequence, type_name: str) -> Column:
-    """The value for the row's range. The values travel as one literal, however many ranges there are."""
-    listed = F.split(F.lit(",".join(map(str, values))), ",")
-    return F.get(listed.cast(f"array<{type_name}>"), "_range")
+    """The value for the row's range."""
+    return F.get(number_array(values, type_name), "_range")

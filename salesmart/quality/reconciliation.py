@@ -79,6 +79,6 @@ def order_differences(lines: DataFrame, facts: DataFrame) -> DataFrame:
     return staged.join(stored, "order_id", "full").select(
         "order_id",
         *(F.zeroifnull(name).alias(name) for name in ("staged_count", "stored_count")),
-        *(F.col(name).cast("double") for name in ("staged_sales", "stored_sales")),
+        *(F.col(name).amount.alias(name) for name in ("staged_sales", "stored_sales")),
         outcome.alias("outcome"),
     )

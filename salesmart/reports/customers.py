@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_number, month_start
-from salesmart.functions.numbers import exact_total, total
+from salesmart.functions.numbers import as_total, exact_total, total
 from salesmart.functions.text import all_known
 from salesmart.operators.groups import sum_by
 from salesmart.operators.ranking import rank_rows
@@ -23,12 +23,13 @@ def rfm_scores(lines: DataFrame, grades: int = 5) -> DataFrame:
         )
     )
     customer_count, last_day = customers.agg(F.count("*"), F.zeroifnull(F.max("last_day"))).first()
-    scores = _grades(customers, customer_count, ["last_day", "order_count", "sales"], grades)
+    measures = [as_total(F.col("last_day")), as_total(F.col("order_count")), F.col("sales")]
+    scores = _grades(customers, customer_count, measures, grades)
     return customers.select(
         "customer_id",
         (last_day - F.col("last_day")).alias("recency_days"),
         "order_count",
-        F.col("sales").cast("double"),
+        F.col("sales.amount").alias("sales"),
         *(score.alias(f"{name}_score") for name, score in zip(["recency", "frequency", "spending"], scores)),
     )
 
@@ -81,7 +82,7 @@ def rolling_activity(lines: DataFrame, days: int = 30) -> DataFrame:
     return calendar.where("day_customers > 0")
 
 
-def _grades(rows: DataFrame, row_count: int, measures: list[str], grades: int) -> list[Column]:
+def _grades(rows: DataFrame, row_count: int, measures: list[Column], grades: int) -> list[Column]:
     """Per measure, 1 + floor(grades * share of rows with a lower value).
 
     All measures' distinct values are ranked in one sort. Only each grade's lowest value comes back from it.
@@ -92,9 +93,7 @@ def _grades(rows: DataFrame, row_count: int, measures: list[str], grades: int) -
     lower_rows = f"rows_so_far - count - measure * {row_count}L"
     grade = F.expr(f"int(1 + {grades} * ({lower_rows}) DIV {max(row_count, 1)})").alias("grade")
     floors = ranked.groupBy("measure", grade).agg(F.min("value").alias("lowest")).collect()
-    return [
-        F.array_max(
-            F.array(F.lit(1), *(F.when(F.col(name) >= row.lowest, row.grade) for row in floors if row.measure == index))
-        )
-        for index, name in enumerate(measures)
-    ]
+    reached = [[F.lit(1)] for _ in measures]
+    for index, grade_no, lowest in floors:
+        reached[index].append(F.when(measures[index] >= as_total(F.lit(lowest.exact), lowest.huge), grade_no))
+    return [F.array_max(F.array(*options)) for options in reached]

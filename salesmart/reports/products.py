@@ -3,7 +3,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import at_least, exact_total, total
@@ -24,7 +24,7 @@ def best_sellers(lines: DataFrame, count: int = 10) -> DataFrame:
         .agg(exact_total("sales").alias("sales"), total("quantity").alias("quantity"))
     )
     best = top_per_key(products, ["market", "order_year"], [F.desc("sales"), "product_id"], count, "sales_rank")
-    return best.select("market", "order_year", "sales_rank", "product_id", F.col("sales").cast("double"), "quantity")
+    return best.selectExpr("market", "order_year", "sales_rank", "product_id", "sales.amount AS sales", "quantity")
 
 
 def abc_classes(lines: DataFrame) -> DataFrame:
@@ -32,15 +32,21 @@ def abc_classes(lines: DataFrame) -> DataFrame:
     products = (
         lines.where(all_known("product_id")).groupBy("product_id").agg(exact_total(at_least("sales", 0)).alias("sales"))
     )
-    ranked = rank_rows(products, [F.desc("sales"), "product_id"], "sales_rank", {"sales_so_far": "sales"})
-    all_sales = F.lit(ranked.agg(total("sales")).first()[0])
-    earlier_sales = F.col("sales_so_far") - F.col("sales")
-    classes = (F.when(earlier_sales * 100 < all_sales * percent, name) for name, percent in ABC_PERCENTAGES.items())
+    so_far = {"exact_so_far": "sales.exact", "huge_so_far": "sales.huge"}
+    ranked = rank_rows(products, [F.desc("sales"), "product_id"], "sales_rank", so_far)
+    all_exact, all_huge = map(F.lit, ranked.agg(*map(total, so_far.values())).first())
+
+    def starts_below(percent: int) -> Column:
+        exact_gap = all_exact * percent - F.expr("exact_so_far - sales.exact") * 100
+        huge_gap = all_huge * (percent / 100) - F.expr("huge_so_far - sales.huge")
+        return exact_gap.cast("double") / 100 + huge_gap > 0
+
+    classes = (F.when(starts_below(percent), name) for name, percent in ABC_PERCENTAGES.items())
     return ranked.select(
         "product_id",
-        F.col("sales").cast("double"),
+        F.col("sales.amount").alias("sales"),
         "sales_rank",
-        F.try_divide(F.col("sales_so_far").cast("double"), all_sales).alias("cumulative_share"),
+        F.try_divide(F.expr("exact_so_far + huge_so_far"), all_exact + all_huge).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
 

@@ -1,12 +1,12 @@
 """Sales by period, place and discount."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_number, month_start
-from salesmart.functions.numbers import MONEY, parse_decimal, parse_double, total
+from salesmart.functions.numbers import MONEY, exact_total, parse_decimal, parse_double, total
 from salesmart.functions.text import fill_blank
 from salesmart.operators.columns import require_keys
 from salesmart.operators.groups import sum_by
@@ -75,22 +75,30 @@ def monthly_growth(lines: DataFrame, groups: Sequence[str] = ("market", "categor
 
 
 def discount_losses(export: DataFrame) -> DataFrame:
-    """Net profit and losses per sub-category and discount band, from the export, where profit still has its sign."""
+    """Net profit and losses per sub-category and discount band, from the export, where profit still has its sign.
+
+    Profits are rounded to four places first, so a line that loses less than half of the last place is no loss.
+    """
     typed = export.select(
         fill_blank("sub_category").alias("sub_category"),
         parse_double("discount").alias("discount"),
-        parse_decimal("profit", MONEY).alias("profit"),
+        parse_double("profit").alias("profit"),
+        parse_decimal("profit", MONEY).alias("rounded"),
     )
     bands = (F.when(F.col("discount") <= highest, band) for band, highest in DISCOUNT_BANDS.items())
-    is_loss = F.col("profit") < 0
+    is_loss = F.coalesce("rounded", "profit") < 0
+
+    def summed(part: Callable[[Column], Column]) -> Column:
+        return exact_total(part(F.col("profit")), part(F.col("rounded"))).amount
+
     return (
         require_keys(typed, "discount", "profit")
         .groupBy("sub_category", F.coalesce(*bands, F.lit("high")).alias("discount_band"))
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(is_loss).alias("loss_lines"),
-            F.sum("profit").cast("double").alias("net_profit"),
-            F.sum(F.abs("profit")).cast("double").alias("unsigned_profit"),
-            total(F.when(is_loss, F.abs("profit"))).cast("double").alias("loss_total"),
+            summed(lambda profit: profit).alias("net_profit"),
+            summed(F.abs).alias("unsigned_profit"),
+            summed(lambda profit: F.when(is_loss, -profit)).alias("loss_total"),
         )
     )

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.functions import csv_text, dates, numbers, text
-from salesmart.operators.json_objects import flatten_entries, flatten_records, with_object
+from salesmart.operators.json_objects import flatten_entries, flatten_records, quote_numbers, with_object
 from tests.support import frame, rows_of
 
 
@@ -95,9 +95,11 @@ def is_json_object(document):
 @pytest.mark.parametrize(
     "type_name", ["struct<a string, b string>", "struct<a int, b double, c struct<>>", "map<string,variant>"]
 )
-def test_json_objects_are_judged_as_by_a_strict_parser(spark, type_name):
+@pytest.mark.parametrize("prepare", [F.col, quote_numbers])
+def test_json_objects_are_judged_as_by_a_strict_parser(spark, type_name, prepare):
     generator = random.Random(2)
     documents = {"", "null", "[]", "{}", "{}{}", "{},{}", '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":1},"b":{}'}
+    documents |= {'{"a":"y"}],"z":[', '{"a":"x"}],"closed":true}', '],"body":[{}', '{}],"z":[{}', "{1:2}", '{"a":01}'}
     for _ in range(5000):
         characters = list('{"a": "x\\n", "b": 1.5, "c": {"d": [true, null]}, "e": [{"a": 2}]}')
         for _ in range(generator.randint(1, 2)):
@@ -105,7 +107,7 @@ def test_json_objects_are_judged_as_by_a_strict_parser(spark, type_name):
             characters[spot : spot + generator.randint(0, 2)] = generator.choice(["", *'{}[]",:\\ 1x\t'])
         documents.add("".join(characters))
     texts = frame(spark, {"text": "string"}, [(value,) for value in documents])
-    parsed = with_object(texts, "value", "text", type_name)
+    parsed = with_object(texts, "value", prepare("text"), type_name)
     verdicts = rows_of(parsed.select("text", F.isnotnull("value")))
     assert [document for document, verdict in verdicts if verdict != is_json_object(document)] == []
 
@@ -117,3 +119,18 @@ def test_flattening_follows_a_path_and_survives_odd_elements(spark):
     assert rows_of(records) == [(1, 1, "1"), (1, 2, None), (1, 3, None), (1, 4, "two")]
     entries = flatten_entries(rows, "body", ["data", "by.key"], "key", {"value": "x"})
     assert rows_of(entries) == [(1, "k", "3"), (1, "odd", None)]
+
+
+def test_only_bare_numbers_are_quoted(spark):
+    expected = {
+        '{"a": 1.50, "b": [-2e+7,0], "c": "3, \\" 4,"}': '{"a": "1.50", "b": ["-2e+7","0"], "c": "3, \\" 4,"}',
+        '{"n": 1, "\\u006E" : 2, "nn": 3}': '{"n": 1, "\\u006E" : 2, "nn": "3"}',
+    }
+    assert evaluate(spark, quote_numbers("text", except_under=["n"]), expected) == expected
+
+
+def test_exact_totals_take_any_finite_amount(spark):
+    rows = [("cents", 0.1), ("cents", 0.2), ("huge", 1e35), ("huge", 1.0), ("net", 1e40), ("net", -1e40), ("net", 2.5)]
+    amounts = frame(spark, {"key": "string", "amount": "double"}, rows)
+    totals = amounts.groupBy("key").agg(numbers.exact_total("amount").amount)
+    assert rows_of(totals) == [("cents", 0.3), ("huge", 1e35), ("net", 2.5)]
