@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.text import all_known
 from salesmart.operators.joins import HotKeys, lookup
-from salesmart.operators.parallelism import in_few_tasks
+from salesmart.operators.parallelism import in_bounded_tasks
 from salesmart.operators.ranking import rank_rows
 from salesmart.runtime import run_together, scratch_table
 
@@ -62,12 +62,12 @@ def _quartiles() -> Column:
 
 
 def _overall_norms(traits: DataFrame) -> Column:
-    return F.lit(in_few_tasks(traits).agg(_quartiles()).first()[0]).cast("array<array<double>>")
+    return F.lit(in_bounded_tasks(traits).agg(_quartiles()).first()[0]).cast("array<array<double>>")
 
 
 def _peer_norms(traits: DataFrame, label: str, min_peers: int) -> DataFrame:
     """Estimated quartiles vary with the order of merging, so they are stored for retried tasks to find."""
-    peers = in_few_tasks(traits).where(all_known("product_id")).groupBy(*_PEER_GROUPS[label])
+    peers = in_bounded_tasks(traits).where(all_known("product_id")).groupBy(*_PEER_GROUPS[label])
     norms = peers.agg(F.count("*").alias("peers"), _quartiles().alias(label))
     reliable = norms.where(F.col("peers") >= min_peers).drop("peers")
     return scratch_table(reliable, "norms")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import ColumnOrName
+from salesmart.operators.parallelism import task_group
 
 
 def sum_by(rows: DataFrame, keys: Iterable[ColumnOrName], measures: Iterable[str], *extras: Column) -> DataFrame:
@@ -39,5 +40,17 @@ def top_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
+def commonest_values(rows: DataFrame, expressions: Sequence[str], count: int, tracked: int) -> DataFrame:
+    """One row: the ``total`` of rows, and in ``commonest`` a list of ``item`` and ``count`` for each expression.
+
+    The expressions share a type. Counts err by less than four times the rows over the number of values tracked.
+    """
+    names = [f"sketch_{index}" for index in range(len(expressions))]
+    sketches = (f"approx_top_k_accumulate({value}, {tracked}) AS {name}" for value, name in zip(expressions, names))
+    merged = (f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {count})" for name in names)
+    groups = rows.groupBy(task_group()).agg(F.count("*").alias("rows"), *map(F.expr, sketches))
+    return groups.selectExpr("zeroifnull(sum(rows)) AS total", f"array({', '.join(merged)}) AS commonest")
+
+
 def _unpack(grouped: DataFrame) -> DataFrame:
     return grouped.select(*("_row.*" if name == "_row" else name for name in grouped.columns))

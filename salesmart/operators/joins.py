@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.groups import commonest_values
 from salesmart.operators.parallelism import estimated_bytes, shuffle_width
 from salesmart.runtime import scratch_table
 from salesmart.schemas import quoted
@@ -30,7 +31,13 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> "HotKeys":
-        return cls(columns, cache(lambda: _hot_hashes(rows, columns)))
+        return cls.of_each(rows, [columns])[0]
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, keys: Sequence[Sequence[str]]) -> list["HotKeys"]:
+        """The dominant values of several keys, which one pass finds for all of them."""
+        found = cache(lambda: _hot_hashes(rows, keys))
+        return [cls(columns, lambda index=index: found()[index]) for index, columns in enumerate(keys)]
 
     def named(self, *columns: str) -> "HotKeys":
         """The same values, held in columns of other names."""
@@ -96,10 +103,10 @@ def lookup_each(
 
     ``key_source`` is a cheaper DataFrame with the same keys as the rows, in which to find the commonest.
     """
-    key_source = rows if key_source is None else key_source
+    hot_keys = HotKeys.of_each(rows if key_source is None else key_source, [[key] for key in tables])
     # The tables that need a shuffle go first, while the rows are still narrow.
-    for key in sorted(tables, key=lambda key: fits_broadcast(tables[key])):
-        rows = lookup(rows, tables[key], [key], how, hot_keys=HotKeys.of(key_source, key))
+    for key, hot in sorted(zip(tables, hot_keys), key=lambda entry: fits_broadcast(tables[entry[0]])):
+        rows = lookup(rows, tables[key], [key], how, hot_keys=hot)
     return rows
 
 
@@ -107,15 +114,16 @@ def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, columns))})"
 
 
-def _hot_hashes(rows: DataFrame, columns: Sequence[str]) -> list[int]:
-    """The keys that alone would fill half of an average shuffle partition. A small table has none."""
+def _hot_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
+    """For each key, the values that alone would fill half of an average shuffle partition. A small table has none.
+
+    The counts come from frequent-item sketches. Their errors can change how rows are dealt, but no result.
+    """
     if fits_broadcast(rows):
-        return []
-    # The rollup adds the number of all rows, under a null hash.
-    counts = rows.selectExpr(f"{_key_hash(columns)} AS key_hash").rollup("key_hash").count()
-    commonest = dict(counts.orderBy(F.desc("count")).take(HOT_KEY_LIMIT + 1))
-    half_partition = commonest.pop(None, 0) / shuffle_width(rows.sparkSession) / 2
-    return [value for value, count in commonest.items() if count > half_partition]
+        return [[] for _ in keys]
+    total, commonest = commonest_values(rows, list(map(_key_hash, keys)), HOT_KEY_LIMIT, 6 * HOT_KEY_LIMIT).first()
+    half_partition = total / shuffle_width(rows.sparkSession) / 2
+    return [[value for value, count in estimates if count > half_partition] for estimates in commonest]
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:

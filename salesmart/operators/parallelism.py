@@ -1,12 +1,17 @@
 """How rows are divided among tasks, for the few places where Spark's own sizing is blind."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.functions import ColumnOrName
 
 # Parquet's usual row group, the smallest part of a file that a task can read.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# A task merges this many sketches in about a second.
+_SKETCHES_PER_MERGE = 1000
+_MAX_SKETCHING_TASKS = 100 * _SKETCHES_PER_MERGE
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner expects the rows to have. No job runs to find it."""
@@ -33,12 +38,17 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return spread(rows) if _is_small(rows) else rows
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Have about one task per core read all of the rows' splits, without a shuffle.
+def task_group() -> Column:
+    """A grouping key under which sketches are merged in two levels, so that no task receives one from all others."""
+    return F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}").alias("task_group")
+
+
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """Have each task read several splits if there are over a hundred thousand, without a shuffle.
 
-    Use it before a sketch. Each task emits one per group, and a single task has to merge a group's sketches.
+    Use it before a quantile sketch, whose state Spark doesn't expose for merging in two levels.
     """
-    return rows.coalesce(max(shuffle_width(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism))
+    return rows.coalesce(_MAX_SKETCHING_TASKS)
 
 
 def _is_small(rows: DataFrame) -> bool:

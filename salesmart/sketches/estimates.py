@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import month_start
 from salesmart.functions.text import all_known
 from salesmart.operators.columns import require_keys
-from salesmart.operators.parallelism import in_few_tasks
+from salesmart.operators.groups import commonest_values
+from salesmart.operators.parallelism import in_bounded_tasks, task_group
 
 KEY_COLUMNS = ("customer_id", "product_id", "order_id", "country")
 
@@ -19,11 +20,12 @@ def monthly_customer_sketches(lines: DataFrame, precision: int = 14) -> DataFram
     At the default precision, a sketch takes at most 16 kB and has a standard error of 0.8%.
     """
     return (
-        in_few_tasks(lines)
-        .where(all_known("market", "customer_id") & F.isnotnull("order_date"))
-        .groupBy("market", month_start("order_date").alias("order_month"))
+        lines.where(all_known("market", "customer_id") & F.isnotnull("order_date"))
+        .groupBy("market", month_start("order_date").alias("order_month"), task_group())
         # The sketch would ignore an id that is empty text, but not its hash.
         .agg(F.count("*").alias("line_count"), F.hll_sketch_agg(F.xxhash64("customer_id"), precision).alias("sketch"))
+        .groupBy("market", "order_month")
+        .agg(F.sum("line_count").alias("line_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -44,7 +46,7 @@ def sales_quantiles(
     """Quantiles of line sales per group, each an actual value whose rank is off by at most ``rank_error``."""
     quantiles = F.percentile_approx("sales", [percent / 100 for percent in percents], round(1 / rank_error))
     return (
-        in_few_tasks(require_keys(lines, "sales"))
+        in_bounded_tasks(require_keys(lines, "sales"))
         .groupBy(*groups)
         .agg(
             F.count("*").alias("line_count"),
@@ -62,13 +64,10 @@ def dominant_values(
 
     Estimates are off by at most ``tolerance`` of all rows, so values up to twice that below ``share`` may appear.
     """
-    # The frequent-items sketch errs by less than four times the rows over the number of values it tracks.
-    tracked, reported = round(4 / tolerance), round(2 / share)
-    sketches = (f"'{name}', approx_top_k({name}, {reported}, {tracked})" for name in columns)
+    by_column = F.map_from_arrays(F.lit(list(columns)), "commonest")
     return (
-        in_few_tasks(rows)
-        .selectExpr("count(*) AS total_lines", f"map({', '.join(sketches)}) AS commonest")
-        .selectExpr("explode(commonest) AS (column_name, estimates)", "total_lines")
+        commonest_values(rows, columns, round(2 / share), round(4 / tolerance))
+        .select(F.explode(by_column).alias("column_name", "estimates"), F.col("total").alias("total_lines"))
         .selectExpr("column_name", "inline(estimates) AS (key_value, line_estimate)", "total_lines")
         .where(F.col("line_estimate") >= F.col("total_lines") * (share - tolerance))
     )
