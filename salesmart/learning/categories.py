@@ -1,18 +1,16 @@
 """Sub-categories for products that are new to the warehouse, suggested from their names."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import all_known
 from salesmart.learning import runs
 from salesmart.operators.groups import latest_per_key
+from salesmart.operators.joins import lookup, measured
+from salesmart.runtime import materialise
 from salesmart.warehouse.dimensions import RECENCY
 
-_WORD_SLOTS = 1 << 14
-
-# Most slots are empty, so the usual smoothing of 1 would drown the words of the smaller sub-categories.
+# Most words never occur in most sub-categories, so the usual smoothing of 1 would drown the smaller ones.
 _SMOOTHING = 0.05
 
 
@@ -24,27 +22,46 @@ def new_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     return unlisted.selectExpr("product_id", "product_name", "sub_category AS staged_sub_category")
 
 
+def fit_word_model(described: DataFrame) -> DataFrame:
+    """Naive Bayes on the words of product names, as a table with a row for each ``word`` seen in a ``sub_category``.
+
+    A name's log-probability is the sub-category's ``prior``, plus its ``per_word`` for each word of the name, plus
+    the ``lift`` of each word that has a row.
+    """
+    words = described.select("sub_category", F.explode(_words()).alias("word"))
+    counts = materialise(words.groupBy("sub_category", "word").count())
+    vocabulary = counts.select("word").distinct().count()
+    per_word = F.log(_SMOOTHING / (F.sum(F.size(_words())) + _SMOOTHING * (vocabulary + 1)))
+    classes = described.groupBy("sub_category").agg(F.log(F.count("*")).alias("prior"), per_word.alias("per_word"))
+    lifts = counts.select("word", "sub_category", F.log1p(F.col("count") / _SMOOTHING).alias("lift"))
+    return lookup(lifts, measured(classes), ["sub_category"])
+
+
+def likeliest_sub_categories(products: DataFrame, model: DataFrame) -> DataFrame:
+    """For each ``product_id``, the likeliest ``sub_category`` among those that share a word with its name."""
+    words = products.select("product_id", F.size(_words()).alias("words"), F.explode(_words()).alias("word"))
+    # Rounding keeps the order of summation from deciding a tie.
+    score = F.round(F.expr("max(prior + words * per_word) + sum(lift)"), 9).alias("score")
+    scores = lookup(words, model, ["word"], "inner").groupBy("product_id", "sub_category").agg(score)
+    return latest_per_key(scores, ["product_id"], ["score", "sub_category"]).drop("score")
+
+
 def suggest_sub_categories(lines: DataFrame, products: DataFrame, run: runs.ModelRun) -> DataFrame:
-    """Give each new product a ``predicted_sub_category``, by naive Bayes on the words of the stored names."""
+    """Give each new product a ``predicted_sub_category``. A name of only unknown words gets the commonest."""
     described = products.where(all_known("product_name", "sub_category")).select("product_name", "sub_category")
-    labels = sorted(name for (name,) in described.select("sub_category").distinct().collect())
-    recipe = runs.Recipe(
-        [
-            StringIndexerModel.from_labels(labels, inputCol="sub_category", outputCol="label"),
-            RegexTokenizer(inputCol="product_name", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True),
-            NaiveBayes(smoothing=_SMOOTHING),
-            IndexToString(inputCol="prediction", outputCol="suggestion", labels=labels),
-        ],
-        "predicted_sub_category",
-        prediction=F.col("suggestion"),
-        fallback=F.lit(None).cast("string"),
-    )
-    unlisted = new_products(lines, products)
-    predictions = run.fit_and_predict(recipe, described, unlisted, unlisted.columns)
+    model = run.store("model", fit_word_model(described))
+    commonest = described.groupBy("sub_category").count().agg(F.max(F.struct("count", "sub_category")).sub_category)
+    unlisted = materialise(new_products(lines, products))
+    suggested = unlisted.join(likeliest_sub_categories(unlisted, model), "product_id", "left")
+    suggestion = F.coalesce("sub_category", F.lit(commonest.first()[0])).alias("predicted_sub_category")
+    predictions = run.store("predictions", suggested.select(*unlisted.columns, suggestion))
     run.report(
         predictions.where(all_known("staged_sub_category")).selectExpr(
             "count(*) AS products", "avg(double(predicted_sub_category = staged_sub_category)) AS share_correct"
         )
     )
     return predictions
+
+
+def _words() -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))

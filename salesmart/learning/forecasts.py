@@ -4,7 +4,8 @@ One group's months are too noisy to show their own seasons. So all groups share
 seasons, and each has only its own level.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
@@ -12,34 +13,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_number
-from salesmart.functions.numbers import at_least, total
+from salesmart.functions.numbers import at_least, number_array, total
 from salesmart.functions.text import all_known
 from salesmart.learning.runs import ModelRun
 from salesmart.runtime import materialise
 
 GROUP = ("market", "category")
 
-# The pattern is fitted to at most this many months, so that a mistyped year can't stretch its trend.
-HISTORY_MONTHS = 120
-
-# A month's weight in a group's level, relative to the month after it.
+# A month's weight relative to the month after it: in a group's level, and in the shared pattern.
 MONTHLY_DECAY = 0.95
+PATTERN_DECAY = 0.99
 
 
-def shared_pattern(activity: Mapping[int, float], horizon: int) -> np.ndarray:
-    """The pattern for the months -HISTORY_MONTHS to ``horizon`` - 1, where month 0 is the first forecast.
+def shared_pattern(past_months: Sequence[tuple[int, float, int]], first: int, horizon: int) -> np.ndarray:
+    """The pattern for the months ``first`` to ``horizon`` - 1, where month 0 is the first forecast.
 
-    It is a ridge regression of the log of past months' activity on time and calendar month.
+    Each past month comes as its number, its activity and its count of lines. The pattern is a ridge regression of
+    the log of the activity on time and calendar month. Months weigh by their lines and their recency, so all of
+    them count, yet a few lines with a mistyped year can't bend the trend.
     """
-    months = np.arange(-HISTORY_MONTHS, horizon)
-    if not activity:
+    months = np.arange(first, horizon)
+    if not past_months:
         return np.ones(len(months))
+    known, activity, lines = map(np.array, zip(*sorted(past_months)))
+    weights = lines * PATTERN_DECAY ** (known.max() - known)
+    weights = weights / weights.max()
     design = np.column_stack([months / 12, np.eye(12)[months % 12]])
-    known = np.array(list(activity)) + HISTORY_MONTHS
-    design -= design[known].mean(axis=0)
-    inputs, targets = design[known], np.log(list(activity.values()))
-    weights = np.linalg.solve(inputs.T @ inputs + 0.1 * np.eye(design.shape[1]), inputs.T @ targets)
-    return np.exp(design @ weights)
+    design -= np.average(design[known - first], axis=0, weights=weights)
+    inputs, targets = design[known - first], np.log(activity) - np.average(np.log(activity), weights=weights)
+    weighted = inputs.T * weights
+    slopes = np.linalg.solve(weighted @ inputs + 0.1 * np.eye(design.shape[1]), weighted @ targets)
+    # Across a gap of centuries, the trend would otherwise leave all that was ever seen far behind.
+    return np.exp(np.clip(design @ slopes, targets.min() - 2, targets.max() + 2))
 
 
 def forecast_sales(lines: DataFrame, first_month: date, run: ModelRun, horizon: int = 6) -> DataFrame:
@@ -50,18 +55,20 @@ def forecast_sales(lines: DataFrame, first_month: date, run: ModelRun, horizon:
     months = materialise(
         lines.where(all_known(*GROUP) & (F.col("order_date") < F.add_months(start, horizon)))
         .groupBy(*GROUP, (month_number("order_date") - month_number(start)).alias("month"))
-        .agg(total("sales").alias("sales"), activity.alias("activity"))
+        .agg(total("sales").alias("sales"), activity.alias("activity"), F.count("*").alias("lines"))
     )
     month, sales = F.col("month"), F.col("sales")
-    is_history = month.between(-HISTORY_MONTHS, -1)
-    active_months = months.where(is_history & (F.col("activity") > 0)).groupBy("month").sum("activity")
-    pattern = shared_pattern(dict(active_months.collect()), horizon)
+    # One row per month, so the calendar bounds what is collected.
+    history = months.where(month < 0).groupBy("month").sum("activity", "lines").collect()
+    first = min((row.month for row in history), default=-1)
+    pattern = shared_pattern([row for row in history if row[1] and math.isfinite(row[1])], first, horizon)
 
     # A level is the group's weighted sales over the weighted pattern, from its first month on.
-    weights = MONTHLY_DECAY ** np.arange(HISTORY_MONTHS, 0, -1)
-    pattern_since = np.cumsum((weights * pattern[:HISTORY_MONTHS])[::-1])[::-1]
-    past_month = F.when(is_history, month)
-    level = F.sum(sales * _in_month(weights, past_month)) / _in_month(pattern_since, F.min(past_month))
+    weights = MONTHLY_DECAY ** np.arange(-first, 0, -1) * _coverage(history, first)
+    pattern_since = np.cumsum((weights * pattern[:-first])[::-1])[::-1]
+    past_month = F.when(month < 0, month)
+    weighted_sales = F.sum(sales * F.pow(MONTHLY_DECAY, -past_month))
+    level = F.try_divide(weighted_sales, _element(pattern_since, F.min(past_month) - first))
     groups = months.groupBy(*GROUP).agg(
         F.min(month).alias("first_month"),
         F.greatest(level, F.lit(0.0)).alias("level"),
@@ -76,7 +83,7 @@ def forecast_sales(lines: DataFrame, first_month: date, run: ModelRun, horizon:
             F.add_months(start, month).alias("forecast_month"),
             "actual_sales",
             "baseline_sales",
-            (F.col("level") * _in_month(pattern, month)).alias("forecast_sales"),
+            (F.col("level") * _element(pattern[-first:], month)).alias("forecast_sales"),
         ),
     )
     errors = (f"sum(abs({name}_sales - actual_sales)) AS {name}_error" for name in ("forecast", "baseline"))
@@ -84,5 +91,16 @@ def forecast_sales(lines: DataFrame, first_month: date, run: ModelRun, horizon:
     return forecasts
 
 
-def _in_month(values: np.ndarray, month: Column) -> Column:
-    return F.get(F.lit(values), month + HISTORY_MONTHS)
+def _coverage(past_months: Sequence[tuple[int, float, int]], first: int) -> np.ndarray:
+    """How far each month from ``first`` on was recorded, from 0 to 1. A quarter of the usual lines counts in full.
+
+    The empty years between a mistyped date and the real history thus don't count as years without sales.
+    """
+    lines = np.zeros(-first)
+    for month, _, count in past_months:
+        lines[month - first] = count
+    return np.minimum(1, 4 * lines * lines.sum() / max(1, lines @ lines))
+
+
+def _element(values: np.ndarray, index: Column) -> Column:
+    return F.get(number_array(values.tolist(), "double"), index)

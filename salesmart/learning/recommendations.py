@@ -18,17 +18,10 @@ from salesmart.operators.parallelism import spread
 from salesmart.operators.ranking import rank_rows
 from salesmart.runtime import materialise, run_together
 
-# How many of a customer's following purchases count as companions of one.
-COMPANION_REACH = 6
-
-# Weaker links are noise. The share also means that no product can have more than a hundred links.
-MIN_LINK_COUNT = 2
-MIN_LINK_SHARE = 0.01
-
 # Added to each product's number of companions, so that the links of rarely bought products weigh less.
 PRIOR_COMPANIONS = 60
 
-# A customer's purchases and fallback products are handled in pieces of about this many.
+# A task takes a customer's purchases and fallback products in pieces of this many. No result depends on it.
 _PIECE_SIZE = 1000
 
 _PAIR = ["customer_id", "product_id"]
@@ -39,15 +32,22 @@ def first_purchases(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*_PAIR).agg(F.min("order_date").alias("first_date"))
 
 
-def companion_links(purchases: DataFrame) -> DataFrame:
-    """Rows of ``product_id``, ``companion`` and ``weight``: the companion's share of all the product's companions."""
-    piece = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / _PIECE_SIZE))
-    pieces = lookup(purchases, _owned_counts(purchases), ["customer_id"]).withColumn("piece", piece)
-    in_time = Window.partitionBy("customer_id", "piece").orderBy("first_date", F.xxhash64(*_PAIR))
-    following = F.collect_list("product_id").over(in_time.rowsBetween(1, COMPANION_REACH))
+def companion_links(purchases: DataFrame, reach: int, min_count: int, piece_size: int = _PIECE_SIZE) -> DataFrame:
+    """Rows of ``product_id``, ``companion`` and ``weight``: the companion's share of all the product's companions.
+
+    Two purchases of a customer are companions if one is among the ``reach`` that follow the other. A link needs
+    ``min_count`` such customers, since a single one may be chance.
+    """
+    numbered = rank_rows(purchases, ["customer_id", "first_date", F.xxhash64(*_PAIR)], "position")
+    # Pieces are consecutive, and each also borrows the purchases that its last ones reach.
+    own_piece = F.expr(f"position DIV {piece_size}")
+    pieces = F.explode(F.sequence(F.expr(f"greatest(position - {reach}, 0) DIV {piece_size}"), own_piece))
+    in_time = Window.partitionBy("customer_id", "piece").orderBy("position")
+    following = F.collect_list("product_id").over(in_time.rowsBetween(1, reach))
     links = materialise(
-        spread(pieces, "customer_id", "piece")
+        spread(numbered.withColumn("piece", pieces), "customer_id", "piece")
         .withColumn("following", following)
+        .where(F.col("piece") == own_piece)
         .select("product_id", F.explode("following").alias("other"))
         .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, companion)")
         .groupBy("product_id", "companion")
@@ -55,8 +55,7 @@ def companion_links(purchases: DataFrame) -> DataFrame:
     )
     totals = measured(links.groupBy("product_id").agg(F.sum("count").alias("companions")))
     return (
-        lookup(links.where(F.col("count") >= MIN_LINK_COUNT), totals, ["product_id"])
-        .where(F.col("count") >= F.col("companions") * MIN_LINK_SHARE)
+        lookup(links.where(F.col("count") >= min_count), totals, ["product_id"])
         .selectExpr("product_id", "companion", f"count / (companions + {PRIOR_COMPANIONS}) AS weight")
     )
 
@@ -90,16 +89,21 @@ def score_candidates(purchases: DataFrame, links: DataFrame, ranks: DataFrame, c
     return sum_by(candidates, [*_PAIR, "place"], ["weight"]).join(purchases, _PAIR, "left_anti")
 
 
-def recommend(lines: DataFrame, first_test_day: date, run: ModelRun, count: int = 10) -> DataFrame:
+def recommend(
+    lines: DataFrame, first_test_day: date, run: ModelRun, count: int = 10, reach: int = 6, min_count: int = 2
+) -> DataFrame:
     """Pick ``count`` new products per customer from the lines before a day.
 
+    ``reach`` and ``min_count`` shape the model, alike for every customer; see :func:`companion_links`.
     Reports how many picks were bought later, beside the hits of simply picking the most widely bought.
     """
     known = lines.where(all_known(*_PAIR))
     is_history = F.col("order_date") < first_test_day
     purchases = materialise(spread(first_purchases(known.where(is_history)), *_PAIR))
     links, ranks = run_together(
-        run.spark, lambda: run.store("model", companion_links(purchases)), lambda: popularity_ranks(purchases)
+        run.spark,
+        lambda: run.store("model", companion_links(purchases, reach, min_count)),
+        lambda: popularity_ranks(purchases),
     )
     candidates = materialise(score_candidates(purchases, links, ranks, count))
 

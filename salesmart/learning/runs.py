@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from salesmart.sources.files import write_parquet
 
 log = logging.getLogger(__name__)
 
-# Only this many of the commonest category values get a weight, which bounds a model however dirty its input.
-MAX_CATEGORY_VALUES = 512
+# Category values are hashed into this many weights, so that all reach the model and yet its size is fixed.
+CATEGORY_SLOTS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,8 @@ class ModelRun:
         if training.isEmpty():
             return self.store("predictions", rows.select(*keep, recipe.fallback.alias(recipe.name)))
         model = Pipeline(stages=list(recipe.stages)).fit(training)
+        for stage in model.stages:
+            _warn_unless_converged(stage)
         predictions = model.transform(rows).select(*keep, recipe.prediction.alias(recipe.name))
         stored, _ = run_together(
             self.spark,
@@ -75,9 +77,11 @@ def category_tokens(*columns: str) -> Column:
 
 
 def feature_stages(tokens: str, numbers: Sequence[str]) -> list[Estimator | Transformer]:
-    """Stages that build ``features`` from category tokens and numeric columns. Unseen categories are ignored."""
+    """Stages that build ``features`` from category tokens and numeric columns."""
     return [
-        CountVectorizer(inputCol=tokens, outputCol="categories", vocabSize=MAX_CATEGORY_VALUES),
+        HashingTF(inputCol=tokens, outputCol="slots", numFeatures=CATEGORY_SLOTS),
+        # A slot that is the same in all training rows can't get a weight, and would only slow the fit.
+        VarianceThresholdSelector(featuresCol="slots", outputCol="categories"),
         VectorAssembler(inputCols=["categories", *numbers], outputCol="features"),
     ]
 
@@ -96,3 +100,11 @@ def ranking_quality(predictions: DataFrame, outcome: str, probability: str) -> D
         F.avg(F.pow(F.col("score") - F.col("label"), 2)).alias("brier_score"),
         F.lit(area).alias("area_under_roc"),
     )
+
+
+def _warn_unless_converged(stage: Transformer) -> None:
+    if getattr(stage, "hasSummary", False):
+        summary = stage.summary
+        iterations = summary.numIter if hasattr(summary, "numIter") else summary.totalIterations
+        if iterations >= stage.getMaxIter():
+            log.warning("%s had not converged when it stopped after %d iterations.", type(stage).__name__, iterations)

@@ -24,8 +24,13 @@ def customer_behaviour(lines: DataFrame) -> DataFrame:
     )
 
 
-def segment_customers(lines: DataFrame, run: runs.ModelRun, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Give each customer a ``cluster_no`` by k-means. The stored model holds the scaling and the centres."""
+def segment_customers(
+    lines: DataFrame, run: runs.ModelRun, segments: int = 5, seed: int = 1, max_iterations: int = 300
+) -> DataFrame:
+    """Give each customer a ``cluster_no`` by k-means. The stored model holds the scaling and the centres.
+
+    A warning is logged if the centres still move after ``max_iterations``.
+    """
     customers = materialise(customer_behaviour(lines))
     axes = {"log_orders": F.log1p("order_count"), "log_sales": F.log1p("sales"), "discount": F.col("mean_discount")}
     # Without rounding, scaling would blow the summation noise of a constant axis up to a variance of 1.
@@ -35,7 +40,7 @@ def segment_customers(lines: DataFrame, run: runs.ModelRun, segments: int = 5, s
             VectorAssembler(inputCols=list(axes), outputCol="point"),
             StandardScaler(inputCol="point", outputCol="features", withMean=True),
             # The block solver fails when there are fewer distinct customers than segments.
-            KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row"),
+            KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=0.01, solver="row"),
         ],
         "cluster_no",
         prediction=F.col("prediction"),

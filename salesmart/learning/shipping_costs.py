@@ -37,7 +37,7 @@ def estimate_costs(lines: DataFrame, first_test_day: date, run: runs.ModelRun) -
     rows = cost_features(lines.where("sales > 0")).withColumn("line_role", role)
     numbers = ["log_sales", *(f"above_{knot}" for knot in _SALES_KNOTS)]
     recipe = runs.Recipe(
-        [*runs.feature_stages("tokens", numbers), LinearRegression(solver="normal", regParam=1e-4)],
+        [*runs.feature_stages("tokens", numbers), LinearRegression(regParam=1e-4)],
         "predicted_cost",
         prediction=F.exp(F.least(F.greatest("prediction", F.lit(-_LOG_COST_LIMIT)), F.lit(_LOG_COST_LIMIT))),
         fallback=F.lit(1.0),

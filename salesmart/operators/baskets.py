@@ -6,14 +6,13 @@ baskets, pairs are found in the rest, and only those pairs are then looked up in
 This is the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins" (2006).
 """
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.groups import top_per_key
 from salesmart.operators.joins import HotKeys, lookup, measured
 from salesmart.operators.parallelism import spread
-from salesmart.runtime import materialise, scratch_table
+from salesmart.runtime import materialise, scratch_table, working_tables
 
 # Withholding an item from more baskets than this would cost more lookups than it saves pairs.
 _MAX_WITHHELD = 32
@@ -40,25 +39,24 @@ class Baskets:
         """Sorted sets of two or more ``items`` in at least ``min_count`` baskets, with their ``count``."""
         shared = self._shared_baskets(min_count)
         pairs = scratch_table(self._frequent(shared, min_count), "pairs")
-        pair_sets = pairs.select(F.array(*_PAIR).alias("items"), "count")
-
-        # Every larger set is its rarest item plus some of that item's frequent partners. Mining those lists
-        # of partners finds each set once, and FP-growth never has to hold a whole basket.
-        by_rarity = F.expr("IF(count_a <= count_b, array(item_a, item_b), array(item_b, item_a))")
-        links = pairs.select(*_PAIR, by_rarity[0].alias("rarest"), F.to_json(by_rarity).alias("link"))
-        partner_lists = materialise(
-            lookup(shared, links, _PAIR, "inner")
-            .groupBy("basket", "rarest")
-            .agg(F.collect_list("link").alias("links"))
-            .where(F.size("links") > 1)
-            .select("links")
+        sets = pairs.select(F.array(*_PAIR).alias("items"), "count")
+
+        # Every larger set is its rarest item plus some of that item's frequent partners. Growing sets from that
+        # stem, an item at a time, finds each once and never gathers a whole basket.
+        is_a_rarer = "count_a <= count_b"
+        stems = pairs.selectExpr(
+            *_PAIR, f"array(IF({is_a_rarer}, item_a, item_b)) AS stem", f"IF({is_a_rarer}, item_b, item_a) AS item"
         )
-        list_count = partner_lists.count()
-        if list_count < min_count:
-            return pair_sets
-        mined = FPGrowth(itemsCol="links", minSupport=(min_count - 0.5) / list_count).fit(partner_lists).freqItemsets
-        members = F.flatten(F.transform("items", lambda link: F.from_json(link, pair_sets.schema["items"].dataType)))
-        return pair_sets.union(mined.where(F.size("items") > 1).select(F.sort_array(F.array_distinct(members)), "freq"))
+        occurrences = lookup(shared, stems, _PAIR, "inner")
+        with working_tables(pairs.sparkSession, "growing_sets") as store:
+            while True:
+                candidates = store(_grown(occurrences))
+                counts = candidates.groupBy("stem", "item").count()
+                frequent = scratch_table(counts.where(F.col("count") >= min_count), "sets")
+                if frequent.isEmpty():
+                    return sets
+                sets = sets.union(frequent.select(F.sort_array(F.array_append("stem", F.col("item"))), "count"))
+                occurrences = lookup(candidates, frequent, ["stem", "item"], "left_semi")
 
     def _frequent(self, shared: DataFrame, min_count: int) -> DataFrame:
         pairs = shared.groupBy(*_PAIR).count().where(F.col("count") >= min_count)
@@ -112,6 +110,14 @@ class Baskets:
         return pairs
 
 
+def _grown(occurrences: DataFrame) -> DataFrame:
+    """Two frequent sets with the same ``stem`` in a ``basket`` give a candidate that has the ``item`` of both."""
+    endings = occurrences.groupBy("basket", "stem").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return endings.select("*", F.posexplode("items").alias("place", "next")).selectExpr(
+        "basket", "array_append(stem, next) AS stem", "explode(slice(items, place + 2, size(items))) AS item"
+    )
+
+
 def _pairs(first: DataFrame, second: DataFrame, group: list[str]) -> DataFrame:
     """The pairs within groups that hold about a tile's worth of items at most."""
     left = spread(first, *group).selectExpr(*group, "item AS item_a")

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from salesmart.data_folder import read_table
 from salesmart.learning import jobs, losses, runs
+from salesmart.learning.categories import suggest_sub_categories
 from salesmart.learning.forecasts import forecast_sales
 from salesmart.learning.outliers import rank_unusual_lines
-from salesmart.learning.recommendations import recommend
+from salesmart.learning.recommendations import companion_links, recommend
 from salesmart.learning.repeat_purchases import predict_repeats
 from salesmart.learning.segments import segment_customers
 from salesmart.learning.shipping_costs import estimate_costs
@@ -56,6 +57,15 @@ def test_forecast_continues_a_clean_pattern(spark, run):
     assert [row[5] for row in forecasts] == pytest.approx([sales(2024, month) for month in range(1, 7)], rel=0.05)
 
 
+def test_old_months_reach_the_forecast_and_a_mistyped_year_does_not_bend_it(spark, run):
+    days = [date(2023, month, 1) for month in range(1, 13)] * 5 + [date(23, 5, 1)]
+    lines = [{"market": "Steady", "category": "C", "order_date": day, "sales": 20.0} for day in days]
+    lines.append({"market": "Dormant", "category": "C", "order_date": date(2012, 6, 1), "sales": 20.0})
+    forecasts = forecast_sales(frame(spark, TYPED_LINE, lines), CUT_OFF, run, horizon=1)
+    (_, dormant), (_, steady) = rows_of(forecasts.select("market", "forecast_sales"))
+    assert 0 < dormant < 1 and steady == pytest.approx(100, rel=0.1)
+
+
 def test_forecast_ignores_later_lines(awkward_lines, run):
     with_future, without = (
         forecast_sales(lines, CUT_OFF, run).drop("actual_sales").toArrow()
@@ -87,6 +97,16 @@ def test_loss_model_ignores_the_outcomes_it_predicts(spark, awkward_folder, run)
     assert all(0 <= value <= 1 for value in first["loss_probability"].to_pylist())
 
 
+def test_the_rarest_of_many_category_values_changes_a_prediction(spark, run):
+    def line(market, profit, year):
+        return {"row_id": market, "market": market, "profit": profit, "order_date": f"1-1-{year}"}
+
+    lines = [line(f"M{number}", "1", 2023) for number in range(600)] * 4 + [line("Rare", "-1", 2023)] * 3
+    lines += [line("M0", "1", 2024), line("Rare", "-1", 2024)]
+    predictions = losses.predict_losses(frame(spark, TEXT_LINE, lines), CUT_OFF, run)
+    assert rows_of(predictions.select("row_id", F.round("loss_probability"))) == [("M0", 0), ("Rare", 1)]
+
+
 def test_shipping_estimates_beat_a_flat_rate(spark, large_folder):
     lines = jobs.impute_shipping_cost(spark, large_folder).toArrow().to_pandas()
     train, test = lines[lines.line_role == "train"], lines[lines.line_role == "test"]
@@ -110,6 +130,22 @@ def test_most_new_products_get_their_sub_category(spark, large_folder):
     assert (products.predicted_sub_category == products.staged_sub_category).mean() >= 0.7
 
 
+def test_new_products_are_classed_among_very_many_sub_categories(spark, run):
+    products = spark.range(50_001).selectExpr(
+        "string(id) AS product_id", "concat('Model m', id) AS product_name", "concat('S', id % 50000) AS sub_category"
+    )
+    lines = [{"product_id": "A", "product_name": "new MODEL M4711"}, {"product_id": "B", "product_name": "unheard of"}]
+    suggested = suggest_sub_categories(frame(spark, TYPED_LINE, lines), products, run)
+    assert rows_of(suggested.select("product_id", "predicted_sub_category")) == [("A", "S4711"), ("B", "S0")]
+
+
+def test_segments_that_have_not_settled_are_reported(awkward_lines, run, caplog):
+    segment_customers(awkward_lines, run)
+    assert "converged" not in caplog.text
+    segment_customers(awkward_lines, run, max_iterations=1)
+    assert "had not converged" in caplog.text
+
+
 @pytest.mark.parametrize("size", ["sample", "large"])
 def test_segments_are_tight(spark, request, size):
     customers = jobs.cluster_customers(spark, request.getfixturevalue(f"{size}_folder")).toPandas()
@@ -168,6 +204,18 @@ def test_recommendations_beat_the_best_sellers(spark, large_folder, run):
     assert model_hits > baseline_hits
 
 
+@pytest.mark.parametrize("piece_size", [1, 7, 1000])
+def test_links_are_the_same_for_any_piece_size_and_none_is_too_weak(spark, piece_size):
+    """One customer buys 1,001 products in turn, and 150 others each buy a hit and one other product."""
+    bought = [("Reseller", f"P{day}", CUT_OFF + timedelta(day)) for day in range(1001)]
+    bought += [(f"C{n}", name, CUT_OFF) for n in range(150) for name in ("Hit", f"Q{n}")]
+    table = frame(spark, {"customer_id": "string", "product_id": "string", "first_date": "date"}, bought)
+    links = companion_links(table, reach=2, min_count=1, piece_size=piece_size)
+    pairs = [(f"P{day}", f"P{day + ahead}") for ahead in (1, 2) for day in range(1001 - ahead)]
+    pairs += [("Hit", f"Q{n}") for n in range(150)]
+    assert rows_of(links.drop("weight")) == sorted(pairs + [pair[::-1] for pair in pairs])
+
+
 def test_picks_are_the_best_of_all_unbought_products(spark, awkward_folder, awkward_lines, run):
     with settings(spark, NO_BROADCAST):
         picks = rows_of(recommend(awkward_lines, CUT_OFF, run))

@@ -147,6 +147,13 @@ def test_frequent_pairs_and_sets_count_every_basket(spark, tile_size):
     )
 
 
+def test_sets_grow_from_many_frequent_pairs(spark):
+    """Each of 20,000 triples fills two baskets."""
+    entries = spark.range(120_000).selectExpr("id DIV 3 AS basket", "id DIV 6 * 3 + id % 3 AS item")
+    sets = Baskets(entries, "basket", "item").frequent_sets(2)
+    assert Counter(rows_of(sets.select(F.size("items"), "count"))) == {(2, 2): 60_000, (3, 2): 20_000}
+
+
 def test_huge_baskets_are_counted_without_listing_their_pairs(spark):
     """Listing them would take 9 * 10^10 rows."""
     huge = spark.range(600_000).selectExpr("id % 2 AS basket", "id DIV 2 AS item")
