@@ -44,7 +44,7 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that isn't taken yet."""
+    """Give a file or folder a name that isn't taken yet."""
     file_system, old = _resolve(spark, source)
     _, new = _resolve(spark, target)
     if file_system.exists(new) or not file_system.rename(old, new):

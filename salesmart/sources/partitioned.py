@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.columns import conform
 from salesmart.operators.joins import measured
 from salesmart.operators.parallelism import estimated_bytes
+from salesmart.runtime import scratch_table
 from salesmart.schemas import Layout, ddl
 from salesmart.sources import folders
 from salesmart.sources.databases import empty_rows
@@ -59,8 +59,9 @@ def buckets_for(rows: DataFrame) -> int:
 class PartitionedTable:
     """A Parquet folder with one sub-folder per partition. It expects one writer at a time.
 
-    Spark swaps new partitions in only after all tasks have succeeded, so a write may be computed from the
-    partitions it replaces, and lost executors leave the table as it was.
+    A write may be computed from the partitions it replaces. Spark deletes each of those before moving the new
+    one in, so the new ones are first stored in a journal. If the application dies during the swap, reads take
+    them from there, and the next write finishes the swap.
     """
 
     spark: SparkSession
@@ -70,7 +71,12 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions without listing the others. An absent table is empty."""
-        wanted = [self.path] if partitions is None else map(self._folder, partitions)
+        pending = self._pending_partitions()
+        if partitions is None and not pending:
+            wanted = [self.path]
+        else:
+            chosen = self.partitions() if partitions is None else partitions
+            wanted = [self._folder(self._journal if name in pending else self.path, name) for name in chosen]
         present = [folder for folder in wanted if folders.exists(self.spark, folder)]
         if not present:
             return empty_rows(self.spark, self.layout)
@@ -78,9 +84,7 @@ class PartitionedTable:
 
     def partitions(self) -> set[str]:
         """The stored partitions, each as the text of its value."""
-        prefix = f"{self.partitioning.name}="
-        names = folders.child_names(self.spark, self.path)
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return self._partitions_in(self.path) | self._pending_partitions()
 
     def partition_of_row(self) -> Column:
         """A row's partition, as the text that names its folder."""
@@ -90,22 +94,31 @@ class PartitionedTable:
         """The partitions that the rows belong in."""
         return {row[0] for row in rows.select(self.partition_of_row()).distinct().collect()}
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows belong in, and leave the files of all others as they are."""
+    def write(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Replace the partitions that the rows belong in, and leave the files of all others as they are.
+
+        The partitions listed as ``emptied`` lose their stored rows even if no new row belongs in them.
+        """
+        if self._pending_partitions():
+            # The rows may come from the journal, which is about to be replaced.
+            rows = scratch_table(rows, "rows")
+            self._apply_journal()
         name = self.partitioning.name
         placed = conform(rows, self.layout).withColumn(name, F.expr(self.partitioning.expression))
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = placed.hint("rebalance", name).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=name)
+        placed = placed.hint("rebalance", name)
+        if not (stored := self.partitions()):
+            self._swap_in(placed)
+            return
+        placed.write.option("partitionOverwriteMode", "static").parquet(self._journal, "overwrite", partitionBy=name)
+        for partition in stored.intersection(emptied) - self._partitions_in(self._journal):
+            folders.create_marker(self.spark, self._folder(f"{self._journal}/_emptied", partition))
+        folders.create_marker(self.spark, f"{self._journal}/_pending")
+        self._apply_journal()
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Like :meth:`write`, and also empty those of the given partitions in which no row belongs."""
-        old_files = set(self.read(partitions).inputFiles())
-        self.write(rows)
-        # Every write names its files anew, so a file that is still there belongs to a partition that got no rows.
-        leftovers = old_files.intersection(self.read(partitions).inputFiles())
-        for folder in {PurePosixPath(file).parent.name for file in leftovers}:
-            empty_rows(self.spark, self.layout).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        """Make the rows the whole content of the given partitions, and of any others that they belong in."""
+        self.write(rows, emptied=partitions)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[str]:
         """Replace the partitions that the rows touch by ``combine`` of their stored and new rows; return them.
@@ -127,5 +140,31 @@ class PartitionedTable:
             kept = self.read(touched).join(measured(rows.select(*keys)), list(keys), "left_anti")
             self.write(kept.unionByName(conform(rows, self.layout)))
 
-    def _folder(self, partition: str) -> str:
-        return f"{self.path}/{self.partitioning.name}={partition}"
+    @property
+    def _journal(self) -> str:
+        return f"{self.path}/_journal/rows"
+
+    def _pending_partitions(self) -> set[str]:
+        """The partitions of a write whose swap hasn't finished."""
+        if not folders.exists(self.spark, f"{self._journal}/_pending"):
+            return set()
+        return self._partitions_in(self._journal) | self._partitions_in(f"{self._journal}/_emptied")
+
+    def _apply_journal(self) -> None:
+        """Copy the journal's partitions into the table. Doing so twice does no harm."""
+        layout = {**self.layout, self.partitioning.name: "string"}
+        self._swap_in(self.spark.read.schema(ddl(layout)).parquet(self._journal))
+        for partition in self._partitions_in(f"{self._journal}/_emptied"):
+            empty_rows(self.spark, self.layout).write.parquet(self._folder(self.path, partition), mode="overwrite")
+        folders.move(self.spark, f"{self._journal}/_pending", f"{self._journal}/_applied")
+
+    def _swap_in(self, placed: DataFrame) -> None:
+        writer = placed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.partitioning.name)
+
+    def _partitions_in(self, root: str) -> set[str]:
+        prefix = f"{self.partitioning.name}="
+        return {name.removeprefix(prefix) for name in folders.child_names(self.spark, root) if name.startswith(prefix)}
+
+    def _folder(self, root: str, partition: str) -> str:
+        return f"{root}/{self.partitioning.name}={partition}"

@@ -26,8 +26,8 @@ class FirstMessages:
 
     spark: SparkSession
     path: str
-    stripe_width: int = 10_000_000
-    buckets: int = 1024
+    stripe_width: int = 250_000
+    buckets: int = 65_536
 
     @property
     def table(self) -> PartitionedTable:

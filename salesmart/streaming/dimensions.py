@@ -11,6 +11,7 @@ from salesmart.ingest.messages import clean_messages
 from salesmart.operators.columns import conform
 from salesmart.operators.groups import latest_per_key
 from salesmart.operators.joins import lookup_each
+from salesmart.runtime import working_tables
 from salesmart.schemas import MESSAGE_POSITION
 from salesmart.sources.databases import TableSource
 from salesmart.sources.partitioned import PartitionedTable, by_hash
@@ -62,6 +63,7 @@ class StreamedProducts:
     """The product dimension, with each product's attributes from its message with the latest order date.
 
     A row remembers which message it came from, so neither a backdated order nor a repeated batch changes it.
+    Only buckets in which a row changes are rewritten.
     """
 
     spark: SparkSession
@@ -81,8 +83,12 @@ class StreamedProducts:
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         lines = clean_messages(messages, [*DIM_PRODUCT.columns, "order_date"]).where(all_known(DIM_PRODUCT.key))
         versions = lines.withColumns({"from_stream": F.lit(True), "last_order_date": F.col("order_date")})
-        return for_each_batch(conform(versions, self.table.layout), lambda rows, _: self.table.merge(rows, _newest))
-
-
-def _newest(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, [DIM_PRODUCT.key], [*_PRODUCT_RECENCY, *DIM_PRODUCT.attributes])
+        return for_each_batch(conform(versions, self.table.layout), lambda rows, _: self.add_batch(rows))
+
+    def add_batch(self, versions: DataFrame) -> None:
+        key, compared = DIM_PRODUCT.key, [*_PRODUCT_RECENCY, *DIM_PRODUCT.attributes]
+        stored = self.table.read(self.table.partitions_of(versions)).select(key, F.struct(*compared).alias("stored"))
+        newest = latest_per_key(versions, [key], compared).join(stored, key, "left")
+        with working_tables(self.spark, "changed_products") as store:
+            changed = newest.where(F.isnull("stored") | (F.struct(*compared) > F.col("stored"))).drop("stored")
+            self.table.upsert(store(changed), [key])

@@ -1,4 +1,4 @@
-"""Streaming jobs over a data folder. Each replays a stored table in several batches, restarting in between."""
+"""Streaming jobs over a data folder. Each replays a stored table; those with state restart between batches."""
 
 from collections.abc import Callable
 
@@ -10,7 +10,6 @@ from salesmart.data_folder import StoredWarehouse, read_table
 from salesmart.ingest.landing import read_landing
 from salesmart.runtime import scratch_folder
 from salesmart.schemas import BAR, MESSAGE_POSITION
-from salesmart.sources import folders
 from salesmart.sources.partitioned import buckets_for
 from salesmart.sources.topics import DeliveryFolder, FolderTopic
 from salesmart.streaming.bars import HourlyBars
@@ -29,9 +28,10 @@ INSTALMENTS = 3
 
 def stream_clean_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the order stream into the JSON landing zone, one line per message, and return the landed lines."""
-    landing = scratch_folder(spark, "landing")
-    folders.create_folder(spark, landing)
-    _replay_orders(spark, data_dir, lambda messages: land_messages(messages, landing))
+    folder = scratch_folder(spark, "landed")
+    topic, landing = FolderTopic(spark, f"{folder}/topic"), f"{folder}/landing"
+    topic.deliver(read_table(spark, data_dir, "order_messages"), "archive")
+    run_available(land_messages(topic.stream(), landing), f"{folder}/checkpoint")
     return read_landing(spark, landing)
 
 

@@ -11,7 +11,7 @@ from salesmart.ingest.cleaning import STANDARD_RULES, CleaningRules
 from salesmart.ingest.messages import clean_messages
 from salesmart.operators.columns import require_keys
 from salesmart.operators.groups import sum_by
-from salesmart.sources.partitioned import PartitionedTable, by_month
+from salesmart.sources.partitioned import PartitionedTable, by_day, by_month
 from salesmart.streaming.sinks import for_each_batch, merge_once
 
 _HOUR_KEY = {"hour_start": "timestamp_ntz", "market": "string"}
@@ -49,7 +49,7 @@ class StreamedMart:
     """Lines, quantity, sales and profit per order date, customer and product.
 
     There are almost as many rows as messages, so the stored table is the only state: each batch is added
-    to the order months that it touches.
+    to the order days that it touches.
     """
 
     spark: SparkSession
@@ -58,7 +58,7 @@ class StreamedMart:
 
     @property
     def table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path, _MART_KEY | _MART_SUMS, by_month("order_date"))
+        return PartitionedTable(self.spark, self.path, _MART_KEY | _MART_SUMS, by_day("order_date"))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         columns = [*_MART_KEY, "quantity", "sales", "profit"]

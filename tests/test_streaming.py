@@ -1,6 +1,7 @@
 """Streams under failure: every batch is run twice, and most inputs arrive in a random order."""
 
 import json
+import shutil
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -22,9 +23,9 @@ from salesmart.streaming.dimensions import EnrichedLines, StreamedProducts
 from salesmart.streaming.landing import land_messages
 from salesmart.streaming.lateness import LateMessages
 from salesmart.streaming.replay import deliver_instalments, messages_in_instalments
-from salesmart.streaming.running import run_available, run_every
+from salesmart.streaming.running import run_available, run_every, session_for_small_state
 from salesmart.streaming.totals import HourlyMarketSales, StreamedMart
-from tests.support import assert_same_table, forget_last_commit, frame, rows_of, run_sql
+from tests.support import assert_same_table, data_files, forget_last_commit, frame, rows_of, run_sql, settings
 
 MIDNIGHT = datetime(2024, 5, 2)
 
@@ -141,8 +142,8 @@ def die_after_writing(patch, condition):
     """Make table writes swap in only the partitions of the rows that meet the condition, and then fail."""
     write = PartitionedTable.write
 
-    def write_partly(table, rows):
-        write(table, rows.where(condition))
+    def write_partly(table, rows, emptied=()):
+        write(table, rows.where(condition), emptied)
         raise OSError("The application died.")
 
     patch.setattr(PartitionedTable, "write", write_partly)
@@ -173,3 +174,43 @@ def test_sums_are_finished_after_a_half_applied_batch(spark, tmp_path, monkeypat
     assert rows_of(mart.table.read().select("quantity")) == [(5,), (10,)]
     mart.add_batch(lines, 1)
     assert rows_of(mart.table.read().select("quantity")) == [(10,), (10,)]
+
+
+def test_no_sums_are_lost_if_the_application_dies_between_deleting_a_day_and_moving_it_in(spark, tmp_path, monkeypatch):
+    def delete_and_die(table, placed):
+        shutil.rmtree(tmp_path / "mart" / "order_date_day=2024-01-02")
+        raise OSError("The application died.")
+
+    def lines(*days):
+        return frame(spark, mart.table.layout, [{"order_date": date(2024, 1, day), "quantity": 5} for day in days])
+
+    mart = StreamedMart(spark, f"{tmp_path}/mart")
+    mart.add_batch(lines(1, 2), 0)
+    first_day = data_files(tmp_path / "mart" / "order_date_day=2024-01-01")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PartitionedTable, "_swap_in", delete_and_die)
+        mart.add_batch(lines(2), 1)
+    assert rows_of(mart.table.read().select("quantity")) == [(5,), (10,)]
+
+    mart.add_batch(lines(2), 1)
+    mart.add_batch(lines(2, 3), 2)
+    assert rows_of(spark.read.parquet(mart.path).select(F.day("order_date"), "quantity")) == [(1, 5), (2, 15), (3, 5)]
+    assert first_day and first_day <= data_files(mart.path)
+
+
+def test_a_batch_that_changes_no_product_rewrites_nothing(spark, tmp_path):
+    def version(day):
+        row = {"product_id": "P", "from_stream": True, "last_order_date": date(2024, 1, day)}
+        return frame(spark, products.table.layout, [row])
+
+    products = StreamedProducts(spark, f"{tmp_path}/products", buckets=2)
+    products.add_batch(version(9))
+    files = data_files(products.path)
+    products.add_batch(version(9).union(version(1)))
+    assert files and data_files(products.path) == files
+
+
+def test_a_session_for_small_state_keeps_the_callers_settings(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        conf = session_for_small_state(spark).conf
+    assert (conf.get("spark.sql.session.timeZone"), conf.get("spark.sql.shuffle.partitions")) == ("Asia/Tokyo", "2")
