@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from salesmart import catalogue
 from salesmart.ingest import copies
 from salesmart.ingest.cleaning import LENIENT_DATE_PATTERNS, CleaningRules
+from salesmart.ingest.drop_folder import load_drop_folders
 from salesmart.ingest.export import read_export
 from salesmart.market import fetching
 from salesmart.market.answers import SeriesFormat
@@ -102,6 +103,14 @@ def _copy(arguments: argparse.Namespace) -> None:
         print(f"{rejected.count()} rows in {arguments.table}_rejected")
 
 
+def _uploads(arguments: argparse.Namespace) -> None:
+    """Load the new CSV files in each sub-folder of a folder into a table of that name."""
+    spark = _session(arguments)
+    loaded = load_drop_folders(spark, arguments.folder, _database(spark, arguments.database), arguments.progress)
+    for dataset, (stored, rejected) in loaded.items():
+        print(f"{dataset}: {stored.count()} rows; {rejected.count()} rejected")
+
+
 def _fetch(arguments: argparse.Namespace) -> None:
     """Fetch five-minute bars or company records for a list of symbols."""
     service = HttpService(
@@ -188,6 +197,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--table", required=True)
     option("--text-width", type=int, help="store every column as text of this width, rejecting longer rows")
 
+    option = command(_uploads)
+    option("--folder", required=True, help="the folder with one sub-folder of CSV files per data set")
+    option("--database", required=True, help=_DATABASE_HELP)
+    option("--progress", required=True, help="the lasting folder that records the loaded files")
+
     option = command(_fetch)
     option("endpoint", choices=(INTRADAY, OVERVIEW))
     option("--symbols", required=True, help="a CSV file with a Symbol column")

@@ -1,13 +1,12 @@
 """A data folder: the named Parquet tables that the ready-made jobs read."""
 
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.parallelism import on_all_cores
 from salesmart.schemas import BAR, MESSAGE, RESPONSE, STAGED_LINE, TEXT_LINE, ddl
-from salesmart.warehouse.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES
+from salesmart.warehouse.model import DIM_CUSTOMER, DIM_DATE, DIM_LOCATION, DIM_ORDER, DIM_PRODUCT, FACT_SALES
 
 _FILE_LINE = {"file_id": "bigint", "line_no": "bigint", "line_text": "string"}
 
@@ -21,6 +20,8 @@ TABLE_LAYOUTS = {
     "dw_dates": DIM_DATE.layout,
     "dw_customers": DIM_CUSTOMER.layout,
     "dw_products": DIM_PRODUCT.layout,
+    "dw_locations": DIM_LOCATION.layout,
+    "dw_orders": DIM_ORDER.layout,
     "symbol_list": {"symbol": "string", "company_name": "string", "sector": "string"},
     "api_responses": RESPONSE,
     "staged_bars": BAR,
@@ -34,6 +35,8 @@ _STORED_AS = {
     DIM_DATE.name: "dw_dates",
     DIM_CUSTOMER.name: "dw_customers",
     DIM_PRODUCT.name: "dw_products",
+    DIM_LOCATION.name: "dw_locations",
+    DIM_ORDER.name: "dw_orders",
 }
 
 
@@ -51,8 +54,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class StoredWarehouse:
     """The warehouse tables of a data folder, read by their names in the star schema."""
 
-    TABLES: ClassVar = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES)
-
     spark: SparkSession
     data_dir: str
 

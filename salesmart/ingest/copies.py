@@ -8,18 +8,22 @@ from salesmart.operators.constraints import MaxLength
 from salesmart.runtime import run_together
 from salesmart.schemas import quoted
 from salesmart.sources.databases import Database, append_rows
-from salesmart.sources.files import Screened, read_csv_inferred, read_json_documents
+from salesmart.sources.files import Screened, read_csv, read_csv_inferred, read_json_documents
 
 _READERS = {
     "parquet": lambda spark, path: spark.read.parquet(path),
-    "csv": read_csv_inferred,
+    "csv": read_csv,
+    "typed-csv": read_csv_inferred,
     "json": read_json_documents,
 }
 FILE_FORMATS = tuple(_READERS)
 
 
 def read_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """Read a data set with the columns and types that its own files give."""
+    """Read a data set with the columns and types that its own files give.
+
+    ``csv`` is all text, so ``007`` stays ``007``. ``typed-csv`` infers types, and makes that the number 7.
+    """
     return _READERS[file_format](spark, path)
 
 

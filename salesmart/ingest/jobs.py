@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from salesmart.data_folder import read_table, table_path
 from salesmart.functions.dates import month_start
 from salesmart.functions.numbers import total
-from salesmart.ingest import cleaning, copies, landing, messages, staging, uploads
+from salesmart.ingest import cleaning, copies, documents, landing, messages, staging, uploads
+from salesmart.ingest.drop_folder import load_drop_folders
+from salesmart.market.answers import answer_documents
 from salesmart.operators.columns import union_all
 from salesmart.runtime import scratch_folder, scratch_table
-from salesmart.schemas import LINE_COLUMNS, MEASURES, MESSAGE_POSITION
-from salesmart.sources.databases import CatalogDatabase, append_rows
+from salesmart.schemas import LINE_COLUMNS, MEASURES, MESSAGE_POSITION, SOURCE_FILE, quoted
+from salesmart.sources import folders
+from salesmart.sources.databases import CatalogDatabase, append_rows, empty_rows
 from salesmart.sources.files import write_csv, write_parquet
+from salesmart.sources.market_service import ENDPOINT_PARAMETERS
 from salesmart.sources.topics import FolderTopic
 
 
@@ -117,11 +121,43 @@ def copy_parquet_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_csv_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the uploaded roster files to a new table, and return the table."""
-    database = CatalogDatabase.scratch(spark, "copies")
-    append_rows(database, "lecturers", uploads.roster_records(read_table(spark, data_dir, "csv_lines")))
+    folder, database = scratch_folder(spark, "roster"), CatalogDatabase.scratch(spark, "copies")
+    # Written out as they came, one record with an unclosed quote would swallow those after it.
+    write_csv(uploads.roster_records(read_table(spark, data_dir, "csv_lines")), folder)
+    copies.copy_files(spark, folder, "csv", database, "lecturers")
     return database.read("lecturers")
 
 
+def load_csv_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the uploads in a folder in two lots, load it after each, and return the stored and rejected records."""
+    folder, database = scratch_folder(spark, "uploads"), CatalogDatabase.scratch(spark, "uploads")
+    lines = read_table(spark, data_dir, "csv_lines")
+    for lot in range(2):
+        uploads.write_as_files(lines.where(F.pmod("file_id", F.lit(2)) == lot), f"{folder}/files")
+        loaded = load_drop_folders(spark, f"{folder}/files", database, f"{folder}/progress")
+
+    layout = {"file_id": "bigint", "dataset": "string", "is_loaded": "boolean", "field_values": "array<string>"}
+    file_id = F.regexp_extract(SOURCE_FILE, r"/file_id=(-?\d+)/[^/]*$", 1).cast("bigint")
+    records = empty_rows(spark, layout)
+    for dataset, (stored, rejected) in loaded.items():
+        values = F.array(*map(quoted, stored.drop(SOURCE_FILE).columns))
+        records = records.union(stored.select(file_id, F.lit(dataset), F.lit(True), values))
+        records = records.union(rejected.select(file_id, F.lit(dataset), F.lit(False), F.lit(None)))
+    return records
+
+
+def stage_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each usable market-data answer as a JSON file, stage the files as Parquet, and report their fields."""
+    folder = scratch_folder(spark, "documents")
+    documents.write_documents(answer_documents(read_table(spark, data_dir, "api_responses")), folder, "endpoint")
+    reports = [empty_rows(spark, {"endpoint": "string"} | documents.FIELD_REPORT)]
+    for endpoint in ENDPOINT_PARAMETERS:
+        if folders.exists(spark, files := f"{folder}/endpoint={endpoint}"):
+            staged = documents.stage_documents(spark, files, f"{folder}/staging/{endpoint}")
+            reports.append(documents.describe_fields(staged).withColumn("endpoint", F.lit(endpoint)))
+    return union_all(reports)
+
+
 def land_as_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the symbol list in a generated table of short text columns; return stored and rejected rows."""
     symbols = read_table(spark, data_dir, "symbol_list")

@@ -1,23 +1,20 @@
 """The staging zone that warehouse loads read, and its upkeep."""
 
+import math
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import strip_to_null
 from salesmart.ingest.landing import parse_landed_lines
 from salesmart.operators.groups import latest_per_key
-from salesmart.operators.joins import lookup
 from salesmart.schemas import MEASURES, STAGED_LINE, TYPED_LINE
 from salesmart.sources.files import read_csv, write_csv
 from salesmart.sources.partitioned import PartitionedTable, by_month
 
 PREVIEW_COLUMNS = ("row_id", "landed_at", "order_id", "order_date", "customer_id", "product_id", "sales")
 
-_LINE_IDS_PER_FILE = 10**11
-
 
 def stage_lines(landed: DataFrame, staging_path: str) -> None:
     """Replace the staging CSV with the landed ``line_text`` rows. Text loses its padding; blank lines go."""
@@ -31,20 +28,6 @@ def read_staging(spark: SparkSession, staging_path: str) -> DataFrame:
     return read_csv(spark, staging_path, TYPED_LINE)
 
 
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Give lines that come straight from Parquet files a unique positive ``line_id``, without moving them.
-
-    It is made of the file's number, in order of path, and the line's place in the file. So it is the same in
-    every run over those files, however Spark splits them.
-    """
-    placed = lines.select("*", "_metadata.file_path", "_metadata.row_index")
-    # One row per file, which is no more than the listing that Spark already holds to plan the scan.
-    paths = placed.select("file_path").distinct().toArrow().sort_by("file_path")
-    files = lines.sparkSession.createDataFrame(paths.append_column("file_no", pa.array(range(len(paths)), pa.int64())))
-    line_id = F.col("file_no") * _LINE_IDS_PER_FILE + F.col("row_index") + 1
-    return lookup(placed, files, ["file_path"]).select(*lines.columns, line_id.alias("line_id"))
-
-
 def preview(rows: DataFrame, columns: Sequence[str] = PREVIEW_COLUMNS, count: int = 5) -> DataFrame:
     """The first rows in order of the given columns, nulls last. Each task keeps only ``count`` rows."""
     return rows.select(*columns).orderBy(*map(F.asc_nulls_last, columns)).limit(count)
@@ -85,10 +68,13 @@ def scale_measures(lines: DataFrame, extremes: DataFrame) -> DataFrame:
     Pass stored extremes to scale a later batch in the same way as an earlier one.
     """
     ranges = extremes.collect()
-    scaled = {
-        f"{name}_scaled": (
-            F.when(F.isnotnull(name), 0.0) if highest == lowest else (F.col(name) - lowest) / (highest - lowest)
-        )
-        for name, lowest, highest in ranges
-    }
+    scaled = {f"{name}_scaled": _scaled(F.col(name), lowest, highest) for name, lowest, highest in ranges}
     return lines.withColumns(scaled).drop(*(row.measure for row in ranges))
+
+
+def _scaled(value: Column, lowest: float | None, highest: float | None) -> Column:
+    if highest == lowest:
+        return F.when(value.isNotNull(), 0.0)
+    if math.isinf(highest - lowest):
+        value, lowest, highest = value / 2, lowest / 2, highest / 2
+    return (value - lowest) / (highest - lowest)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from salesmart.data_folder import StoredWarehouse, read_table
 from salesmart.ingest.export import write_export
-from salesmart.ingest.staging import with_line_ids
 from salesmart.operators.columns import union_all
 from salesmart.operators.joins import lookup
 from salesmart.operators.parallelism import on_all_cores
@@ -42,9 +41,9 @@ def publish_warehouse_atomically(spark: SparkSession, data_dir: str) -> DataFram
     Returns what readers see in each ``phase``: the release, and each table's rows and sales. They see the
     stored warehouse ``before`` the load and while it is ``interrupted``, and only new tables ``after`` it.
     """
-    lines = with_line_ids(read_table(spark, data_dir, "staged_lines"))
+    lines = read_table(spark, data_dir, "staged_lines")
     store = ReleaseStore(spark, scratch_folder(spark, "releases"))
-    store.adopt("stored", StoredWarehouse(spark, data_dir), StoredWarehouse.TABLES)
+    store.adopt("stored", StoredWarehouse(spark, data_dir))
     seen = {"before": store.current()}
     store.release("staged").fill_star(lines, model.DIMENSIONS)
     seen["interrupted"] = store.current()

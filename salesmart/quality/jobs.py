@@ -8,7 +8,7 @@ from salesmart.quality import export, landing, reconciliation, topic
 from salesmart.runtime import scratch_folder
 from salesmart.schemas import MESSAGE_HEADER
 from salesmart.warehouse.integrity import all_violations
-from salesmart.warehouse.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT
+from salesmart.warehouse.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, STAR
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def audit_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored warehouse against all its declared keys, text widths and lists of values."""
-    return all_violations(StoredWarehouse(spark, data_dir), StoredWarehouse.TABLES)
+    return all_violations(StoredWarehouse(spark, data_dir), STAR)
 
 
 def reconcile_staging_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:

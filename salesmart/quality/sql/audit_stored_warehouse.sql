@@ -1,4 +1,4 @@
--- Orphans, overlong text and unlisted roles, for tables whose own keys are sound.
+-- Orphans, overlong text, unlisted roles, and the faults of the one key that isn't known to be sound.
 WITH findings (table_name, column_name, violation, bad_value) AS (
     SELECT 'fact_sales', 'date_id', 'orphan_key', date_id::VARCHAR
     FROM dw_facts ANTI JOIN dw_dates USING (date_id) WHERE date_id IS NOT NULL
@@ -9,6 +9,23 @@ WITH findings (table_name, column_name, violation, bad_value) AS (
     SELECT 'fact_sales', 'product_id', 'orphan_key', product_id::VARCHAR
     FROM dw_facts ANTI JOIN dw_products USING (product_id) WHERE product_id IS NOT NULL
     UNION ALL
+    SELECT 'fact_sales', 'location_id', 'orphan_key', location_id::VARCHAR
+    FROM dw_facts ANTI JOIN dw_locations USING (location_id) WHERE location_id IS NOT NULL
+    UNION ALL
+    SELECT 'fact_sales', 'order_id', 'orphan_key', order_id
+    FROM dw_facts ANTI JOIN dw_orders USING (order_id) WHERE order_id IS NOT NULL
+    UNION ALL
+    SELECT 'dim_order', 'order_id', if(order_id IS NULL, 'null_key', 'repeated_key'), order_id
+    FROM dw_orders QUALIFY order_id IS NULL OR count(*) OVER (PARTITION BY order_id) > 1
+    UNION ALL
+    SELECT 'dim_order', name, 'too_long', value
+    FROM (UNPIVOT dw_orders ON order_id, order_priority, ship_mode)
+    WHERE length(value) > if(name = 'ship_mode', 20, 50)
+    UNION ALL
+    SELECT 'dim_location', name, 'too_long', value
+    FROM (UNPIVOT dw_locations ON city, state, country, market, region)
+    WHERE length(value) > if(name IN ('market', 'region'), 50, 100)
+    UNION ALL
     SELECT 'dim_customer', 'customer_id', 'too_long', customer_id
     FROM dw_customers WHERE length(customer_id) > 50
     UNION ALL

@@ -71,6 +71,9 @@ BAR_KEY = {"symbol": "string", "bar_time": "timestamp_ntz"}
 BAR_VALUES = dict.fromkeys(PRICES, "double") | {"volume": "bigint"}
 BAR = BAR_KEY | BAR_VALUES | {"fetched_at": "timestamp_ntz"}
 
+# The column in which loads of files with unknown columns keep each record's file.
+SOURCE_FILE = "_source_file"
+
 
 def quoted(name: str) -> str:
     """The name as a Spark SQL identifier, whatever characters it holds."""

@@ -92,6 +92,9 @@ class CatalogDatabase:
         if sorted(columns) != sorted(rows.columns):
             raise ValueError(f"Table {table} has the columns {columns}, but the rows have {rows.columns}.")
         rows.selectExpr(*map(quoted, columns)).write.insertInto(self._qualified(table), overwrite=overwrite)
+        if rows.sparkSession is not self.spark:
+            # A stream writes its batches from a session of its own, and this one would keep the old list of files.
+            self.spark.catalog.refreshTable(self._qualified(table))
 
     def _qualified(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"

@@ -4,15 +4,18 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.operators.json_objects import STRICT_JSON
-from salesmart.schemas import Layout, ddl
+from salesmart.schemas import Layout, ddl, quoted
 
 # Headed CSV in which a quote is doubled, a backslash is ordinary and quoted fields may hold line breaks.
 CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
     "escape": '"',
+    # Left unset, U+0000 would act as an escape character, and vanish next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -31,9 +34,9 @@ def read_csv(spark: SparkSession, path: str, layout: Layout | None = None, *, li
     return spark.read.options(**CSV_OPTIONS).csv(path, schema=schema, multiLine=line_breaks)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, *, line_breaks: bool = True) -> DataFrame:
     """Read headed CSV with types inferred from every value, at the cost of an extra pass."""
-    return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True)
+    return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True, multiLine=line_breaks)
 
 
 def stream_csv(spark: SparkSession, folder: str, layout: Layout, *, line_breaks: bool = True) -> DataFrame:
@@ -56,8 +59,18 @@ def read_json_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame
 
 
 def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that each hold one JSON object or array of objects, inferring the schema."""
-    return spark.read.json(path, multiLine=True)
+    """Read files that each hold one JSON object or array of objects, inferring the schema from all of them.
+
+    A field whose values are of several kinds is text. That includes empty text, which Spark's inference overlooks.
+    """
+    inferred = spark.read.json(path, multiLine=True)
+    typed = {name: "string" for name, kind in inferred.dtypes if kind != "string"}
+    if not typed:
+        return inferred
+    as_text = spark.read.json(path, ddl(typed), multiLine=True)
+    is_mixed = dict(zip(typed, as_text.agg(*(F.bool_or(F.col(quoted(name)) == "") for name in typed)).first()))
+    fields = [StructField(field.name, StringType()) if is_mixed.get(field.name) else field for field in inferred.schema]
+    return spark.read.json(path, StructType(fields), multiLine=True)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,10 @@ ENDPOINT_PARAMETERS = {
     OVERVIEW: {"function": "OVERVIEW"},
 }
 
-_ANSWER = {name: RESPONSE[name] for name in ("symbol", "http_status", "body", "fetched_at")}
+_ANSWER = pa.schema({"symbol": "string", "http_status": "int32", "body": "string", "fetched_at": "timestamp[us]"})
+
+# An answer can run to megabytes.
+_ANSWERS_PER_BATCH = 32
 
 
 class MarketService(Protocol):
@@ -64,20 +68,23 @@ class HttpService:
     open_url: Callable = field(default=urlopen, repr=False)
 
     def fetch(self, endpoint: str, symbols: DataFrame) -> DataFrame:
-        def request_all(batches: Iterator) -> Iterator:
-            import pandas
-
+        def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for symbol in batch["symbol"]:
-                    status, body = self._request(endpoint, symbol)
-                    now = datetime.now(timezone.utc).replace(tzinfo=None)
-                    yield pandas.DataFrame([(symbol, status, body, now)], columns=list(_ANSWER))
-                    time.sleep(self.pause_seconds)
+                for first in range(0, len(batch), _ANSWERS_PER_BATCH):
+                    some = batch["symbol"][first : first + _ANSWERS_PER_BATCH].to_pylist()
+                    yield pa.RecordBatch.from_pylist([self._answer(endpoint, symbol) for symbol in some], _ANSWER)
 
         requests = symbols.select("symbol").repartition(self.connections, "symbol")
-        answers = requests.mapInPandas(request_all, ddl(_ANSWER))
-        labels = {"response_id": F.monotonically_increasing_id(), "endpoint": F.lit(endpoint)}
-        return conform(answers.withColumns(labels), RESPONSE)
+        answers = requests.mapInArrow(request_all, ddl({name: RESPONSE[name] for name in _ANSWER.names}))
+        # A hash of the request and its time stays unique when the answers of several fetches are kept together.
+        response_id = F.shiftrightunsigned(F.xxhash64("endpoint", "symbol", "fetched_at"), 1)
+        return conform(answers.withColumn("endpoint", F.lit(endpoint)).withColumn("response_id", response_id), RESPONSE)
+
+    def _answer(self, endpoint: str, symbol: str) -> dict:
+        status, body = self._request(endpoint, symbol)
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        time.sleep(self.pause_seconds)
+        return {"symbol": symbol, "http_status": status, "body": body, "fetched_at": now}
 
     def _request(self, endpoint: str, symbol: str) -> tuple[int | None, str | None]:
         query = urlencode({**self.endpoints[endpoint], "symbol": symbol, "apikey": self.api_key})

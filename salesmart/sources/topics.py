@@ -2,14 +2,16 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.columns import conform
+from salesmart.operators.joins import lookup
 from salesmart.operators.series import Series
-from salesmart.schemas import MESSAGE, Layout, ddl
+from salesmart.schemas import MESSAGE, MESSAGE_POSITION, Layout, ddl
 from salesmart.sources import folders
 
 # monotonically_increasing_id numbers the rows of a partition in its lowest 33 bits.
@@ -121,14 +123,29 @@ class FolderTopic(DeliveryFolder):
 
     def publish(self, payloads: DataFrame, delivery: str) -> None:
         """Each task writes to the topic partition of its own number, continuing that partition's offsets."""
-        ends = self.read().groupBy("topic_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
-        numbered = payloads.withColumns(
+        messages = payloads.withColumns(
             {
                 "topic_partition": F.spark_partition_id().cast("bigint"),
-                "row_number": F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK),
+                "msg_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK),
                 "sent_at": F.localtimestamp(),
             }
         )
-        # One row per topic partition, and there are no more of those than one write has had tasks.
-        messages = numbered.join(F.broadcast(ends), "topic_partition", "left")
-        self.deliver(messages.withColumn("msg_offset", F.zeroifnull("next_offset") + F.col("row_number")), delivery)
+        if earlier := {name for name in folders.child_names(self.spark, self.path) if name[0] not in "_."}:
+            continued = lookup(messages, self._end_offsets(earlier), ["topic_partition"])
+            messages = continued.withColumn("msg_offset", F.zeroifnull("next_offset") + F.col("msg_offset"))
+        self.deliver(messages, delivery)
+
+    def _end_offsets(self, deliveries: set[str]) -> DataFrame:
+        """Each partition's ``next_offset``. The offsets are stored, so that a delivery is scanned only once."""
+        tallies, counted = f"{self.path}/_offsets/after", f"{self.path}/_offsets/counted"
+        reader, current = self.spark.read.schema(ddl(MESSAGE_POSITION)), f"{tallies}/{len(deliveries):012d}"
+        uncounted = deliveries.difference(folders.child_names(self.spark, counted))
+        if not folders.is_complete(self.spark, current):
+            newest_first = (f"{tallies}/{name}" for name in reversed(folders.child_names(self.spark, tallies)))
+            last_tally = islice((tally for tally in newest_first if folders.is_complete(self.spark, tally)), 1)
+            offsets = reader.parquet(*last_tally, *(f"{self.path}/{name}" for name in uncounted))
+            highest = offsets.groupBy("topic_partition").agg(F.max("msg_offset").alias("msg_offset"))
+            highest.write.parquet(current, mode="overwrite")
+        for name in uncounted:
+            folders.create_marker(self.spark, f"{counted}/{name}")
+        return reader.parquet(current).selectExpr("topic_partition", "msg_offset + 1 AS next_offset")

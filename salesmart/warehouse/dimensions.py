@@ -18,7 +18,7 @@ from salesmart.warehouse.model import DATE_ROLES, DIM_CUSTOMER, DIM_DATE, DIM_OR
 # What makes one line of a customer, product or order later than another.
 RECENCY = ("order_date", "row_id")
 
-_LARGEST_ID = 2**63 - 1
+LARGEST_ID = 2**63 - 1
 
 
 def date_key(date: ColumnOrName, role: Column) -> Column:
@@ -30,7 +30,7 @@ def date_key(date: ColumnOrName, role: Column) -> Column:
 def location_key() -> Column:
     """A positive 63-bit hash of the typed address. Loads check the dimension for collisions."""
     # The hash skips nulls, so on its own it couldn't tell which of two columns holds a value.
-    return F.pmod(F.xxhash64(*ADDRESS, *map(F.isnull, ADDRESS)), F.lit(_LARGEST_ID)) + 1
+    return F.pmod(F.xxhash64(*ADDRESS, *map(F.isnull, ADDRESS)), F.lit(LARGEST_ID)) + 1
 
 
 def with_typed_address(lines: DataFrame) -> DataFrame:
@@ -43,6 +43,11 @@ def latest_members(lines: DataFrame, dimension: Table) -> DataFrame:
     return latest_per_key(lines, [dimension.key], [*RECENCY, *dimension.attributes]).drop(*RECENCY)
 
 
+def unique_members(stored: DataFrame, dimension: Table) -> DataFrame:
+    """One row for each non-null key of a stored dimension. Of several, the greatest stays."""
+    return latest_per_key(require_keys(stored, dimension.key), [dimension.key], dimension.attributes)
+
+
 def date_dimension(lines: DataFrame) -> DataFrame:
     """One row per date and role that occurs, null dates included. This is not a full calendar."""
     dates = distinct_roles(lines, DATE_ROLES, "order_type", "full_date")

@@ -20,19 +20,23 @@ _FINDING = ("table_name", "column_name", "violation", "bad_value", "row_count")
 
 
 def key_violations(source: TableSource, tables: Sequence[Table]) -> DataFrame:
-    """The ``null_key``, ``repeated_key`` and ``orphan_key`` findings among the given tables."""
-    stored = {table.name: source.read(table.name) for table in tables}
-    findings = []
-    for table in tables:
-        rows = stored[table.name]
-        faults = constraints.primary_key_violations(rows, table.key)
-        findings.append(faults.selectExpr(f"'{table.name}'", f"'{table.key}'", "violation", "key_value", "row_count"))
-        for parent in table.parents:
-            if parent.name in stored:
-                orphans = constraints.orphan_keys(rows, stored[parent.name], parent.key)
-                labels = f"'{table.name}'", f"'{parent.key}'", "'orphan_key'"
-                findings.append(orphans.selectExpr(*labels, f"string({parent.key})", "row_count"))
-    return union_all(part.toDF(*_FINDING) for part in findings)
+    """The ``null_key``, ``repeated_key`` and ``orphan_key`` findings among the given tables.
+
+    Each table is scanned once for all its keys, and one aggregation counts every value's uses by each table.
+    """
+    uses = union_all(_key_uses(source.read(table.name), table, tables) for table in tables)
+    names = [table.name for table in tables]
+    per_table = (f"struct('{name}' AS table_name, count_if(used_in = '{name}') AS row_count)" for name in names)
+    counts = uses.groupBy("owner", "column_name", "bad_value").agg(
+        F.expr("bool_or(used_in = owner) AS is_held"), F.expr(f"array({', '.join(per_table)}) AS counts")
+    )
+    violation = (
+        F.when(F.expr("table_name != owner"), F.when(F.expr("bad_value IS NOT NULL AND NOT is_held"), "orphan_key"))
+        .when(F.isnull("bad_value"), "null_key")
+        .when(F.col("row_count") > 1, "repeated_key")
+    )
+    judged = counts.select("*", F.inline("counts")).withColumn("violation", violation)
+    return judged.where("row_count > 0 AND violation IS NOT NULL").select(*_FINDING)
 
 
 def all_violations(source: TableSource, tables: Sequence[Table]) -> DataFrame:
@@ -51,6 +55,14 @@ def record(findings: DataFrame, database: Database) -> DataFrame:
     return database.read(VIOLATIONS_TABLE)
 
 
+def _key_uses(rows: DataFrame, table: Table, checked: Sequence[Table]) -> DataFrame:
+    """Each row's own key and its keys to the checked parents, as text, each with the table that is its ``owner``."""
+    owners = [table, *(parent for parent in table.parents if parent in checked)]
+    keys = ", ".join(f"'{owner.name}', '{owner.key}', string({owner.key})" for owner in owners)
+    stacked = f"stack({len(owners)}, {keys}) AS (owner, column_name, bad_value)"
+    return rows.selectExpr(f"'{table.name}' AS used_in", stacked)
+
+
 def _text_rules(table: Table) -> constraints.ValueRules:
     """Stored decimals can't be out of range, so only text columns need a check."""
     rules = {name: domain for name, domain in table.domains.items() if table.layout[name] == "string"}

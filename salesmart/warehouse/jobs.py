@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 
 from salesmart.data_folder import StoredWarehouse, read_table
 from salesmart.ingest.export import read_export, write_export
-from salesmart.ingest.staging import with_line_ids
 from salesmart.operators import constraints
 from salesmart.operators.columns import union_all
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, lookup_each
 from salesmart.runtime import run_together, scratch_folder, scratch_table
 from salesmart.schemas import ADDRESS, LINE_COLUMNS
 from salesmart.sources.databases import CatalogDatabase, replace_rows
 from salesmart.sources.partitioned import buckets_for
-from salesmart.warehouse import history, mart, model, normalised, star, upkeep
+from salesmart.warehouse import history, mart, model, normalised, rekeying, star, upkeep
+from salesmart.warehouse.incremental import IncrementalWarehouse
+
+_DESCRIBED_FACT = (
+    *model.DIM_ORDER.columns,
+    "order_date",
+    *model.DIM_CUSTOMER.columns,
+    *model.DIM_PRODUCT.columns,
+    *ADDRESS,
+    *model.FACT_MEASURES,
+)
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,23 +56,43 @@ def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the sales fact: five dimension keys and five measures for each staged line of an order."""
-    lines = with_line_ids(read_table(spark, data_dir, "staged_lines"))
+    lines = read_table(spark, data_dir, "staged_lines")
     return star.load_table(lines, model.FACT_SALES, CatalogDatabase.scratch(spark, "warehouse"))
 
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five dimensions and the fact from staging, and return the facts with their attributes."""
     warehouse = CatalogDatabase.scratch(spark, "warehouse")
-    star.load_star(with_line_ids(read_table(spark, data_dir, "staged_lines")), warehouse)
-    return star.described_facts(warehouse).select(
-        "fact_id",
-        *model.DIM_ORDER.columns,
-        "order_date",
-        *model.DIM_CUSTOMER.columns,
-        *model.DIM_PRODUCT.columns,
-        *ADDRESS,
-        *model.FACT_MEASURES,
-    )
+    star.load_star(read_table(spark, data_dir, "staged_lines"), warehouse)
+    return star.described_facts(warehouse).select("fact_id", *_DESCRIBED_FACT)
+
+
+def load_warehouse_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply staging to the whole stored star schema, refresh the mart, and return the facts with their attributes."""
+    source = StoredWarehouse(spark, data_dir)
+    buckets = buckets_for(source.read(model.DIM_ORDER.name))
+    warehouse = IncrementalWarehouse(spark, scratch_folder(spark, "warehouse"), buckets)
+    warehouse.adopt(source)
+    warehouse.load(read_table(spark, data_dir, "staged_lines"))
+    mart.refresh_mart(warehouse, CatalogDatabase.scratch(spark, "mart"))
+
+    earlier_ids = {
+        table.key: source.read(table.name).selectExpr(table.key, f"{table.key} AS stored_{table.key}")
+        for table in (model.FACT_SALES, model.DIM_LOCATION)
+    }
+    facts = lookup_each(star.described_facts(warehouse), earlier_ids, key_source=warehouse.read(model.FACT_SALES.name))
+    return facts.select("fact_id", "stored_fact_id", "stored_location_id", *_DESCRIBED_FACT)
+
+
+def rekey_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the stored warehouse to gapless ids and keys that hold, and say what became of each fact."""
+    target = CatalogDatabase.scratch(spark, "warehouse")
+    rekeying.rekey_warehouse(StoredWarehouse(spark, data_dir), target)
+    old_ids = target.read(rekeying.id_map_name(model.FACT_SALES)).toDF("stored_fact_id", "fact_id")
+    migrated = target.read(model.FACT_SALES.name).join(old_ids, "fact_id")
+    rejected = target.read(rekeying.REJECTED_FACTS).withColumnRenamed("fact_id", "stored_fact_id")
+    facts = union_all([migrated, rejected.drop(*model.NATURAL_KEYS)])
+    return facts.select("stored_fact_id", "rejected_for", *model.FACT_SALES.columns)
 
 
 def refresh_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,12 +169,18 @@ def infer_missing_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_restated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge staging into the stored facts order by order, and say where each resulting row came from."""
-    folder = scratch_folder(spark, "restated")
-    table = upkeep.monthly_facts_table(spark, f"{folder}/facts")
-    table.write(upkeep.dated_facts(StoredWarehouse(spark, data_dir)))
-    origins = upkeep.restate_orders(table, read_table(spark, data_dir, "staged_lines"), f"{folder}/quarantine")
-    merged = lookup(table.read(), origins, ["order_id"]).fillna({"origin": "kept"})
-    return merged.select("origin", *upkeep.DATED_FACT).withColumnRenamed("fact_id", "stored_fact_id")
+    warehouse = IncrementalWarehouse(spark, scratch_folder(spark, "restated"), buckets=1)
+    warehouse.adopt(StoredWarehouse(spark, data_dir), [model.DIM_DATE, model.FACT_SALES])
+    origins = warehouse.restate_orders(read_table(spark, data_dir, "staged_lines"))
+    return lookup(warehouse.stored(model.FACT_SALES).read(), origins, ["order_id"]).selectExpr(
+        "coalesce(origin, 'kept') AS origin",
+        "IF(origin IS NULL, fact_id, NULL) AS stored_fact_id",
+        "order_id",
+        "order_date",
+        "customer_id",
+        "product_id",
+        *model.FACT_MEASURES,
+    )
 
 
 def product_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:

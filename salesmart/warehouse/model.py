@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from salesmart.operators import constraints
-from salesmart.schemas import Layout
+from salesmart.schemas import ADDRESS, Layout
 
 
 @dataclass(frozen=True)
@@ -87,6 +87,9 @@ DIM_ORDER = Table(
 )
 DIMENSIONS = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, DIM_LOCATION, DIM_ORDER)
 
+# The columns that each generated dimension key stands for.
+NATURAL_KEYS = {DIM_DATE.key: ("full_date", "order_type"), DIM_LOCATION.key: ADDRESS}
+
 FACT_MEASURES = {
     "quantity": "int",
     "discount": "double",

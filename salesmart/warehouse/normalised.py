@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from salesmart.functions.text import empty_to_null
 from salesmart.operators.columns import parse_dates, parse_numbers, require_keys
-from salesmart.runtime import cached, materialise, run_together
+from salesmart.runtime import run_together, working_tables
 from salesmart.schemas import LINE_NUMBERS, SOURCE_DATE_PATTERNS
 from salesmart.sources.databases import Database
 from salesmart.warehouse import integrity, model
@@ -31,18 +31,18 @@ def table_rows(export: DataFrame, table: model.Table) -> DataFrame:
 def load_normalised(export: DataFrame, database: Database) -> DataFrame:
     """Append the export to the five tables, parents before children. Stores their violations and returns them.
 
-    All five are computed before the first is written, from one pass over the export. A failed write raises
+    The export is parsed once, into Parquet, from which each table reads its own columns. A failed write raises
     its error before any child table is written.
     """
     spark = export.sparkSession
-    with cached(export) as lines:
-        prepared = run_together(spark, *(partial(_prepare, lines, table, database) for table in model.NORMALISED))
-    for depth in sorted({table.depth for table in model.NORMALISED}):
-        level = ((table, rows) for table, rows in zip(model.NORMALISED, prepared) if table.depth == depth)
-        run_together(spark, *(partial(database.append, table.name, rows) for table, rows in level))
+    with working_tables(spark, "parsed_export") as store:
+        lines = store(export)
+        for depth in sorted({table.depth for table in model.NORMALISED}):
+            level = (table for table in model.NORMALISED if table.depth == depth)
+            run_together(spark, *(partial(_append, lines, table, database) for table in level))
     return integrity.record(integrity.all_violations(database, model.NORMALISED), database)
 
 
-def _prepare(export: DataFrame, table: model.Table, database: Database) -> DataFrame:
+def _append(export: DataFrame, table: model.Table, database: Database) -> None:
     database.create(table.name, table.layout)
-    return materialise(table_rows(export, table))
+    database.append(table.name, table_rows(export, table))

@@ -17,16 +17,13 @@ from salesmart.warehouse import dimensions, integrity, model
 def sales_facts(lines: DataFrame) -> DataFrame:
     """One fact per line with an order id. An undated line has no ``date_id``; every line has a location.
 
-    A rerun gives each fact the same ``fact_id``. That is the line's ``line_id`` if the lines have one (see
-    :func:`salesmart.ingest.staging.with_line_ids`), and the fact is then built without any shuffle.
-    Other lines are sorted, and numbered in order of their values.
+    Facts are numbered in order of their values, so a rerun gives the same ids however staging is stored. That
+    one sort also clusters the stored fact by date.
     """
     order_date_id = dimensions.date_key("order_date", F.lit(model.DATE_ROLES["order_date"]))
     keys = {"date_id": F.when(F.isnotnull("order_date"), order_date_id), "location_id": dimensions.location_key()}
     facts = dimensions.with_typed_address(require_keys(lines, "order_id")).withColumns(keys)
     columns = model.FACT_SALES.attributes
-    if "line_id" in lines.columns:
-        return facts.select(F.col("line_id").alias("fact_id"), *columns)
     return rank_rows(facts.select(*columns), columns, "fact_id").select("fact_id", *columns)
 
 

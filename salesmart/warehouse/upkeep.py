@@ -3,29 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.text import all_known
 from salesmart.operators import constraints
-from salesmart.operators.columns import conform, require_keys, union_all
-from salesmart.operators.joins import lookup, measured
-from salesmart.runtime import materialise, run_together
+from salesmart.operators.columns import require_keys
+from salesmart.operators.joins import lookup
+from salesmart.runtime import materialise
 from salesmart.schemas import UNKNOWN
-from salesmart.sources.databases import Database, TableSource
-from salesmart.sources.files import write_parquet
-from salesmart.sources.partitioned import PartitionedTable, by_hash, by_month
+from salesmart.sources.databases import Database
+from salesmart.sources.partitioned import PartitionedTable, by_hash
 from salesmart.warehouse.dimensions import date_dimension, latest_members
-from salesmart.warehouse.model import DIM_DATE, FACT_MEASURES, FACT_SALES, Table
+from salesmart.warehouse.model import DIM_DATE, Table
 
 # Date keys of four-digit years stay below this.
 _DATE_KEY_SPAN = 10**9
 
-DATED_FACT = {
-    "fact_id": "bigint",
-    "order_id": "string",
-    "order_date": "date",
-    "customer_id": "string",
-    "product_id": "string",
-} | FACT_MEASURES
-
 
 def dimension_table(spark: SparkSession, path: str, dimension: Table, buckets: int) -> PartitionedTable:
     """A dimension stored in buckets of its key."""
@@ -80,37 +70,3 @@ def add_missing_members(warehouse: Database, dimension: Table, facts: DataFrame,
     warehouse.append(dimension.name, members.select(*dimension.columns))
     constraints.require_none(constraints.orphan_keys(facts, warehouse.read(dimension.name), key), f"{key} values")
     return members
-
-
-def monthly_facts_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Facts stored by order month, so that restating recent orders leaves the years before them alone."""
-    return PartitionedTable(spark, path, DATED_FACT, by_month("order_date"))
-
-
-def dated_facts(warehouse: TableSource) -> DataFrame:
-    """The stored facts with their order date in place of its key; null if the key finds no date."""
-    dates = warehouse.read(DIM_DATE.name).selectExpr("date_id", "full_date AS order_date")
-    return conform(lookup(warehouse.read(FACT_SALES.name), dates, ["date_id"]), DATED_FACT)
-
-
-def restate_orders(table: PartitionedTable, lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Replace each delivered order's facts by its lines, which get no ``fact_id``.
-
-    Lines without a usable order id can't replace anything, and go to the quarantine. Returns each delivered
-    ``order_id`` with its ``origin``: ``restated`` if the table held it before, else ``new``.
-    """
-    has_order = F.coalesce(all_known("order_id"), F.lit(False))
-    incoming = conform(lines.where(has_order).withColumn("fact_id", F.lit(None)), DATED_FACT)
-    delivered = incoming.select("order_id").distinct()
-    stored_orders = table.read().select("order_id", "order_date").distinct()
-    replaced, _ = run_together(
-        table.spark,
-        lambda: materialise(stored_orders.join(delivered, "order_id", "left_semi")),
-        lambda: write_parquet(lines.where(~has_order), quarantine_path),
-    )
-
-    months = table.partitions_of(union_all([incoming, replaced]))
-    restated = measured(replaced.select("order_id", F.lit("restated").alias("origin")).distinct())
-    kept = lookup(table.read(months), restated, ["order_id"], "left_anti")
-    table.rewrite(months, kept.unionByName(incoming))
-    return delivered.join(restated, "order_id", "left").fillna({"origin": "new"})

@@ -151,11 +151,15 @@ class _Maker(random.Random):
         dates = [(day, "Order") for day in [None, *DAYS[:6], date(2019, 1, 1)]]
         dates += [(DAYS[0], "Ship"), (DAYS[1], "ship"), (DAYS[2], ""), (DAYS[3], None)]
         date_ids = [2**63 - 1, -5, 1, 2, 202301311, *range(10**9, 10**9 + len(dates) - 5)]
+        location_ids = [2**62, -9, *range(10, 130, 2)]
         facts = [
             self.typed_line()
             | {"fact_id": 3 * n - 100, "date_id": self.text(date_ids, [None, 77]), "order_id": self.member("O", 60)}
+            | {"location_id": self.text(location_ids, [None, 1, 3, 2**62 + 1])}
             for n in range(300)
         ]
+        orders = [self.attributes() | {"order_id": self.member("O", 70)} for _ in range(150)]
+        places = [self.attributes() | {"postal_code": self.choice([None, 5408])} for _ in range(40)]
         customers = ["NULL", "", " a ", *(f"C{n}" for n in range(0, 50, 2))]
         products = ["NULL", "", " a ", *(f"P{n}" for n in range(0, 20, 2))]
         return {
@@ -165,6 +169,8 @@ class _Maker(random.Random):
             ],
             "dw_customers": [self.attributes() | {"customer_id": key} for key in customers],
             "dw_products": [self.attributes() | {"product_id": key} for key in products],
+            "dw_locations": [self.choice(places) | {"location_id": key} for key in location_ids],
+            "dw_orders": self.with_repeats(orders),
             "dw_facts": facts,
         }
 

@@ -6,9 +6,9 @@ from datetime import date, datetime
 from salesmart.data_folder import read_table
 from salesmart.ingest import landing, staging
 from salesmart.ingest.cleaning import LENIENT_DATE_PATTERNS, CleaningRules, clean_lines
-from salesmart.ingest.messages import decode_messages, encode_messages
+from salesmart.ingest.messages import clean_messages, decode_messages, encode_messages
 from salesmart.schemas import LINE_COLUMNS, SOURCE_NAMES, STAGED_LINE
-from tests.support import data_files, frame, rows_of, settings
+from tests.support import data_files, frame, rows_of
 
 RAW_LINE = {"row_id": "?", "order_date": "13/1/2011", "city": " ", "sales": "-5", "profit": "-5", "quantity": "-5.9"}
 
@@ -79,12 +79,16 @@ def test_later_batches_are_scaled_by_earlier_extremes(spark):
     assert rows_of(staging.scale_measures(later, extremes)) == [(None, None, None), (0.25, 0.0, None)]
 
 
-def test_line_ids_do_not_depend_on_how_files_are_split(spark, tmp_path):
-    path = f"{tmp_path}/staged lines"
-    spark.range(0, 3000, numPartitions=3).write.option("parquet.block.size", 1024).parquet(path)
-    ids = []
-    for split_size in ("2k", "128m"):
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
-            ids.append(rows_of(staging.with_line_ids(spark.read.parquet(path))))
-    assert ids[0] == ids[1]
-    assert len({line_id for _, line_id in ids[0] if line_id > 0}) == 3000
+def test_extremes_whose_range_overflows_still_scale(spark):
+    lines = frame(spark, {"sales": "double"}, [(-1.5e308,), (0.0,), (1.5e308,)])
+    assert rows_of(staging.scale_measures(lines, staging.measure_extremes(lines, ["sales"]))) == [(0,), (0.5,), (1,)]
+
+
+def test_unquoted_numbers_count_as_the_text_that_was_written(spark):
+    payloads = [(b'{"Order ID": 20000001.0, "Customer ID": 12345678.90, "Quantity": 1e2}',)]
+    cleaned = clean_messages(frame(spark, {"payload": "binary"}, payloads))
+    assert rows_of(cleaned.select("order_id", "customer_id", "quantity")) == [("20000001.0", "12345678.90", 0)]
+
+    landed = frame(spark, {"line_text": "string"}, [('{"Postal Code": 12345678.0, "Sales": 1e2, "Profit": "1"}',)])
+    parsed = landing.parse_landed_lines(landed)
+    assert rows_of(parsed.select("postal_code", "sales", "profit")) == [("12345678.0", 100.0, None)]

@@ -1,18 +1,21 @@
 """Properties of the physical plans that small tables can't reveal, but large ones depend on."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
-from salesmart.data_folder import read_table
+from salesmart.data_folder import StoredWarehouse, read_table
 from salesmart.ingest.jobs import clean_order_messages, preview_staged_lines
-from salesmart.ingest.staging import with_line_ids
 from salesmart.market.jobs import type_intraday_bars
+from salesmart.operators import joins
 from salesmart.operators.joins import fits_broadcast, lookup, measured
 from salesmart.reports.jobs import monthly_sales_growth, top_products_per_market
 from salesmart.warehouse.dimensions import customer_dimension
-from salesmart.warehouse.star import sales_facts
-from tests.support import plan_of, rows_of, settings
+from salesmart.warehouse.integrity import key_violations
+from salesmart.warehouse.model import STAR
+from salesmart.warehouse.star import BUILDERS, described_facts
+from tests.support import NO_BROADCAST, plan_of, settings
 
 
 @pytest.fixture
@@ -20,10 +23,22 @@ def lines(spark, sample_folder):
     return read_table(spark, sample_folder, "staged_lines")
 
 
-def test_the_fact_needs_no_shuffle_when_lines_have_ids(lines):
-    facts = sales_facts(with_line_ids(lines))
-    assert not re.search(r"\bExchange", plan_of(facts))
-    assert rows_of(facts.drop("fact_id")) == rows_of(sales_facts(lines).drop("fact_id"))
+def test_no_table_of_the_star_needs_a_join_even_without_broadcasts(spark, lines):
+    with settings(spark, NO_BROADCAST):
+        assert not any(re.search("Join|file_path", plan_of(build(lines))) for build in BUILDERS.values())
+
+
+def test_the_key_checks_scan_each_table_once_and_shuffle_once(spark, sample_folder):
+    plan = plan_of(key_violations(StoredWarehouse(spark, sample_folder), STAR))
+    assert plan.count("ReadSchema") == len(STAR) and plan.count("hashpartitioning") == 1
+
+
+def test_a_star_join_finds_all_its_dominant_keys_in_one_pass(spark, sample_folder, monkeypatch):
+    passes = Mock(wraps=joins.commonest_values)
+    monkeypatch.setattr(joins, "commonest_values", passes)
+    with settings(spark, NO_BROADCAST):
+        described_facts(StoredWarehouse(spark, sample_folder))
+    assert passes.call_count == 1
 
 
 def test_dimensions_are_reduced_before_their_one_shuffle(lines):

@@ -37,7 +37,7 @@ def database(request, spark, tmp_path):
 
 def test_csv_keeps_any_text(spark, tmp_path):
     generator = random.Random(1)
-    texts = ["".join(generator.choices('a ",\\\n\r\t#é😀', k=generator.randint(1, 5))) for _ in range(3000)]
+    texts = ["".join(generator.choices('a ",\\\n\r\t#é😀\0', k=generator.randint(1, 5))) for _ in range(3000)]
     rows = frame(spark, {"first": "string", "last": "string"}, [*zip(texts, reversed(texts)), ("NULL", None)])
     assert rows_of(files.write_csv(rows, f"{tmp_path}/csv")) == rows_of(rows)
 
@@ -100,6 +100,12 @@ def test_copied_timestamps_do_not_shift(spark, database, tmp_path):
         assert rows_of(database.read("bars")) == bars
 
 
+def test_copied_csv_keeps_leading_zeros(spark, database, tmp_path):
+    (tmp_path / "roster.csv").write_text("code,name\n007,Ann\n")
+    copies.copy_files(spark, f"{tmp_path}/roster.csv", "csv", database, "roster")
+    assert rows_of(database.read("roster")) == [("007", "Ann")]
+
+
 def test_text_table_takes_any_types_and_cuts_nothing(spark, database):
     rows = frame(spark, {"1. open": "double", "day": "date"}, [(1.5, date(2024, 1, 2)), (1 / 3, date(2024, 1, 3))])
     stored, rejected = copies.land_as_text(rows, database, "texts", width=10)
@@ -152,6 +158,17 @@ def test_folder_topic_continues_offsets_and_ignores_a_repeated_delivery(spark, t
     assert positions == [(partition, offset) for partition in range(2) for offset in range(4)]
 
 
+def test_publishing_does_not_scan_older_deliveries_again(spark, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    payloads = spark.range(0, 2, numPartitions=1).selectExpr("binary(string(id)) AS payload")
+    for delivery in ("monday", "tuesday"):
+        topic.publish(payloads, delivery)
+    for file in data_files(tmp_path / "topic" / "monday"):
+        file.write_text("Made unreadable for the test.")
+    topic.publish(payloads, "friday")
+    assert rows_of(spark.read.parquet(f"{topic.path}/friday").select("msg_offset")) == [(4,), (5,)]
+
+
 def test_kafka_records_become_messages_sent_in_utc(spark):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         records = spark.sql(
@@ -202,6 +219,9 @@ def test_each_symbol_is_requested_once_and_failures_stop_nothing(spark, tmp_path
     assert rows_of(statuses) == [("A&B", 200), ("BUSY", 429), ("SLOW", None)]
     assert sorted(request_log.read_text().splitlines()) == [f"{name} made-up-key" for name in ("A&B", "BUSY", "SLOW")]
 
+    first, again = spark.read.parquet(f"{tmp_path}/out/answers"), service.fetch("overview", statuses)
+    assert len(set(rows_of(first.select("response_id")) + rows_of(again.select("response_id")))) == 6
+
 
 def cluster_session(conf):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

@@ -10,8 +10,9 @@ from salesmart.operators.joins import lookup
 from salesmart.schemas import ADDRESS, TEXT_LINE, TYPED_LINE
 from salesmart.sources import folders
 from salesmart.sources.databases import CatalogDatabase, JdbcDatabase, replace_rows
-from salesmart.warehouse import dimensions, mart, model, normalised, star, upkeep
-from tests.support import assert_same_table, data_files, frame, rows_of
+from salesmart.warehouse import dimensions, integrity, mart, model, normalised, rekeying, star, upkeep
+from salesmart.warehouse.incremental import IncrementalWarehouse, with_unused_ids
+from tests.support import assert_same_table, data_files, frame, rows_of, write_data_folder
 
 
 @pytest.fixture
@@ -114,24 +115,66 @@ def test_missing_members_are_added_once_and_leave_others_alone(lines, stored, da
     assert "P1" in unstaged and placeholders == dict.fromkeys(unstaged, ("NULL", "NULL", "NULL"))
 
 
-def test_a_restated_order_may_move_to_another_month(spark, tmp_path):
+def test_facts_hold_their_lines_keys_and_measures(spark):
+    line = {"order_id": "O", "customer_id": "C", "product_id": "P", "postal_code": "05408", "quantity": 2, "sales": 9.5}
+    rows = [line | {"order_date": date(2024, 2, 29)}, line | {"postal_code": "5408.0"}, line | {"order_id": None}]
+    lines = frame(spark, TYPED_LINE, rows)
+    (location_id,) = dimensions.location_dimension(lines).toArrow()["location_id"].to_pylist()
+    assert rows_of(star.sales_facts(lines)) == [
+        (1, None, "C", "P", location_id, "O", 2, None, None, None, 9.5),
+        (2, 202402291, "C", "P", location_id, "O", 2, None, None, None, 9.5),
+    ]
+
+
+def test_a_restated_order_may_move_to_another_month_and_stays_a_fact(spark, tmp_path, database):
     old, moved, other = date(2024, 1, 31), date(2024, 2, 1), date(2020, 5, 5)
-    table = upkeep.monthly_facts_table(spark, f"{tmp_path}/facts")
-    table.write(frame(spark, upkeep.DATED_FACT, [(1, "A", old), (2, "A", None), (3, "B", other), (4, "NULL", other)]))
-    untouched = data_files(tmp_path / "facts" / "order_date_month=2020-05-01")
-    lines = frame(spark, TYPED_LINE, [(7, order_id, moved) for order_id in ("A", "A", "C", "NULL", None)])
-
-    assert rows_of(upkeep.restate_orders(table, lines, f"{tmp_path}/quarantine")) == [("A", "restated"), ("C", "new")]
-    upkeep.restate_orders(table, lines, f"{tmp_path}/quarantine")
-    assert rows_of(table.read().select("order_id", "order_date")) == [
+    facts = [(1, 7, "A"), (2, None, "A"), (3, 8, "B"), (4, 8, "NULL")]
+    folder = write_data_folder(
+        tmp_path,
+        dw_facts=[dict(zip(["fact_id", "date_id", "order_id"], fact)) for fact in facts],
+        dw_dates=[{"date_id": key, "full_date": day, "order_type": "Order"} for key, day in ((7, old), (8, other))],
+        dw_orders=[("B",), ("B",)],
+    )
+    warehouse = IncrementalWarehouse(spark, f"{tmp_path}/warehouse", buckets=2)
+    warehouse.adopt(StoredWarehouse(spark, folder))
+    untouched = data_files(tmp_path / "warehouse" / "fact_sales" / "order_date_month=2020-05-01")
+    line = {"order_date": moved, "customer_id": "K", "product_id": "P", "sales": 1.5}
+    lines = frame(spark, TYPED_LINE, [line | {"order_id": order_id} for order_id in ("A", "A", "C", "NULL", None)])
+
+    assert rows_of(warehouse.load(lines)) == [("A", "restated"), ("C", "new")]
+    members = [rows_of(warehouse.read(table.name)) for table in model.DIMENSIONS]
+    warehouse.load(lines)
+    assert [rows_of(warehouse.read(table.name)) for table in model.DIMENSIONS] == members
+    assert rows_of(star.described_facts(warehouse).select("order_id", "order_date")) == [
         ("A", moved),
         ("A", moved),
         ("B", other),
         ("C", moved),
         ("NULL", other),
     ]
-    assert untouched and untouched <= data_files(table.path)
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 2
+    assert untouched and untouched <= data_files(warehouse.path)
+    assert spark.read.parquet(warehouse.quarantine_path).count() == 2
+    assert integrity.key_violations(warehouse, model.STAR).isEmpty()
+    assert rows_of(mart.refresh_mart(warehouse, database).select("customer_id", "sales")) == [("K", 4.5)]
+
+
+@pytest.mark.parametrize(("used", "first"), [([], 1), ([-7], 1), ([5], 6), ([1, 4, 2**63 - 2], 5)])
+def test_new_ids_are_positive_and_unused(spark, used, first):
+    taken = frame(spark, {"key": "bigint"}, [(None,), *zip(used)])
+    assert [key for _, key in rows_of(with_unused_ids(spark.range(2), "key", taken))] == [first, first + 1]
+
+
+def test_rekeying_maps_duplicate_members_to_one_id_and_keeps_the_old_keys_of_orphans(spark, tmp_path, database):
+    folder = write_data_folder(
+        tmp_path,
+        dw_locations=[(30, "Aa"), (10, "Aa"), (20, "aa")],
+        dw_facts=[{"fact_id": 9, "location_id": 30}, {"fact_id": 5, "location_id": 10, "order_id": "Gone"}],
+    )
+    rekeying.rekey_warehouse(StoredWarehouse(spark, folder), database)
+    assert rows_of(database.read("dim_location_id_map")) == [(10, 1), (20, 2), (30, 1)]
+    assert rows_of(database.read("fact_sales").select("fact_id", "location_id")) == [(1, 1)]
+    rejected = database.read(rekeying.REJECTED_FACTS)
+    assert rows_of(rejected.select("fact_id", "location_id", "rejected_for")) == [(5, 10, "order_id")]
 
 
 def test_incremental_mart_survives_a_refresh_that_dies_before_recording_progress(spark, stored, tmp_path, monkeypatch):
