@@ -57,9 +57,8 @@ def _agreeing_stretch(scheme: SeedScheme) -> Column:
     """The ``first`` and ``last`` place in a hit's context that belong to an overlap; nulls if there is none."""
 
     def stretch(places: Column) -> Column:
-        runs = F.transform(
-            places, lambda first, at: F.struct(first.alias("first"), F.get(places, at + F.col("needed") - 1).alias("last"))
-        )
+        lasts = F.slice(places, F.col("needed"), F.size(places))
+        runs = F.zip_with(places, lasts, lambda first, last: F.struct(first.alias("first"), last.alias("last")))
         return let(
             F.filter(runs, lambda run: run.last - run.first < scheme.window),
             lambda dense: F.struct(F.array_min(dense.first).alias("first"), F.array_max(dense.last).alias("last")),

@@ -56,7 +56,7 @@ def link_embeddings(vectors: DataFrame, threshold: float, block_size: int = 4096
         findings = store(_compare_blocks(placed, _block_pairs(nodes, threshold), axes, threshold))
 
         counts = findings.groupBy("node").agg(F.sum("links").alias("links"))
-        grouped = with_component_id(nodes.select("key", "node", "copies", "least_id"), findings.select("node", "parent"))
+        grouped = with_component_id(nodes.select("key", "node", "copies", "least_id"), findings.drop("links"))
         n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
         results = scratch_table(grouped.join(counts, "node", "left").select("key", n_links, "component_id"), "links")
 
@@ -151,7 +151,8 @@ def _block_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     cell = F.floor(F.col("low") * 64).alias("cell")
     last_in_cell = blocks.groupBy("space", cell).agg(F.max("block").alias("last"))
     cells = F.explode(F.sequence(cell, F.floor((F.col("high") + reach) * 64))).alias("cell")
-    reached = lookup(blocks.select("space", F.col("block").alias("left"), cells), last_in_cell, ["space", "cell"], "inner")
+    probes = blocks.select("space", F.col("block").alias("left"), cells)
+    reached = lookup(probes, last_in_cell, ["space", "cell"], "inner")
     partners = reached.groupBy("space", "left").agg(F.max("last").alias("last"))
     pairs = partners.select("space", "left", F.explode(F.sequence("left", "last")).alias("right"))
     return pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))

@@ -71,7 +71,8 @@ def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     checksum = F.crc32(text_or_empty("text")).alias("text_crc32")
     plan = plan_shards(_documents(spark, data_dir), corpus_folder.SHARDS, carry=[checksum])
-    return plan.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return plan.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.prefix_sums import with_total_before
@@ -26,7 +26,7 @@ def partition_graph(nodes: DataFrame, links: DataFrame, shards: int, max_passes:
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     total, mean_size = nodes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.avg("size"))).first()
-    both_ways = F.inline(F.expr("array(struct(one AS node, other AS neighbour), struct(other AS node, one AS neighbour))"))
+    both_ways = F.expr("stack(2, one, other, other, one) AS (node, neighbour)")
     with working_tables(nodes.sparkSession, "propagation") as store:
         edges = store(links.toDF("one", "other").where("one != other").select(both_ways).distinct())
         graph = _Graph(edges, HotKeys.of(edges, "node"), shards, -(-total // shards), store)

@@ -108,8 +108,8 @@ def _gazetteer_votes(candidate: Column, gazetteer: Gazetteer) -> dict[str, Colum
 def _context_votes(candidate: Column) -> dict[str, Column]:
     def follows(cues: str, words_between: int) -> Column:
         """Whether one of the cues stands shortly before the candidate."""
-        pattern = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(cues.split())})(?:\P{{L}}++\p{{L}}++){{0,{words_between}}}\P{{L}}*+\z"
-        return candidate.before.rlike(pattern)
+        gap = rf"(?:\P{{L}}++\p{{L}}++){{0,{words_between}}}\P{{L}}*+"
+        return candidate.before.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(cues.split())}){gap}\z")
 
     announced = _by_kind(candidate, {kind: follows(PERSONAL_CUES[_SHARED_CUES.get(kind, kind)], 2) for kind in KINDS})
     is_attached = candidate.before.rlike(r"[\p{L}\p{N}_/#$]\z") | candidate.after.rlike(r"\A[\p{L}\p{N}_/%]")

@@ -36,7 +36,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
     return lookup(prints, components, ["node"]).select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Keep exactly one row, unchanged, of each of the :func:`simhash_groups`: one with the least id, null last."""
     standing = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", row_key(docs)).alias("standing")
     prints = docs.select(standing, fingerprint("text", shingle_words).alias("node"))

@@ -43,8 +43,8 @@ def spans_in(spark, texts):
 
 def test_strict_patterns_agree_with_a_plain_scan(spark):
     rng = random.Random(4)
-    pieces = ["a", "b.c", "@", "@x.y", ".", "1.2", "0255.", "256", "+", "+49 ", "(30)", "-", " ", "_", "é😀", "%", "12345"]
-    texts = ["".join(rng.choices([*pieces, "4111 1111-1111 1111"], k=40)) for _ in range(1500)]
+    pieces = ["a", "b.c", "@", "@x.y", ".", "1.2", "0255.", "256", "+", "+49 ", "(30)", "-", " ", "_", "é😀"]
+    texts = ["".join(rng.choices([*pieces, "%", "12345", "4111 1111-1111 1111"], k=40)) for _ in range(1500)]
     expected = list(map(plain_strict_spans, texts))
     assert {span[0] for spans in expected for span in spans} == set(STRICT_PATTERNS)
     assert [[span for span in spans if span[0] in STRICT_PATTERNS] for spans in spans_in(spark, texts)] == expected
@@ -77,7 +77,8 @@ def test_the_classifier_adds_what_the_labelers_support_and_leaves_the_rest(spark
         "There were 12 Angry Jurors there.",
     ]
     texts = [*personal, *harmless] * 20
-    found = [[(kind, text[start:end]) for kind, start, end in spans] for text, spans in zip(texts, spans_in(spark, texts))]
+    scanned = zip(texts, spans_in(spark, texts))
+    found = [[(kind, text[start:end]) for kind, start, end in spans] for text, spans in scanned]
     assert found == ([[span] for span in personal.values()] + [[]] * len(harmless)) * 20
 
 

@@ -56,8 +56,8 @@ def test_the_likelihood_and_its_gradient_are_exact():
     for first, end in pairwise(OFFSETS):
         paths, odds = labellings(inputs[first:end] @ parameters[:3], parameters[3:].reshape(2, 2))
         expected -= np.log(odds[(paths == truth[first:end]).all(axis=1)].item())
-    slopes = [negative_log_likelihood(parameters + step, inputs, truth, OFFSETS)[0] - value for step in np.eye(7) * 1e-7]
-    assert value == pytest.approx(expected) and gradient == pytest.approx(np.array(slopes) * 1e7, abs=1e-4)
+    nudged = [negative_log_likelihood(parameters + step, inputs, truth, OFFSETS)[0] for step in np.eye(7) * 1e-7]
+    assert value == pytest.approx(expected) and gradient == pytest.approx((np.array(nudged) - value) * 1e7, abs=1e-4)
 
 
 def test_neighbours_do_not_cross_documents():
