@@ -44,12 +44,15 @@ def commonest_values(rows: DataFrame, expressions: Sequence[str], count: int, tr
     """One row: the ``total`` of rows, and in ``commonest`` a list of ``item`` and ``count`` for each expression.
 
     The expressions share a type. Counts err by less than four times the rows over the number of values tracked.
+    No rows give no row.
     """
     names = [f"sketch_{index}" for index in range(len(expressions))]
     sketches = (f"approx_top_k_accumulate({value}, {tracked}) AS {name}" for value, name in zip(expressions, names))
     merged = (f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {count})" for name in names)
     groups = rows.groupBy(task_group()).agg(F.count("*").alias("rows"), *map(F.expr, sketches))
-    return groups.selectExpr("zeroifnull(sum(rows)) AS total", f"array({', '.join(merged)}) AS commonest")
+    # Without a grouping key, an empty partition would hand on a blank sketch, which Spark fails to serialise.
+    everything = groups.groupBy(F.lit(True).alias("all"))
+    return everything.agg(F.sum("rows").alias("total"), F.expr(f"array({', '.join(merged)}) AS commonest")).drop("all")
 
 
 def _unpack(grouped: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ def _hot_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int
     """
     if fits_broadcast(rows):
         return [[] for _ in keys]
-    total, commonest = commonest_values(rows, list(map(_key_hash, keys)), HOT_KEY_LIMIT, 6 * HOT_KEY_LIMIT).first()
+    sketched = commonest_values(rows, list(map(_key_hash, keys)), HOT_KEY_LIMIT, 6 * HOT_KEY_LIMIT).collect()
+    total, commonest = sketched[0] if sketched else (0, [[]] * len(keys))
     half_partition = total / shuffle_width(rows.sparkSession) / 2
     return [[value for value, count in estimates if count > half_partition] for estimates in commonest]
 

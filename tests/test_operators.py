@@ -54,6 +54,12 @@ def test_lookup_spreads_exact_copies_of_one_row(spark):
     assert largest_partition_share(lookup(rows, table, ["key"])) < 0.3
 
 
+@pytest.mark.parametrize("count", [0, 1])
+def test_lookup_takes_rows_that_leave_partitions_empty(spark, count):
+    rows = spark.range(0, 8, numPartitions=4).where(F.col("id") < count)
+    assert lookup(rows, spark.range(8), ["id"]).count() == count
+
+
 def test_series_scans_carry_across_chunks(spark):
     generator = random.Random(3)
     series = {key: sorted(generator.sample(range(-200, 400), size)) for key, size in (("long", 150), ("short", 1))}
