@@ -38,7 +38,10 @@ def all_jobs() -> dict[str, Job]:
 
 def expected_sql(job: Job) -> str | None:
     """DuckDB SQL that states the job's result independently; None if there is none."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 
 
