@@ -7,8 +7,9 @@ benchmark's seeds keeps nearly all of the corpus's seeds out of the join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.bloom import build_filter
 from salesmart.llm.rows import annotate_rows, row_key, without_rows
-from salesmart.llm.spaced_seeds import SeedScheme, hash_seeds, seed_filter
+from salesmart.llm.spaced_seeds import SeedScheme, hash_seeds
 from salesmart.llm.spans import let
 from salesmart.operators.joins import lookup
 from salesmart.runtime import scratch_table, working_tables
@@ -42,7 +43,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = Se
         needed = F.least("length", F.lit(scheme.window - scheme.substitutions)).cast("int").alias("needed")
         # Equal surroundings count once, so a repetitive item doesn't multiply the hits of a repetitive document.
         items = store(items.select("seed", "item_id", needed, F.col("context").alias("item_context")).distinct())
-        hits = store(hash_seeds(docs, row_key(docs), scheme, seed_filter(items)).drop("length"))
+        hits = store(hash_seeds(docs, row_key(docs), scheme, build_filter(items, "seed")).drop("length"))
 
         verified = lookup(hits, items, ["seed"], "inner").withColumn("agreed", _agreeing_stretch(scheme))
         origin = F.col("position") - scheme.lead

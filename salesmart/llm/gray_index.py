@@ -13,21 +13,17 @@ distance, each with another segment of the bits rotated to the front. Linked cod
 lets each tree also prune on any difference in its own. A page then meets little more than its neighbours.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.linking import Forest
+from salesmart.llm.gray_pages import PageWalk
 from salesmart.llm.prefix_sums import with_total_before
 from salesmart.operators.parallelism import spread
 from salesmart.runtime import scratch_table
 
 _SIGN_BIT = -(2**63)
-_BRANCHES_IN_PAGE = 4
 
 
 def gray_rank(code: Column) -> Column:
@@ -56,17 +52,14 @@ class GrayIndex:
     def segment_bits(self) -> int:
         return 64 // (self.max_distance + 1)
 
-    @property
-    def leading_segment(self) -> int:
-        return _SIGN_BIT >> (self.segment_bits - 1)
-
     def links(self, codes: DataFrame) -> DataFrame:
         """Pairs of ``node`` and ``parent`` that connect the distinct values of ``code`` as all close pairs would."""
         pages = scratch_table(self.pages(codes), "pages")
         pairs = self.close_pages(pages)
         for side in ("left", "right"):
             pairs = pairs.join(pages.selectExpr("tree", f"node AS {side}", f"codes AS {side}_codes"), ["tree", side])
-        return spread(pairs, "tree", "left", "right").mapInArrow(self._link_pages, "node bigint, parent bigint")
+        walk = PageWalk(self.max_distance, self.segment_bits)
+        return spread(pairs, "tree", "left", "right").mapInArrow(walk.link_pages, "node bigint, parent bigint")
 
     def pages(self, codes: DataFrame) -> DataFrame:
         """Each ``tree``'s rotated ``codes`` in Gray order, cut into pages that are numbered in ``node``."""
@@ -99,7 +92,7 @@ class GrayIndex:
             children = level.selectExpr("tree", f"node DIV {self.branches} AS {side}", f"struct(*) AS {child}")
             pairs = pairs.join(children, ["tree", side])
         new_differences = "(one.pattern ^ other.pattern) & one.mask & other.mask & ~compared"
-        in_step = F.expr(new_differences).bitwiseAND(F.lit(self.leading_segment)) == 0
+        in_step = F.shiftrightunsigned(F.expr(new_differences), 64 - self.segment_bits) == 0
         children = pairs.where(F.expr("one.node <= other.node") & in_step).selectExpr(
             "tree",
             "one.node AS left",
@@ -109,47 +102,8 @@ class GrayIndex:
         )
         return children.where(F.col("differences") <= self.max_distance)
 
-    def _link_pages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tree, *pages in zip(batch["tree"].to_pylist(), batch["left_codes"], batch["right_codes"]):
-                left, right = (page.values.to_numpy().view(np.uint64) for page in pages)
-                forest = Forest(*(_rotated_back(page, tree * self.segment_bits) for page in (left, right)))
-                forest.link(*self.close_codes(left, right))
-                yield forest.edges()
-
-    def close_codes(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Continue the walk below two pages, down to the positions of their close codes."""
-        leading_segment = np.int64(self.leading_segment).view(np.uint64)
-        one, other = np.zeros((2, 1), np.int32)
-        compared, differences = np.zeros(1, np.uint64), np.zeros(1, np.uint8)
-        branch = np.arange(_BRANCHES_IN_PAGE, dtype=np.int32)
-        for (patterns, masks), (other_patterns, other_masks) in zip(self._levels(left), self._levels(right)):
-            rows, columns = one[:, None] * _BRANCHES_IN_PAGE + branch, other[:, None] * _BRANCHES_IN_PAGE + branch
-            pair, row, column = np.nonzero((rows < len(masks))[:, :, None] & (columns < len(other_masks))[:, None, :])
-            one, other = rows[pair, row], columns[pair, column]
-            fixed = masks[one] & other_masks[other]
-            new_differences = (patterns[one] ^ other_patterns[other]) & fixed & ~compared[pair]
-            differences = differences[pair] + np.bitwise_count(new_differences)
-            is_close = (differences <= self.max_distance) & (new_differences & leading_segment == 0)
-            one, other, compared, differences = one[is_close], other[is_close], fixed[is_close], differences[is_close]
-        return one, other
-
-    def _levels(self, page: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The patterns and masks of the nodes below a page, level by level down to its codes."""
-        levels, width = [], 1
-        while not levels or width < self.page_size:
-            firsts = np.arange(0, len(page), width)
-            in_all, in_any = np.bitwise_and.reduceat(page, firsts), np.bitwise_or.reduceat(page, firsts)
-            levels.insert(0, (in_all, ~(in_all ^ in_any)))
-            width *= _BRANCHES_IN_PAGE
-        return levels
-
 
 def _shared_bits(pattern: str, mask: str) -> tuple[Column, Column]:
     """The bits that all children have fixed to the same value."""
     agreed = f"bit_and({mask}) & ~(bit_and({pattern}) ^ bit_or({pattern}))"
     return F.bit_and(pattern).alias("pattern"), F.expr(agreed).alias("mask")
-
-
-def _rotated_back(codes: np.ndarray, bits: int) -> np.ndarray:
-    return (codes >> bits | codes << (64 - bits) % 64).view(np.int64)

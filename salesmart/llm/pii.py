@@ -57,7 +57,7 @@ def find_personal_data(
 
     Well-formed e-mail addresses, IP addresses, card numbers and international phone numbers are always reported,
     and malformed ones never. The classifier adds spelled-out addresses, local phone numbers, social security
-    numbers, street addresses and names. Spans of different kinds may overlap.
+    numbers, street addresses and names. Spans of different kinds may overlap; ``spans.redact`` masks them.
 
     Null and empty texts have no spans, and the time for a long text grows about linearly. Each row is judged on
     its own, so repeated rows get equal results and no rows give no rows. No other column is read.

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField, VariantType
 
 from salesmart.functions import ColumnOrName, as_column
-from salesmart.operators.joins import lookup
+from salesmart.llm.bloom import may_hold
+from salesmart.operators.joins import fits_broadcast, lookup
 from salesmart.runtime import scratch_table
 from salesmart.schemas import quoted
 
@@ -46,9 +47,16 @@ def annotate_rows(rows: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def without_rows(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    """The rows whose ``row_key`` no finding has."""
-    keys = scratch_table(findings.select("row_key").distinct(), "findings")
-    return lookup(_packed(rows), keys, ["row_key"], "left_anti").select("row.*")
+    """The rows whose ``row_key`` no finding has. Meant for findings that concern a small share of the rows.
+
+    If their keys are too many to broadcast, a Bloom filter of them lets nearly all other rows bypass the shuffle.
+    """
+    keys, packed = scratch_table(findings.select("row_key").distinct(), "findings"), _packed(rows)
+    if fits_broadcast(keys):
+        return lookup(packed, keys, ["row_key"], "left_anti").select("row.*")
+    is_suspect = may_hold(keys, F.xxhash64("row_key"))
+    cleared = lookup(scratch_table(packed.where(is_suspect), "suspects"), keys, ["row_key"], "left_anti")
+    return packed.where(~is_suspect).union(cleared).select("row.*")
 
 
 def _hashable(field: StructField) -> Column:

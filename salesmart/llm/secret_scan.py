@@ -65,7 +65,7 @@ def scan_secrets(
     """Add ``secrets``: the spans found in each whole text, by start and then in the order of their kinds.
 
     The kinds are ``assign``, ``access`` and ``hex`` for known patterns, then ``entropy_`` and a class's name. The
-    allow list suppresses only the latter. Spans of different kinds may overlap.
+    allow list suppresses only the latter. Spans of different kinds may overlap; ``spans.redact`` masks them.
 
     Null and empty texts have no spans, and the time for a long text grows about linearly. Each row is scanned on
     its own, so repeated rows get equal results and no rows give no rows. No other column is read.

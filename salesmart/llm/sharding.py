@@ -18,6 +18,12 @@ def shard_documents(docs: DataFrame, shards: int, links: DataFrame | None = None
     return fetch_rows(plan_shards(docs, shards, links, max_passes).select("row_key", "shard", "slot"), docs)
 
 
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Store placed documents as Parquet in a new folder, with a sub-folder per shard and its files in slot order."""
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)
+
+
 def plan_shards(
     docs: DataFrame, shards: int, links: DataFrame | None = None, max_passes: int = 10, carry: Sequence[Column] = ()
 ) -> DataFrame:

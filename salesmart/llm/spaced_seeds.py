@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.llm.arrays import as_lists, flatten, slices
+from salesmart.llm.bloom import passing
 from salesmart.llm.rows import text_or_empty
 
 _SEED_LAYOUT = "position bigint, length bigint, seed bigint, context array<int>"
 _WORDS_AT_ONCE = 100_000
 
-# About one absent seed in two million passes a filter with this many bits per seed and probes.
-_FILTER_BITS_PER_SEED, _FILTER_PROBES = 64, 6
-# A larger benchmark fills the filter further. More seeds then reach the join, and the result stays the same.
-MAX_FILTER_BYTES = 64 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class SeedScheme:
@@ -60,7 +56,7 @@ def word_hashes(text: str) -> Column:
 
 
 def hash_seeds(texts: DataFrame, key: Column, scheme: SeedScheme, wanted: np.ndarray | None = None) -> DataFrame:
-    """The seeds of every ``text``, or those that pass the filter ``wanted``, each after its row's key.
+    """The seeds of every ``text``, or those that pass the Bloom filter ``wanted``, each after its row's key.
 
     A seed has its ``position`` and its text's ``length`` in words, its hash in ``seed``, and a ``context``: short
     hashes of all words that a window around it can hold, with 0 beyond the ends of the text.
@@ -76,23 +72,12 @@ def hash_seeds(texts: DataFrame, key: Column, scheme: SeedScheme, wanted: np.nda
     return words.mapInArrow(seeds, StructType([words.schema[0], *StructType.fromDDL(_SEED_LAYOUT)]))
 
 
-def seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter of the ``seed`` column, as 64-bit words of at most ``MAX_FILTER_BYTES`` in all."""
-    bits = min(1 << max(6, (seeds.count() * _FILTER_BITS_PER_SEED).bit_length()), MAX_FILTER_BYTES * 8)
-    probes = (f"((seed & 4294967295) + {n} * shiftrightunsigned(seed, 32)) % {bits}" for n in range(_FILTER_PROBES))
-    places = seeds.selectExpr(f"explode(array({', '.join(probes)})) AS place")
-    filled = places.groupBy(F.expr("place DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))")).toArrow()
-    words = np.zeros(bits // 64, np.int64)
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return words.view(np.uint64)
-
-
 def _seeds_of(batch: pa.RecordBatch, scheme: SeedScheme, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     words, offsets = flatten(batch["words"])
     around = np.arange(-scheme.lead, scheme.window)
     for number, mask in enumerate(scheme.masks):
         seeds = _masked_hashes(words.view(np.uint64), mask, number)
-        places = np.arange(len(seeds)) if wanted is None else _passing(seeds, wanted)
+        places = np.arange(len(seeds)) if wanted is None else passing(seeds, wanted)
         rows = np.searchsorted(offsets, places, side="right") - 1
         in_one_text = places + len(mask) <= offsets[rows + 1]
         places, rows = places[in_one_text], rows[in_one_text]
@@ -121,15 +106,5 @@ def _masked_hashes(words: np.ndarray, mask: str, number: int) -> np.ndarray:
     return seeds
 
 
-def _passing(seeds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The positions of the seeds that the filter may hold. Each probe looks only at the survivors of the last."""
-    places = np.arange(len(seeds))
-    for probe in range(_FILTER_PROBES):
-        bit = (seeds + probe * (seeds >> 32)) & (len(wanted) * 64 - 1)
-        survivors = np.flatnonzero(wanted.take((bit >> 6).view(np.int64)) >> (bit & 63) & 1 == 1)
-        places, seeds = places[survivors], seeds[survivors]
-    return places
-
-
 def _hashed_offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "#"]

@@ -74,3 +74,25 @@ def by_start(spans: Column) -> Column:
 def format_spans(spans: Column) -> Column:
     """``kind:start:end`` for each span, joined by commas."""
     return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+
+def redact(text: Column, spans: Column) -> Column:
+    """The text with ``[kind]`` in place of each span. Spans that overlap become one, of the first one's kind."""
+
+    def rebuilt(chars: Column, ordered: Column, covered_to: Column) -> Column:
+        def between(first: Column, end: Column) -> Column:
+            return F.array_join(F.slice(chars, first + 1, end - first), "")
+
+        def up_to_span(one: Column, index: Column) -> Column:
+            marker = F.concat(F.lit("["), one.kind, F.lit("]"))
+            return F.when(one.start >= covered_to[index], F.concat(between(covered_to[index], one.start), marker))
+
+        rest = between(F.array_max(covered_to), F.size(chars))
+        return F.concat(F.array_join(F.transform(ordered, up_to_span), ""), rest)
+
+    def with_order(ordered: Column) -> Column:
+        covered_to = running(F.array_prepend(ordered.end, 0), F.greatest)
+        # An array can be cut anywhere at once, whereas a text is counted through from its start for every cut.
+        return let(F.split(text, ""), lambda chars: let(covered_to, lambda ends: rebuilt(chars, ordered, ends)))
+
+    return F.when(F.size(spans) > 0, let(by_start(spans), with_order)).otherwise(text)

@@ -1,12 +1,12 @@
 import random
-import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm import spaced_seeds
+from salesmart.llm import bloom
 from salesmart.llm.decontamination import drop_contaminated, flag_contaminated
 from salesmart.llm.spaced_seeds import SeedScheme
+from tests.llm.plain import plain_overlap
 from tests.llm.support import by_id, documents, invented_words, numbered, prose, with_clashing_columns
 from tests.support import NO_BROADCAST, frame, rows_of, settings
 
@@ -15,19 +15,6 @@ def benchmark(spark, rows):
     return frame(spark, {"item_id": "bigint", "text": "string"}, rows)
 
 
-def plain_overlap(text, item):
-    """Try every alignment and every window of 13 words."""
-    words, wanted = (re.findall(r"[^\W_]+", one.lower()) for one in (text, item))
-    covered = []
-    for shift in range(-len(wanted), len(words)):
-        agreeing = [at + shift for at, word in enumerate(wanted) if words[max(0, at + shift) :][:1] == [word]]
-        agreeing = [at for at in agreeing if at >= 0]
-        for first in agreeing:
-            window = [at for at in agreeing if first <= at < first + 13]
-            covered += window if len(window) >= min(11, len(wanted)) >= 7 else []
-    return (min(covered), max(covered) + 1) if covered else None
-
-
 def overlaps_in(spark, texts, items):
     found = by_id(flag_contaminated(numbered(spark, texts), benchmark(spark, list(enumerate(items)))), "overlaps")
     return [[tuple(overlap.values()) for overlap in found[doc_id]] for doc_id in range(len(texts))]
@@ -38,9 +25,9 @@ def test_the_default_masks_miss_no_overlap():
     assert not SeedScheme(masks=("#######",)).is_lossless() and not SeedScheme(substitutions=3).is_lossless()
 
 
-@pytest.mark.parametrize("filter_bytes", [8, spaced_seeds.MAX_FILTER_BYTES])
+@pytest.mark.parametrize("filter_bytes", [8, bloom.MAX_FILTER_BYTES])
 def test_overlaps_equal_brute_force_however_full_the_filter_is(spark, monkeypatch, filter_bytes):
-    monkeypatch.setattr(spaced_seeds, "MAX_FILTER_BYTES", filter_bytes)
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", filter_bytes)
     rng = random.Random(7)
     items = [prose(length, length) for length in (5, 7, 10, 11, 12, 13, 20, 35)] + ["la " * 15]
     texts = []

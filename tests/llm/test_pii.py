@@ -10,31 +10,11 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.pii import estimate_reliabilities, find_personal_data, train_span_classifier
 from salesmart.llm.pii_labelers import STRICT_PATTERNS
+from tests.llm.plain import plain_personal_data
 from tests.llm.support import by_id, documents, numbered, with_clashing_columns
 from tests.support import plan_of
 
 
-def plain_strict_spans(text):
-    def digits(value):
-        return [int(char) for char in value if char.isdigit()]
-
-    def passes_luhn(value):
-        return sum(sum(divmod(digit << at % 2, 10)) for at, digit in enumerate(reversed(digits(value)))) % 10 == 0
-
-    rules = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and passes_luhn(value)),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
-    }
-    return [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in rules.items()
-        for match in re.finditer(pattern, text)
-        if is_valid(match[0])
-    ]
-
-
 def spans_in(spark, texts):
     docs = numbered(spark, texts)
     found = by_id(find_personal_data(docs, train_span_classifier(docs)), "personal_data")
@@ -45,7 +25,7 @@ def test_strict_patterns_agree_with_a_plain_scan(spark):
     rng = random.Random(4)
     pieces = ["a", "b.c", "@", "@x.y", ".", "1.2", "0255.", "256", "+", "+49 ", "(30)", "-", " ", "_", "é😀"]
     texts = ["".join(rng.choices([*pieces, "%", "12345", "4111 1111-1111 1111"], k=40)) for _ in range(1500)]
-    expected = list(map(plain_strict_spans, texts))
+    expected = list(map(plain_personal_data, texts))
     assert {span[0] for spans in expected for span in spans} == set(STRICT_PATTERNS)
     assert [[span for span in spans if span[0] in STRICT_PATTERNS] for spans in spans_in(spark, texts)] == expected
 
@@ -95,7 +75,7 @@ def test_long_runs_and_many_matches_are_scanned_to_the_end(spark):
     for text, spans in zip(runs, spans_in(spark, [f"{run} / x@y.org" for run in runs])):
         assert spans[-1] == ("email", len(text) + 3, len(text) + 10)
     many = "x@y.org 10.0.0.1, " * 10_000
-    assert spans_in(spark, [many]) == [plain_strict_spans(many)]
+    assert spans_in(spark, [many]) == [plain_personal_data(many)]
 
 
 def test_odd_rows(spark):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.crf import ChainModel, negative_log_likelihood, with_neighbours
 from salesmart.llm.quality import drop_low_quality, score_quality, train_quality_model
-from tests.llm.support import by_id, documents, invented_words, numbered, prose, with_clashing_columns
+from tests.llm.support import by_id, documents, good_text, junk_text, numbered, with_clashing_columns
 from tests.support import frame, rows_of
 
 OFFSETS = np.array([0, 4, 4, 5, 10])
@@ -16,16 +16,6 @@ def labels(spark, rows):
     return frame(spark, {"doc_id": "bigint", "quality": "int"}, rows)
 
 
-def good_text(seed, lines=4):
-    return "\n".join(prose(5 + (seed + 7 * line) % 30, seed * 100 + line) for line in range(lines))
-
-
-def junk_text(seed, lines=4):
-    """Made-up junk: shouting, symbols or stuttering."""
-    spoil = [lambda word: word.upper() + "!!", lambda word: word + "###", lambda word: " ".join([word] * 5)][seed % 3]
-    return "\n".join(" ".join(map(spoil, invented_words(15, seed * 100 + line))) for line in range(lines))
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [good_text(seed) if seed % 4 else junk_text(seed) for seed in range(200)]

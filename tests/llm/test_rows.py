@@ -9,14 +9,15 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from salesmart.llm import bloom
 from salesmart.llm.arrays import slices
 from salesmart.llm.linking import Forest
 from salesmart.llm.optimise import minimise
 from salesmart.llm.prefix_sums import with_total_before
-from salesmart.llm.rows import fetch_rows, row_key
-from salesmart.llm.spans import find_matches
+from salesmart.llm.rows import fetch_rows, row_key, without_rows
+from salesmart.llm.spans import find_matches, redact
 from tests.llm.support import by_id, least_reachable, numbered
-from tests.support import frame, rows_of
+from tests.support import NO_BROADCAST, frame, rows_of, settings
 
 
 def test_only_equal_rows_share_a_key(spark):
@@ -54,6 +55,18 @@ def test_match_offsets_count_code_points(spark):
     assert (found[0][1]["before"], found[0][1]["after"]) == (" é😀 ", "😀")
 
 
+def test_redaction_merges_overlapping_spans(spark):
+    rows = [
+        ("😀bcdefghij", [("late", 8, 10), ("outer", 1, 5), ("inner", 2, 3), ("tail", 4, 6), ("next", 6, 7)]),
+        ("whole", [("all", 0, 5)]),
+        ("untouched", []),
+        (None, []),
+    ]
+    texts = spark.createDataFrame(rows, "text string, spans array<struct<kind string, start int, end int>>")
+    redacted = rows_of(texts.select(redact(F.col("text"), F.col("spans"))))
+    assert redacted == [(None,), ("[all]",), ("untouched",), ("😀[outer][next]h[late]",)]
+
+
 def test_slices_cover_every_row_once():
     assert list(slices(np.array([3, 3, 50, 0, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
     assert list(slices(np.array([], int), 5)) == []
@@ -86,3 +99,12 @@ def test_decisions_repeat_and_drop_rows(spark):
     docs = numbered(spark, ["kept twice", "dropped"])
     decisions = docs.where("doc_id = 0").select(row_key(docs), F.explode(F.lit(["x", "y"])).alias("source"))
     assert rows_of(fetch_rows(decisions, docs)) == [(0, "kept twice", "x"), (0, "kept twice", "y")]
+
+
+@pytest.mark.parametrize("filter_bytes", [64, bloom.MAX_FILTER_BYTES])
+def test_dropping_rows_is_exact_however_full_the_filter_is(spark, monkeypatch, filter_bytes):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", filter_bytes)
+    rows = spark.range(1000).selectExpr("least(id, 700) AS id")
+    with settings(spark, NO_BROADCAST):
+        kept = without_rows(rows, rows.where("id % 7 = 0").select(row_key(rows)))
+    assert rows_of(kept) == [(number,) for number in range(700) if number % 7]

@@ -1,10 +1,11 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from salesmart.llm.label_propagation import partition_graph
-from salesmart.llm.sharding import plan_shards, shard_documents
+from salesmart.llm.sharding import plan_shards, shard_documents, write_shards
 from tests.llm.support import by_id, documents, numbered, with_clashing_columns
 from tests.support import NO_BROADCAST, frame, rows_of, settings
 
@@ -67,3 +68,10 @@ def test_odd_rows_each_get_a_slot_and_given_links_count(spark):
 def test_one_shard_takes_all_and_no_rows_give_no_rows(spark):
     assert rows_of(plan_shards(numbered(spark, ["a", "b", "b"]), 1).select("shard", "slot")) == [(0, 0), (0, 1), (0, 2)]
     assert plan_shards(documents(spark, []), 4).isEmpty()
+
+
+def test_each_shards_files_are_in_slot_order(spark, tmp_path):
+    write_shards(spark.range(90).selectExpr("int(id % 2) AS shard", "44 - id DIV 2 AS slot"), f"{tmp_path}/out")
+    for shard in range(2):
+        files = sorted(tmp_path.glob(f"out/shard={shard}/*.parquet"))
+        assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(45))

@@ -1,32 +1,16 @@
 import random
-import re
 from itertools import combinations
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from salesmart.llm.gray_index import GrayIndex, gray_rank
 from salesmart.llm.simhash import drop_near_copies, simhash_groups
+from tests.llm.plain import bit_distance, plain_fingerprint, signed
 from tests.llm.support import documents, invented_words, least_reachable, numbered, prose, with_clashing_columns
 from tests.support import NO_BROADCAST, frame, rows_of, settings
 
 
-def plain_fingerprint(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [" ".join(words[at : at + 3]) for at in range(max(1, len(words) - 2))] if words else []
-    hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
-    return signed(sum(1 << bit for bit in range(64) if 2 * sum(one >> bit & 1 for one in hashes) > len(hashes)))
-
-
-def signed(bits):
-    return bits - (bits >> 63 << 64)
-
-
-def distance(one, other):
-    return ((one ^ other) % 2**64).bit_count()
-
-
 def codes_table(spark, codes):
     return frame(spark, {"code": "bigint"}, [(code,) for code in codes])
 
@@ -40,7 +24,7 @@ def test_groups_equal_brute_force(spark):
             words[rng.randrange(300)] = "edited"
             texts.append(" ".join(words))
     prints = list(map(plain_fingerprint, texts))
-    close = [pair for pair in combinations(range(len(texts)), 2) if distance(*(prints[one] for one in pair)) <= 2]
+    close = [pair for pair in combinations(range(len(texts)), 2) if bit_distance(*(prints[one] for one in pair)) <= 2]
     assert sum(prints[one] != prints[other] for one, other in close) > 10
     roots = least_reachable(range(len(texts)), close)
     with settings(spark, NO_BROADCAST):
@@ -61,7 +45,7 @@ def test_the_index_connects_exactly_the_close_codes(spark, index):
         flips = rng.sample(range(64), rng.randint(1, index.max_distance + 2))
         codes.append(rng.choice(codes) ^ sum(1 << bit for bit in flips))
     codes = set(map(signed, codes))
-    close = [pair for pair in combinations(codes, 2) if distance(*pair) <= index.max_distance]
+    close = [pair for pair in combinations(codes, 2) if bit_distance(*pair) <= index.max_distance]
     assert least_reachable(codes, rows_of(index.links(codes_table(spark, codes)))) == least_reachable(codes, close)
 
 

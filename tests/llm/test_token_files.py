@@ -1,4 +1,3 @@
-import os
 import random
 from itertools import accumulate
 from pathlib import Path
@@ -6,21 +5,13 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyarrow import orc
-from tokenizers import Tokenizer
 
-from salesmart.llm.token_files import OrcLayout, Vocabulary, read_token_files, with_stream_offsets, write_token_files
+from salesmart.llm.token_files import OrcLayout, read_token_files, with_stream_offsets, write_token_files
 from salesmart.llm.tokenizing import WordEncoder
+from tests.llm.plain import BYTES, WORDS, plain_ids
 from tests.llm.support import by_id, documents, numbered, prose, with_clashing_columns
 from tests.support import settings
 
-WORDS = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1, drops_white_space=True)
-BYTES = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 50256)
-
-
-def plain_ids(vocabulary, texts):
-    tokenizer = Tokenizer.from_file(vocabulary.tokenizer_file)
-    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, vocabulary.end_id] for text in texts]
-
 
 def tricky_texts(count):
     rng = random.Random(6)
