@@ -34,7 +34,7 @@ class ChainModel:
         return sigmoid(from_before + evidence + from_after)
 
 
-def fit_chain_model(features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, ridge: float = 3.0) -> ChainModel:
+def fit_chain_model(features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, ridge: float = 0.5) -> ChainModel:
     """Maximise the penalised likelihood of the labels. With no items, every marginal of the model is one half."""
     count = max(1, len(features))
     means = features.sum(axis=0) / count

@@ -20,21 +20,27 @@ FEATURES = (
     "capitals",
     "digits",
     "symbols",
-    "distinct_words",
+    "repeated_words",
     "stutters",
     "ends_sentence",
     "starts_capital",
 )
 
 _LINES_AT_ONCE = 100_000
-_TRAINING_CHAIN_LINES = 32
+
+# Shares are taken of this much more than the line has, so that one odd word in a short line is weak evidence.
+_PRIOR_CHARACTERS, _PRIOR_WORDS = 40, 8
+
+# One training document in this many is joined to the next. Long chains are cut, which only speeds up the fit.
+_DOCUMENTS_PER_SPLICE = 16
+_MAX_CHAIN_LINES = 128
 
 
 def score_quality(docs: DataFrame, model: ChainModel, text: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1 and higher for better text. Only the text is read, all of it.
 
     Blank lines don't count, and a null, empty or blank text scores 0. Each row is scored on its own, so repeated
-    rows score alike and no rows give no rows.
+    rows score alike and no rows give no rows. Other columns stay, but one that is named ``score`` is replaced.
     """
     # Spark can't evaluate a Python function whose argument has nested lambdas. The generator keeps the two apart.
     described = docs.withColumn("score", F.explode(F.array(describe_lines(text))))
@@ -53,8 +59,8 @@ def train_quality_model(
     """Fit the field to the ``text`` of documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
     Training uses a repeatable random sample of at most ``max_documents`` labelled documents, and at most
-    ``max_lines`` of their lines, taken evenly from all of them. Each line inherits its document's label. The
-    documents are joined end to end and cut into chains, so that the field also sees good text turn bad.
+    ``max_lines`` of their lines, taken evenly from all of them. Each line inherits its document's label. Some
+    documents are joined end to end, so that the field also sees good text turn bad and back.
 
     Other labels and null ids are ignored. Of conflicting labels the lower counts, and repeated rows count once.
     With nothing to learn from, the model gives every line one half.
@@ -68,7 +74,8 @@ def train_quality_model(
     lines = lines.toArrow().sort_by([("draw", "ascending"), ("line_no", "ascending")])
 
     features = flatten(lines["features"].combine_chunks())[0].reshape(-1, len(FEATURES))
-    offsets = np.append(np.arange(0, len(features), _TRAINING_CHAIN_LINES), len(features))
+    starts = np.delete(np.flatnonzero(lines["line_no"].to_numpy() == 0), np.s_[1::_DOCUMENTS_PER_SPLICE])
+    offsets = np.union1d(starts, [*range(0, len(features), _MAX_CHAIN_LINES), len(features)])
     return fit_chain_model(features, lines["good"].to_numpy(), offsets)
 
 
@@ -85,17 +92,17 @@ def _features(line: Column, words: Column) -> Column:
 
     def share(characters: str) -> Column:
         """The square root sets a little apart from none."""
-        return F.sqrt(F.regexp_count(line, F.lit(characters)) / length)
+        return F.sqrt(F.regexp_count(line, F.lit(characters)) / (length + _PRIOR_CHARACTERS))
 
-    repeats = F.filter(words, lambda word, at: word == F.get(words, at - 1))
+    stutters = F.filter(words, lambda word, at: word == F.get(words, at - 1))
     features = {
         "log_length": F.log(length),
         "log_word_length": F.log(length / count),
         "capitals": share(r"\p{Lu}"),
         "digits": share("[0-9]"),
         "symbols": share(r"[!#-&*+/<=>@\[-`{-~]"),
-        "distinct_words": F.size(F.array_distinct(words)) / count,
-        "stutters": F.size(repeats) / count,
+        "repeated_words": (count - F.size(F.array_distinct(words))) / (count + _PRIOR_WORDS),
+        "stutters": F.size(stutters) / (count + _PRIOR_WORDS),
         "ends_sentence": F.right(line, F.lit(3)).rlike(r"""[.?!]["')]?\s*\z"""),
         "starts_capital": line.rlike(r"\A\s*+\p{Lu}"),
     }
