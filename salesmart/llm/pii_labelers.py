@@ -23,7 +23,10 @@ STRICT_PATTERNS = {
 # Matches of these are reported only if the classifier accepts them.
 LOOSE_PATTERNS = {
     "spelled_email": r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++",
-    "local_phone": r"[(0-9](?<![0-9+].)(?<![0-9][ .-].)[0-9]{1,4}+\)?[ ./-][0-9]{2,4}+(?:[ .-][0-9]{2,4}+)++",
+    "local_phone": (
+        r"(?=[(0-9])(?<![0-9+(])(?<![0-9)][ .-])"
+        r"(?:(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ /-])[0-9]{2,4}+(?:[ -][0-9]{2,4}+)++|[0-9]{3}\.[0-9]{3}\.[0-9]{4})"
+    ),
     "ssn": r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "address": r"[0-9](?<![0-9.,-].)[0-9]{0,4}+(?: \p{Lu}\p{Ll}++){2,4}+",
     "name": r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?: \p{Lu}\.)?(?: \p{Lu}\p{Ll}++)++",
@@ -31,7 +34,7 @@ LOOSE_PATTERNS = {
 
 KINDS = (*STRICT_PATTERNS, *LOOSE_PATTERNS)
 
-LABELERS = ("format", "repetition", "first_word", "last_word", "other_names", "cue", "attachment")
+LABELERS = ("format", "resemblance", "repetition", "first_word", "last_word", "other_names", "cue", "attachment")
 SHAPES = ("starts_sentence", "ends_clause", "follows_colon")
 
 _SHARED_CUES = {"spelled_email": "email", "local_phone": "phone"}
@@ -76,14 +79,20 @@ def _regex_votes(candidate: Column) -> dict[str, Column]:
         "ip": F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False))),
         "card": F.length(digits).between(16, 19) & F.call_function("luhn_check", digits),
         "phone": F.length(digits).between(8, 15),
+    }
+    # These are a labeler of their own, so that they don't inherit the trust that checksums earn.
+    resemblances = {
         "spelled_email": value.rlike(r"[A-Za-z]{2}\z"),
         "local_phone": F.length(digits).between(10, 11),
         "ssn": ~value.rlike(r"\A(?:000|666|9)|-00-|-0000"),
     }
-    is_filler = F.length(digits) > 5
-    is_filler &= F.replace(digits, F.left(digits, F.lit(1))) == ""
+    is_filler = (F.length(digits) > 5) & (F.replace(digits, F.left(digits, F.lit(1))) == "")
     is_stutter = (candidate.kind == "name") & (F.size(F.array_distinct(_words(value))) < F.size(_words(value)))
-    return {"format": _by_kind(candidate, formats), "repetition": F.when(is_filler | is_stutter, False)}
+    return {
+        "format": _by_kind(candidate, formats),
+        "resemblance": _by_kind(candidate, resemblances),
+        "repetition": F.when(is_filler | is_stutter, False),
+    }
 
 
 def _gazetteer_votes(candidate: Column, gazetteer: Gazetteer) -> dict[str, Column]:

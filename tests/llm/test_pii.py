@@ -45,6 +45,8 @@ def test_the_classifier_adds_what_the_labelers_support_and_leaves_the_rest(spark
         "Please write to Dr. Maria Schneider about it.": ("name", "Maria Schneider"),
         "and so said John Smith, twice.": ("name", "John Smith"),
         "Call me at (415) 555-0134 today.": ("local_phone", "(415) 555-0134"),
+        "Or phone +1 (415) 555-0134.": ("phone", "+1 (415) 555-0134"),
+        "It came from 192.168.10.25 again.": ("ip", "192.168.10.25"),
         "Their ssn is 123-45-6789.": ("ssn", "123-45-6789"),
         "The tenant lives at 12 Maple Street now.": ("address", "12 Maple Street"),
         "Contact: kim [at] example [dot] org": ("spelled_email", "kim [at] example [dot] org"),
