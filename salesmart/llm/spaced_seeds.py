@@ -75,26 +75,29 @@ def hash_seeds(texts: DataFrame, key: Column, scheme: SeedScheme, wanted: np.nda
 def _seeds_of(batch: pa.RecordBatch, scheme: SeedScheme, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     words, offsets = flatten(batch["words"])
     around = np.arange(-scheme.lead, scheme.window)
+
+    def described(places: np.ndarray, rows: np.ndarray, seeds: np.ndarray) -> pa.RecordBatch:
+        first, end, nearby = offsets[rows], offsets[rows + 1], places[:, None] + around
+        is_inside = (nearby >= first[:, None]) & (nearby < end[:, None])
+        contexts = np.where(is_inside, words.take(nearby, mode="clip").astype(np.int32) | 1, 0)
+        columns = {
+            batch.schema.names[0]: batch[0].take(rows),
+            "position": places - first,
+            "length": end - first,
+            "seed": seeds[places].view(np.int64),
+            "context": as_lists(contexts.ravel(), np.arange(len(places) + 1) * len(around)),
+        }
+        return pa.record_batch(columns)
+
     for number, mask in enumerate(scheme.masks):
         seeds = _masked_hashes(words.view(np.uint64), mask, number)
         places = np.arange(len(seeds)) if wanted is None else passing(seeds, wanted)
         rows = np.searchsorted(offsets, places, side="right") - 1
-        in_one_text = places + len(mask) <= offsets[rows + 1]
-        places, rows = places[in_one_text], rows[in_one_text]
-        if not len(places):
-            continue
-        first, end, nearby = offsets[rows], offsets[rows + 1], places[:, None] + around
-        is_inside = (nearby >= first[:, None]) & (nearby < end[:, None])
-        contexts = np.where(is_inside, words.take(nearby, mode="clip").astype(np.int32) | 1, 0)
-        yield pa.record_batch(
-            {
-                batch.schema.names[0]: batch[0].take(rows),
-                "position": places - first,
-                "length": end - first,
-                "seed": seeds[places].view(np.int64),
-                "context": as_lists(contexts.ravel(), np.arange(len(places) + 1) * len(around)),
-            }
-        )
+        in_one_text = np.flatnonzero(places + len(mask) <= offsets[rows + 1])
+        # A single long text can have any number of hits.
+        for start in range(0, len(in_one_text), _WORDS_AT_ONCE):
+            some = in_one_text[start : start + _WORDS_AT_ONCE]
+            yield described(places[some], rows[some], seeds)
 
 
 def _masked_hashes(words: np.ndarray, mask: str, number: int) -> np.ndarray:
