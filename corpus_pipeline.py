@@ -1,42 +1,49 @@
 """From raw documents to training shards.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and the benchmark.
-Its result is stored as Parquet and read back for the next, so a failure costs one stage at most.
+Its result is stored as Parquet and read back for the next, so a lost executor never costs more than one stage's work.
+
+Every stage reads whole texts, takes null ids and sources, passes further columns through whatever their names are,
+and gives no rows for no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.llm.corpus_folder import MIN_QUALITY, SHARDS, SOURCE_MIX, quality_model, read_corpus_table
 from salesmart.llm.decontamination import drop_contaminated
 from salesmart.llm.mixing import mix_sources
 from salesmart.llm.quality import drop_low_quality
-from salesmart.llm.sharding import shard_documents
+from salesmart.llm.sharding import shard_documents, write_shards
 from salesmart.llm.simhash import drop_near_copies
 from salesmart.runtime import scratch_table
+from salesmart.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects, which include those without text."""
+    """Drop the documents that the classifier rejects, which include those with a null or empty text."""
     return drop_low_quality(docs, quality_model(docs, sf_dir), MIN_QUALITY)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies."""
+    """Keep one row of each group of exact and near copies, repeated rows included: one with the least id."""
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Null and empty texts hold none."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share. Repeats keep their id."""
+    """Leave out or repeat documents until each source has its share of the words. Repeats keep their id."""
     return mix_sources(docs, SOURCE_MIX)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``, replacing columns of those names."""
+    """Add each row's ``shard`` and ``slot``, replacing columns of those names. Repeats get slots of their own."""
     return shard_documents(docs, SHARDS)
 
 
@@ -50,8 +57,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Further columns pass through, and no rows give no rows."""
+    """Apply all stages to the folder's documents."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Take raw documents to training shards.")
+    parser.add_argument("--data", required=True, help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    arguments = parser.parse_args(argv)
+    write_shards(run(build_session(), arguments.data), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -30,7 +30,8 @@ def remove_boilerplate(
 
     Blank lines always stay, and so do lines that repeat only within a few sites. A null text stays null, and one
     that loses all its lines becomes empty. A null site counts as no site, but its documents are cleaned too.
-    Repeated rows stay repeated, long texts are cleaned in full, and no rows give no rows.
+    Repeated rows stay repeated, long texts are cleaned in full, and no rows give no rows. Other columns stay,
+    but one that is named ``removed_lines`` is replaced.
     """
     lines = docs.select(row_key(docs), _site_hash(site), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     content = F.btrim("line", F.lit(" \t\r\f\v"))

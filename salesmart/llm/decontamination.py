@@ -16,7 +16,7 @@ from salesmart.runtime import scratch_table, working_tables
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()) -> DataFrame:
-    """Add ``overlaps``: the row's :func:`find_overlaps` as structs in order of ``item_id``. Clean rows have none."""
+    """Add or replace ``overlaps``: the row's :func:`find_overlaps` by ``item_id``. It is empty for a clean row."""
     overlap = F.struct("item_id", "start_word", "end_word")
     found = find_overlaps(docs, benchmark, scheme).groupBy("row_key")
     flagged = annotate_rows(docs, found.agg(F.sort_array(F.collect_list(overlap)).alias("overlaps")))
@@ -36,7 +36,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = Se
     than must agree in a window has to appear whole, and one shorter than every mask is too short to be evidence.
 
     Null and empty texts overlap with nothing, and long ones are searched in full. Repeated rows on either side
-    count once, and a null ``item_id`` is an id like any other. If either table is empty, so is the result.
+    count once, and a null ``item_id`` is an id like any other. If either table is empty, so is the result. Other
+    columns, of any name, only enter the row key.
     """
     with working_tables(docs.sparkSession, "seeds") as store:
         items = hash_seeds(benchmark, F.col("item_id"), scheme)

@@ -66,7 +66,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     by less than its longest document. The result depends on the seed, but not on how the rows are partitioned.
 
     Null and empty texts have size 0, and a source without words gets no copies. A null source is a source, and
-    a null id is carried along. Each of several repeated rows is drawn on its own. No rows give no rows.
+    a null id is carried along. Each of several repeated rows is drawn on its own, and ties in size go by a hash
+    of the id. Long texts count in full. No rows give no rows. Other columns, of any name, only enter the row key.
     """
     size = F.regexp_count(text_or_empty("text"), F.lit(WORD)).cast("bigint")
     sized = scratch_table(docs.select(row_key(docs), "doc_id", "source", size.alias("size")), "sizes")

@@ -60,7 +60,8 @@ def find_personal_data(
     numbers, street addresses and names. Spans of different kinds may overlap; ``spans.redact`` masks them.
 
     Null and empty texts have no spans, and the time for a long text grows about linearly. Each row is judged on
-    its own, so repeated rows get equal results and no rows give no rows. No other column is read.
+    its own, so repeated rows get equal results and no rows give no rows. Other columns stay, but one that is
+    named ``personal_data`` is replaced.
     """
 
     def is_reported(ballot: Column) -> Column:

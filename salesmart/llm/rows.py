@@ -27,7 +27,7 @@ def row_key(rows: DataFrame) -> Column:
 
 
 def text_or_empty(text: str) -> Column:
-    return F.coalesce(F.col(quoted(text)), F.lit(""))
+    return F.coalesce(F.col(quoted(text)).cast("string"), F.lit(""))
 
 
 def fetch_rows(decisions: DataFrame, rows: DataFrame) -> DataFrame:

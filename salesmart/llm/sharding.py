@@ -14,7 +14,7 @@ from salesmart.runtime import scratch_table
 
 
 def shard_documents(docs: DataFrame, shards: int, links: DataFrame | None = None, max_passes: int = 10) -> DataFrame:
-    """Add to every row the ``shard`` and ``slot`` that :func:`plan_shards` gives it."""
+    """Add to every row the ``shard`` and ``slot`` that :func:`plan_shards` gives it, replacing columns so named."""
     return fetch_rows(plan_shards(docs, shards, links, max_passes).select("row_key", "shard", "slot"), docs)
 
 
@@ -36,7 +36,8 @@ def plan_shards(
     ``shard`` and ``slot``. Slots count from 0 without gaps, in a shuffled order that is the same in every run.
 
     A null text is an empty one, of size 1. Each of several repeated rows gets a slot of its own. A null id is
-    carried along, and links to null or unknown ids are ignored. No rows give no rows.
+    carried along, and links to null or unknown ids are ignored. No rows give no rows. A text longer than a shard's
+    share stays whole. Other columns, of any name, only enter the row key.
     """
     text = text_or_empty("text")
     size = (F.octet_length(text).cast("bigint") + 1).alias("size")

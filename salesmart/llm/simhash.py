@@ -29,7 +29,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
     that it reaches by links, its own included. Equal fingerprints are indexed once, however many rows share them.
 
     Null, empty and blank texts have fingerprint 0, which links like any other. Long texts count in full. Repeated
-    rows get equal results, and a null id names no component that has another. No rows give no rows.
+    rows get equal results, and a null id names no component that has another. No rows give no rows. Other columns
+    are ignored, whatever their names.
     """
     prints = scratch_table(docs.select("doc_id", fingerprint("text", shingle_words).alias("node")), "fingerprints")
     components = _components(prints, F.col("doc_id"), max_distance)
