@@ -18,7 +18,7 @@ from salesmart.llm.mixing import mix_sources
 from salesmart.llm.quality import drop_low_quality
 from salesmart.llm.sharding import shard_documents, write_shards
 from salesmart.llm.simhash import drop_near_copies
-from salesmart.runtime import scratch_table
+from salesmart.runtime import scratch_table, working_tables
 from salesmart.session import build_session
 
 
@@ -57,11 +57,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents. Only the last stage's table outlasts the call."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier_stages, (last_name, last_stage) = STAGES
+    with working_tables(spark, "stages") as store:
+        for _, stage in earlier_stages:
+            docs = store(stage(spark, docs, sf_dir))
+        return scratch_table(last_stage(spark, docs, sf_dir), last_name)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -38,11 +38,11 @@ def remove_boilerplate(
     hashed = lines.where(content != "").select("row_key", "line_no", "site", F.xxhash64(content).alias("line_hash"))
     with working_tables(docs.sparkSession, "lines") as store:
         occurrences = store(hashed)
-        common = HotKeys.of(occurrences, "line_hash")
+        common, repeated = HotKeys.of_each(occurrences, [["line_hash"], ["row_key"]])
         spread = store(widespread_lines(occurrences, min_sites, sketch_bits, common).select("line_hash"))
         removed = lookup(occurrences.drop("site"), spread, ["line_hash"], "left_semi", hot_keys=common)
         positions = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
-        marked = annotate_rows(docs, removed.groupBy("row_key").agg(positions))
+        marked = annotate_rows(docs, removed.groupBy("row_key").agg(positions), repeated)
     cleaned = F.when(F.isnull("removed_lines"), F.col("text")).otherwise(_without_lines("text", "removed_lines"))
     return marked.withColumns({"text": cleaned, "removed_lines": F.coalesce("removed_lines", F.array())})
 

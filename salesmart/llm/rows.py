@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType, StructField, VariantType
 
 from salesmart.functions import ColumnOrName, as_column
 from salesmart.llm.bloom import may_hold
-from salesmart.operators.joins import fits_broadcast, lookup
+from salesmart.operators.joins import HotKeys, fits_broadcast, lookup
 from salesmart.runtime import scratch_table
 from salesmart.schemas import quoted
 
@@ -41,9 +41,13 @@ def fetch_rows(decisions: DataFrame, rows: DataFrame) -> DataFrame:
     return _unpacked(joined.withColumn("row", found), rows, decisions)
 
 
-def annotate_rows(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    """Every row, followed by the other columns of the finding with its ``row_key``, or by nulls."""
-    return _unpacked(lookup(_packed(rows), scratch_table(findings, "findings"), ["row_key"]), rows, findings)
+def annotate_rows(rows: DataFrame, findings: DataFrame, repeated: HotKeys | None = None) -> DataFrame:
+    """Every row, followed by the other columns of the finding with its ``row_key``, or by nulls.
+
+    Give the keys of the most ``repeated`` rows if a narrow table has them, which spares a scan of the wide ones.
+    """
+    joined = lookup(_packed(rows), scratch_table(findings, "findings"), ["row_key"], hot_keys=repeated)
+    return _unpacked(joined, rows, findings)
 
 
 def without_rows(rows: DataFrame, findings: DataFrame) -> DataFrame:

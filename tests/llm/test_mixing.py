@@ -51,7 +51,7 @@ def test_the_seed_decides_the_sample_and_partitioning_does_not(spark, corpus):
 
 
 def test_odd_rows_are_emitted_as_planned(spark):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c d\x0be", "x"), (2, None, "x"), (3, "", "silent")]
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c\u00a0d\x0be", "x"), (2, None, "x"), (3, "", "silent")]
     docs = with_clashing_columns(documents(spark, [*rows, (4, "w " * 200_000, None), (5, "a", "unlisted")]))
     weights = frame(spark, {"source": "string", "weight": "double"}, [("x", 1.0), ("silent", 1.0), (None, 1.0)])
     mixed = mix_sources(docs, Mix(listed_weights(weights), budget=5.0))

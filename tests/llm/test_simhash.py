@@ -17,7 +17,7 @@ def codes_table(spark, codes):
 
 def test_groups_equal_brute_force(spark):
     rng = random.Random(0)
-    texts = [None, "", " \t\x0b", "One", "one  TWO", "É a b c", "é a b c", "a b " * 40_000, "x y z\x1cw"]
+    texts = [None, "", " \t\x0b", "One", "one  TWO", "É a b c", "é a\u00a0b c", "a b " * 40_000, "x y z\x1cw"]
     for seed in range(8):
         words = invented_words(300, seed)
         for _ in range(8):

@@ -15,8 +15,8 @@ from tests.support import settings
 
 def tricky_texts(count):
     rng = random.Random(6)
-    pieces = [" ", "  ", "\n", "\x0b", "\x1c", "\x85", " ", "́", "e", "ΟΔΟΣ", "İ", "'s", "'", "ll", "12", "😀"]
-    pieces += ["<|endoftext|>", "<|", "word", "!?", "\x00", "한", "ᅡ"]
+    pieces = [" ", "  ", "\n", "\x0b", "\x1c", "\x85", "\u00a0", "\u0301", "e", "ΟΔΟΣ", "İ", "'s", "'", "ll", "12", "😀"]
+    pieces += ["<|endoftext|>", "<|", "word", "!?", "\x00", "한", "\u1161"]
     return ["".join(rng.choices(pieces, k=rng.randint(0, 25))) for _ in range(count)]
 
 
