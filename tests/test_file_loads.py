@@ -32,7 +32,7 @@ def drop(spark, tmp_path):
 
 def test_uploads_are_loaded_as_the_csv_module_reads_them(spark, folder):
     lines = rows_of(read_table(spark, folder, "csv_lines"))
-    headers = {file_id: (dataset, text.lstrip("﻿")) for file_id, line_no, text, dataset in lines if line_no == 1}
+    headers = {file_id: (dataset, text.lstrip("\ufeff")) for file_id, line_no, text, dataset in lines if line_no == 1}
     variants = Counter(dataset for dataset, _ in set(headers.values()))
     expected = Counter()
     for file_id, line_no, text, _ in lines:
@@ -54,7 +54,7 @@ def test_each_file_is_loaded_once_despite_reruns_and_a_failure_between_tables(dr
             raise OSError("The storage went away.")
         append(database, table, rows)
 
-    (tmp_path / "drop/people/first.csv").write_text('﻿id,full name\n007,"Lee, Ann"\n \n1,2,3\n', encoding="utf-8")
+    (tmp_path / "drop/people/first.csv").write_text('\ufeffid,full name\n007,"Lee, Ann"\n \n1,2,3\n', encoding="utf-8")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(CatalogDatabase, "append", fail_on_quarantine)
         drop.load()
@@ -72,6 +72,7 @@ def test_each_file_is_loaded_once_despite_reruns_and_a_failure_between_tables(dr
 
 def test_the_command_line_loads_a_table_per_sub_folder(drop, tmp_path, capsys):
     (tmp_path / "drop/people/names.csv").write_text("name\nAnn\n \nBo,Lee\n")
+    (tmp_path / "drop/awaited").mkdir()
     database = f"--database={drop.database.name}={drop.database.location}"
     main(["uploads", f"--folder={tmp_path}/drop", database, f"--progress={drop.progress_folder}"])
     assert "people: 1 rows; 1 rejected" in capsys.readouterr().out
