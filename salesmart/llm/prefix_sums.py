@@ -24,9 +24,9 @@ def with_total_before(
 
     subtotals = ranges.groupBy(F.struct(*within).alias("_group"), "_range").agg(F.sum(measure).alias("_subtotal"))
     earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = subtotals.select(
-        "_group", F.col("_range").alias("_into"), F.sum("_subtotal").over(earlier_ranges).alias("_carried")
-    )
+    # A sum of decimal sums is so wide that adding to it would cost a decimal place.
+    earlier_total = F.sum("_subtotal").over(earlier_ranges).cast(subtotals.schema["_subtotal"].dataType)
+    carried = subtotals.select("_group", F.col("_range").alias("_into"), earlier_total.alias("_carried"))
     # Only the first group of a range can have begun earlier, so this holds at most one row per range.
     carried = F.broadcast(carried.where(F.col("_carried").isNotNull()))
 

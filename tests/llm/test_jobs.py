@@ -1,4 +1,4 @@
-"""The ready-made corpus jobs on the sample tables, against plain computations."""
+"""The ready-made corpus jobs on the sample tables and some odd rows, against plain computations."""
 
 import hashlib
 import io
@@ -26,7 +26,7 @@ from tests.llm.plain import (
     plain_secrets,
     words_of,
 )
-from tests.llm.support import least_reachable
+from tests.llm.support import good_text, least_reachable
 from tests.support import assert_same_table, rows_of
 
 JOBS = [
@@ -53,7 +53,28 @@ class WithoutLibrary(pickle.Unpickler):
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, sample_folder):
+def folder(sample_folder, tmp_path_factory):
+    """The sample tables with made-up rows added, and with columns that are named like the jobs' results."""
+    odd_texts = [None, None, "", " \n", "😀 x@y.org token=abcdef", good_text(0, lines=200)]
+    odd_vectors = [None, [0.0] * 64, [None] * 64, [1.0] * 64, [1.0] * 64, [1.0] * 63 + [2.0], [1.0] * 63 + [6.0]]
+    added = {
+        "documents": [{"doc_id": 10**12 + n, "text": text} for n, text in enumerate(odd_texts)],
+        "embeddings": [{"vec_id": -n - 1, "embedding": vector, "label": 1} for n, vector in enumerate(odd_vectors)],
+        "labels": [{"doc_id": 10**12}],
+        "benchmark": [],
+    }
+    path = tmp_path_factory.mktemp("corpus")
+    for name, rows in added.items():
+        sample = pq.read_table(f"{sample_folder}/{name}.parquet")
+        whole = pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)])
+        for clash in ("size", "spans", "start", "component_id", "shard", "score"):
+            whole = whole.append_column(clash, pa.repeat("extra", len(whole)))
+        pq.write_table(whole, path / f"{name}.parquet")
+    return str(path)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, folder):
     """Jobs on small tables mostly wait, so several run at once."""
     dumps = CloudPickleSerializer.dumps
 
@@ -64,18 +85,18 @@ def result_of(spark, sample_folder):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(CloudPickleSerializer, "dumps", checked_dumps)
-        futures = {job: pool.submit(lambda job: job(spark, sample_folder).toArrow(), job) for job in JOBS}
+        futures = {job: pool.submit(lambda job: job(spark, folder).toArrow(), job) for job in JOBS}
     return lambda job: futures[job].result()
 
 
 @pytest.fixture(scope="module")
-def table(sample_folder):
-    return lambda name: pq.read_table(f"{sample_folder}/{name}.parquet")
+def table(folder):
+    return lambda name: pq.read_table(f"{folder}/{name}.parquet")
 
 
 @pytest.fixture(scope="module")
 def texts(table):
-    return dict(rows_of(table("documents").select(["doc_id", "text"])))
+    return {doc_id: text or "" for doc_id, text in rows_of(table("documents").select(["doc_id", "text"]))}
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if expected_sql(job)])
@@ -89,7 +110,7 @@ def test_job_agrees_with_its_sql(result_of, table, job):
 def test_the_mix_takes_about_each_sources_target(result_of, texts):
     mix = result_of(jobs.mix_corpus_sources).to_pandas()
     assert dict(zip(mix.doc_id, mix["size"])) == {doc_id: len(text.encode().split()) for doc_id, text in texts.items()}
-    sources = mix.groupby("source").agg({"target": "max", "taken": "sum", "size": "max"})
+    sources = mix.groupby("source", dropna=False).agg({"target": "max", "taken": "sum", "size": "max"})
     assert sources.target.sum() == pytest.approx(mix["size"].sum()) and (mix.taken <= 3 * mix["size"]).all()
     assert ((sources.taken - sources.target).abs() < sources["size"]).all()
 
@@ -144,5 +165,5 @@ def test_held_out_quality_labels_are_predicted(result_of, texts, table):
     scored = result_of(jobs.score_corpus_quality).to_pandas()
     assert dict(zip(scored.doc_id, scored.held_out)) == {key: zlib.crc32(b"%d" % key) % 5 == 0 for key in texts}
     assert scored.score.between(0, 1).all()
-    held_out = scored[scored.held_out].merge(table("labels").to_pandas())
+    held_out = scored[scored.held_out].merge(table("labels").to_pandas(), on="doc_id")
     assert (held_out.predicted == held_out.quality).groupby(held_out.quality).mean().min() >= 0.97

@@ -2,6 +2,7 @@
 
 import random
 import re
+from decimal import Decimal
 from itertools import accumulate
 
 import numpy as np
@@ -46,6 +47,12 @@ def test_prefix_sums_span_ranges_and_restart_in_each_group(spark):
     assert by_id(with_total_before(table, "before", "amount", ["group"], ["place"]), "before", "place") == expected
 
 
+def test_prefix_sums_keep_every_decimal_place(spark):
+    rows = spark.range(9).selectExpr("id", "0 AS group", "CAST(0.000000000001 AS decimal(18, 12)) AS amount")
+    summed = with_total_before(rows, "before", "amount", ["group"], ["id"])
+    assert by_id(summed, "before", "id") == {place: Decimal(place).scaleb(-12) for place in range(9)}
+
+
 def test_match_offsets_count_code_points(spark):
     texts = ["12 é😀 345😀6", "", "none", "7" * 3, " ".join(map(str, range(70)))]
     found = by_id(numbered(spark, texts).withColumn("found", find_matches(F.col("text"), "[0-9]+")), "found")
