@@ -12,6 +12,7 @@ from salesmart.sources import folders
 from salesmart.sources.databases import CatalogDatabase, JdbcDatabase, replace_rows
 from salesmart.warehouse import dimensions, integrity, mart, model, normalised, rekeying, star, upkeep
 from salesmart.warehouse.incremental import IncrementalWarehouse, with_unused_ids
+from salesmart.warehouse.jobs import build_dim_location, build_fact_sales
 from tests.support import assert_same_table, data_files, frame, rows_of, write_data_folder
 
 
@@ -115,12 +116,12 @@ def test_missing_members_are_added_once_and_leave_others_alone(lines, stored, da
     assert "P1" in unstaged and placeholders == dict.fromkeys(unstaged, ("NULL", "NULL", "NULL"))
 
 
-def test_facts_hold_their_lines_keys_and_measures(spark):
+def test_facts_hold_their_lines_keys_and_measures(spark, tmp_path):
     line = {"order_id": "O", "customer_id": "C", "product_id": "P", "postal_code": "05408", "quantity": 2, "sales": 9.5}
     rows = [line | {"order_date": date(2024, 2, 29)}, line | {"postal_code": "5408.0"}, line | {"order_id": None}]
-    lines = frame(spark, TYPED_LINE, rows)
-    (location_id,) = dimensions.location_dimension(lines).toArrow()["location_id"].to_pylist()
-    assert rows_of(star.sales_facts(lines)) == [
+    folder = write_data_folder(tmp_path, staged_lines=rows)
+    (location_id,) = build_dim_location(spark, folder).toArrow()["location_id"].to_pylist()
+    assert rows_of(build_fact_sales(spark, folder)) == [
         (1, None, "C", "P", location_id, "O", 2, None, None, None, 9.5),
         (2, 202402291, "C", "P", location_id, "O", 2, None, None, None, 9.5),
     ]
