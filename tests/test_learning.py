@@ -57,13 +57,21 @@ def test_forecast_continues_a_clean_pattern(spark, run):
     assert [row[5] for row in forecasts] == pytest.approx([sales(2024, month) for month in range(1, 7)], rel=0.05)
 
 
-def test_old_months_reach_the_forecast_and_a_mistyped_year_does_not_bend_it(spark, run):
-    days = [date(2023, month, 1) for month in range(1, 13)] * 5 + [date(23, 5, 1)]
-    lines = [{"market": "Steady", "category": "C", "order_date": day, "sales": 20.0} for day in days]
-    lines.append({"market": "Dormant", "category": "C", "order_date": date(2012, 6, 1), "sales": 20.0})
+def next_month(spark, run, *other_lines):
+    """The forecast by market, where one market has sold 100 in every month of the last year."""
+    sold = [("Steady", date(2023, month, 1)) for month in range(1, 13)] * 5 + list(other_lines)
+    lines = [{"market": market, "category": "C", "order_date": day, "sales": 20.0} for market, day in sold]
     forecasts = forecast_sales(frame(spark, TYPED_LINE, lines), CUT_OFF, run, horizon=1)
-    (_, dormant), (_, steady) = rows_of(forecasts.select("market", "forecast_sales"))
-    assert 0 < dormant < 1 and steady == pytest.approx(100, rel=0.1)
+    return dict(rows_of(forecasts.select("market", "forecast_sales")))
+
+
+def test_a_month_over_ten_years_old_reaches_the_level_and_the_trend(spark, run):
+    forecasts = next_month(spark, run, ("Dormant", date(2012, 6, 1)))
+    assert 0 < forecasts["Dormant"] < 1 and forecasts["Steady"] > 101
+
+
+def test_a_mistyped_year_does_not_bend_the_forecast(spark, run):
+    assert next_month(spark, run, ("Steady", date(23, 5, 1))) == {"Steady": pytest.approx(100)}
 
 
 def test_forecast_ignores_later_lines(awkward_lines, run):
