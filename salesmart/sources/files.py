@@ -39,9 +39,13 @@ def read_csv_inferred(spark: SparkSession, path: str, *, line_breaks: bool = Tru
     return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True, multiLine=line_breaks)
 
 
-def stream_csv(spark: SparkSession, folder: str, layout: Layout, *, line_breaks: bool = True) -> DataFrame:
-    """Read each file that appears in a folder once, in the same way as :func:`read_csv`."""
-    return spark.readStream.schema(ddl(layout)).options(**CSV_OPTIONS).csv(folder, multiLine=line_breaks)
+def stream_csv(
+    spark: SparkSession, folder: str, layout: Layout, *, line_breaks: bool = True, **options: object
+) -> DataFrame:
+    """Read each file that appears in a folder once, as :func:`read_csv` would unless ``options`` say otherwise."""
+    # By default, Spark would silently skip a file that was last changed a week before the newest one.
+    reader = spark.readStream.schema(ddl(layout)).options(**CSV_OPTIONS | options, maxFileAge="36500d")
+    return reader.csv(folder, multiLine=line_breaks)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import os
 import uuid
 from collections import Counter, defaultdict
 
@@ -70,6 +71,14 @@ def test_each_file_is_loaded_once_despite_reruns_and_a_failure_between_tables(dr
     assert rows_of(rejected.drop("_source_file")) == [("other_header", '["Bo","9"]'), ("wrong_field_count", "1,2,3")]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_loaded_even_if_it_repeats_its_header(drop, tmp_path):
+    (tmp_path / "drop/people/new.csv").write_text("id,name\n1,Ann\n")
+    drop.load()
+    (tmp_path / "drop/people/old.csv").write_text("id,name\nid,name\n")
+    os.utime(tmp_path / "drop/people/old.csv", (1e9, 1e9))
+    assert rows_of(drop.load().accepted.drop("_source_file")) == [("1", "Ann"), ("id", "name")]
+
+
 def test_the_command_line_loads_a_table_per_sub_folder(drop, tmp_path, capsys):
     (tmp_path / "drop/people/names.csv").write_text("name\nAnn\n \nBo,Lee\n")
     (tmp_path / "drop/awaited").mkdir()
