@@ -26,8 +26,10 @@ def quote_numbers(text: ColumnOrName, except_under: Iterable[str] = ()) -> Colum
     Read as text, a bare ``20000001.0`` would pass through a double and come out as ``2.0000001E7``. Broken JSON
     stays broken.
     """
-    kept = "".join(rf'"{_any_spelling(key)}"\s*+:\s*+{_NUMBER}|' for key in except_under)
-    return F.regexp_replace(text, rf'\G((?:[^"\d-]++|{kept}{_STRING})*+)({_NUMBER})', '$1"$2"')
+    passed_over = [r'[^"\d-]++', _STRING]
+    if keys := "|".join(map(_any_spelling, except_under)):
+        passed_over[1:1] = [rf"{_STRING}(?!\s*+:\s*+[\d-])", rf'"(?:{keys})"\s*+:\s*+{_NUMBER}']
+    return F.regexp_replace(text, rf"\G((?:{'|'.join(passed_over)})*+)({_NUMBER})", '$1"$2"')
 
 
 def with_object(rows: DataFrame, name: str, text: ColumnOrName, type_name: str) -> DataFrame:

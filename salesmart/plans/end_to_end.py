@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.ingest.cleaning import STANDARD_RULES, CleaningRules
 from salesmart.ingest.export import stream_export
 from salesmart.ingest.staging import read_staging, stage_lines
+from salesmart.runtime import run_together
 from salesmart.sources.databases import Database
 from salesmart.sources.files import read_text_lines, write_parquet
 from salesmart.sources.topics import Topic
 from salesmart.streaming.landing import land_messages, publish_lines
 from salesmart.streaming.running import run_available
 from salesmart.warehouse.mart import refresh_mart
-from salesmart.warehouse.star import load_star
+from salesmart.warehouse.star import check_star, fill_star
 
 
 @dataclass(frozen=True)
@@ -43,12 +44,13 @@ class WarehouseFlow:
         return f"{self.work_folder}/staging"
 
     def run(self) -> DataFrame:
-        """Run all five stages and return the stored mart."""
+        """Run all five stages, checking the keys beside the last, and return the stored mart."""
         self.publish()
         self.land()
         self.stage()
         self.load()
-        return self.refresh()
+        mart, _ = run_together(self.spark, self.refresh, self.check)
+        return mart
 
     def publish(self) -> None:
         """Send each line of the export files that haven't been sent yet to the topic."""
@@ -64,10 +66,14 @@ class WarehouseFlow:
         """Rewrite the committed landing files as the staging zone."""
         stage_lines(read_text_lines(self.spark, self.landing_folder), self.staging_folder)
 
-    def load(self) -> DataFrame:
-        """Rebuild the star schema from staging, which is parsed once for all six tables. Returns key violations."""
+    def load(self) -> None:
+        """Rebuild the star schema from staging, which is parsed once for all six tables."""
         lines = write_parquet(read_staging(self.spark, self.staging_folder), f"{self.work_folder}/parsed_staging")
-        return load_star(lines, self.warehouse)
+        fill_star(lines, self.warehouse)
+
+    def check(self) -> DataFrame:
+        """Store the star schema's key violations beside its tables, and return them."""
+        return check_star(self.warehouse)
 
     def refresh(self) -> DataFrame:
         """Refill the mart from the star schema and return it."""

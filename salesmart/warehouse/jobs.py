@@ -63,8 +63,9 @@ def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five dimensions and the fact from staging, and return the facts with their attributes."""
     warehouse = CatalogDatabase.scratch(spark, "warehouse")
-    star.load_star(read_table(spark, data_dir, "staged_lines"), warehouse)
-    return star.described_facts(warehouse).select("fact_id", *_DESCRIBED_FACT)
+    star.fill_star(read_table(spark, data_dir, "staged_lines"), warehouse)
+    facts, _ = run_together(spark, partial(star.described_facts, warehouse), partial(star.check_star, warehouse))
+    return facts.select("fact_id", *_DESCRIBED_FACT)
 
 
 def load_warehouse_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:

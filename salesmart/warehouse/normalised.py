@@ -17,15 +17,20 @@ def text_rows(export: DataFrame, table: model.Table) -> DataFrame:
     return export.select(*table.columns).withColumns({name: empty_to_null(name) for name in table.columns})
 
 
-def table_rows(export: DataFrame, table: model.Table) -> DataFrame:
-    """The distinct typed rows that have a key; order details also need a product.
+def typed_lines(export: DataFrame) -> DataFrame:
+    """The export with the types that the five tables give its columns. Empty and unparsable text is null."""
+    numbers = {name: kind for table in model.NORMALISED for name, kind in table.layout.items() if name in LINE_NUMBERS}
+    text = export.withColumns({name: empty_to_null(name) for name in export.columns})
+    return parse_dates(parse_numbers(text, numbers), SOURCE_DATE_PATTERNS)
+
+
+def table_rows(typed: DataFrame, table: model.Table) -> DataFrame:
+    """The table's distinct rows among the typed lines that have its key; order details also need a product.
 
     Rows that share a key but differ otherwise all stay, and show up as violations.
     """
-    numbers = {name: kind for name, kind in table.layout.items() if name in LINE_NUMBERS}
-    typed = parse_dates(parse_numbers(text_rows(export, table), numbers), SOURCE_DATE_PATTERNS)
     needed = [table.key, model.PRODUCTS.key] if table is model.ORDER_DETAILS else [table.key]
-    return require_keys(typed, *needed).distinct()
+    return require_keys(typed, *needed).select(*table.columns).distinct()
 
 
 def load_normalised(export: DataFrame, database: Database) -> DataFrame:
@@ -36,13 +41,9 @@ def load_normalised(export: DataFrame, database: Database) -> DataFrame:
     """
     spark = export.sparkSession
     with working_tables(spark, "parsed_export") as store:
-        lines = store(export)
+        creations = (partial(database.create, table.name, table.layout) for table in model.NORMALISED)
+        lines, *_ = run_together(spark, lambda: store(typed_lines(export)), *creations)
         for depth in sorted({table.depth for table in model.NORMALISED}):
             level = (table for table in model.NORMALISED if table.depth == depth)
-            run_together(spark, *(partial(_append, lines, table, database) for table in level))
+            run_together(spark, *(partial(database.append, table.name, table_rows(lines, table)) for table in level))
     return integrity.record(integrity.all_violations(database, model.NORMALISED), database)
-
-
-def _append(export: DataFrame, table: model.Table, database: Database) -> None:
-    database.create(table.name, table.layout)
-    database.append(table.name, table_rows(export, table))

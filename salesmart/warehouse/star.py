@@ -44,15 +44,23 @@ def load_table(lines: DataFrame, table: model.Table, warehouse: Database) -> Dat
     return warehouse.read(table.name)
 
 
-def load_star(lines: DataFrame, warehouse: Database) -> DataFrame:
-    """Rebuild all six tables, then check their keys. Stores the violations and returns them.
+def fill_star(lines: DataFrame, warehouse: Database) -> None:
+    """Rebuild all six tables. Each reads only its own columns, so give it lines from a columnar source."""
+    # The fact takes longest, so it starts first.
+    run_together(lines.sparkSession, *(partial(load_table, lines, table, warehouse) for table in reversed(model.STAR)))
 
-    Each table reads only its own columns of the lines, so give it lines from a columnar source.
-    """
-    run_together(lines.sparkSession, *(partial(load_table, lines, table, warehouse) for table in model.STAR))
+
+def check_star(warehouse: Database) -> DataFrame:
+    """Check the keys of the six stored tables. Stores the violations and returns them."""
     return integrity.record(integrity.key_violations(warehouse, model.STAR), warehouse)
 
 
+def load_star(lines: DataFrame, warehouse: Database) -> DataFrame:
+    """Rebuild all six tables, then check their keys. Returns the violations."""
+    fill_star(lines, warehouse)
+    return check_star(warehouse)
+
+
 def described_facts(warehouse: TableSource) -> DataFrame:
     """Every stored fact with the attributes of its five dimensions, null where a key finds no member."""
     narrowest_first = sorted(model.DIMENSIONS, key=lambda table: len(table.columns))
