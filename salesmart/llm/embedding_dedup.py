@@ -6,7 +6,7 @@ leaves the comparison once none of its pairs can reach the threshold. No link is
 """
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from salesmart.runtime import scratch_table, working_tables
 # Tiles of this many vectors keep a product matrix in the processor's cache.
 _TILE_SIZE = 512
 _STAGES = 4
-# Far above the rounding error of the rotation, so that no bound rules out a true link.
-_SLACK = 1e-9
+# Well above what rounding can cost each term of a bound, so that no bound rules out a true link.
+_SLACK_PER_TERM = 1e-6
 
 _FINDINGS = pa.schema({"node": pa.int64(), "links": pa.int64(), "parent": pa.int64()})
 
@@ -89,32 +89,40 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
 
 
 class Tile:
-    """Vectors as given, rotated to the axes, and with the norm of what follows each stage's dimensions."""
+    """Vectors as given, and the terms that each stage adds to an upper bound of their cosines.
+
+    The bound starts at 1. A stage adds the products of its own dimensions and of the norms of what follows them,
+    and takes back the product of norms that stood in for both. That is one matrix product in single precision.
+    """
 
     def __init__(self, vectors: np.ndarray, axes: np.ndarray):
         self.vectors = vectors
         rotated = _unit_rows(vectors) @ axes if vectors.shape[1] == len(axes) else _unit_rows(vectors)
-        self.stages = [np.ascontiguousarray(part) for part in np.array_split(rotated, _STAGES, axis=1)]
-        energies = np.array([np.square(part).sum(axis=1) for part in self.stages])
-        self.suffix_norms = [np.sqrt(energies[stage + 1 :].sum(axis=0)) for stage in range(_STAGES)]
+        stages = np.array_split(rotated, _STAGES, axis=1)
+        energies = np.array([np.square(stage).sum(axis=1) for stage in stages])
+        suffix_norms = [np.sqrt(energies[first:].sum(axis=0)) for first in range(_STAGES + 1)]
+        self.as_left, self.as_right = [], []
+        for stage, (before, after) in zip(stages, pairwise(suffix_norms)):
+            self.as_left.append(np.column_stack([stage, after, before]).astype(np.float32))
+            self.as_right.append(np.column_stack([stage, after, -before]).astype(np.float32))
 
     def contenders(self, other: "Tile", threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The rows of both tiles that the bounds can't rule out of a link with the other."""
         rows, columns = np.arange(len(self.vectors)), np.arange(len(other.vectors))
-        partial = 0.0
-        for stage in range(_STAGES):
-            partial += self.stages[stage][rows] @ other.stages[stage][columns].T
-            reachable = np.outer(self.suffix_norms[stage][rows], other.suffix_norms[stage][columns])
-            reachable += partial
-            is_open = reachable >= threshold - _SLACK
+        lowest = threshold - _SLACK_PER_TERM * (self.vectors.shape[1] + 2 * _STAGES)
+        bounds = np.ones((len(rows), len(columns)), np.float32)
+        for left, right in zip(self.as_left, other.as_right):
+            bounds += left[rows] @ right[columns].T
+            is_open = bounds >= lowest
             open_rows, open_columns = is_open.any(axis=1), is_open.any(axis=0)
-            rows, columns, partial = rows[open_rows], columns[open_columns], partial[open_rows][:, open_columns]
+            rows, columns = rows[open_rows], columns[open_columns]
             if not len(rows):
                 break
+            bounds = bounds[open_rows].compress(open_columns, axis=1)
         return rows, columns
 
     def links(self, other: "Tile", threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of rows whose cosine, computed from the vectors as given, reaches the threshold."""
+        """The pairs of rows whose cosine, in double precision from the vectors as given, reaches the threshold."""
         rows, columns = self.contenders(other, threshold)
         left, right = self.vectors[rows], other.vectors[columns]
         cosines = left @ right.T / np.sqrt(np.outer(np.square(left).sum(axis=1), np.square(right).sum(axis=1)))
@@ -145,7 +153,7 @@ def _in_blocks(distinct: DataFrame, first_axis: np.ndarray, block_size: int) ->
 
 def _block_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     """The pairs of blocks that lie within a link's length on the first axis, once under each ``block`` of the two."""
-    reach = float(np.sqrt(2 - 2 * threshold + _SLACK))
+    reach = float(np.sqrt(2 - 2 * threshold + _SLACK_PER_TERM))
     blocks = nodes.groupBy("space", "block").agg(F.min("height").alias("low"), F.max("height").alias("high"))
     # Blocks are in order of height, so each one's partners are consecutive. A coarse grid finds the last of them.
     cell = F.floor(F.col("low") * 64).alias("cell")

@@ -74,3 +74,12 @@ def test_odd_rows(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert link_embeddings(vectors(spark, []), 0.93).isEmpty()
+
+
+@pytest.mark.parametrize("width", [3, 64, 1500])
+def test_a_cosine_within_a_trillionth_of_the_threshold_is_decided_rightly(width):
+    rng = np.random.default_rng(width)
+    for cosine in np.tile([0.93 + 1e-12, 0.93 - 1e-12], 20):
+        one, across = np.linalg.qr(rng.normal(size=(width, 2))).Q.T
+        tiles = (Tile(vector[None], np.eye(1)) for vector in (one, cosine * one + np.sqrt(1 - cosine**2) * across))
+        assert len(Tile.links(*tiles, 0.93)[0]) == (cosine > 0.93)
