@@ -51,7 +51,7 @@ def store_corpus_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], corpus_folder.TOKENIZER_FILE)
-    vocabulary = Vocabulary(tokenizer_file, corpus_folder.END_ID, drops_white_space=True)
+    vocabulary = Vocabulary(tokenizer_file, corpus_folder.END_ID, by_word=True)
     folder = scratch_folder(spark, "token_files")
     write_token_files(_documents(spark, data_dir), folder, vocabulary)
     checked = read_token_files(spark, folder).withColumn("ids_crc32", _ids_checksum("token_ids")).drop("token_ids")

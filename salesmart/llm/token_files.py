@@ -25,20 +25,20 @@ from salesmart.runtime import scratch_table
 TOKEN_FILE_LAYOUT = "doc_id bigint, text_hash bigint, n_tokens bigint, token_ids array<int>"
 
 _MIB = 1024 * 1024
-_TEXT_BYTES_AT_ONCE = 4 * _MIB
+_TEXT_BYTES_AT_ONCE = 8 * _MIB
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A ``tokenizers`` JSON file on the submitting machine, and the id that ends each document.
 
-    Set ``drops_white_space`` if the tokenizer ends every token at white space and gives the space no id. Each
-    distinct word is then encoded once, which gives the same ids several times faster.
+    Set ``by_word`` for an uncased byte-level BPE that drops white space and marks the ends of words. Each distinct
+    word is then encoded once, which gives the same ids many times faster.
     """
 
     tokenizer_file: str
     end_id: int
-    drops_white_space: bool = False
+    by_word: bool = False
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,7 @@ class OrcLayout:
     def options(self) -> dict[str, object]:
         return {
             "compression": "zstd",
+            "orc.compression.zstd.level": 1,
             "orc.write.format": "0.12",
             "orc.encoding.strategy": "COMPRESSION",
             "orc.stripe.size": self.stripe_bytes,
@@ -68,15 +69,18 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, layo
     stored as often as they occur. No rows give a folder that reads as empty. Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
-    definition = context.broadcast(Path(vocabulary.tokenizer_file).read_text(encoding="utf-8"))
+    shared = context.broadcast({"definition": Path(vocabulary.tokenizer_file).read_text(encoding="utf-8")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = (WordEncoder if vocabulary.drops_white_space else TextEncoder)(definition.value, vocabulary.end_id)
+        # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learnt.
+        if "encoder" not in shared.value:
+            kind = WordEncoder if vocabulary.by_word else TextEncoder
+            shared.value["encoder"] = kind(shared.value["definition"], vocabulary.end_id)
         for batch in batches:
             for part in slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
-                ids = encoder.encode(batch["text"][part])
+                ids = shared.value["encoder"].encode(batch["text"][part])
                 counted = batch[part].drop_columns("text").append_column("n_tokens", ids.value_lengths().cast("int64"))
                 yield counted.append_column("token_ids", ids)
 

@@ -1,16 +1,23 @@
 """Encoding texts with a tokenizer of the ``tokenizers`` library, inside a task."""
 
+import string
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from salesmart.llm.arrays import as_lists, offsets_of, slices
+from salesmart.llm.arrays import as_lists, flatten, offsets_of, slices
 
 # The library keeps hundreds of bytes for each token, and more for each input, until a call returns.
 _BYTES_PER_CALL = 200_000
+_STEMS_PER_INPUT = 100
+
+# The letters of Latin-1, which no normalisation but lower-casing changes, and marks that commonly follow a word.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation
 
 
 class TextEncoder:
@@ -23,58 +30,90 @@ class TextEncoder:
         self._end_id = end_id
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids, offsets = self._ids_of(texts)
+        ids, offsets = flatten(self._ids_of(texts))
         return as_lists(np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets)))
 
-    def _ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and the offsets at which the texts begin and the last one ends."""
-        ids, lengths = [np.empty(0, np.int32)], []
-        for part in slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
-            lengths.extend(map(len, lists))
-        return np.concatenate(ids), offsets_of(lengths)
+    def _ids_of(self, texts: pa.Array) -> pa.ListArray:
+        return _encode_each(self._tokenizer, texts)
 
 
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word once. Only for tokenizers that end every token at white space and drop that space.
+    """Encodes each distinct word once. Only for uncased byte-level BPE that drops white space and marks word ends.
 
-    It forgets all words when it knows over ``max_words``, which bounds its memory and never changes the ids.
+    Most words are a stem of letters and perhaps some punctuation. Stems go straight to the tokenizer's model, and
+    everything else through the whole tokenizer.
     """
 
-    def __init__(self, definition: str, end_id: int, max_words: int = 1_000_000):
+    def __init__(self, definition: str, end_id: int, max_words: int = 1_500_000):
         super().__init__(definition, end_id)
-        self._max_words = max_words
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
-
-    def _ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        self._model = Tokenizer(self._tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._model.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.CharDelimiterSplit(" "), as_bytes])
+        word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        letters = pa.array([_LETTERS])
+        if not word_end or _encode_each(self._model, pc.utf8_lower(letters)) != _encode_each(self._tokenizer, letters):
+            raise ValueError("This tokenizer is no uncased byte-level BPE with word ends, and must see whole texts.")
+        tokens = map(self._model.id_to_token, range(self._model.get_vocab_size()))
+        self._ends_word = np.array([token.endswith(word_end) for token in tokens])
+        self._stems, self._rests = _Memo(self._encode_stems, max_words), _Memo(super()._ids_of, max_words)
+
+    def _ids_of(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        entries = self._entries_of(coded.dictionary)
-        first_ids, counts = self._offsets[entries], self._offsets[entries + 1] - self._offsets[entries]
-        own_offsets = offsets_of(counts)
-        own_ids = self._ids[np.repeat(first_ids - own_offsets[:-1], counts) + np.arange(own_offsets[-1])]
-        encoded = as_lists(own_ids, own_offsets).take(coded.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets.to_numpy()]
-
-    def _entries_of(self, distinct: pa.Array) -> np.ndarray:
-        """The place of each word among the known ones, after learning those that are new."""
-        if len(self._words) > self._max_words:
-            self._forget()
-        # The hash table is built from the batch's words, which are far fewer than the known ones.
-        places = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        entries = np.full(len(distinct), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new_words = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
-
-        ids, offsets = super()._ids_of(new_words)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
-        self._ids = np.concatenate([self._ids, ids])
-        return entries
+        stems, rests = _stems_and_rests(coded.dictionary)
+        halves = pa.concat_arrays([self._stems.ids_of(stems), self._rests.ids_of(rests)])
+        in_turn = np.arange(len(halves)).reshape(2, -1).T.ravel()
+        distinct = _joined(halves.take(in_turn), np.arange(0, len(halves) + 1, 2))
+        return _joined(distinct.take(coded.indices), words.offsets.to_numpy())
+
+    def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
+        """Many stems share an input, since inputs cost more than words. Each stem's last token marks its end."""
+        bounds = np.append(np.arange(0, len(stems), _STEMS_PER_INPUT), len(stems))
+        ids, _ = flatten(_encode_each(self._model, pc.binary_join(as_lists(stems, bounds), " ")))
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return as_lists(ids, ends[offsets_of(pc.binary_length(stems).to_numpy() > 0)])
+
+
+class _Memo:
+    """The ids of the strings seen so far. It starts afresh beyond ``limit``, which bounds memory and changes no id."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], limit: int):
+        self._encode, self._limit = encode, limit
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def ids_of(self, strings: pa.Array) -> pa.ListArray:
+        if len(self._known) > self._limit:
+            self._known, self._ids = self._known[:0], self._ids[:0]
+        coded = strings.dictionary_encode()
+        # The hash table is built from the batch's strings, which are far fewer than the known ones.
+        places = pc.index_in(self._known, value_set=coded.dictionary).fill_null(-1).to_numpy()
+        entries, matched = np.full(len(coded.dictionary), -1), np.flatnonzero(places >= 0)
+        entries[places[matched]] = matched
+        unknown = coded.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(unknown))
+        self._known = pa.concat_arrays([self._known, unknown])
+        self._ids = pa.concat_arrays([self._ids, self._encode(unknown)])
+        return self._ids.take(entries[coded.indices.to_numpy()])
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    ids, lengths = [np.empty(0, np.int32)], []
+    for part in slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
+        encodings = tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
+        lengths.extend(map(len, lists))
+    return as_lists(np.concatenate(ids), offsets_of(lengths))
+
+
+def _stems_and_rests(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Part words into lowered letters and the marks after them. A word of any other form is all rest."""
+    stems, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+    is_parted = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(marks)), pc.binary_length(words))
+    return pc.if_else(is_parted, pc.utf8_lower(stems), ""), pc.if_else(is_parted, marks, words)
+
+
+def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """Concatenate the runs of lists that lie between the bounds."""
+    values, offsets = flatten(lists)
+    return as_lists(values, offsets[bounds])

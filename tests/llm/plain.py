@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from salesmart.llm.token_files import Vocabulary
 
-WORDS = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1, drops_white_space=True)
+WORDS = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1, by_word=True)
 BYTES = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 50256)
 
 

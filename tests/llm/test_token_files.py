@@ -13,6 +13,10 @@ from tests.llm.support import by_id, documents, numbered, prose, with_clashing_c
 from tests.support import settings
 
 
+def word_encoder(vocabulary, **options):
+    return WordEncoder(Path(vocabulary.tokenizer_file).read_text(encoding="utf-8"), vocabulary.end_id, **options)
+
+
 def tricky_texts(count):
     rng = random.Random(6)
     pieces = [" ", "  ", "\n", "\x0b", "\x1c", "\x85", "\u00a0", "\u0301", "e", "ΟΔΟΣ", "İ", "'s", "'", "ll", "12", "😀"]
@@ -22,11 +26,22 @@ def tricky_texts(count):
 
 def test_encoding_each_word_once_gives_the_ids_of_whole_texts():
     texts = tricky_texts(2000)
-    encoder = WordEncoder(Path(WORDS.tokenizer_file).read_text(encoding="utf-8"), WORDS.end_id, max_words=900)
+    encoder = word_encoder(WORDS, max_words=900)
     batches = [encoder.encode(pa.array(texts)[first : first + 150]) for first in range(0, len(texts), 150)]
     assert pa.concat_arrays(batches).to_pylist() == plain_ids(WORDS, texts)
 
 
+def test_every_early_character_is_parted_from_a_word_as_the_tokenizer_would():
+    characters = list(map(chr, range(0x400)))
+    texts = [f"Ab{one}{other} {one}{other}" for one in characters for other in ("", "s", "'", ".", "É")]
+    assert word_encoder(WORDS).encode(pa.array(texts)).to_pylist() == plain_ids(WORDS, texts)
+
+
+def test_a_tokenizer_that_keeps_spaces_or_case_is_not_run_word_by_word():
+    with pytest.raises(ValueError, match="whole texts"):
+        word_encoder(BYTES)
+
+
 @pytest.mark.parametrize("vocabulary", [WORDS, BYTES])
 def test_ids_survive_the_round_trip(spark, tmp_path, vocabulary):
     texts = [None, "", prose(60_000, 0), *tricky_texts(100)]
