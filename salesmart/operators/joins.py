@@ -75,14 +75,29 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table on equally named keys: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-    A table that is small enough is broadcast. Otherwise the commonest keys of the rows are salted: their
-    rows are dealt over all shuffle partitions, and only their table rows are copied to match.
+    A table that is small enough is broadcast, and any other takes a :func:`salted_join`.
 
     With ``null_safe``, null keys match each other. Finding the commonest keys takes a pass over the rows;
     give ``hot_keys``, on some or all of the keys, if they can be had from a cheaper table.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
+    return salted_join(rows, table, keys, how, null_safe=null_safe, hot_keys=hot_keys)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+    hot_keys: HotKeys | None = None,
+) -> DataFrame:
+    """A :func:`lookup` that asks for no broadcast.
+
+    The rows of the commonest keys are dealt over all shuffle partitions, and only their table rows are copied to match.
+    """
     is_hot = (hot_keys or HotKeys.of(rows, *keys)).test()
     if is_hot is None:
         return _join(rows, table, keys, how, null_safe)
