@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType, StructField, VariantType
 
 from salesmart.functions import ColumnOrName, as_column
 from salesmart.llm.bloom import may_hold
-from salesmart.operators.joins import HotKeys, fits_broadcast, lookup
+from salesmart.operators.joins import HotKeys, fits_broadcast, lookup, salted_join
 from salesmart.runtime import scratch_table
 from salesmart.schemas import quoted
 
@@ -33,10 +33,11 @@ def text_or_empty(text: str) -> Column:
 def fetch_rows(decisions: DataFrame, rows: DataFrame) -> DataFrame:
     """For each decision, the row with its ``row_key``, followed by the decision's other columns.
 
-    The wide rows are shuffled once, after each task has removed its own repeats.
+    The wide rows are shuffled once, after each task has removed its own repeats. They are never broadcast: Spark
+    goes by the size of their files, and near copies can take hundreds of times as much memory.
     """
-    distinct = _packed(rows).dropDuplicates(["row_key"])
-    joined = lookup(scratch_table(decisions, "decisions"), distinct, ["row_key"])
+    distinct = _packed(rows).dropDuplicates(["row_key"]).hint("merge")
+    joined = salted_join(scratch_table(decisions, "decisions"), distinct, ["row_key"])
     found = F.coalesce("row", F.raise_error("The input gave other rows when it was read again. Store it first."))
     return _unpacked(joined.withColumn("row", found), rows, decisions)
 

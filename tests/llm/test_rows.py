@@ -17,8 +17,10 @@ from salesmart.llm.optimise import minimise
 from salesmart.llm.prefix_sums import with_total_before
 from salesmart.llm.rows import fetch_rows, row_key, without_rows
 from salesmart.llm.spans import find_matches, redact
+from salesmart.operators.joins import fits_broadcast
+from salesmart.runtime import scratch_table
 from tests.llm.support import by_id, least_reachable, numbered
-from tests.support import NO_BROADCAST, frame, rows_of, settings
+from tests.support import NO_BROADCAST, frame, plan_of, rows_of, settings
 
 
 def test_only_equal_rows_share_a_key(spark):
@@ -108,6 +110,13 @@ def test_decisions_repeat_and_drop_rows(spark):
     assert rows_of(fetch_rows(decisions, docs)) == [(0, "kept twice", "x"), (0, "kept twice", "y")]
 
 
+def test_texts_are_not_broadcast_however_well_their_files_compress(spark):
+    docs = scratch_table(spark.range(200).selectExpr("id", "concat(id, repeat(' again', 20000)) AS text"), "copies")
+    fetched = fetch_rows(docs.select(row_key(docs)), docs)
+    assert fits_broadcast(docs) and "Broadcast" not in plan_of(fetched)
+    assert rows_of(fetched.select("id")) == [(number,) for number in range(200)]
+
+
 @pytest.mark.parametrize("filter_bytes", [64, bloom.MAX_FILTER_BYTES])
 def test_dropping_rows_is_exact_however_full_the_filter_is(spark, monkeypatch, filter_bytes):
     monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", filter_bytes)
