@@ -17,7 +17,7 @@ from salesmart.llm.arrays import flatten
 from salesmart.llm.linking import Forest, with_component_id
 from salesmart.llm.prefix_sums import with_total_before
 from salesmart.llm.rows import digest
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import HotKeys, lookup, measured
 from salesmart.operators.parallelism import shuffle_width
 from salesmart.runtime import scratch_table, working_tables
 
@@ -27,15 +27,22 @@ _STAGES = 4
 # Well above what rounding can cost each term of a bound, so that no bound rules out a true link.
 _SLACK_PER_TERM = 1e-6
 
+# A vector is sent to one task for each block of its label, so blocks grow with the label until they fill a task.
+_BLOCKS_PER_LABEL = 8
+_MIN_BLOCK_VECTORS = 4096
+_MAX_BLOCK_VECTORS = 65_536
+_MAX_BLOCK_COMPONENTS = 4 * 1024 * 1024
+
 _FINDINGS = pa.schema({"node": pa.int64(), "links": pa.int64(), "parent": pa.int64()})
 
 
-def link_embeddings(vectors: DataFrame, threshold: float, block_size: int = 4096) -> DataFrame:
+def link_embeddings(vectors: DataFrame, threshold: float, block_size: int | None = None) -> DataFrame:
     """Link the rows of ``vec_id``, ``embedding`` and ``label`` that share a label and reach a cosine.
 
     Returns for each row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id
     reachable by links, its own included) and ``kept`` (whether that is its own id). A task compares two blocks of
-    at most ``block_size`` distinct vectors, and returns counts and a spanning forest rather than pairs.
+    distinct vectors, and returns counts and a spanning forest rather than pairs. A block holds ``block_size``
+    vectors, by default the :func:`block_capacity` of its label. No result depends on it.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or non-finite
     component. Vectors of different lengths never link. Equal vectors are compared once, and repeated rows link
@@ -88,6 +95,12 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh(moments.reshape(width, width)).eigenvectors[:, ::-1]
 
 
+def block_capacity(vectors: Column, dimensions: Column) -> Column:
+    """How many of a label's vectors go into a block. Long vectors get small blocks, which bounds a task's memory."""
+    wanted = F.greatest(F.ceil(vectors / _BLOCKS_PER_LABEL), F.lit(_MIN_BLOCK_VECTORS))
+    return F.least(wanted, F.lit(_MAX_BLOCK_VECTORS), F.ceil(_MAX_BLOCK_COMPONENTS / dimensions))
+
+
 class Tile:
     """Vectors as given, and the terms that each stage adds to an upper bound of their cosines.
 
@@ -135,7 +148,7 @@ def _is_comparable() -> Column:
     return F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
 
 
-def _in_blocks(distinct: DataFrame, first_axis: np.ndarray, block_size: int) -> DataFrame:
+def _in_blocks(distinct: DataFrame, first_axis: np.ndarray, block_size: int | None) -> DataFrame:
     """Cut each label's vectors into blocks by their ``height`` on the first axis."""
 
     @F.arrow_udf("double")
@@ -148,7 +161,10 @@ def _in_blocks(distinct: DataFrame, first_axis: np.ndarray, block_size: int) ->
 
     heights = scratch_table(distinct.withColumn("height", height("embedding")).drop("embedding"), "heights")
     ranked = with_total_before(heights, "position", F.lit(1), ["space"], ["height", "key"])
-    return ranked.withColumn("block", F.expr(f"position DIV {block_size}"))
+    capacity = F.lit(block_size) if block_size else block_capacity(F.col("count"), F.col("space.dimensions"))
+    capacities = measured(heights.groupBy("space").count().select("space", capacity.alias("capacity")))
+    sized = lookup(ranked, capacities, ["space"], hot_keys=HotKeys.of(heights, "space"))
+    return sized.withColumn("block", F.expr("position DIV capacity")).drop("position", "capacity")
 
 
 def _block_pairs(nodes: DataFrame, threshold: float) -> DataFrame:

@@ -3,8 +3,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from salesmart.llm.embedding_dedup import Tile, link_embeddings, principal_axes
+from salesmart.llm import embedding_dedup
+from salesmart.llm.embedding_dedup import Tile, block_capacity, link_embeddings, principal_axes
 from tests.llm.support import least_reachable, with_clashing_columns
 from tests.support import NO_BROADCAST, rows_of, settings
 
@@ -27,19 +29,26 @@ def cosines(points):
     return units @ units.T
 
 
-@pytest.mark.parametrize("block_size", [40, 700])
-def test_links_and_components_equal_brute_force(spark, block_size):
+@pytest.mark.parametrize("block_size", [40, 700, None])
+def test_links_and_components_equal_brute_force(spark, monkeypatch, block_size):
+    monkeypatch.setattr(embedding_dedup, "_MIN_BLOCK_VECTORS", 50)
     points = clustered(1400, seed=0)
     points[1200:] = points[7]
     labels = np.random.default_rng(1).choice([0, 0, 0, 0, 1, 2], len(points))
     linked = (cosines(points) >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(points), dtype=bool)
     roots = least_reachable(range(len(points)), np.argwhere(linked).tolist())
     table = vectors(spark, zip(range(len(points)), points.tolist(), labels.tolist()))
-    with settings(spark, NO_BROADCAST if block_size == 40 else {}):
+    with settings(spark, {} if block_size == 700 else NO_BROADCAST):
         result = rows_of(link_embeddings(table, 0.93, block_size))
     assert result == [(one, linked[one].sum(), root, one == root) for one, root in roots.items()]
 
 
+def test_blocks_grow_with_their_label_until_they_fill_a_task(spark):
+    expected = [(10, 64, 4096), (200_000, 64, 25_000), (10**10, 2, 65_536), (10**10, 64, 65_536), (10**10, 4096, 1024)]
+    labels = spark.createDataFrame([row[:2] for row in expected], "vectors bigint, dimensions int")
+    assert rows_of(labels.withColumn("capacity", block_capacity(F.col("vectors"), F.col("dimensions")))) == expected
+
+
 def test_the_bounds_rule_out_exactly_the_rows_without_a_link():
     points = clustered(200, seed=2)
     rows, columns = Tile(points[:100], np.eye(12)).contenders(Tile(points[100:], np.eye(12)), 0.93)
