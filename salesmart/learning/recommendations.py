@@ -2,21 +2,24 @@
 
 The model is a table of links from a product to its usual companions. Each purchase is linked only to the
 customer's next few, so learning takes linear time even for a reseller who has bought everything.
+
+A best seller has both buyers and links in proportion to the shop, so picks are found without pairing the two.
 """
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import all_known
 from salesmart.learning.runs import ModelRun
 from salesmart.operators.columns import union_all
 from salesmart.operators.groups import sum_by, top_per_key
-from salesmart.operators.joins import HotKeys, lookup, measured
+from salesmart.operators.joins import lookup, measured
 from salesmart.operators.parallelism import spread
 from salesmart.operators.ranking import rank_rows
-from salesmart.runtime import materialise, run_together
+from salesmart.runtime import run_together, scratch_table, working_tables
 
 # Added to each product's number of companions, so that the links of rarely bought products weigh less.
 PRIOR_COMPANIONS = 60
@@ -24,8 +27,14 @@ PRIOR_COMPANIONS = 60
 # A task takes a customer's purchases and fallback products in pieces of this many. No result depends on it.
 _PIECE_SIZE = 1000
 
+# The search for picks starts with this many links per product, and widens by this factor. No result depends on them.
+_FIRST_DEPTH = 64
+_WIDENING = 12
+
 _PAIR = ["customer_id", "product_id"]
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def first_purchases(lines: DataFrame) -> DataFrame:
     """The day on which each customer first bought each of their products."""
@@ -44,20 +53,24 @@ def companion_links(purchases: DataFrame, reach: int, min_count: int, piece_size
     pieces = F.explode(F.sequence(F.expr(f"greatest(position - {reach}, 0) DIV {piece_size}"), own_piece))
     in_time = Window.partitionBy("customer_id", "piece").orderBy("position")
     following = F.collect_list("product_id").over(in_time.rowsBetween(1, reach))
-    links = materialise(
+    # A pair is counted in one direction only. Rows without a ``second`` count all the companions of a product.
+    tallies = "stack(3, least(product_id, other), greatest(product_id, other), product_id, NULL, other, NULL)"
+    counts = scratch_table(
         spread(numbered.withColumn("piece", pieces), "customer_id", "piece")
         .withColumn("following", following)
         .where(F.col("piece") == own_piece)
         .select("product_id", F.explode("following").alias("other"))
-        .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, companion)")
-        .groupBy("product_id", "companion")
+        .selectExpr(f"{tallies} AS (first, second)")
+        .groupBy("first", "second")
         .count()
+        .where(F.isnull("second") | (F.col("count") >= min_count)),
+        "companions",
     )
-    totals = measured(links.groupBy("product_id").agg(F.sum("count").alias("companions")))
-    return (
-        lookup(links.where(F.col("count") >= min_count), totals, ["product_id"])
-        .selectExpr("product_id", "companion", f"count / (companions + {PRIOR_COMPANIONS}) AS weight")
-    )
+    totals = measured(counts.where(F.isnull("second")).selectExpr("first AS product_id", "count AS companions"))
+    pairs = counts.where(F.isnotnull("second"))
+    links = pairs.selectExpr("stack(2, first, second, second, first) AS (product_id, companion)", "count")
+    weight = f"count / (companions + {PRIOR_COMPANIONS}) AS weight"
+    return lookup(links, totals, ["product_id"]).selectExpr("product_id", "companion", weight)
 
 
 def popularity_ranks(purchases: DataFrame) -> DataFrame:
@@ -66,27 +79,50 @@ def popularity_ranks(purchases: DataFrame) -> DataFrame:
     return measured(rank_rows(buyers, [F.desc("count"), "product_id"], "place").drop("count"))
 
 
-def score_candidates(purchases: DataFrame, links: DataFrame, ranks: DataFrame, count: int) -> DataFrame:
-    """For each customer, unbought products that include their exact best ``count`` by ``weight``, then ``place``.
+def popular_picks(owned: DataFrame, ranks: DataFrame, count: int) -> DataFrame:
+    """For each customer, the first ``count`` places that they don't own, numbered by ``pick_no``.
 
-    Every product with a weight is reached by a link. The rest are ordered by popularity alone, so a customer
-    who owns n products finds the best of those among the first n + ``count`` places.
+    A customer who owns n products finds those among the first n + ``count`` places.
     """
-    # Decimal sums don't depend on row order, so neither do the picks among equal weights.
-    exact_links = links.withColumn("weight", F.col("weight").cast("decimal(8,7)"))
-    best_sellers = HotKeys.of(purchases, "product_id")
-    linked = lookup(purchases, exact_links, ["product_id"], "inner", hot_keys=best_sellers)
-    companions = linked.selectExpr("customer_id", "companion AS product_id", "weight")
-
-    starts = F.expr(f"explode(sequence(1, owned + {count}, {_PIECE_SIZE}))")
-    pieces = spread(_owned_counts(purchases).withColumn("start", starts), "customer_id", "start")
-    end = f"least(start + {_PIECE_SIZE - 1}, owned + {count})"
+    needs = _owned_counts(owned).selectExpr("customer_id", f"least(owned + {count}, {ranks.count()}) AS last")
+    starts = F.expr(f"explode(sequence(1, last, {_PIECE_SIZE}))")
+    pieces = spread(needs.withColumn("start", starts), "customer_id", "start")
+    end = f"least(start + {_PIECE_SIZE - 1}, last)"
     places = pieces.selectExpr("customer_id", f"explode(sequence(start, {end})) AS place")
+    unbought = places.join(owned, ["customer_id", "place"], "left_anti")
+    return top_per_key(unbought, ["customer_id"], ["place"], count, "pick_no")
 
-    candidates = union_all(
-        [lookup(companions, ranks, ["product_id"], hot_keys=best_sellers), lookup(places, ranks, ["place"], "inner")]
-    )
-    return sum_by(candidates, [*_PAIR, "place"], ["weight"]).join(purchases, _PAIR, "left_anti")
+
+def linked_picks(
+    owned: DataFrame, links: DataFrame, fallback: DataFrame, count: int, store: Store, depth: int = _FIRST_DEPTH
+) -> DataFrame:
+    """Each customer's exact best ``count`` unbought places, by the summed ``weight`` of all links, then ``place``.
+
+    Products go by their place, and a link leads from a ``source`` to a ``place``. A customer whose links reach too
+    few products gets the rest from ``fallback``.
+
+    This is a threshold search. Each product's ``depth`` strongest links give a shortlist, which is then scored with
+    all links. The links left over bound what any other product can score. Customers whose last pick doesn't reach
+    that bound are searched again, with more links and a longer shortlist, until none is left.
+    """
+    customers = store(_owned_counts(owned).selectExpr("customer_id", f"ceil(owned / {_PIECE_SIZE}) AS pieces"))
+    waiting = store(lookup(owned.selectExpr("customer_id", "place AS source"), customers, ["customer_id"]))
+    settled, length = [], 2 * count
+    while True:
+        gains, floors = _split_links(links, depth, store)
+        shortlist = store(_shortlist(waiting, gains, length))
+        partly_read = store(lookup(waiting.drop("pieces"), floors, ["source"], "inner"))
+        unlinked = fallback.select("customer_id", "place").join(customers, "customer_id", "left_semi")
+        parts = [shortlist.selectExpr("customer_id", "place", "gain AS weight"), unlinked]
+        parts.append(_weights_up_to_floors(shortlist, partly_read, links))
+        scores = sum_by(union_all(parts), ["customer_id", "place"], ["weight"])
+        picks = store(top_per_key(scores, ["customer_id"], [F.desc_nulls_last("weight"), "place"], count, "pick_no"))
+        customers = store(_unproven(picks.where(F.col("pick_no") == count), shortlist, length, partly_read))
+        settled.append(picks.drop("weight").join(customers, "customer_id", "left_anti"))
+        if customers.isEmpty():
+            return union_all(settled)
+        waiting = store(lookup(waiting, customers, ["customer_id"], "left_semi"))
+        depth, length = depth * _WIDENING, length * _WIDENING
 
 
 def recommend(
@@ -99,24 +135,87 @@ def recommend(
     """
     known = lines.where(all_known(*_PAIR))
     is_history = F.col("order_date") < first_test_day
-    purchases = materialise(spread(first_purchases(known.where(is_history)), *_PAIR))
-    links, ranks = run_together(
-        run.spark,
-        lambda: run.store("model", companion_links(purchases, reach, min_count)),
-        lambda: popularity_ranks(purchases),
-    )
-    candidates = materialise(score_candidates(purchases, links, ranks, count))
-
-    def best_by(*order) -> DataFrame:
-        best = top_per_key(candidates, ["customer_id"], order, count, "pick_no")
-        return best.select("customer_id", "pick_no", "product_id")
-
-    picks = run.store("predictions", best_by(F.desc_nulls_last("weight"), "place"))
-    both = union_all([picks.withColumn("is_model", F.lit(True)), best_by("place").withColumn("is_model", F.lit(False))])
-    hits = both.join(known.where(~is_history).select(*_PAIR).distinct(), _PAIR, "left_semi")
-    run.report(hits.selectExpr("count_if(is_model) AS model_hits", "count_if(NOT is_model) AS baseline_hits"))
+    with working_tables(run.spark, "picks") as store:
+        purchases = store(spread(first_purchases(known.where(is_history)), *_PAIR))
+        links, ranks = run_together(
+            run.spark,
+            lambda: run.store("model", companion_links(purchases, reach, min_count)),
+            lambda: popularity_ranks(purchases),
+        )
+
+        def named(places: DataFrame) -> DataFrame:
+            return lookup(places, ranks, ["place"], "inner").select("customer_id", "pick_no", "product_id")
+
+        owned = store(lookup(purchases, ranks, ["product_id"]).select("customer_id", "place"))
+        popular, placed_links = run_together(
+            run.spark, lambda: store(popular_picks(owned, ranks, count)), lambda: store(_between_places(links, ranks))
+        )
+        picks = run.store("predictions", named(linked_picks(owned, placed_links, popular, count, store)))
+        baseline = named(popular).withColumn("is_model", F.lit(False))
+        both = union_all([picks.withColumn("is_model", F.lit(True)), baseline])
+        hits = both.join(known.where(~is_history).select(*_PAIR).distinct(), _PAIR, "left_semi")
+        run.report(hits.selectExpr("count_if(is_model) AS model_hits", "count_if(NOT is_model) AS baseline_hits"))
     return picks
 
 
 def _owned_counts(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
+
+
+def _between_places(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Weights become whole numbers. Their sums don't depend on row order, so neither do picks among equal weights."""
+    placed = lookup(links, ranks.withColumnRenamed("place", "source"), ["product_id"])
+    placed = lookup(placed.drop("product_id"), ranks.withColumnRenamed("product_id", "companion"), ["companion"])
+    return placed.selectExpr("source", "place", "bigint(CAST(weight AS decimal(8,7)) * 10000000) AS weight")
+
+
+def _split_links(links: DataFrame, depth: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each source's ``depth`` strongest links with their ``gain`` over its floor, and the floors.
+
+    A floor is the strongest link that is left over. A source with no more than ``depth`` links has none.
+    """
+    strongest = top_per_key(links, ["source"], [F.desc("weight"), "place"], depth + 1, "link_no")
+    is_floor = F.col("link_no") > depth
+    floor = F.max(F.when(is_floor, F.col("weight")).otherwise(0)).over(Window.partitionBy("source"))
+    strongest = store(strongest.withColumn("gain", F.col("weight") - floor))
+    floors = strongest.where(is_floor).selectExpr("source", "weight AS floor", "place AS floor_place")
+    return strongest.where(~is_floor).select("source", "place", "gain"), store(floors)
+
+
+def _shortlist(owned: DataFrame, gains: DataFrame, length: int) -> DataFrame:
+    """Each customer's ``length`` unbought places with the highest summed ``gain``, numbered by ``entry_no``."""
+    offered = lookup(owned, gains, ["source"], "inner").drop("source")
+    bought = owned.withColumnRenamed("source", "place")
+    offers = union_all([offered, bought]).selectExpr("customer_id", "place % pieces AS piece", "place", "gain")
+    # A piece is summed and cut to length in one task, so the offers are shuffled only once.
+    is_bought = F.bool_or(F.isnull("gain")).alias("is_bought")
+    sums = sum_by(spread(offers, "customer_id", "piece"), ["customer_id", "piece", "place"], ["gain"], is_bought)
+    unbought = sums.where("NOT is_bought").select("customer_id", "place", "gain")
+    return top_per_key(unbought, ["customer_id"], [F.desc("gain"), "place"], length, "entry_no")
+
+
+def _weights_up_to_floors(shortlist: DataFrame, partly_read: DataFrame, links: DataFrame) -> DataFrame:
+    """What the gains of shortlisted places lack of their full weights: one row for each link from a floored source."""
+    wanted = lookup(partly_read.drop("floor_place"), shortlist.select("customer_id", "place"), ["customer_id"], "inner")
+    found = lookup(wanted, links, ["source", "place"], "inner")
+    return found.selectExpr("customer_id", "place", "least(weight, floor) AS weight")
+
+
+def _unproven(last_picks: DataFrame, shortlist: DataFrame, length: int, partly_read: DataFrame) -> DataFrame:
+    """The customers whose last pick a product outside their shortlist might beat.
+
+    Such a product scores at most its gain plus the customer's floors. If none of the strongest links reaches it,
+    it can only equal the floors from a place no better than theirs. Otherwise it ranks behind the last entry.
+    """
+    bounds = sum_by(partly_read, ["customer_id"], ["floor"], F.min("floor_place").alias("floor_place"))
+    last_entries = shortlist.where(F.col("entry_no") == length).withColumnRenamed("place", "entry_place")
+    pick = _standing("weight", "place")
+    beats_unreached = F.isnotnull("weight") & (pick >= _standing("floor", "floor_place"))
+    beats_unlisted = F.isnull("gain") | (pick >= _standing("gain + floor", "entry_place"))
+    compared = bounds.join(last_picks, "customer_id", "left").join(last_entries, "customer_id", "left")
+    return compared.where(~(beats_unreached & beats_unlisted)).select("customer_id")
+
+
+def _standing(weight: str, place: str) -> Column:
+    """A value that is greater for the better pick."""
+    return F.expr(f"struct({weight} AS weight, -{place} AS place)")

@@ -3,6 +3,8 @@
 import csv
 import io
 import math
+import uuid
+from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -110,6 +112,26 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def spark_work(spark):
+    """After the block, holds the ``tasks``, ``shuffled_rows`` and ``shuffled_bytes`` of the jobs that ran in it."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    # Spark soon forgets the stages that it skipped.
+    stage_ids = filter(context.statusTracker().getStageInfo, {stage_id for job in jobs for stage_id in job.stageIds})
+    for stage in map(status.statusStore().lastStageAttempt, stage_ids):
+        work["tasks"] += stage.numCompleteTasks()
+        work["shuffled_rows"] += stage.shuffleWriteRecords()
+        work["shuffled_bytes"] += stage.shuffleWriteBytes()
+
+
 def _sort_key(row):
     exact = [(value is not None, 0 if isinstance(value, float) else value) for value in row]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]

@@ -1,6 +1,7 @@
 """Models: accuracy on held-out lines, measured independently, and no leaks from those lines."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -13,12 +14,13 @@ from salesmart.learning import jobs, losses, runs
 from salesmart.learning.categories import suggest_sub_categories
 from salesmart.learning.forecasts import forecast_sales
 from salesmart.learning.outliers import rank_unusual_lines
-from salesmart.learning.recommendations import companion_links, recommend
+from salesmart.learning.recommendations import companion_links, linked_picks, popular_picks, recommend
 from salesmart.learning.repeat_purchases import predict_repeats
 from salesmart.learning.segments import segment_customers
 from salesmart.learning.shipping_costs import estimate_costs
+from salesmart.runtime import working_tables
 from salesmart.schemas import TEXT_LINE, TYPED_LINE
-from tests.support import NO_BROADCAST, assert_same_table, frame, rows_of, run_sql, settings
+from tests.support import NO_BROADCAST, assert_same_table, frame, rows_of, run_sql, settings, spark_work
 
 CUT_OFF = date(2024, 1, 1)
 
@@ -240,6 +242,40 @@ def test_picks_are_the_best_of_all_unbought_products(spark, awkward_folder, awkw
     assert picks == sorted(expected)
 
 
+@pytest.mark.parametrize("weights", [range(3), range(1000)])
+def test_a_search_that_starts_with_few_links_finds_the_picks_of_all_links(spark, weights):
+    chance, places = random.Random(5), range(1, 41)
+    owned = {f"C{n}": chance.sample(places, chance.choice([1, 1, 2, 3, 8, 38, 40])) for n in range(300)}
+    targets = {source: chance.sample(places, chance.choice([0, 1, 4, 35])) for source in places}
+    links = [(source, place, chance.choice(weights)) for source in places for place in targets[source]]
+    expected = []
+    for customer, bought in owned.items():
+        scores = Counter()
+        for source, place, weight in links:
+            if source in bought:
+                scores[place] += weight
+        best = sorted(set(places) - set(bought), key=lambda place: (-scores.get(place, -1), place))[:2]
+        expected += [(customer, pick_no, place) for pick_no, place in enumerate(best, start=1)]
+
+    pairs = [(customer, place) for customer, bought in owned.items() for place in bought]
+    table = frame(spark, {"customer_id": "string", "place": "bigint"}, pairs)
+    model = frame(spark, dict.fromkeys(["source", "place", "weight"], "bigint"), links)
+    with working_tables(spark, "picks") as store:
+        picks = linked_picks(table, model, popular_picks(table, spark.range(len(places)), 2), 2, store, depth=3)
+        assert rows_of(picks.select("customer_id", "pick_no", "place")) == sorted(expected)
+
+
+def test_the_buyers_of_a_best_seller_are_not_paired_with_all_its_links(spark, run):
+    """4,000 customers each buy a hit and one of 2,000 other products."""
+    bought = [(f"C{n}", name, date(2023, 1, 1)) for n in range(4000) for name in ("Hit", f"Q{n // 2:04}")]
+    lines = frame(spark, {"customer_id": "string", "product_id": "string", "order_date": "date"}, bought)
+    with spark_work(spark) as work:
+        picks = recommend(lines, CUT_OFF, run)
+    assert rows_of(picks.where("customer_id = 'C0'")) == [("C0", n, f"Q{n:04}") for n in range(1, 11)]
+    assert picks.count() == 40_000
+    assert 0 < work["shuffled_rows"] < 4000 * 2000 / 5
+
+
 def test_planted_faults_rank_first_with_their_reason(spark):
     def line(row_id, product="cheap", price=10.0, quantity=2, discount=0.0, shipping_share=0.1):
         sales = price * quantity * (1 - discount)
