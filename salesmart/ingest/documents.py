@@ -1,10 +1,17 @@
 """Folders of whole-file JSON documents, staged as Parquet under the columns that the files turn out to have."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from itertools import groupby
+from pathlib import Path
+from urllib.parse import quote
+
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructType
 
 from salesmart.schemas import SOURCE_FILE, quoted
+from salesmart.sources import folders
 from salesmart.sources.files import read_json_documents, write_parquet
 
 FIELD_REPORT = {
@@ -19,8 +26,31 @@ _KINDS = {NumericType: "number", BooleanType: "boolean", ArrayType: "array", Str
 
 
 def write_documents(documents: DataFrame, folder: str, by: str) -> None:
-    """Store each ``document`` as a file of its own, in a sub-folder ``<by>=<value>`` of a new folder."""
-    documents.select(by, "document").write.partitionBy(by).option("maxRecordsPerFile", 1).text(folder)
+    """Store each ``document`` as a file of its own, in a sub-folder ``<by>=<value>`` of a new folder.
+
+    In a mounted folder the tasks write the files themselves, since Hadoop would start two ``chmod`` processes for each.
+    """
+    spark = documents.sparkSession
+    root = folders.mounted_path(spark, folder)
+    if root is None:
+        documents.select(by, "document").write.partitionBy(by).option("maxRecordsPerFile", 1).text(folder)
+        return
+
+    def write_files(rows: Iterable[Row]) -> None:
+        task = TaskContext.get()
+        for value, group in groupby(rows, lambda row: row[0]):
+            target = Path(root, f"{by}={quote(value or '__HIVE_DEFAULT_PARTITION__', safe=' ')}")
+            target.mkdir(exist_ok=True)
+            # Readers pass over hidden files, so they never see one that is half written.
+            draft = target / f".draft-{task.taskAttemptId()}"
+            for number, (_, document) in enumerate(group):
+                draft.write_bytes((document or b"") + b"\n")
+                draft.replace(target / f"part-{task.partitionId():05}-{number}.json")
+
+    Path(root).mkdir(parents=True)
+    contents = documents.select(F.col(by).cast("string"), F.col("document").cast("binary"))
+    # The order makes a task that runs again give each document the same name.
+    contents.sortWithinPartitions(by, "document").foreachPartition(write_files)
 
 
 def stage_documents(spark: SparkSession, folder: str, staging_path: str) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.errors import StreamingQueryException
 
 from salesmart.cli import main
 from salesmart.data_folder import read_table
-from salesmart.ingest.documents import describe_fields, stage_documents
+from salesmart.ingest.documents import describe_fields, stage_documents, write_documents
 from salesmart.ingest.drop_folder import DropFolder
 from salesmart.ingest.jobs import load_csv_drop_folder, stage_json_files
 from salesmart.sources.databases import CatalogDatabase
-from tests.support import rows_of
+from tests.support import data_files, frame, rows_of, spark_work
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -128,3 +128,26 @@ def test_columns_come_from_all_files_and_mixed_kinds_are_text(spark, tmp_path):
         ("nothing", "text", 3, 0, 0),
     ]
     assert staged.where("`a.b`.deep[0]").first()["_source_file"].endswith("/in/one.json")
+
+
+def test_each_document_is_one_file_and_nothing_else_is_written(spark, tmp_path):
+    documents = [("a", '{"n":\n1}'), ("a", '{"n":\n1}'), ("b", '[{"name": "Zoë"}]')]
+    write_documents(frame(spark, {"kind": "string", "document": "string"}, documents), f"{tmp_path}/new out", "kind")
+    files = [path for path in (tmp_path / "new out").rglob("*") if path.is_file()]
+    written = sorted((path.parent.name, path.read_text("utf-8")) for path in files)
+    assert written == [(f"kind={kind}", f"{text}\n") for kind, text in documents]
+
+
+def test_many_small_files_are_all_staged_by_few_tasks(spark, tmp_path):
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    count = 100 * width
+    (tmp_path / "in").mkdir()
+    for number in range(count):
+        (tmp_path / f"in/{number}.json").write_text(json.dumps({"n": number}))
+    for encoding in ("utf-8-sig", "utf-16"):
+        (tmp_path / f"in/{encoding}.json").write_text('{"rare": true}', encoding)
+    with spark_work(spark) as work:
+        staged = stage_documents(spark, f"{tmp_path}/in", f"{tmp_path}/staged")
+    expected = [("n", "number", count + 2, count, count), ("rare", "boolean", count + 2, 2, 2)]
+    assert rows_of(describe_fields(staged)) == expected
+    assert 0 < work["tasks"] <= 4 * width and len(data_files(tmp_path / "staged")) <= width
