@@ -20,6 +20,12 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _BUCKET_BYTES = 32 * 1024 * 1024
 _MAX_BUCKETS = 16_384
 
+# Partitions are written again and again, so a denser codec than Spark's default pays.
+_COMPRESSION = "zstd"
+
+# These file systems rename a folder in one step. An object store copies it file by file.
+_RENAMING_SCHEMES = ("file:", "hdfs:")
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -99,21 +105,30 @@ class PartitionedTable:
 
         The partitions listed as ``emptied`` lose their stored rows even if no new row belongs in them.
         """
+        self.write_with_clustered(rows, None, emptied)
+
+    def write_with_clustered(self, rows: DataFrame, clustered: DataFrame | None, emptied: Collection[str] = ()) -> None:
+        """A :meth:`write` with further rows that need no shuffle, because each task holds few partitions of them."""
         if self._pending_partitions():
             # The rows may come from the journal, which is about to be replaced.
             rows = scratch_table(rows, "rows")
+            clustered = None if clustered is None else scratch_table(clustered, "rows")
             self._apply_journal()
         name = self.partitioning.name
-        placed = conform(rows, self.layout).withColumn(name, F.expr(self.partitioning.expression))
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        placed = placed.hint("rebalance", name)
+        placed = self._placed(rows).hint("rebalance", name)
+        if clustered is not None:
+            placed = placed.union(self._placed(clustered))
         if not (stored := self.partitions()):
             self._swap_in(placed)
             return
-        placed.write.option("partitionOverwriteMode", "static").parquet(self._journal, "overwrite", partitionBy=name)
-        for partition in stored.intersection(emptied) - self._partitions_in(self._journal):
+        writer = placed.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._journal, mode="overwrite", partitionBy=name, compression=_COMPRESSION)
+        written = self._partitions_in(self._journal)
+        for partition in stored.intersection(emptied) - written:
             folders.create_marker(self.spark, self._folder(f"{self._journal}/_emptied", partition))
         folders.create_marker(self.spark, f"{self._journal}/_pending")
+        self._move_in(written - stored)
         self._apply_journal()
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame) -> None:
@@ -150,6 +165,15 @@ class PartitionedTable:
             return set()
         return self._partitions_in(self._journal) | self._partitions_in(f"{self._journal}/_emptied")
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.layout).withColumn(self.partitioning.name, F.expr(self.partitioning.expression))
+
+    def _move_in(self, partitions: Collection[str]) -> None:
+        """Partitions that replace nothing need no second copy, if they can leave the journal in one step."""
+        if folders.absolute(self.spark, self.path).startswith(_RENAMING_SCHEMES):
+            for partition in partitions:
+                folders.move(self.spark, self._folder(self._journal, partition), self._folder(self.path, partition))
+
     def _apply_journal(self) -> None:
         """Copy the journal's partitions into the table. Doing so twice does no harm."""
         layout = {**self.layout, self.partitioning.name: "string"}
@@ -160,7 +184,7 @@ class PartitionedTable:
 
     def _swap_in(self, placed: DataFrame) -> None:
         writer = placed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partitioning.name)
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.partitioning.name, compression=_COMPRESSION)
 
     def _partitions_in(self, root: str) -> set[str]:
         prefix = f"{self.partitioning.name}="

@@ -88,7 +88,9 @@ class IncrementalWarehouse:
         new_facts = with_unused_ids(self._keyed(incoming), "fact_id", facts.read())
         months = facts.partitions_of(union_all([new_facts, replaced]))
         restated = measured(replaced.select("order_id", F.lit("restated").alias("origin")).distinct())
-        facts.rewrite(months, lookup(facts.read(months), restated, ["order_id"], "left_anti").unionByName(new_facts))
+        kept = lookup(facts.read(months), restated, ["order_id"], "left_anti")
+        # Numbering has sorted the new facts by their first column, the order date.
+        facts.write_with_clustered(kept, new_facts, emptied=months)
         return delivered.join(restated, "order_id", "left").fillna({"origin": "new"})
 
     def _add_members(self, dimension: model.Table, members: DataFrame) -> None:
@@ -125,3 +127,14 @@ def with_unused_ids(rows: DataFrame, key: str, used: DataFrame) -> DataFrame:
         free = taken.selectExpr("explode(array(0, block + 1)) AS block").distinct().join(taken, "block", "left_anti")
         before_first = free.agg(F.min("block")).first()[0] * count
     return ranked.withColumn(key, F.col(key) + before_first)
+
+
+def with_earlier_ids(rows: DataFrame, key: str, earlier: DataFrame) -> DataFrame:
+    """Add ``stored_<key>``: the row's id if ``earlier`` has it, else null. Ids are unique on both sides.
+
+    Rows above the highest earlier id can't match, so they stay out of the join.
+    """
+    ids = earlier.selectExpr(key, f"{key} AS stored_{key}")
+    highest = ids.agg(F.max(key)).first()[0] or 0
+    above = rows.where(F.isnull(key) | (F.col(key) > highest))
+    return union_all([rows.where(F.col(key) <= highest).join(ids, key, "left"), above])

@@ -9,13 +9,13 @@ from salesmart.data_folder import StoredWarehouse, read_table
 from salesmart.ingest.export import read_export, write_export
 from salesmart.operators import constraints
 from salesmart.operators.columns import union_all
-from salesmart.operators.joins import lookup, lookup_each
+from salesmart.operators.joins import lookup, measured
 from salesmart.runtime import run_together, scratch_folder, scratch_table
 from salesmart.schemas import ADDRESS, LINE_COLUMNS
 from salesmart.sources.databases import CatalogDatabase, replace_rows
 from salesmart.sources.partitioned import buckets_for
 from salesmart.warehouse import history, mart, model, normalised, rekeying, star, upkeep
-from salesmart.warehouse.incremental import IncrementalWarehouse
+from salesmart.warehouse.incremental import IncrementalWarehouse, with_earlier_ids
 
 _DESCRIBED_FACT = (
     *model.DIM_ORDER.columns,
@@ -77,12 +77,14 @@ def load_warehouse_incrementally(spark: SparkSession, data_dir: str) -> DataFram
     warehouse.load(read_table(spark, data_dir, "staged_lines"))
     mart.refresh_mart(warehouse, CatalogDatabase.scratch(spark, "mart"))
 
-    earlier_ids = {
-        table.key: source.read(table.name).selectExpr(table.key, f"{table.key} AS stored_{table.key}")
-        for table in (model.FACT_SALES, model.DIM_LOCATION)
+    facts, locations = model.FACT_SALES.name, model.DIM_LOCATION.name
+    location_ids = source.read(locations).selectExpr("location_id", "location_id AS stored_location_id")
+    extended = {
+        facts: with_earlier_ids(warehouse.read(facts), "fact_id", source.read(facts)),
+        locations: measured(warehouse.read(locations).join(location_ids, "location_id", "left")),
     }
-    facts = lookup_each(star.described_facts(warehouse), earlier_ids, key_source=warehouse.read(model.FACT_SALES.name))
-    return facts.select("fact_id", "stored_fact_id", "stored_location_id", *_DESCRIBED_FACT)
+    described = star.described_facts(warehouse, extended)
+    return described.select("fact_id", "stored_fact_id", "stored_location_id", *_DESCRIBED_FACT)
 
 
 def rekey_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

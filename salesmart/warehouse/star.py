@@ -1,6 +1,6 @@
 """The full load of the star schema from staged lines."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -61,8 +61,14 @@ def load_star(lines: DataFrame, warehouse: Database) -> DataFrame:
     return check_star(warehouse)
 
 
-def described_facts(warehouse: TableSource) -> DataFrame:
-    """Every stored fact with the attributes of its five dimensions, null where a key finds no member."""
+def described_facts(warehouse: TableSource, extended: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Every stored fact with the attributes of its five dimensions, null where a key finds no member.
+
+    ``extended`` gives some of the tables, by name, with further columns. Joining those on afterwards would shuffle
+    the facts at their widest.
+    """
+    stored = {table.name: warehouse.read(table.name) for table in model.STAR} | dict(extended or {})
     narrowest_first = sorted(model.DIMENSIONS, key=lambda table: len(table.columns))
-    tables = {table.key: warehouse.read(table.name) for table in narrowest_first}
-    return lookup_each(warehouse.read(model.FACT_SALES.name), tables).withColumnRenamed("full_date", "order_date")
+    tables = {table.key: stored[table.name] for table in narrowest_first}
+    facts = lookup_each(stored[model.FACT_SALES.name], tables, key_source=warehouse.read(model.FACT_SALES.name))
+    return facts.withColumnRenamed("full_date", "order_date")

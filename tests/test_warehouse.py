@@ -1,5 +1,6 @@
 """Warehouse loads: stable ids, reported violations, and upkeep that is safe to repeat."""
 
+import re
 import uuid
 from datetime import date
 
@@ -10,10 +11,21 @@ from salesmart.operators.joins import lookup
 from salesmart.schemas import ADDRESS, TEXT_LINE, TYPED_LINE
 from salesmart.sources import folders
 from salesmart.sources.databases import CatalogDatabase, JdbcDatabase, replace_rows
+from salesmart.sources.partitioned import PartitionedTable, by_month
 from salesmart.warehouse import dimensions, integrity, mart, model, normalised, rekeying, star, upkeep
-from salesmart.warehouse.incremental import IncrementalWarehouse, with_unused_ids
-from salesmart.warehouse.jobs import build_dim_location, build_fact_sales
-from tests.support import assert_same_table, data_files, frame, rows_of, write_data_folder
+from salesmart.warehouse.incremental import IncrementalWarehouse, with_earlier_ids, with_unused_ids
+from salesmart.warehouse.jobs import build_dim_location, build_fact_sales, load_warehouse_incrementally
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_table,
+    data_files,
+    frame,
+    plan_of,
+    rows_of,
+    settings,
+    spark_work,
+    write_data_folder,
+)
 
 
 @pytest.fixture
@@ -165,6 +177,41 @@ def test_new_ids_are_positive_and_unused(spark, used, first):
     assert [key for _, key in rows_of(with_unused_ids(spark.range(2), "key", taken))] == [first, first + 1]
 
 
+@pytest.mark.parametrize("earlier", [[], [-2], [1, 5], [1, 2**63 - 1]])
+def test_only_earlier_ids_are_marked_wherever_the_new_ones_lie(spark, earlier):
+    keys = [None, -2, 1, 3, 5, 6]
+    rows, stored = (frame(spark, {"key": "bigint"}, list(zip(ids))) for ids in (keys, earlier))
+    assert rows_of(with_earlier_ids(rows, "key", stored)) == [(key, key if key in earlier else None) for key in keys]
+
+
+def test_facts_are_not_shuffled_again_once_they_have_all_their_attributes(spark, awkward_folder):
+    with settings(spark, NO_BROADCAST | {"spark.sql.debug.maxToStringFields": "100"}):
+        plan = plan_of(load_warehouse_incrementally(spark, awkward_folder))
+    shuffled = [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput .*", plan)]
+    assert shuffled and not any({"sales", "customer_name", "product_name", "city"} <= columns for columns in shuffled)
+
+
+def test_new_months_are_written_once_without_a_shuffle_and_outlast_a_failed_swap(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("The storage went away.")
+
+    layout, january, february = {"day": "date", "amount": "int"}, date(2024, 1, 1), date(2024, 2, 1)
+    table = PartitionedTable(spark, str(tmp_path), layout, by_month("day"))
+    table.write(frame(spark, layout, [(january, 1)]))
+    kept, added = [(january, 2)], [(january, 3), (february, 4)]
+    with spark_work(spark) as work, monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PartitionedTable, "_swap_in", fail)
+        table.write_with_clustered(frame(spark, layout, kept), frame(spark, layout, added))
+    assert work["shuffled_rows"] == len(kept)
+    assert rows_of(table.read()) == kept + added
+
+    table.write(table.read(["2024-01-01"]))
+    assert rows_of(table.read()) == kept + added
+    assert list(tmp_path.rglob("*=2024-02-01")) == [tmp_path / "day_month=2024-02-01"]
+    table.write(frame(spark, layout, [(date(2024, 3, 1), 5)]))
+    assert list(tmp_path.rglob("*=2024-03-01")) == [tmp_path / "day_month=2024-03-01"]
+
+
 def test_rekeying_maps_duplicate_members_to_one_id_and_keeps_the_old_keys_of_orphans(spark, tmp_path, database):
     folder = write_data_folder(
         tmp_path,
