reconcile_staging_to_mart: find replays by digest, not by whole lines

Symptom: The job shuffled five times its input: 251 MB for 1.2 million staged lines (0.05 GB).
Evidence: One stage wrote 238 MB of that. It grouped by all 24 line columns, and as most lines are distinct, nearly all of their text crossed the shuffle.
Fix: Group by a SHA-256 of the length-prefixed columns and carry only fate, sales and month. Nulls, signed zeros and repeats compare as before, copies still merge inside each task, and nothing is broadcast.
Effect: at 1 GB of input CPU 465 -> 333 s, shuffle 2.70 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 503 -> 185 MB; at 6 GB of input CPU 1706 -> 1248 s, shuffle 16.16 -> 3.60 GB, spill 8.97 -> 0.00 GB, read 4.05 -> 4.05 GB, longest task 50 -> 28 s, peak JVM execution memory of a task 906 -> 319 MB; with hot keys, at 1 GB of input CPU 389 -> 363 s, shuffle 2.72 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 503 -> 185 MB.

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start
+from salesmart.functions.digests import row_digest
 from salesmart.functions.numbers import exact_total, total
 from salesmart.functions.text import all_known
 from salesmart.operators.columns import require_keys, union_all
 from salesmart.operators.constraints import orphan_keys
 from salesmart.operators.groups import sum_by
-from salesmart.schemas import LINE_COLUMNS
+from salesmart.schemas import TYPED_LINE
 from salesmart.sources.databases import TableSource
 from salesmart.warehouse.model import FACT_SALES, Table
 
@@ -37,9 +38,16 @@ def orphan_fact_keys(warehouse: TableSource, dimensions: Iterable[Table]) -> Dat
 def line_fates(lines: DataFrame) -> DataFrame:
     """Per month of landing, the lines that reach the mart and those that don't, and the replays among them.
 
-    A replay equals an earlier landed line in everything else, and has a row id.
+    A replay equals an earlier landed line in everything else, and has a row id. Lines are compared by their
+    SHA-256 digest, so that their text is never shuffled.
     """
-    originals = require_keys(lines, "row_id").groupBy(*LINE_COLUMNS).agg(F.min("landed_at").alias("landed_at"))
+    fate = F.coalesce(*(F.when(F.isnull(name), fate) for name, fate in _FATES.items()), F.lit("in_mart"))
+    lines = lines.withColumns({"landed_month": month_start(F.to_date("landed_at")), "fate": fate})
+    originals = (
+        require_keys(lines, "row_id")
+        .groupBy(row_digest(TYPED_LINE).alias("digest"), "fate", "sales")
+        .agg(F.min("landed_month").alias("landed_month"))
+    )
     # Every line with a row id counts as a replay, and each original takes one back. Netting the counts per
     # amount before multiplying keeps the replayed sales exactly 0 where there are no replays.
     entries = union_all(
@@ -48,10 +56,8 @@ def line_fates(lines: DataFrame) -> DataFrame:
             originals.withColumns({"lines": F.lit(0), "replays": F.lit(-1)}),
         ]
     )
-    fate = F.coalesce(*(F.when(F.isnull(name), fate) for name, fate in _FATES.items()), F.lit("in_mart"))
-    keys = [month_start(F.to_date("landed_at")).alias("landed_month"), fate.alias("fate"), "sales"]
     return (
-        sum_by(entries, keys, ["lines", "replays"])
+        sum_by(entries, ["landed_month", "fate", "sales"], ["lines", "replays"])
         .groupBy("landed_month", "fate")
         .agg(
             F.sum("lines").alias("line_count"),
