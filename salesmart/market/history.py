upsert_bar_history: join only days that hold stored and fetched bars

Symptom: A merge over 0.02 GB of bars and answers shuffled 124 MB, and its joins grew with the whole history.
Evidence: Attaching merge_action shuffled all 1,032,082 bars and 250,644 action keys (35 MB), and the upsert shuffled those keys too, though only 32,846 bars lie on a day that was both stored and changed.
Fix: Days are the table's partitions, so new and untouched days now pass by the joins, both in the merge and when the table is read back. PartitionedTable.upsert leaves the keys of new partitions out of its join for every caller.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 404 -> 384 s, shuffle 1.50 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 1142 -> 989 s, shuffle 9.11 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.79 GB, longest task 58 -> 47 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 388 -> 391 s, shuffle 1.50 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.market.answers import RECENCY
+from salesmart.operators.columns import union_all
 from salesmart.operators.groups import latest_per_key
 from salesmart.operators.series import Series
 from salesmart.runtime import materialise
@@ -41,7 +42,27 @@ def upsert_bars(table: PartitionedTable, fetched: DataFrame) -> DataFrame:
     Returns those bars' keys with a ``merge_action``: ``inserted`` or ``replaced``.
     """
     newest = materialise(latest_per_key(fetched, BAR_KEY, [*RECENCY, *BAR_VALUES]))
-    stored = table.read(table.partitions_of(newest)).select(*BAR_KEY, F.col("fetched_at").alias("stored_at"))
-    changes = materialise(newest.join(stored, list(BAR_KEY), "left").where("(fetched_at < stored_at) IS NOT TRUE"))
+    stored_days = table.partitions_of(newest) & table.partitions()
+    stored = table.read(stored_days).select(*BAR_KEY, F.col("fetched_at").alias("stored_at"))
+    # Bars of a new day have no stored version to look for.
+    on_stored_day = table.belongs_in(stored_days)
+    matched = union_all([newest.where(on_stored_day).join(stored, list(BAR_KEY), "left"), newest.where(~on_stored_day)])
+    changes = materialise(matched.where("(fetched_at < stored_at) IS NOT TRUE"))
     table.upsert(changes, list(BAR_KEY))
     return changes.selectExpr(*BAR_KEY, "IF(stored_at IS NULL, 'inserted', 'replaced') AS merge_action")
+
+
+def read_with_actions(table: PartitionedTable, actions: DataFrame, earlier_days: set[str]) -> DataFrame:
+    """Every stored bar with its ``merge_action`` from :func:`upsert_bars`, or else ``kept``.
+
+    ``earlier_days`` are the table's partitions before that merge. A new day holds only inserted bars and an
+    untouched day only kept ones, so just the earlier days that changed are joined to the actions.
+    """
+    changed_days = table.partitions_of(actions)
+    revised_days = changed_days & earlier_days
+    revised = table.read(revised_days).join(actions.where(table.belongs_in(revised_days)), list(BAR_KEY), "left")
+    # As in the join, a bar without a symbol matches no action.
+    inserted = F.when(F.isnotnull("symbol"), "inserted")
+    added = table.read(changed_days - earlier_days).withColumn("merge_action", inserted)
+    untouched = table.read(earlier_days - changed_days)
+    return union_all([revised, added, untouched]).fillna({"merge_action": "kept"})

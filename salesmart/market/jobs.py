@@ -49,8 +49,9 @@ def upsert_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the fetched series into a copy of the bar history, and say what happened to each bar."""
     table = history.history_table(spark, scratch_folder(spark, "bar_history"))
     table.write(_current_bars(spark, data_dir))
+    earlier_days = table.partitions()
     actions = history.upsert_bars(table, answers.typed_bars(_responses(spark, data_dir)))
-    return table.read().join(actions, list(BAR_KEY), "left").fillna({"merge_action": "kept"})
+    return history.read_with_actions(table, actions, earlier_days)
 
 
 def validate_staged_bars(spark: SparkSession, data_dir: str) -> DataFrame:

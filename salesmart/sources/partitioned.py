@@ -96,6 +96,10 @@ class PartitionedTable:
         """A row's partition, as the text that names its folder."""
         return F.expr(f"coalesce(CAST({self.partitioning.expression} AS string), '{_NULL_PARTITION}')")
 
+    def belongs_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs in one of the partitions."""
+        return self.partition_of_row().isin(sorted(partitions))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in."""
         return {row[0] for row in rows.select(self.partition_of_row()).distinct().collect()}
@@ -152,7 +156,9 @@ class PartitionedTable:
         """
         touched = self.partitions_of(rows)
         if touched:
-            kept = self.read(touched).join(measured(rows.select(*keys)), list(keys), "left_anti")
+            # Rows of a new partition replace nothing, so their keys stay out of the join.
+            replacing = rows.where(~self.belongs_in(touched - self.partitions()))
+            kept = self.read(touched).join(measured(replacing.select(*keys)), list(keys), "left_anti")
             self.write(kept.unionByName(conform(rows, self.layout)))
 
     @property

@@ -9,9 +9,10 @@ import pytest
 
 from salesmart.data_folder import read_table
 from salesmart.market import answers, fetching, history, indicators, validation
-from salesmart.schemas import BAR_KEY, RESPONSE
+from salesmart.market.jobs import upsert_bar_history
+from salesmart.schemas import BAR, BAR_KEY, RESPONSE
 from salesmart.sources.market_service import RecordedService
-from tests.support import frame, rows_of
+from tests.support import NO_BROADCAST, frame, rows_of, settings, spark_work, write_data_folder
 
 START = datetime(2024, 1, 1)
 
@@ -21,6 +22,20 @@ def closes_of(spark, prices):
     return frame(spark, BAR_KEY | {"close_price": "double"}, [*rows, ("SHORT", START, 7.0)])
 
 
+def at(day, step=0):
+    return START + timedelta(days=day, minutes=5 * step)
+
+
+def stored_bar(symbol, bar_time, fetched_at=START):
+    return {"symbol": symbol, "bar_time": bar_time, "volume": 0, "fetched_at": fetched_at}
+
+
+def series_answer(response_id, symbol, times, fetched_at=START):
+    """An answer made up for the tests. Its bars have its id as their volume."""
+    body = json.dumps({"Time Series (5min)": {str(time): {"volume": response_id} for time in times}})
+    return response_id, "intraday", symbol, fetched_at, 200, body
+
+
 def test_exponential_averages_follow_the_recurrence_over_many_blocks(spark):
     generator = random.Random(1)
     prices = [1e150] + [generator.choice([generator.uniform(9, 11), 1e-3, 5e4]) for _ in range(6000)]
@@ -58,6 +73,63 @@ def test_merging_the_same_answers_again_changes_no_bar(spark, awkward_folder, tm
     assert rows_of(table.read()) == merged
 
 
+def test_reading_a_merged_history_shuffles_neither_untouched_nor_new_days(spark, tmp_path):
+    bars = [stored_bar("A", at(0, step)) for step in range(200)] + [stored_bar("A", at(1))]
+    answer = series_answer(1, "A", [at(1), *(at(2, step) for step in range(200))])
+    with settings(spark, NO_BROADCAST):
+        merged = upsert_bar_history(spark, write_data_folder(tmp_path, staged_bars=bars, api_responses=[answer]))
+        with spark_work(spark) as work:
+            assert [row[-1] for row in rows_of(merged)] == ["kept"] * 200 + ["replaced"] + ["inserted"] * 200
+    assert work["shuffled_rows"] == 2
+
+
+def test_bars_of_a_new_day_are_shuffled_only_to_find_the_newest_and_to_be_stored(spark, tmp_path):
+    table = history.history_table(spark, f"{tmp_path}/history")
+    table.write(frame(spark, BAR, [stored_bar("A", at(0))]))
+    times = [at(0), *(at(1, step) for step in range(1000))]
+    fetched = frame(spark, BAR | {"response_id": "bigint"}, [stored_bar("A", time) for time in times])
+    with settings(spark, NO_BROADCAST), spark_work(spark) as work:
+        history.upsert_bars(table, fetched)
+    assert table.read().count() == len(times)
+    assert work["shuffled_rows"] < 2.5 * len(times)
+
+
+def test_merge_actions_hold_for_repeats_late_fetches_and_missing_keys(spark, tmp_path):
+    bars = [stored_bar("A", time) for time in (None, at(1), at(1), at(1, 1))]
+    bars += [stored_bar("A", at(0), at(9)), stored_bar("A", at(1, 2), None), stored_bar(None, at(1))]
+    recorded = [
+        series_answer(1, "A", [at(0), at(1), at(1, 2), at(1, 3), at(2)]),
+        series_answer(2, "A", [at(1), at(2)]),
+        series_answer(3, "A", [at(1, 1), at(2)], at(-1)),
+        series_answer(4, None, [at(1), at(2)]),
+    ]
+    merged = upsert_bar_history(spark, write_data_folder(tmp_path, staged_bars=bars, api_responses=recorded * 2))
+    assert rows_of(merged.select(*BAR_KEY, "volume", "merge_action")) == [
+        (None, at(1), 0, "kept"),
+        (None, at(1), 4, "kept"),
+        (None, at(2), 4, "kept"),
+        ("A", None, 0, "kept"),
+        ("A", at(0), 0, "kept"),
+        ("A", at(1), 2, "replaced"),
+        ("A", at(1, 1), 0, "kept"),
+        ("A", at(1, 2), 1, "inserted"),
+        ("A", at(1, 3), 1, "inserted"),
+        ("A", at(2), 2, "inserted"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("tables", "action"),
+    [
+        ({"staged_bars": [stored_bar("A", START)]}, "kept"),
+        ({"api_responses": [series_answer(1, "A", [START])]}, "inserted"),
+    ],
+)
+def test_either_side_of_a_merge_may_be_empty(spark, tmp_path, tables, action):
+    merged = upsert_bar_history(spark, write_data_folder(tmp_path, **tables))
+    assert rows_of(merged.select(*BAR_KEY, "merge_action")) == [("A", START, action)]
+
+
 def test_sound_and_offending_bars_together_are_the_input(spark, awkward_folder, tmp_path):
     bars = history.current_bars(read_table(spark, awkward_folder, "staged_bars"))
     sound, offending = validation.quarantine_bars(bars, f"{tmp_path}/bars")
