@@ -1,7 +1,7 @@
 """Strict parsing and flattening of JSON documents that are held in a text column."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def struct_of(layout: Layout) -> str:
     return f"struct<{ddl(layout)}>"
 
 
-def quote_numbers(text: ColumnOrName, except_under: Iterable[str] = ()) -> Column:
+def quote_numbers(text: ColumnOrName, except_under: Collection[str] = ()) -> Column:
     """Turn the bare numbers of a JSON text into strings, except for the values of the given keys.
 
     Read as text, a bare ``20000001.0`` would pass through a double and come out as ``2.0000001E7``. Broken JSON
@@ -29,7 +29,9 @@ def quote_numbers(text: ColumnOrName, except_under: Iterable[str] = ()) -> Colum
     passed_over = [r'[^"\d-]++', _STRING]
     if keys := "|".join(map(_any_spelling, except_under)):
         passed_over[1:1] = [rf"{_STRING}(?!\s*+:\s*+[\d-])", rf'"(?:{keys})"\s*+:\s*+{_NUMBER}']
-    return F.regexp_replace(text, rf"\G((?:{'|'.join(passed_over)})*+)({_NUMBER})", '$1"$2"')
+    rewritten = F.regexp_replace(text, rf"\G((?:{'|'.join(passed_over)})*+)({_NUMBER})", '$1"$2"')
+    # Walking through a text's strings costs as much as parsing it, so texts with nothing to quote are spared that.
+    return F.when(_may_have_bare_number(text, except_under), rewritten).otherwise(as_column(text))
 
 
 def with_object(rows: DataFrame, name: str, text: ColumnOrName, type_name: str) -> DataFrame:
@@ -74,6 +76,15 @@ def flatten_records(
     return _with_fields(exploded.withColumn(position, F.col(position) + 1), fields)
 
 
+def _may_have_bare_number(text: ColumnOrName, except_under: Collection[str]) -> Column:
+    """Whether a number follows a colon, bracket or comma, other than right after one of the keys.
+
+    Every bare number in an object or array does. One inside a string may too, which costs only time.
+    """
+    not_after_key = "".join(rf'(?<![{{,]"{re.escape(key)}":)' for key in except_under)
+    return F.regexp_like(text, F.lit(rf"[:\[,](?=\s*+{_NUMBER}){not_after_key}"))
+
+
 def _stays_in_envelope(text: Column) -> Column:
     """Whether the text leaves open the array that it is put in. Only one that has a ``]`` needs a parse to tell.
 

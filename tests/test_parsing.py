@@ -129,6 +129,25 @@ def test_only_bare_numbers_are_quoted(spark):
     assert evaluate(spark, quote_numbers("text", except_under=["n"]), expected) == expected
 
 
+def test_only_texts_that_may_have_a_number_to_quote_are_rewritten(spark, monkeypatch):
+    monkeypatch.setattr(F, "regexp_replace", lambda *_: F.lit("rewritten"))
+    spared = [None, "", "{}", '{"a":"1,200.50","b":"09:30:00"}', '{"n":1,"a":"x","m m":-2.5e3}']
+    rewritten = ['{"n":1,"a":2}', '{"n":[1]}', '{"n":["x",1]}', '{"a":\n1\n}', '{"nn":1}', '{"a\\"n":1}']
+    expected = {document: document for document in spared} | dict.fromkeys(rewritten, "rewritten")
+    assert evaluate(spark, quote_numbers("text", except_under=["n", "m m"]), expected) == expected
+
+
+@pytest.mark.parametrize("last", [b'"1.50"', b"1.50"])
+def test_odd_texts_are_read_alike_with_and_without_a_bare_number(spark, last):
+    values = {b'"x"': "x", b'"\xff"': "\ufffd", b'":1,"': ":1,", b"null": None}
+    broken = [b"+5", b".5", b"05", b"true5", b'"x" 5', b'"x']
+    documents = [b'{"a":%s,"b":%s}' % (value, last) for value in [*values, *broken]] + [b"", None]
+    rows = frame(spark, {"id": "int", "raw": "binary"}, list(enumerate(documents * 2)))
+    parsed = with_object(rows, "value", quote_numbers(F.col("raw").cast("string")), "struct<a string, b string>")
+    expected = [{"a": value, "b": "1.50"} for value in values.values()] + [None] * (len(broken) + 2)
+    assert [value for _, value in rows_of(parsed.select("id", "value"))] == expected * 2
+
+
 def test_exact_totals_take_any_finite_amount(spark):
     rows = [("cents", 0.1), ("cents", 0.2), ("huge", 1e35), ("huge", 1.0), ("net", 1e40), ("net", -1e40), ("net", 2.5)]
     amounts = frame(spark, {"key": "string", "amount": "double"}, rows)
